@@ -1,0 +1,89 @@
+"""Folders on any Hadoop-compatible file system, and scratch space that outlives an executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+_SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class Location:
+    """A file or folder on whichever file system its URI names."""
+
+    def __init__(self, spark: SparkSession, uri: str) -> None:
+        context = spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(uri)
+        self._spark = spark
+        self._system = path.getFileSystem(context._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(path)
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self}/{name}")
+
+    @property
+    def uri(self) -> str:
+        """The location as a percent-encoded URI."""
+        return self._path.toUri().toASCIIString()
+
+    @property
+    def depth(self) -> int:
+        """Number of path segments below the root of the file system."""
+        return self._path.depth()
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """Sorted names of the entries of this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+
+    def size(self) -> int:
+        """Bytes stored at or under this location."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def touch(self) -> None:
+        """Create an empty file; fails if the name is taken."""
+        self._system.create(self._path, False).close()
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def make_temporary_folder(self, prefix: str) -> "Location":
+        """Create a subfolder with a unique name, which is removed when the application ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        self._system.deleteOnExit(folder._path)
+        return folder
+
+    def set_modified(self, epoch_millis: int) -> None:
+        """Set the modification time, and fail on a file system that silently ignores the request."""
+        self._system.setTimes(self._path, epoch_millis, -1)
+        if self._system.getFileStatus(self._path).getModificationTime() != epoch_millis:
+            raise OSError(f"the file system of {self} does not keep modification times")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints, made ready for ``DataFrame.checkpoint``.
+
+    Only a single-machine session may fall back to a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="dockpulse-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder that lasts as long as the application."""
+    return str(Location(spark, shared_folder(spark)).make_temporary_folder(f"dockpulse-{purpose}"))

@@ -1,0 +1,43 @@
+"""Play a stored table back as a stream, to run a streaming job over the past."""
+
+import math
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dockpulse.session import run_together
+from dockpulse.sources.storage import Location, scratch_folder
+from dockpulse.sources.tables import read_table, table_path
+
+MIN_BATCHES = 3
+_BYTES_PER_FILE = 16 << 20
+
+
+def replay_table(spark: SparkSession, data_dir: str, name: str, order: list[str], batches: int) -> DataFrame:
+    """The table ``name`` as a stream of about ``batches`` batches that follow each other in ``order``.
+
+    The rows are rewritten to scratch space as sorted ranges, one file per core and batch. A file stream
+    takes the oldest files first, so the files are stamped with rising times.
+    """
+    table = read_table(spark, data_dir, name)
+    folder = Location(spark, scratch_folder(spark, "replay")) / name
+    table.repartitionByRange(batches * spark.sparkContext.defaultParallelism, *order).write.parquet(str(folder))
+
+    ranges = sorted((name for name in folder.names() if name.startswith("part-")), key=_range_number)
+    first_second = int(time.time()) - len(ranges)
+    for offset, file_name in enumerate(ranges):
+        (folder / file_name).set_modified((first_second + offset) * 1000)
+
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(len(ranges) / batches))
+    return reader.parquet(str(folder))
+
+
+def replay_tables(spark: SparkSession, data_dir: str, names: list[str], order: list[str]) -> list[DataFrame]:
+    """Replay several tables in step. The number of batches grows with the largest, so that their size does not."""
+    largest = max(Location(spark, table_path(data_dir, name)).size() for name in names)
+    batches = max(MIN_BATCHES, math.ceil(largest / (_BYTES_PER_FILE * spark.sparkContext.defaultParallelism)))
+    return run_together(spark, lambda name: replay_table(spark, data_dir, name, order, batches), names)
+
+
+def _range_number(file_name: str) -> int:
+    return int(file_name.split("-")[1])
