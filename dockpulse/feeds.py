@@ -19,6 +19,11 @@ class Feed:
     file_ending: str
     poll_seconds: int
 
+    @property
+    def table(self) -> str:
+        """Name of the stored table that holds the feed's messages."""
+        return f"{self.key}_feed"
+
 
 WEATHER_FEED = Feed("weather", "weather", "weather_topic", "_weather.json", HOUR)
 INFO_FEED = Feed("station_information", "station_info", "station_info_topic", "station_information.json", 5 * MINUTE)

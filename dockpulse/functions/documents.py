@@ -24,8 +24,15 @@ def parse_document(text: Column, fields: str) -> Column:
     null, malformed or not an object.
     """
     framed = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(framed, f"content array<struct<{fields}>>, closed boolean", _STRICT)
-    return let(parsed, lambda frame: F.when(frame.closed & (F.size(frame.content) == 1), frame.content[0]))
+    parsed = F.from_json(framed, f"content array<struct<{fields}>>, closed boolean, _corrupt_record string", _STRICT)
+    # Spark reads on after a broken string as it does after a wrong type; a pass that reads no field does not.
+    skimmed = F.from_json(framed, "closed boolean", _STRICT)
+
+    def content(frame: Column) -> Column:
+        intact = frame["closed"] & (frame["_corrupt_record"].isNull() | skimmed["closed"])
+        return F.when((F.size(frame["content"]) == 1) & intact, frame["content"][0])
+
+    return let(parsed, content)
 
 
 def parse_station_document(text: Column, element: str) -> Column:

@@ -10,20 +10,24 @@ from dockpulse.operators.stations import distinct_listings
 from dockpulse.operators.summary import WeatherMatch, hourly_summary
 from dockpulse.operators.utilisation import Snapshots
 from dockpulse.sources.history_csv import write_daily_history
-from dockpulse.sources.topics import Topics
+from dockpulse.sources.topics import FolderTopics, MessageSource
+from dockpulse.storage import require_empty
 
 
 def summarise_messages(
-    info: DataFrame, status: DataFrame, weather: DataFrame, snapshots: Snapshots = "latest", match: WeatherMatch = "all"
+    source: MessageSource, snapshots: Snapshots = "latest", match: WeatherMatch = "all"
 ) -> DataFrame:
-    """The hourly summary of the stored messages of the three topics."""
-    return hourly_summary(decode_readings(status), distinct_listings(info), decode_observations(weather), snapshots, match)
+    """The hourly summary of all the stored messages of the three feeds."""
+    readings = decode_readings(source.read(STATUS_FEED))
+    listings = distinct_listings(source.read(INFO_FEED))
+    return hourly_summary(readings, listings, decode_observations(source.read(WEATHER_FEED)), snapshots, match)
 
 
-def summarise_topics(topics: Topics, snapshots: Snapshots = "latest", match: WeatherMatch = "all") -> DataFrame:
-    """The hourly summary of everything that ``topics`` hold."""
-    info, status, weather = (topics.read(feed.topic) for feed in (INFO_FEED, STATUS_FEED, WEATHER_FEED))
-    return summarise_messages(info, status, weather, snapshots, match)
+def backfill_history(
+    source: MessageSource, history_root: str, snapshots: Snapshots = "latest", match: WeatherMatch = "all"
+) -> None:
+    """Append the hourly summary of all stored messages to the daily CSV folders under ``history_root``."""
+    write_daily_history(summarise_messages(source, snapshots, match), history_root)
 
 
 def summarise_archive(snapshots: DataFrame) -> DataFrame:
@@ -36,7 +40,12 @@ def summarise_archive(snapshots: DataFrame) -> DataFrame:
     return hourly_summary(decode_readings(status), decode_listings(info), decode_observations(weather))
 
 
-def responses_to_history(responses: DataFrame, topics: Topics, history_root: str) -> None:
-    """The whole chain: validate responses into empty ``topics``, summarise them and append to the history."""
+def responses_to_history(responses: DataFrame, topics_root: str, history_root: str) -> None:
+    """The whole chain: validate responses, summarise the accepted ones and append that to the history.
+
+    The messages, and the rejected responses with their reasons, are left in the new folder ``topics_root``.
+    """
+    require_empty(responses.sparkSession, topics_root)
+    topics = FolderTopics(responses.sparkSession, topics_root)
     publish_responses(responses, topics)
-    write_daily_history(summarise_topics(topics), history_root)
+    backfill_history(topics, history_root)

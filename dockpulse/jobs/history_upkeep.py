@@ -11,8 +11,8 @@ from dockpulse.operators.history import add_missing_history, is_placed, merge_hi
 from dockpulse.operators.reuse import materialise
 from dockpulse.sources.history_csv import in_date_folders, read_daily_history, write_daily_history
 from dockpulse.sources.merged_table import MergedTable
-from dockpulse.sources.storage import Location
 from dockpulse.sources.tables import write_table
+from dockpulse.storage import require_empty
 
 _log = logging.getLogger(__name__)
 
@@ -61,8 +61,7 @@ def compact_daily_history(spark: SparkSession, root: str, output: str) -> DataFr
     The result goes to ``history`` in the new folder ``output``, and lines without a readable time to
     ``unreadable`` beside it. The source is left as it is. Returns a report with one row per day.
     """
-    if Location(spark, output).names():
-        raise ValueError(f"{output} is not empty")
+    require_empty(spark, output)
     rows = materialise(read_daily_history(spark, root).drop("line", "folder_date"))
     _as_skipped(rows.where(F.col("timestamp").isNull()), "file_path").write.parquet(f"{output}/unreadable")
     write_daily_history(rows.select(*HISTORY).distinct(), f"{output}/history")

@@ -66,7 +66,8 @@ def station_advice(
     fewest = F.ceil(capacity * service.lowest_rate / 100)
     most = F.greatest(F.floor(capacity * service.highest_rate / 100), fewest)
     unreliable = (seconds_between("status_timestamp", "as_of") > service.max_age_seconds) | (bikes < 0)
-    action = F.when(unreliable, INSPECT).when(expected < fewest, DELIVER).when(expected > most, COLLECT).otherwise(LEAVE)
+    balancing = F.when(expected < fewest, DELIVER).when(expected > most, COLLECT).otherwise(LEAVE)
+    action = F.when(unreliable, INSPECT).otherwise(balancing)
     to_move = F.when(action == DELIVER, fewest - expected).when(action == COLLECT, F.least(expected - most, bikes))
     projected = F.greatest(F.round(bikes + capacity * F.col("predicted_change") / 100), F.lit(0))
     return (

@@ -67,7 +67,9 @@ class CityModels:
         return cls(spark.read.parquet(f"{path}/coefficients"), load_fills(spark, f"{path}/fill_values"))
 
 
-def train_city_models(examples: Examples, min_rows: int = MIN_CITY_ROWS, chunk_rows: int = _ROWS_PER_CHUNK) -> CityModels:
+def train_city_models(
+    examples: Examples, min_rows: int = MIN_CITY_ROWS, chunk_rows: int = _ROWS_PER_CHUNK
+) -> CityModels:
     """Fit every city with at least ``min_rows`` examples to its own training rows.
 
     A large city is cut into chunks of about ``chunk_rows``, whose sums of products are then added up.

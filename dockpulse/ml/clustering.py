@@ -1,6 +1,7 @@
 """Group stations by the way they fill and empty over the day."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,9 +62,10 @@ def _assign(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
         own_cluster = F.array_position(F.lit(sorted(few)).cast("array<array<double>>"), F.col("profile")) - 1
         return profiles.withColumn("cluster", own_cluster.cast("int"))
 
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(featuresCol="profile", predictionCol="cluster", k=clusters, maxIter=_MAX_ITERATIONS, seed=seed)
-        return kmeans.fit(profiles)
+        return KMeans(predictionCol="cluster", k=clusters, maxIter=_MAX_ITERATIONS, seed=seed).fit(points)
 
     models = run_together(profiles.sparkSession, fit, range(SEED, SEED + restarts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

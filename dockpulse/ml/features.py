@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.columns import FEATURES, WEATHER
+from dockpulse.columns import FEATURES, HISTORY, WEATHER
 from dockpulse.operators.history import calendar_features, fill_values, impute_weather, labelled
 
 SEED = 42
@@ -43,6 +43,11 @@ def split_train_validation(rows: DataFrame, key: str = "row_id", share: float =
     return rows.withColumn("split", F.when(draw < share, TRAIN).otherwise(VALIDATION))
 
 
+def with_content_ids(history: DataFrame) -> DataFrame:
+    """Give a history without ids a ``row_id`` from each row's content. Copies then share a side of the split."""
+    return history.withColumn("row_id", F.xxhash64(*HISTORY))
+
+
 def same_hour_examples(history: DataFrame) -> Examples:
     """Examples that pair an hour's weather with the same hour's utilisation, split at random."""
     rows = labelled(history).select("row_id", "timestamp", "city_name", *WEATHER, "label")

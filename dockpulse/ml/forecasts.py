@@ -20,7 +20,8 @@ def answer_requests(model: UtilisationModel, requests: DataFrame) -> DataFrame:
     """Type a batch or stream of requests and add a ``prediction``, which is null if there is a ``bad_field``."""
     typed = type_requests(requests)
     # Bad requests pass through the model at a stand-in time, so that a stream needs only one branch.
-    scorable = typed.withColumns({"asked_for": F.col("timestamp"), "timestamp": F.coalesce("timestamp", "requested_at")})
+    stand_in = F.coalesce("timestamp", "requested_at")
+    scorable = typed.withColumns({"asked_for": F.col("timestamp"), "timestamp": stand_in})
     return (
         model.predict(scorable)
         .withColumn("timestamp", F.col("asked_for"))

@@ -25,7 +25,7 @@ from dockpulse.ml.features import (
 )
 from dockpulse.operators.metrics import regression_metrics
 from dockpulse.operators.reuse import materialise
-from dockpulse.session import run_together
+from dockpulse.session import run_together, small_table
 
 _ROWS_PER_TASK = 250_000
 
@@ -68,7 +68,7 @@ class UtilisationModel:
         shares = zip(FEATURES, self.forest.featureImportances.toArray().tolist(), strict=True)
         ranked = sorted(shares, key=lambda entry: (-entry[1], entry[0]))
         rows = [(*entry, rank) for rank, entry in enumerate(ranked, start=1)]
-        return spark.createDataFrame(rows, "feature string, importance double, importance_rank int")
+        return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder. The fill values go last, so a partial save cannot be loaded."""
@@ -145,4 +145,4 @@ def tune_forest(
         for index, settings in enumerate(candidates)
     ]
     schema = "num_trees int, max_depth int, train_rmse double, validation_rmse double, is_best boolean"
-    return models[best], examples.rows.sparkSession.createDataFrame(comparison, schema)
+    return models[best], small_table(examples.rows.sparkSession, comparison, schema)

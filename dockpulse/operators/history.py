@@ -110,9 +110,10 @@ def with_shifted_label(history: DataFrame, name: str, hours: int) -> DataFrame:
 
     This is a join on the clock, so a gap gives null and repeated hours never multiply rows.
     """
-    rows = history.where(is_placed()).withColumns({"timestamp": hour_start("timestamp"), "label": F.col(MEAN_UTILISATION)})
-    means = rows.groupBy("city_name", hour_start("timestamp", -hours).alias("timestamp")).agg(F.avg("label").alias(name))
-    return rows.join(means, CITY_HOUR, "left")
+    rows = history.where(is_placed()).withColumn("label", F.col(MEAN_UTILISATION))
+    wanted_by = hour_start("timestamp", -hours).alias("timestamp")
+    means = rows.groupBy("city_name", wanted_by).agg(F.avg("label").alias(name))
+    return rows.withColumn("timestamp", hour_start("timestamp")).join(means, CITY_HOUR, "left")
 
 
 def next_hour_label(history: DataFrame, horizon_hours: int = 1) -> DataFrame:

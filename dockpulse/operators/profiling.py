@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dockpulse.columns import MEAN_UTILISATION
 from dockpulse.functions.statistics import pearson
 from dockpulse.operators.sequences import with_running
+from dockpulse.session import small_table
 
 PROFILED = ["temperature", "wind_speed", "precipitation", MEAN_UTILISATION]
 
@@ -82,7 +83,7 @@ def histogram(rows: DataFrame, variables: Sequence[str] = PROFILED, bins: int |
     spark = rows.sparkSession
     extents = _extents(rows, variables)
     if not extents:
-        return spark.createDataFrame([], "variable string, bin int, bin_start double, bin_end double, frequency bigint")
+        return small_table(spark, [], "variable string, bin int, bin_start double, bin_end double, frequency bigint")
 
     counts = _value_counts(rows, list(extents))
     ranges = {} if bins else _exact_quartile_ranges(counts, {name: extent.count for name, extent in extents.items()})
@@ -128,7 +129,7 @@ def kernel_density(rows: DataFrame, variables: Sequence[str] = PROFILED, points:
     spark = rows.sparkSession
     extents = {name: extent for name, extent in _extents(rows, variables).items() if extent.span}
     if not extents:
-        return spark.createDataFrame([], "variable string, point int, x double, density double")
+        return small_table(spark, [], "variable string, point int, x double, density double")
 
     bandwidths = {name: extent.deviation * extent.count**-0.2 for name, extent in extents.items()}
     curve = {
@@ -189,7 +190,8 @@ def correlation_matrix(rows: DataFrame, variables: Sequence[str] = PROFILED) ->
 
     upper_half = F.array(*(cell(a, b) for a, b in combinations_with_replacement(variables, 2)))
     mirrored = F.array_distinct(F.array(ordered("a", "b"), ordered("b", "a")))
-    return rows.agg(upper_half.alias("cells")).select(F.inline("cells")).select(F.inline(mirrored), "pairs", "correlation")
+    cells = rows.agg(upper_half.alias("cells")).select(F.inline("cells"))
+    return cells.select(F.inline(mirrored), "pairs", "correlation")
 
 
 def approx_quartiles(rows: DataFrame, variables: Sequence[str]) -> DataFrame:

@@ -8,12 +8,15 @@ from dockpulse.functions.numbers import parse_decimal
 from dockpulse.functions.times import parse_plain_time
 
 
-def type_requests(requests: DataFrame) -> DataFrame:
+def type_requests(requests: DataFrame, strict: bool = False) -> DataFrame:
     """Parse a batch or stream of requests, and name in ``bad_field`` the first value that is unusable.
 
-    A bad request keeps its good fields and never fails the job. Ranges and the city are not checked.
+    A bad request keeps its good fields, and fails the job only if ``strict``. Ranges and the city are
+    not checked.
     """
     parsed = {name: parse_decimal(F.col(name)) for name in WEATHER}
     parsed["timestamp"] = parse_plain_time(F.col("timestamp_text"))
     bad_field = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in parsed))
+    if strict:
+        bad_field = F.when(bad_field.isNotNull(), F.raise_error(F.concat(F.lit("unusable "), bad_field))).cast("string")
     return requests.withColumns(parsed).withColumn("bad_field", bad_field).drop("timestamp_text")

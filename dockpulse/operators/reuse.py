@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.sources.storage import shared_folder
+from dockpulse.storage import shared_folder
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -48,7 +48,8 @@ def _rejection(text: Column, is_valid: Column) -> Column:
 def _validate(responses: DataFrame, feed: Feed, verdict: Column) -> DataFrame:
     answered = responses.where((_feed_of_url() == feed.name) & ~_request_failed())
     # Repeated log rows are dropped after the check, so that verdicts are shuffled and bodies are not.
-    return with_computed(answered, "verdict", verdict).select("response_id", "verdict.*").drop("epoch_seconds").distinct()
+    verdicts = with_computed(answered, "verdict", verdict).select("response_id", "verdict.*")
+    return verdicts.drop("epoch_seconds").distinct()
 
 
 def validate_weather(responses: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from dockpulse.functions.numbers import whole_part
 from dockpulse.jobs import history_upkeep
 from dockpulse.plans import inputs
 from dockpulse.sources import history_csv
-from dockpulse.sources.storage import scratch_folder
 from dockpulse.sources.tables import read_table
+from dockpulse.storage import scratch_folder
 
 
 def read_training_history(spark: SparkSession, data_dir: str) -> DataFrame:

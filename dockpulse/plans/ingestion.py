@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.feeds import FEEDS
+from dockpulse.feeds import REJECTED_TOPIC
 from dockpulse.jobs.ingestion import load_archive, publish_responses
 from dockpulse.operators import decoding, validation
 from dockpulse.plans import inputs
-from dockpulse.sources.storage import scratch_folder
 from dockpulse.sources.tables import append_table, read_documents
 from dockpulse.sources.topics import FolderTopics
+from dockpulse.storage import scratch_folder
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,8 @@ def publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each valid response once, and return the keyed messages that the three topics then hold."""
     topics = FolderTopics(spark, scratch_folder(spark, "topics"))
     publish_responses(_responses(spark, data_dir), topics)
-    return topics.read(*(feed.topic for feed in FEEDS)).select(
+    accepted = topics.read_all().where(F.col("topic") != REJECTED_TOPIC)
+    return accepted.select(
         F.col("message_id").alias("response_id"),
         "collector_id",
         "city_name",

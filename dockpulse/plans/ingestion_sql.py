@@ -10,8 +10,8 @@ inspected AS (
              WHEN NOT {is_number("doc", "$.main.temp")} THEN 'main.temp'
              WHEN NOT {is_number("doc", "$.main.humidity")} THEN 'main.humidity'
              WHEN coalesce(len({elements_at("doc", "$.weather")}), 0) = 0 THEN 'weather'
-             WHEN false IN list_transform({elements_at("doc", "$.weather")}, lambda e: {is_string("e", "$.description")})
-                  THEN 'weather.description'
+             WHEN false IN list_transform({elements_at("doc", "$.weather")}, lambda e:
+                  {is_string("e", "$.description")}) THEN 'weather.description'
              WHEN NOT {is_number("doc", "$.wind.speed")} THEN 'wind.speed' END AS failed_rule,
         list_transform({elements_at("doc", "$.data.stations")}, lambda e:
             {is_string("e", "$.station_id")} AND
@@ -50,7 +50,8 @@ fetched AS (
 {_CHECKED},
 snapshots AS (
     SELECT *, if(feed = 'weather', {number_at("doc", "$.dt")}, {number_at("doc", "$.last_updated")}) AS stamp,
-           CASE WHEN stamp BETWEEN 0 AND 1e10 THEN make_timestamp(CAST(floor(stamp) AS BIGINT) * 1000000) END AS event_time
+           CASE WHEN stamp BETWEEN 0 AND 1e10
+                THEN make_timestamp(CAST(floor(stamp) AS BIGINT) * 1000000) END AS event_time
     FROM checked WHERE is_valid)"""
 
 

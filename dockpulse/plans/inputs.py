@@ -12,8 +12,8 @@ from dockpulse.operators.history import type_stored_history
 from dockpulse.operators.stations import distinct_listings
 from dockpulse.sources.file_trees import read_indexed_files, unpack_files
 from dockpulse.sources.history_csv import read_daily_history
-from dockpulse.sources.storage import scratch_folder
 from dockpulse.sources.tables import read_documents, read_table
+from dockpulse.storage import scratch_folder
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:

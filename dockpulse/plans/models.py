@@ -13,8 +13,8 @@ from dockpulse.operators.stations import current_stations
 from dockpulse.plans import inputs
 from dockpulse.plans.summaries import hourly_summary_latest_weather
 from dockpulse.sources.history_csv import parse_history_lines
-from dockpulse.sources.storage import scratch_folder
 from dockpulse.sources.tables import read_table
+from dockpulse.storage import scratch_folder
 
 
 def _examples(spark: SparkSession, data_dir: str) -> Examples:

@@ -9,7 +9,7 @@ from dockpulse.sources.tables import read_documents, read_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
-    return {feed: read_table(spark, data_dir, f"{feed.key}_feed") for feed in FEEDS}
+    return {feed: read_table(spark, data_dir, feed.table) for feed in FEEDS}
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

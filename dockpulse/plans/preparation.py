@@ -52,7 +52,8 @@ def persistence_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running errors, in time order, of predicting every row by the mean of its hour of day."""
     scored = metrics.hour_of_day_forecast(inputs.history(spark, data_dir))
-    curves = metrics.running_metrics(scored.select("row_id", "timestamp", "label", "prediction"), ["timestamp", "row_id"])
+    order = ["timestamp", "row_id"]
+    curves = metrics.running_metrics(scored.select(*order, "label", "prediction"), order)
     return curves.select(
         "row_id", "position", "label", "prediction", "absolute_error", "squared_error", *metrics.RUNNING_METRICS
     )

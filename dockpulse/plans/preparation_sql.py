@@ -42,7 +42,8 @@ FROM hourly LEFT JOIN levels
 PERSISTENCE_METRICS = f"""
 WITH {_HOURLY}
 SELECT hourly.city_name, count(*) AS scored_rows, sqrt(avg(pow(level - label, 2))) AS rmse,
-       avg(abs(level - label)) AS mae, if(max(label) > min(label), var_pop(label) * count(*), 0) AS total_sum_of_squares,
+       avg(abs(level - label)) AS mae,
+       if(max(label) > min(label), var_pop(label) * count(*), 0) AS total_sum_of_squares,
        1 - sum(pow(level - label, 2)) / nullif(total_sum_of_squares, 0) AS r2
 FROM hourly JOIN levels ON levels.city_name = hourly.city_name AND levels.timestamp = hourly.timestamp - INTERVAL 1 HOUR
 WHERE label IS NOT NULL AND level IS NOT NULL GROUP BY hourly.city_name"""

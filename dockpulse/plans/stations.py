@@ -10,8 +10,8 @@ from dockpulse.jobs.ingestion import station_catalog, update_station_catalog
 from dockpulse.operators import activity, stations, summary, utilisation
 from dockpulse.operators.decoding import decode_listings
 from dockpulse.plans import inputs
-from dockpulse.sources.storage import scratch_folder
 from dockpulse.sources.tables import read_documents, read_table
+from dockpulse.storage import scratch_folder
 
 _RATED = ["message_id", "position", *STATION, "status_timestamp", "num_bikes_available", "capacity", "utilization_rate"]
 _CATALOG_LOADS = 3

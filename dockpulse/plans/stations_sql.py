@@ -70,7 +70,8 @@ rates AS (
     FROM rated GROUP BY ALL HAVING rate IS NOT NULL),
 means AS (
     SELECT city_name, date_trunc('hour', weather_timestamp) AS timestamp, avg(temperature) AS temperature,
-           avg(wind_speed) AS wind_speed, avg(coalesce(precipitation, 0)) AS precipitation, avg(cloudiness) AS cloudiness
+           avg(wind_speed) AS wind_speed, avg(coalesce(precipitation, 0)) AS precipitation,
+           avg(cloudiness) AS cloudiness
     FROM observations GROUP BY ALL),
 weather AS (FROM means UNPIVOT (value FOR variable IN (temperature, wind_speed, precipitation, cloudiness)))
 SELECT city_name, station_id, variable, count(*) AS hours,

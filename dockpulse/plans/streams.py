@@ -5,19 +5,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.feeds import ALL_TOPICS
+from dockpulse.feeds import INFO_FEED, STATUS_FEED, WEATHER_FEED
 from dockpulse.operators.decoding import payload_text
 from dockpulse.plans import inputs
 from dockpulse.sources.history_csv import stream_daily_history
-from dockpulse.sources.storage import scratch_folder
+from dockpulse.sources.replay import BY_ARRIVAL, MIN_BATCHES, StoredFeeds, replay_table
 from dockpulse.sources.tables import read_table
 from dockpulse.sources.topics import FolderTopics
+from dockpulse.storage import scratch_folder
 from dockpulse.streaming import live_tables, messages, predictions, utilisation
-from dockpulse.streaming.replay import MIN_BATCHES, replay_tables
-from dockpulse.streaming.sinks import Run, append_to_history, append_to_table
-
-_INFO, _STATUS, _WEATHER = "station_info_feed", "station_status_feed", "weather_feed"
-_BY_TIME, _BY_ARRIVAL = ["sent_at", "message_id"], ["message_id"]
+from dockpulse.streaming.sinks import Run, append_to_table
 
 
 def _backlog_run(spark: SparkSession) -> Run:
@@ -31,40 +28,37 @@ def _through_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema.toDDL()).parquet(path)
 
 
-def _through_history(rows: DataFrame) -> DataFrame:
-    spark = rows.sparkSession
+def _streamed_history(spark: SparkSession, data_dir: str, live_stations: bool) -> DataFrame:
     root = scratch_folder(spark, "history")
-    append_to_history(rows, root, _backlog_run(spark)).awaitTermination()
+    utilisation.start_history(StoredFeeds(spark, data_dir), root, _backlog_run(spark), live_stations).awaitTermination()
     return inputs.stored_summary(spark, root)
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream status and weather into daily CSV folders, and return the closed hours they then hold."""
-    status, weather = replay_tables(spark, data_dir, [_STATUS, _WEATHER], _BY_TIME)
-    return _through_history(utilisation.hourly_summary(status, weather, inputs.listings(spark, data_dir)))
+    return _streamed_history(spark, data_dir, live_stations=False)
 
 
 def stream_live_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed hourly summary with the station lists streamed as well."""
-    status, weather, info = replay_tables(spark, data_dir, [_STATUS, _WEATHER, _INFO], _BY_TIME)
-    return _through_history(utilisation.live_hourly_summary(status, weather, info))
+    return _streamed_history(spark, data_dir, live_stations=True)
 
 
 def stream_station_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed reading, rated against the streamed station lists of the last five minutes."""
-    status, info = replay_tables(spark, data_dir, [_STATUS, _INFO], _BY_TIME)
-    return _through_table(utilisation.station_join(status, info))
+    feeds = StoredFeeds(spark, data_dir)
+    return _through_table(utilisation.station_join(feeds.stream(STATUS_FEED), feeds.stream(INFO_FEED)))
 
 
 def stream_hourly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's closed hours, from status messages in the order in which they arrived."""
-    [status] = replay_tables(spark, data_dir, [_STATUS], _BY_ARRIVAL)
+    status = StoredFeeds(spark, data_dir, BY_ARRIVAL).stream(STATUS_FEED)
     return _through_table(utilisation.hourly_utilisation(status, inputs.listings(spark, data_dir)))
 
 
 def stream_station_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of every station's newest fill, after all status messages have arrived."""
-    [status] = replay_tables(spark, data_dir, [_STATUS], _BY_ARRIVAL)
+    status = StoredFeeds(spark, data_dir, BY_ARRIVAL).stream(STATUS_FEED)
     root, listings = scratch_folder(spark, "station-state"), inputs.listings(spark, data_dir)
     live_tables.start_station_state(status, listings, root, _backlog_run(spark)).awaitTermination()
     return live_tables.station_state_table(spark, root).read().drop("message_id", "position")
@@ -72,18 +66,17 @@ def stream_station_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status stream without the messages that a retry sent again."""
-    [status] = replay_tables(spark, data_dir, [_STATUS], _BY_TIME)
-    kept = messages.drop_resent_messages(status)
+    kept = messages.drop_resent_messages(StoredFeeds(spark, data_dir).stream(STATUS_FEED))
     return _through_table(kept.select("collector_id", "city_name", "sent_at", payload_text()))
 
 
 def stream_publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the streamed responses, and count per city what each destination then holds."""
-    [responses] = replay_tables(spark, data_dir, ["api_responses"], ["response_id"])
+    responses = replay_table(spark, data_dir, "api_responses", ["response_id"])
     topics = FolderTopics(spark, scratch_folder(spark, "topics"))
     messages.start_publishing(responses, topics, _backlog_run(spark)).awaitTermination()
     return (
-        topics.read(*ALL_TOPICS)
+        topics.read_all()
         .groupBy(F.col("topic").alias("destination"), "city_name")
         .agg(
             F.count("*").alias("messages"),
@@ -104,12 +97,12 @@ def stream_history_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_predict_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model's answer, or else the bad field, for each streamed request."""
-    [requests] = replay_tables(spark, data_dir, ["prediction_requests"], ["request_id"])
+    requests = replay_table(spark, data_dir, "prediction_requests", ["request_id"])
     answers = predictions.answers(inputs.saved_model(spark, data_dir), requests)
     return _through_table(answers.select("request_id", "requested_at", "bad_field", "prediction"))
 
 
 def stream_weather_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model's next-hour prediction for each streamed weather observation."""
-    [weather] = replay_tables(spark, data_dir, [_WEATHER], _BY_ARRIVAL)
+    weather = StoredFeeds(spark, data_dir, BY_ARRIVAL).stream(WEATHER_FEED)
     return _through_table(predictions.weather_forecasts(inputs.saved_model(spark, data_dir), weather))

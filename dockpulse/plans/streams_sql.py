@@ -3,6 +3,7 @@
 from dockpulse.plans.history_analysis_sql import BOTH_VARY, EACH_WEATHER
 from dockpulse.plans.ingestion_sql import RESPONSES
 from dockpulse.plans.inputs_sql import DAILY_ROWS, FEEDS, utc
+from dockpulse.plans.monitoring_sql import LATE_MESSAGES
 from dockpulse.plans.summaries_sql import summary
 
 _PAIRS = f"""
@@ -50,3 +51,12 @@ usable AS (
 SELECT city_name, variable, count(*) AS pairs, max(timestamp) AS last_hour,
        CASE WHEN {BOTH_VARY} THEN corr(label, value) END AS correlation
 FROM usable UNPIVOT {EACH_WEATHER} GROUP BY ALL"""
+
+# stream_hourly_utilisation equals the batch statistics up to this hour, except in the city-hours below.
+LAST_CLOSED_STATUS_HOUR = f"""
+WITH {FEEDS} SELECT date_trunc('hour', max(status_timestamp) - INTERVAL 70 MINUTES) FROM readings"""
+
+HOURS_WITH_LATE_STATUS = f"""
+SELECT DISTINCT city_name, date_trunc('hour', late.sent_at) AS timestamp
+FROM ({LATE_MESSAGES}) late JOIN station_status_feed USING (message_id)
+WHERE feed = 'station_status' AND hour_closed"""

@@ -6,47 +6,38 @@ from dockpulse.jobs import backfill
 from dockpulse.operators import stations, utilisation
 from dockpulse.plans import inputs
 from dockpulse.plans.ingestion import load_snapshot_archive
-from dockpulse.sources.history_csv import write_daily_history
-from dockpulse.sources.storage import scratch_folder
-from dockpulse.sources.tables import read_documents, read_table
-from dockpulse.sources.topics import FolderTopics
-
-
-def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (
-        read_table(spark, data_dir, "station_info_feed"),
-        read_documents(spark, data_dir, "station_status_feed"),
-        read_table(spark, data_dir, "weather_feed"),
-    )
+from dockpulse.sources.replay import StoredFeeds
+from dockpulse.sources.tables import read_documents
+from dockpulse.storage import scratch_folder
 
 
 def hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill daily CSV folders with each city's hourly utilisation and weather, and return their rows."""
     root = scratch_folder(spark, "history")
-    write_daily_history(backfill.summarise_messages(*_feeds(spark, data_dir)), root)
+    backfill.backfill_history(StoredFeeds(spark, data_dir), root)
     return inputs.stored_summary(spark, root)
 
 
 def hourly_summary_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary with every reading rated against every listing that its station ever had."""
-    return backfill.summarise_messages(*_feeds(spark, data_dir), snapshots="all")
+    return backfill.summarise_messages(StoredFeeds(spark, data_dir), snapshots="all")
 
 
 def hourly_summary_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary with each hour's last observation only, so that no hour weighs double."""
-    return backfill.summarise_messages(*_feeds(spark, data_dir), match="latest")
+    return backfill.summarise_messages(StoredFeeds(spark, data_dir), match="latest")
 
 
 def hourly_summary_carried_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary with the last known weather carried forward, so that no hour is lost."""
-    return backfill.summarise_messages(*_feeds(spark, data_dir), match="carried")
+    return backfill.summarise_messages(StoredFeeds(spark, data_dir), match="carried")
 
 
 def responses_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take raw responses through validation and the hourly summary to daily CSV folders, and return their rows."""
     output = scratch_folder(spark, "chain")
     responses = read_documents(spark, data_dir, "api_responses")
-    backfill.responses_to_history(responses, FolderTopics(spark, f"{output}/topics"), f"{output}/history")
+    backfill.responses_to_history(responses, f"{output}/topics", f"{output}/history")
     return inputs.stored_summary(spark, f"{output}/history")
 
 

@@ -1,12 +1,15 @@
-"""A Spark session tuned for feed data. The library also works in any other session."""
+"""A Spark session tuned for feed data, and small helpers that work in any session."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -29,6 +32,7 @@ def build_session(app_name: str = "dockpulse", settings: Mapping[str, str] | Non
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
     spark = builder.getOrCreate()
@@ -47,6 +51,13 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A table of a few given rows. Passed as Arrow, it is part of the plan and needs no tasks to be read."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
+    return spark.createDataFrame(pyarrow.table(columns, to_arrow_schema(fields)), fields)
+
+
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Submit the Spark jobs of a few independent actions at once, so that they fill each other's idle cores."""
     with ThreadPoolExecutor(max_workers=min(len(items), _MAX_CONCURRENT_ACTIONS)) as pool:

@@ -9,7 +9,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.sources.storage import Location
+from dockpulse.storage import Location
 
 # Pattern and percent-escape of whatever would make a path leave its root or hide from Spark's readers.
 _ESCAPES = {

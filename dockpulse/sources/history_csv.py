@@ -13,7 +13,8 @@ from dockpulse.functions.times import utc_date
 from dockpulse.operators.history import type_history_cells
 from dockpulse.operators.reuse import with_computed
 from dockpulse.sources.file_trees import relative_path
-from dockpulse.sources.storage import Location
+from dockpulse.sources.tables import batch_limit
+from dockpulse.storage import refuse_stream_output
 
 _CELLS = ", ".join(f"`{name}` string" for name in HISTORY)
 
@@ -30,8 +31,6 @@ _WRITTEN = {
     "maxRecordsPerFile": "1000000",
 }
 
-_STREAM_COMMIT_LOG = "_spark_metadata"
-
 
 def _is_header() -> Column:
     return F.col("timestamp").eqNullSafe("timestamp")
@@ -39,7 +38,8 @@ def _is_header() -> Column:
 
 def _split_lines(lines: DataFrame) -> DataFrame:
     filled = lines.where(F.trim("line_text") != "")
-    return with_computed(filled, "cells", F.from_csv("line_text", _CELLS, _LENIENT)).select("*", "cells.*").drop("cells")
+    split = with_computed(filled, "cells", F.from_csv("line_text", _CELLS, _LENIENT))
+    return split.select("*", "cells.*").drop("cells")
 
 
 def parse_history_lines(lines: DataFrame) -> DataFrame:
@@ -48,9 +48,8 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Read a hand-merged history file, in which headers can recur. Each row gets a unique ``line_id``."""
-    cells = spark.read.options(**_LENIENT).csv(path, schema=_CELLS)
-    return type_history_cells(cells.withColumn("line_id", F.monotonically_increasing_id()).where(~_is_header()))
+    """Read a hand-merged history file, skipping blank lines and headers wherever they stand."""
+    return type_history_cells(spark.read.options(**_LENIENT).csv(path, schema=_CELLS).where(~_is_header()))
 
 
 def in_date_folders(files: DataFrame) -> DataFrame:
@@ -84,9 +83,7 @@ def read_daily_history(spark: SparkSession, root: str, verbatim: bool = False) -
 
 def stream_daily_history(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the date folders under ``root`` as a stream that reads each new file once."""
-    reader = spark.readStream.options(**_LENIENT)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(**_LENIENT, **batch_limit(files_per_batch))
     cells = reader.csv(root, schema=_CELLS, header=True, recursiveFileLookup=True)
     return type_history_cells(in_date_folders(cells.withColumn("file_path", relative_path(spark, root))))
 
@@ -101,8 +98,7 @@ def write_daily_history(rows: DataFrame, root: str) -> None:
 
     Rows are rebalanced first, so a small day becomes one file and a huge one is shared between tasks.
     """
-    if (Location(rows.sparkSession, root) / _STREAM_COMMIT_LOG).exists():
-        raise ValueError(f"{root} belongs to a stream; readers would not see files that a batch adds to it")
+    refuse_stream_output(rows.sparkSession, root)
     by_date = _by_own_date(rows).hint("rebalance", "date")
     by_date.write.options(**_WRITTEN).partitionBy("date").csv(root, mode="append")
 

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.sources.storage import Location
+from dockpulse.session import small_table
+from dockpulse.storage import Location
 
 _COMMITTED = "_COMMITTED"
 _WHOLE_TABLE = "all"
@@ -24,7 +25,7 @@ class MergedTable:
     def __init__(self, spark: SparkSession, root: str, schema: str, part: Column | None = None) -> None:
         self._spark = spark
         self._root = Location(spark, root)
-        self._empty = spark.createDataFrame([], schema).limit(0)
+        self._empty = small_table(spark, [], schema)
         self._part = part
 
     def read(self) -> DataFrame:

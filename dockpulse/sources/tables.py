@@ -39,6 +39,16 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def stream_as(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files that land in ``folder``, with the declared schema of the table ``name``."""
+    return spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(files_per_batch)).parquet(folder)
+
+
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """The option that limits the batches of a file stream, if there is a limit."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table ``name`` from a folder of tables."""
     return read_as(spark, table_path(data_dir, name), name)

@@ -11,7 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dockpulse.feeds import Feed
+from dockpulse.storage import refuse_stream_output
+
 _KAFKA_SCHEME = "kafka://"
+_KAFKA_SERVERS = "kafka.bootstrap.servers"
 
 _SCHEMA = (
     "message_id bigint, collector_id bigint, city_name string, message_key binary, payload binary, "
@@ -19,14 +23,18 @@ _SCHEMA = (
 )
 
 
-class Topics(Protocol):
-    """A set of topics that can be read and written, in batch or as streams."""
+class MessageSource(Protocol):
+    """Where the messages of the three feeds can be read."""
+
+    def read(self, feed: Feed) -> DataFrame:
+        """All the stored messages of a feed."""
+
+    def stream(self, feed: Feed) -> DataFrame:
+        """The messages of a feed as a stream, from the oldest."""
 
-    def read(self, *topics: str) -> DataFrame:
-        """All the stored messages of the given topics."""
 
-    def stream(self, topic: str) -> DataFrame:
-        """The messages of a topic as a stream, from the oldest."""
+class Topics(MessageSource, Protocol):
+    """A message source that can also be written to."""
 
     def publish(self, messages: DataFrame) -> None:
         """Append a batch of messages, each to the topic it names."""
@@ -42,13 +50,18 @@ class FolderTopics:
     spark: SparkSession
     root: str
 
-    def read(self, *topics: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(self.root).where(F.col("topic").isin(*topics))
+    def read_all(self) -> DataFrame:
+        """The messages of every topic, ``rejected`` included."""
+        return self.spark.read.schema(_SCHEMA).parquet(self.root)
 
-    def stream(self, topic: str) -> DataFrame:
-        return self.spark.readStream.schema(_SCHEMA).parquet(self.root).where(F.col("topic") == topic)
+    def read(self, feed: Feed) -> DataFrame:
+        return self.read_all().where(F.col("topic") == feed.topic)
+
+    def stream(self, feed: Feed) -> DataFrame:
+        return self.spark.readStream.schema(_SCHEMA).parquet(self.root).where(F.col("topic") == feed.topic)
 
     def publish(self, messages: DataFrame) -> None:
+        refuse_stream_output(self.spark, self.root)
         messages.write.parquet(self.root, mode="append", partitionBy="topic")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -66,24 +79,27 @@ class KafkaTopics:
     servers: str
     city: str | None = None
 
-    def read(self, *topics: str) -> DataFrame:
-        return from_kafka(self.spark.read.load(format="kafka", **self._subscription(*topics)), self.city)
+    def read(self, feed: Feed) -> DataFrame:
+        return from_kafka(self.spark.read.load(format="kafka", **self._subscription(feed)), self.city)
 
-    def stream(self, topic: str) -> DataFrame:
-        return from_kafka(self.spark.readStream.load(format="kafka", **self._subscription(topic)), self.city)
+    def stream(self, feed: Feed) -> DataFrame:
+        return from_kafka(self.spark.readStream.load(format="kafka", **self._subscription(feed)), self.city)
 
     def publish(self, messages: DataFrame) -> None:
-        to_kafka(messages).write.format("kafka").options(**self._connection()).save()
+        to_kafka(messages).write.format("kafka").option(_KAFKA_SERVERS, self.servers).save()
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return to_kafka(messages).writeStream.format("kafka").options(**self._connection())
-
-    def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers}
-
-    def _subscription(self, *topics: str) -> dict[str, str]:
-        reading = {"subscribe": ",".join(topics), "startingOffsets": "earliest", "includeHeaders": "true"}
-        return self._connection() | reading
+        return to_kafka(messages).writeStream.format("kafka").option(_KAFKA_SERVERS, self.servers)
+
+    def _subscription(self, feed: Feed) -> dict[str, str]:
+        return {
+            _KAFKA_SERVERS: self.servers,
+            "subscribe": feed.topic,
+            "startingOffsets": "earliest",
+            "includeHeaders": "true",
+            # A feed's messages share one key, and so one Kafka partition; this reads it with many tasks.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:

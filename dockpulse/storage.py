@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_STREAM_COMMIT_LOG = "_spark_metadata"
 
 
 class Location:
@@ -61,6 +62,10 @@ class Location:
         self._system.deleteOnExit(folder._path)
         return folder
 
+    def move_to(self, target: "Location") -> None:
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
     def set_modified(self, epoch_millis: int) -> None:
         """Set the modification time, and fail on a file system that silently ignores the request."""
         self._system.setTimes(self._path, epoch_millis, -1)
@@ -68,6 +73,18 @@ class Location:
             raise OSError(f"the file system of {self} does not keep modification times")
 
 
+def require_empty(spark: SparkSession, folder: str) -> None:
+    """Fail unless ``folder`` is empty or absent, so that a job's output cannot mix with an earlier one."""
+    if Location(spark, folder).names():
+        raise ValueError(f"{folder} is not empty")
+
+
+def refuse_stream_output(spark: SparkSession, folder: str) -> None:
+    """Fail if a stream writes to ``folder``: readers follow its commit log and would miss a batch's files."""
+    if (Location(spark, folder) / _STREAM_COMMIT_LOG).exists():
+        raise ValueError(f"{folder} is the output of a stream; a batch cannot append to it")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints, made ready for ``DataFrame.checkpoint``.
 

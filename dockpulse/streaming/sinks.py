@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from dockpulse.session import default_settings
 from dockpulse.sources.history_csv import daily_history_writer
 from dockpulse.sources.merged_table import MergedTable
-from dockpulse.sources.storage import Location
+from dockpulse.storage import Location
 
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 

@@ -7,6 +7,7 @@ A topic that stalls therefore holds the output back.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.columns import (
     CITY_HOUR,
@@ -19,11 +20,14 @@ from dockpulse.columns import (
     UTILISATION,
     WEATHER,
 )
-from dockpulse.feeds import INFO_FEED, LATENESS_SECONDS
+from dockpulse.feeds import INFO_FEED, LATENESS_SECONDS, STATUS_FEED, WEATHER_FEED
 from dockpulse.functions.statistics import sample_deviation
 from dockpulse.functions.times import period_number
 from dockpulse.operators.decoding import decode_listings, decode_observations, decode_readings
+from dockpulse.operators.stations import distinct_listings
 from dockpulse.operators.utilisation import ONE_HOUR, station_utilisation, with_rate
+from dockpulse.sources.topics import MessageSource
+from dockpulse.streaming.sinks import Run, append_to_history
 
 LATENESS = f"{LATENESS_SECONDS} seconds"
 
@@ -48,6 +52,19 @@ def live_hourly_summary(status: DataFrame, weather: DataFrame, info: DataFrame,
     return _join_weather(hours, decode_observations(weather, lateness))
 
 
+def start_history(source: MessageSource, root: str, run: Run, live_stations: bool = False) -> StreamingQuery:
+    """The main job: append each closed hour of the feeds to the daily CSV folders under ``root``.
+
+    Capacities are those stored when the job starts, unless ``live_stations`` streams the lists as well.
+    """
+    status, weather = source.stream(STATUS_FEED), source.stream(WEATHER_FEED)
+    if live_stations:
+        rows = live_hourly_summary(status, weather, source.stream(INFO_FEED))
+    else:
+        rows = hourly_summary(status, weather, distinct_listings(source.read(INFO_FEED)))
+    return append_to_history(rows, root, run)
+
+
 def station_join(
     status: DataFrame, info: DataFrame, lateness: str = LATENESS, validity_seconds: int = INFO_FEED.poll_seconds
 ) -> DataFrame:

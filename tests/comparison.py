@@ -51,8 +51,14 @@ def assert_rows(result: DataFrame | pyarrow.Table, expected: Iterable[Sequence])
     assert len(actual) == len(expected), f"surplus {actual[len(expected) :][:3]}, lacking {expected[len(actual) :][:3]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pyarrow.Table, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the SQL gives."""
-    actual, expected = to_arrow(result), run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(actual, rows_of(expected))
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
