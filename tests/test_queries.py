@@ -11,7 +11,7 @@ from dockpulse.plans.catalog import QUERIES
 from tests.comparison import assert_matches_sql, to_arrow
 
 
-def _sql_of(name: str) -> str | None:
+def sql_of(name: str) -> str | None:
     module = f"{QUERIES[name].__module__}_sql"
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
@@ -32,10 +32,10 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if _sql_of(name)])
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 def test_query_matches_its_sql(request, results, name, tables):
-    assert_matches_sql(results[name, tables].result(), _sql_of(name), request.getfixturevalue(tables))
+    assert_matches_sql(results[name, tables].result(), sql_of(name), request.getfixturevalue(tables))
 
 
 def test_every_query_says_what_it_does():
