@@ -75,7 +75,8 @@ def stream_utilisation(spark: SparkSession, options: Namespace) -> None:
 def stream_rates(spark: SparkSession, options: Namespace) -> None:
     """Append every reading, rated against the station list that was published with it."""
     source = message_source(spark, options)
-    _append(utilisation.station_join(source.stream(STATUS_FEED), source.stream(INFO_FEED)), options)
+    rates = utilisation.station_join(source.stream(STATUS_FEED), source.stream(INFO_FEED))
+    utilisation.start_station_rates(rates, options.output, _run(options)).awaitTermination()
 
 
 @COMMANDS.taking(message_options, _SINK, _run_options)

@@ -42,21 +42,18 @@ def parse_station_document(text: Column, element: str) -> Column:
     holds one, so only those rare documents are parsed again, element by element.
     """
 
-    def parsed(element_type: str) -> Column:
-        return parse_document(text, f"last_updated double, data struct<stations array<{element_type}>>")
+    def elements(kind: str) -> Column:
+        return F.from_json(text, f"data struct<stations array<{kind}>>", _STRICT)["data"]["stations"]
 
-    one_by_one = F.zip_with(
-        parsed("variant").data.stations,
-        parsed("string").data.stations,
-        lambda value, source: F.when(json_type(value) == "object", F.from_json(source, element, _STRICT)),
-    )
-    return let(
-        parsed(element),
-        lambda document: F.struct(
-            document.last_updated.alias("last_updated"),
-            F.coalesce(document.data.stations, one_by_one).alias("stations"),
-        ),
-    )
+    def if_object(value: Column, source: Column) -> Column:
+        return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.from_json(source, element, _STRICT))
+
+    def completed(document: Column) -> Column:
+        one_by_one = F.when(document.isNotNull(), F.zip_with(elements("variant"), elements("string"), if_object))
+        stations = F.coalesce(document["data"]["stations"], one_by_one)
+        return F.struct(document["last_updated"].alias("last_updated"), stations.alias("stations"))
+
+    return let(parse_document(text, f"last_updated double, data struct<stations array<{element}>>"), completed)
 
 
 def is_well_formed(text: Column) -> Column:
@@ -74,13 +71,8 @@ def is_json_string(value: Column) -> Column:
     return F.schema_of_variant(value).eqNullSafe("STRING")
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant, with numbers told apart as ``integer`` or ``decimal``."""
-    return json_type_of_schema(F.schema_of_variant(value))
-
-
 def json_type_of_schema(schema: Column) -> Column:
-    """The JSON type that a result of ``schema_of_variant`` stands for."""
+    """The JSON type behind a result of ``schema_of_variant``, with numbers as ``integer`` or ``decimal``."""
     beyond_64_bits = schema.rlike(r"\ADECIMAL\((19|[23]\d),0\)")
     return (
         F.when(schema.isNull() | (schema == "VOID"), "null")

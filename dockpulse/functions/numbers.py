@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+_DECIMAL_CHARACTERS = r"\A[ \d.eE+-]*+\z"
 
 
 def finite(value: Column) -> Column:
@@ -18,7 +18,7 @@ def parse_decimal(text: Column) -> Column:
 
     A bare cast is too lenient: it also takes ``1d``, ``0x1p3`` and ``nan``.
     """
-    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+    return finite(F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double")))
 
 
 def whole_part(value: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.columns import WEATHER
 from dockpulse.ml.features import Examples, Fills, load_fills, save_fills, with_features
+from dockpulse.operators.joins import splittable_join
 
 MIN_CITY_ROWS = 40
 
@@ -82,7 +83,7 @@ def train_city_models(
     cities = examples.rows.groupBy("city_name").count().where(F.col("count") >= min_rows)
     chunk = F.pmod(F.xxhash64("row_id"), F.ceil(F.col("count") / chunk_rows))
     coefficients = (
-        with_features(examples.training.join(cities, "city_name"), examples.fills)
+        with_features(splittable_join(examples.training, cities, ["city_name"]), examples.fills)
         .withColumn("chunk", chunk)
         .repartition("city_name", "chunk")
         .select("city_name", "chunk", F.array(*_terms(examples.fills), "label").alias("values"))

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.columns import FEATURES, HISTORY, WEATHER
@@ -32,15 +32,19 @@ class Examples:
         return self.rows.where(F.col("split") == VALIDATION)
 
 
+def uniform_draw(key: str, seed: int) -> Column:
+    """A number from 0 up to 1 that looks random, but depends only on the row's ``key`` and the ``seed``."""
+    digest = F.md5(F.concat_ws("|", F.lit(seed), key))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2**32
+
+
 def split_train_validation(rows: DataFrame, key: str = "row_id", share: float = 0.8, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``train`` with probability ``share``, else ``validation``.
 
-    The draw is a hash of the seed and the row's key, so it does not depend on row order, file layout or
-    task retries, and a row keeps its side when the table grows.
+    The draw does not depend on row order, file layout or task retries, and a row keeps its side when the
+    table grows.
     """
-    digest = F.md5(F.concat_ws("|", F.lit(seed), key))
-    draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2**32
-    return rows.withColumn("split", F.when(draw < share, TRAIN).otherwise(VALIDATION))
+    return rows.withColumn("split", F.when(uniform_draw(key, seed) < share, TRAIN).otherwise(VALIDATION))
 
 
 def with_content_ids(history: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -21,13 +22,16 @@ from dockpulse.ml.features import (
     fit_scaler,
     load_fills,
     save_fills,
+    uniform_draw,
     with_features,
 )
 from dockpulse.operators.metrics import regression_metrics
 from dockpulse.operators.reuse import materialise
-from dockpulse.session import run_together, small_table
+from dockpulse.session import run_together, small_table, spread
 
 _ROWS_PER_TASK = 250_000
+# Differs from the seed of the split, under which all training rows drew less than 0.8.
+_LAYOUT_SEED = SEED + 1
 
 
 @dataclass(frozen=True)
@@ -59,7 +63,7 @@ class UtilisationModel:
 
         Null weather counts as its fill value, and is returned as it came. The time must not be null.
         """
-        inputs = rows.select(F.struct("*").alias("row"), "timestamp", *WEATHER)
+        inputs = spread(rows).select(F.struct("*").alias("row"), "timestamp", *WEATHER)
         scaled = self.scaler.transform(assemble_features(with_features(inputs, self.fills)))
         return self.forest.transform(scaled).select("row.*", "prediction")
 
@@ -85,17 +89,30 @@ class UtilisationModel:
         )
 
 
-def train_forests(examples: Examples, candidates: Sequence[ForestSettings]) -> list[UtilisationModel]:
-    """Fit one model per candidate, side by side, to the training split only."""
-    count = examples.training.count()
-    if not count:
+def _lay_out(training: DataFrame) -> DataFrame:
+    """Give every task an equal share of the rows, made of neighbouring hours of the day and sorted by features.
+
+    Trees draw their subsamples by position, so a layout that depends on the rows alone makes training
+    repeatable, also when a lost partition is computed again. Similar rows visit the same nodes, so keeping
+    them together spares most of the cache misses that dominate the deep levels.
+    """
+    rows_by_hour = dict(training.groupBy("hour_of_day").count().collect())
+    sizes = [rows_by_hour.get(hour, 0) for hour in range(24)]
+    *starts, total = accumulate(sizes, initial=0)
+    if not total:
         raise ValueError("no row is left to train on: training rows need a readable time and a label")
 
-    # Trees draw their subsamples by position, so a fixed layout makes training repeatable, also when
-    # a lost partition has to be computed again.
-    tasks = max(examples.rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _ROWS_PER_TASK))
-    laid_out = examples.training.repartition(tasks, "row_id").sortWithinPartitions("row_id")
-    assembled = materialise(assemble_features(with_features(laid_out, examples.fills)).select("features", "label"))
+    tasks = max(training.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _ROWS_PER_TASK))
+    hour = F.col("hour_of_day")
+    place = (F.lit(starts)[hour] + F.lit(sizes)[hour] * uniform_draw("row_id", _LAYOUT_SEED)) / total
+    by_task = training.repartitionById(tasks, (place * tasks).cast("int"))
+    return by_task.sortWithinPartitions("is_weekend", "hour_of_day", "precipitation", "temperature", "row_id")
+
+
+def train_forests(examples: Examples, candidates: Sequence[ForestSettings]) -> list[UtilisationModel]:
+    """Fit one model per candidate, side by side, to the training split only."""
+    training = _lay_out(with_features(examples.training, examples.fills))
+    assembled = materialise(assemble_features(training).select("features", "label"))
     scaler = fit_scaler(assembled)
     scaled = scaler.transform(assembled)
 

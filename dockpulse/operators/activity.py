@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockpulse.columns import STATION
 from dockpulse.functions.times import MINUTE, day_start, hour_start, utc_date
 from dockpulse.operators.reuse import materialise
-from dockpulse.operators.sequences import latest, runs, time_slice, with_rank
+from dockpulse.operators.sequences import latest, runs, time_slice, with_key_hash, with_rank
 from dockpulse.operators.stations import identified
 
 # 2**14 registers give a standard error of 0.8% in at most 16 kB per sketch.
@@ -48,12 +48,12 @@ def station_turnover(readings: DataFrame) -> DataFrame:
         return F.greatest(change, F.lit(0))
 
     bikes, change, time = F.col("num_bikes_available"), F.col("change"), "status_timestamp"
-    in_slice = Window.partitionBy(*STATION, "day", "slice").orderBy(time)
+    counts = _one_per_instant(readings.where(bikes >= 0), "num_bikes_available")
+    station_slice = [*STATION, "day", "slice"]
     slices = (
-        _one_per_instant(readings.where(bikes >= 0), "num_bikes_available")
-        .withColumns({"day": utc_date(time), "slice": time_slice(time)})
-        .withColumn("change", bikes - F.lag(bikes).over(in_slice))
-        .groupBy(*STATION, "day", "slice")
+        with_key_hash(counts.withColumns({"day": utc_date(time), "slice": time_slice(time)}), station_slice)
+        .withColumn("change", bikes - F.lag(bikes).over(Window.partitionBy("key_hash", *station_slice).orderBy(time)))
+        .groupBy("key_hash", *station_slice)
         .agg(
             F.sum(rise(-change)).alias("taken"),
             F.sum(rise(change)).alias("returned"),

@@ -11,8 +11,9 @@ from dockpulse.functions.documents import parse_document, parse_station_document
 from dockpulse.functions.numbers import parse_decimal, whole_part
 from dockpulse.operators.reuse import with_computed
 
-_LISTING = "struct<station_id string, name string, lat double, lon double, capacity int>"
-_READING = "struct<station_id string, num_bikes_available int, num_docks_available int>"
+LISTING = "struct<station_id string, name string, lat double, lon double, capacity int>"
+CAPACITY = "struct<station_id string, capacity int>"
+READING = "struct<station_id string, num_bikes_available int, num_docks_available int>"
 
 # Read as text, because weather services sometimes put their numbers in quotes.
 _OBSERVATION = (
@@ -26,33 +27,45 @@ def payload_text() -> Column:
     return F.col("payload").cast("string")
 
 
+def with_stations(messages: DataFrame, element: str) -> DataFrame:
+    """The messages that hold at least one station, with the array ``stations`` in place of the payload."""
+    parsed = with_computed(messages, "stations", parse_station_document(payload_text(), element)["stations"])
+    return parsed.where(F.size("stations") > 0).drop("payload")
+
+
 def explode_stations(messages: DataFrame, element: str, lateness: str | None = None) -> DataFrame:
     """Replace each payload by one row per station, with its ``position`` and the ``station`` itself.
 
     With ``lateness``, a stream is watermarked by the messages that hold at least one station.
     """
-    stations = parse_station_document(payload_text(), element).stations
+    messages = with_stations(messages, element)
     if lateness:
-        messages = with_computed(messages, "stations", stations).where(F.size("stations") > 0)
-        messages, stations = messages.withWatermark("sent_at", lateness), F.col("stations")
-    return messages.select("*", F.posexplode(stations).alias("position", "station")).drop("payload", "stations")
+        messages = messages.withWatermark("sent_at", lateness)
+    return messages.select("*", F.posexplode("stations").alias("position", "station")).drop("stations")
 
 
-def explode_listings(messages: DataFrame, lateness: str | None = None) -> DataFrame:
+def explode_listings(messages: DataFrame) -> DataFrame:
     """One row per listing, beside all the columns of its message but the payload."""
-    return explode_stations(messages, _LISTING, lateness).select("*", "station.*").drop("station")
+    return explode_stations(messages, LISTING).select("*", "station.*").drop("station")
 
 
-def decode_listings(messages: DataFrame, lateness: str | None = None) -> DataFrame:
+def decode_listings(messages: DataFrame) -> DataFrame:
     """One typed row per listing. A field of the wrong JSON type is null and its row stays."""
-    return explode_listings(messages, lateness).select(
+    return explode_listings(messages).select(
         "message_id", "position", "city_name", "sent_at", "station_id", "name", "lat", "lon", "capacity"
     )
 
 
+def decode_capacities(messages: DataFrame, lateness: str | None = None) -> DataFrame:
+    """The rows of :func:`decode_listings` without name and place, which are the costly part to parse."""
+    return explode_stations(messages, CAPACITY, lateness).select(
+        "message_id", "position", "city_name", "sent_at", "station.*"
+    )
+
+
 def decode_readings(messages: DataFrame, lateness: str | None = None) -> DataFrame:
     """One typed row per reading. A field of the wrong JSON type is null and its row stays."""
-    return explode_stations(messages, _READING, lateness).select(
+    return explode_stations(messages, READING, lateness).select(
         "message_id", "position", "city_name", "station.*", F.col("sent_at").alias("status_timestamp")
     )
 

@@ -21,6 +21,7 @@ from dockpulse.functions.times import (
     parse_history_time,
     period_number,
 )
+from dockpulse.operators.joins import splittable_join
 from dockpulse.operators.reuse import with_computed
 from dockpulse.operators.sequences import gaps, latest
 
@@ -30,10 +31,8 @@ DRY_WEATHER = {"precipitation": 0.0}
 
 def type_stored_history(rows: DataFrame) -> DataFrame:
     """The typed history of a table with ``timestamp_text`` and numeric columns."""
-    return (
-        with_computed(rows, "timestamp", parse_history_time(F.col("timestamp_text")))
-        .withColumns({name: finite(F.col(name)) for name in HISTORY_NUMBERS})
-    )
+    timed = with_computed(rows, "timestamp", parse_history_time(F.col("timestamp_text")))
+    return timed.withColumns({name: finite(F.col(name)) for name in HISTORY_NUMBERS})
 
 
 def type_history_cells(cells: DataFrame) -> DataFrame:
@@ -113,7 +112,7 @@ def with_shifted_label(history: DataFrame, name: str, hours: int) -> DataFrame:
     rows = history.where(is_placed()).withColumn("label", F.col(MEAN_UTILISATION))
     wanted_by = hour_start("timestamp", -hours).alias("timestamp")
     means = rows.groupBy("city_name", wanted_by).agg(F.avg("label").alias(name))
-    return rows.withColumn("timestamp", hour_start("timestamp")).join(means, CITY_HOUR, "left")
+    return splittable_join(rows.withColumn("timestamp", hour_start("timestamp")), means, CITY_HOUR, "left")
 
 
 def next_hour_label(history: DataFrame, horizon_hours: int = 1) -> DataFrame:

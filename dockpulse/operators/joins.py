@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from dockpulse.operators.reuse import materialise
-from dockpulse.operators.sequences import time_slice
+from dockpulse.operators.sequences import time_slice, with_key_hash
 
 BROADCAST_LIMIT_SETTING = "spark.dockpulse.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 << 20
@@ -33,8 +34,17 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 def _measured_bytes(table: DataFrame) -> int:
     fixed = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary"))
-    return table.agg(F.sum(sum(texts, fixed))).first()[0] or 0
+    varying = (field.name for field in table.schema if not isinstance(field.dataType, NumericType))
+    sizes = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    return table.agg(F.sum(sum(sizes, fixed))).first()[0] or 0
+
+
+def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join whose hot keys adaptive execution can split, even if one side was just grouped by ``keys``.
+
+    Spark would keep that side's partitions, and it splits only joins that read both sides from a shuffle.
+    """
+    return with_key_hash(left, keys).join(with_key_hash(right, keys), ["key_hash", *keys], how).drop("key_hash")
 
 
 def as_of_join(
@@ -53,24 +63,24 @@ def as_of_join(
         *keys, F.col(version_order[0]).alias(event_time), F.struct(*version_order, *details).alias("version")
     )
     asked = events.select(*keys, event_time, F.lit(True).alias("asked"))
-    timeline = materialise(
-        offered.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*keys, event_time)
+    instants = (
+        with_key_hash(offered.unionByName(asked, allowMissingColumns=True), [*keys, event_time])
+        .groupBy("key_hash", *keys, event_time)
         .agg(F.max("version").alias("version"), F.max("asked").alias("asked"))
         .withColumn("slice", time_slice(event_time))
     )
+    in_slice = Window.partitionBy("key_hash", *keys, "slice").orderBy(event_time)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    newest = F.last("version", ignorenulls=True)
+    timeline = materialise(
+        with_key_hash(instants, [*keys, "slice"])
+        .withColumns({"version": newest.over(so_far), "ends_slice": F.lead(event_time).over(in_slice).isNull()})
+        .where("asked OR ends_slice")
+        .drop("key_hash")
+    )
 
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
-        timeline.groupBy(*keys, "slice")
-        .agg(F.max("version").alias("version"))
-        .select(*keys, "slice", F.last("version", ignorenulls=True).over(earlier_slices).alias("inherited"))
-    )
-    so_far = Window.partitionBy(*keys, "slice").orderBy(event_time).rowsBetween(Window.unboundedPreceding, 0)
-    answers = (
-        timeline.withColumn("version", F.last("version", ignorenulls=True).over(so_far))
-        .where("asked")
-        .join(inherited, [*keys, "slice"])
-        .select(*keys, event_time, F.coalesce("version", "inherited").alias("in_force"))
-    )
-    return events.join(answers.hint("merge"), [*keys, event_time], "left")
+    inherited = timeline.where("ends_slice").select(*keys, "slice", newest.over(earlier_slices).alias("in_force"))
+    within = timeline.where("asked AND version IS NOT NULL").select(*keys, event_time, F.col("version").alias("in_force"))
+    carried = timeline.where("asked AND version IS NULL").join(inherited, [*keys, "slice"]).select(*within.columns)
+    return splittable_join(events, within.unionByName(carried).hint("merge"), [*keys, event_time], "left")

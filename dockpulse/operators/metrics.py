@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions.statistics import total_sum_of_squares
 from dockpulse.functions.times import hour_of_day
 from dockpulse.operators.history import labelled, with_shifted_label
+from dockpulse.operators.joins import lookup_join
 from dockpulse.operators.sequences import with_running
 
 RUNNING_METRICS = ["cumulative_rmse", "cumulative_mae", "cumulative_r2"]
@@ -49,10 +50,9 @@ def running_metrics(scored: DataFrame, order: Sequence[str], by: Sequence[str] =
     series = F.struct(F.lit(True), *by).alias("series")
     totals = scored.groupBy(series).agg(total_sum_of_squares("label").alias("total"))
     sums = {"position": F.lit(1), "absolute_sum": F.col("absolute_error"), "squared_sum": F.col("squared_error")}
+    running = with_running(prediction_errors(scored), by, order, sums=sums).select("*", series)
     return (
-        with_running(prediction_errors(scored), by, order, sums=sums)
-        .select("*", series)
-        .join(totals, "series")
+        lookup_join(running, totals, ["series"])
         .withColumns(
             {
                 "cumulative_rmse": F.sqrt(F.col("squared_sum") / F.col("position")),

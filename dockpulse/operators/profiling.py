@@ -41,9 +41,14 @@ def _extents(rows: DataFrame, variables: Sequence[str]) -> dict[str, _Extent]:
     return {name: _Extent(*found[name]) for name in variables if found[name][0]}
 
 
+def _values(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """One row per ``variable`` and non-null ``value``."""
+    return rows.unpivot([], list(variables), "variable", "value").dropna()
+
+
 def _value_counts(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """How often each ``value`` of each ``variable`` occurs. This absorbs hot values such as a fill value."""
-    return rows.unpivot([], list(variables), "variable", "value").dropna().groupBy("variable", "value").count()
+    return _values(rows, variables).groupBy("variable", "value").count()
 
 
 def _per_variable(constants: dict[str, float]) -> Column:
@@ -51,12 +56,30 @@ def _per_variable(constants: dict[str, float]) -> Column:
     return F.create_map(*(F.lit(part) for entry in constants.items() for part in entry))[F.col("variable")]
 
 
-def _exact_quartile_ranges(counts: DataFrame, sizes: dict[str, int]) -> dict[str, float]:
+def _exact_quartile_ranges(rows: DataFrame, sizes: dict[str, int]) -> dict[str, float]:
     """Interquartile ranges with linear interpolation.
 
-    Spark's exact ``percentile`` gathers all distinct values in one task. Here a distributed running count
-    gives every value its ranks, and only the four values around the two quartiles are picked.
+    Spark's exact ``percentile`` gathers all distinct values in one task. Here a sketch, whose error has a
+    guaranteed bound, gives a narrow bracket around each quartile. Values outside the brackets move to an
+    edge beside them, which changes no rank inside, and a distributed running count ranks the few that remain.
     """
+
+    def brackets(name: str) -> Column:
+        margin = 2 / _QUARTILE_ACCURACY + 2 / sizes[name]
+        shares = [min(max(quartile + side * margin, 0.0), 1.0) for quartile in (0.25, 0.75) for side in (-1, 1)]
+        return F.percentile_approx(name, shares, _QUARTILE_ACCURACY).alias(name)
+
+    def squeezed(value: Column, edges: list[float]) -> Column:
+        first_low, first_high, third_low, third_high = edges
+        return (
+            F.when(value < first_low, first_low)
+            .when(value > third_high, third_high)
+            .when((value > first_high) & (value < third_low), first_high)
+            .otherwise(value)
+        )
+
+    found = rows.agg(*map(brackets, sizes)).first()
+    counts = _value_counts(rows.withColumns({name: squeezed(F.col(name), found[name]) for name in sizes}), list(sizes))
     ranked = with_running(counts, ["variable"], ["value"], sums={"through": F.col("count")})
 
     def quantile(share: float) -> Column:
@@ -85,8 +108,7 @@ def histogram(rows: DataFrame, variables: Sequence[str] = PROFILED, bins: int |
     if not extents:
         return small_table(spark, [], "variable string, bin int, bin_start double, bin_end double, frequency bigint")
 
-    counts = _value_counts(rows, list(extents))
-    ranges = {} if bins else _exact_quartile_ranges(counts, {name: extent.count for name, extent in extents.items()})
+    ranges = {} if bins else _exact_quartile_ranges(rows, {name: extent.count for name, extent in extents.items()})
     sizes = {
         name: (bins or _automatic_bins(extent, ranges[name])) if extent.span else 1 for name, extent in extents.items()
     }
@@ -95,7 +117,7 @@ def histogram(rows: DataFrame, variables: Sequence[str] = PROFILED, bins: int |
     low = _per_variable({name: extent.low for name, extent in extents.items()})
     span = _per_variable({name: extent.span for name, extent in extents.items()})
     place = F.least(F.floor(F.try_divide(size * (F.col("value") - low), span)), size - 1)
-    filled = counts.select("variable", place.alias("bin"), "count")
+    filled = _values(rows, list(extents)).select("variable", place.alias("bin"), F.lit(1).alias("count"))
     every_bin = (
         spark.range(number).select(F.lit(name).alias("variable"), F.col("id").alias("bin"), F.lit(0).alias("count"))
         for name, number in sizes.items()

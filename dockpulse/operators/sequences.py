@@ -6,7 +6,7 @@ rows into slices instead, work on the slices in parallel, and pass only a summar
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockpulse.functions.times import HOUR, period_number, seconds_between
@@ -20,13 +20,18 @@ def time_slice(time: Column | str) -> Column:
     return period_number(time, SLICE_SECONDS)
 
 
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``key_hash``. Put before the keys, it gives the same groups and lets a sort compare numbers, not names."""
+    return rows.withColumn("key_hash", F.xxhash64(*keys))
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per key, the ``order`` and ``values`` columns of the row that is greatest in ``order``.
 
     Being an aggregate, this shrinks every key to one row per task before the shuffle.
     """
     newest = F.max_by(F.struct(*order, *values), F.struct(*order))
-    return rows.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*")
+    return with_key_hash(rows, keys).groupBy("key_hash", *keys).agg(newest.alias("newest")).select(*keys, "newest.*")
 
 
 def gaps(rows: DataFrame, keys: Sequence[str], time: str, longer_than: int) -> DataFrame:
@@ -52,20 +57,20 @@ def runs(rows: DataFrame, keys: Sequence[str], time: str, value: str, max_pause:
     per slice, then meet in one task to be joined up.
     """
 
-    def continues(window: Window, start: str, end: str) -> Column:
+    def continues(window: WindowSpec, start: str, end: str) -> Column:
         previous_end = F.lag(end).over(window)
         same = previous_end.isNotNull() & F.lag(value).over(window).eqNullSafe(F.col(value))
         return same if max_pause is None else same & (seconds_between(previous_end, start) <= max_pause)
 
-    def numbered(window: Window) -> Column:
+    def numbered(window: WindowSpec) -> Column:
         return F.count_if(~F.col("continues")).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    in_slice = Window.partitionBy(*keys, "slice").orderBy(time)
+    in_slice = Window.partitionBy("key_hash", *keys, "slice").orderBy(time)
     pieces = (
-        rows.withColumn("slice", time_slice(time))
+        with_key_hash(rows.withColumn("slice", time_slice(time)), [*keys, "slice"])
         .withColumns({"continues": continues(in_slice, time, time), "ends_slice": F.lead(time).over(in_slice).isNull()})
         .withColumn("piece", numbered(in_slice))
-        .groupBy(*keys, "slice", "piece", value)
+        .groupBy("key_hash", *keys, "slice", "piece", value)
         .agg(
             F.min(time).alias("first_time"),
             F.max(time).alias("last_time"),
@@ -129,40 +134,30 @@ def with_running(
 ) -> DataFrame:
     """Add running ``sums`` and ``maxima`` over each group in ``order``, the current row included.
 
-    ``order`` must be unique within a group, and the summed values not null. The rows are cut into sorted
-    ranges of about equal size, and each range starts from the totals of the ranges before it.
+    ``order`` must be unique within a group. The rows are cut into sorted ranges of about equal size, and
+    each range starts from an opening row that holds the totals of the ranges before it.
     """
     sums, maxima = sums or {}, maxima or {}
-    aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
-    values = {**sums, **maxima}
+    aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+
+    def accumulated(window: WindowSpec, through: int) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, through)
+        return {name: aggregate(name).over(frame) for name, aggregate in aggregates.items()}
 
     # Range bounds come from a sample, so they are fixed on disk before two passes rely on them.
-    ranged = materialise(
-        rows.repartitionByRange(*by, *order).withColumn("range", F.struct(*by, F.spark_partition_id().alias("index")))
-    )
-    earlier_ranges = (
-        Window.partitionBy(*(F.col("range")[name] for name in by))
-        .orderBy("range.index")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    fixed = materialise(rows.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id()))
+    ranged = fixed.withColumns({**sums, **maxima, "is_row": F.lit(True)})
+    openings = (
+        ranged.groupBy(*by, "range")
+        .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
+        .withColumns(accumulated(Window.partitionBy(*by).orderBy("range"), through=-1))
     )
-    carried = (
-        ranged.groupBy("range")
-        .agg(*(aggregate(values[name]).alias(name) for name, aggregate in aggregates.items()))
-        .select(
-            "range",
-            F.struct(
-                *(aggregate(name).over(earlier_ranges).alias(name) for name, aggregate in aggregates.items())
-            ).alias("carried"),
-        )
-    )
-
-    so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("carried")
     return (
-        ranged.join(carried, "range")
-        .withColumns({name: F.sum(value).over(so_far) + F.zeroifnull(before[name]) for name, value in sums.items()})
-        .withColumns({name: F.greatest(F.max(value).over(so_far), before[name]) for name, value in maxima.items()})
-        .drop("range", "carried")
+        ranged.unionByName(openings.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
+        .repartitionById(max(fixed.rdd.getNumPartitions(), 1), "range")
+        .withColumns(accumulated(Window.partitionBy("range", *by).orderBy("is_row", *order), through=0))
+        .where("is_row")
+        .drop("range", "is_row")
     )
 
 

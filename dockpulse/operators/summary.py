@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockpulse.columns import CITY_HOUR, HISTORY, STATION, WEATHER
 from dockpulse.functions.statistics import pearson
 from dockpulse.functions.times import hour_start
+from dockpulse.operators.joins import splittable_join
 from dockpulse.operators.sequences import latest
 from dockpulse.operators.utilisation import ONE_HOUR, Snapshots, hourly_utilisation, station_hourly_utilisation
 
@@ -44,7 +45,7 @@ def join_weather(
     """
     weather = observations.withColumn("timestamp", F.window("weather_timestamp", duration).start)
     if match == "all":
-        return hours.join(weather, CITY_HOUR).select(*HISTORY)
+        return splittable_join(hours, weather, CITY_HOUR).select(*HISTORY)
 
     weather = latest(weather, CITY_HOUR, ["weather_timestamp", "message_id"], WEATHER)
     if match == "latest":
@@ -101,8 +102,7 @@ def station_weather_correlation(readings: DataFrame, listings: DataFrame, observ
     rate, value = F.col("average_rate"), F.col("value")
     both_move = (F.stddev_samp(rate) >= _MIN_DEVIATION) & (F.stddev_samp(value) >= _MIN_DEVIATION)
     return (
-        station_hourly_utilisation(readings, listings)
-        .join(weather, CITY_HOUR)
+        splittable_join(station_hourly_utilisation(readings, listings), weather, CITY_HOUR)
         .unpivot([*STATION, "average_rate"], WEATHER, "variable", "value")
         .where(rate.isNotNull() & value.isNotNull())
         .groupBy(*STATION, "variable")

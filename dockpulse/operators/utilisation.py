@@ -4,21 +4,16 @@ The rate is bikes over capacity, in percent. It is never clamped, and free docks
 pool all the stations and polls of an hour with equal weight, and ignore null rates.
 """
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.columns import (
-    CITY_HOUR,
-    MAX_UTILISATION,
-    MEAN_UTILISATION,
-    MIN_UTILISATION,
-    STATION,
-    STD_DEV_UTILISATION,
-)
+from dockpulse.columns import CITY_HOUR, STATION, UTILISATION
+from dockpulse.feeds import INFO_FEED
 from dockpulse.functions.numbers import utilisation_rate
-from dockpulse.functions.times import utc_date
+from dockpulse.functions.times import period_number, utc_date
 from dockpulse.operators.joins import as_of_join, lookup_join
 from dockpulse.operators.reuse import materialise
 from dockpulse.operators.stations import LISTING_ORDER, identified, latest_capacities
@@ -27,6 +22,7 @@ Snapshots = Literal["latest", "all"]
 
 ONE_HOUR = "60 minutes"
 
+_POLLS_PER_SLOT = 4
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 1000
 
@@ -53,6 +49,24 @@ def station_utilisation_as_of(readings: DataFrame, listings: DataFrame) -> DataF
     )
 
 
+def station_utilisation_by_poll(readings: DataFrame, listings: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """Rate each reading against every listing of its station sent with it or less than one poll earlier.
+
+    Both sides can be streams, which the time bound lets Spark forget. A slot of time is part of the join
+    key, so a reading is compared with a few listings only, and a busy station is spread over many tasks.
+    A listing whose validity crosses into the next slot is offered in both.
+    """
+
+    def slot(time: Column) -> Column:
+        return period_number(time, _POLLS_PER_SLOT * INFO_FEED.poll_seconds)
+
+    read_at, listed_at = F.col("status_timestamp"), F.col("sent_at")
+    one_poll = F.expr(f"INTERVAL {INFO_FEED.poll_seconds} SECONDS")
+    offered = listings.withColumn("slot", F.explode(F.sequence(slot(listed_at), slot(listed_at + one_poll))))
+    nearby = readings.withColumn("slot", slot(read_at)).join(offered.hint("merge"), [*keys, "slot"])
+    return with_rate(nearby.where((listed_at <= read_at) & (listed_at > read_at - one_poll)).drop("slot", "sent_at"))
+
+
 def station_hour_moments(
     readings: DataFrame, listings: DataFrame, snapshots: Snapshots = "latest", duration: str = ONE_HOUR
 ) -> DataFrame:
@@ -138,8 +152,8 @@ def hourly_utilisation(
     readings: DataFrame, listings: DataFrame, snapshots: Snapshots = "latest", duration: str = ONE_HOUR
 ) -> DataFrame:
     """Mean, extremes and sample deviation of the rate per city and hour, with what they rest on."""
-    rates, lowest, highest = F.sum("rates"), F.min("min_rate"), F.max("max_rate")
-    mean, deviation = _mean_and_deviation(rates, F.sum("rate_sum"), F.sum("rate_square_sum"), lowest, highest)
+    rates = F.sum("rates")
+    statistics = _statistics(rates, F.sum("rate_sum"), F.sum("rate_square_sum"), F.min("min_rate"), F.max("max_rate"))
     return (
         station_hour_moments(readings, listings, snapshots, duration)
         .groupBy(*CITY_HOUR)
@@ -147,14 +161,23 @@ def hourly_utilisation(
             F.sum("readings").alias("readings"),
             rates.alias("rated_readings"),
             F.count("*").alias("stations"),
-            mean.alias(MEAN_UTILISATION),
-            highest.alias(MAX_UTILISATION),
-            lowest.alias(MIN_UTILISATION),
-            deviation.alias(STD_DEV_UTILISATION),
+            *statistics,
         )
     )
 
 
+def rate_statistics(copies: Column) -> list[Column]:
+    """The four utilisation columns as aggregates of ``utilization_rate``, each row counting ``copies`` times."""
+    rate = F.col("utilization_rate")
+    count = F.sum(F.when(rate.isNotNull(), copies))
+    return _statistics(count, F.sum(copies * rate), F.sum(copies * rate * rate), F.min(rate), F.max(rate))
+
+
+def _statistics(count: Column, total: Column, squares: Column, lowest: Column, highest: Column) -> list[Column]:
+    mean, deviation = _mean_and_deviation(count, total, squares, lowest, highest)
+    return [value.alias(name) for value, name in zip((mean, highest, lowest, deviation), UTILISATION, strict=True)]
+
+
 def approx_rate_quantiles(rated: DataFrame) -> DataFrame:
     """Median and tails of the rate per city and UTC day, from a sketch with a rank error of 0.1%."""
     sketch = F.percentile_approx("utilization_rate", list(_QUANTILES.values()), _QUANTILE_ACCURACY)

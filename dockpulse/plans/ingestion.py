@@ -7,13 +7,13 @@ from dockpulse.feeds import REJECTED_TOPIC
 from dockpulse.jobs.ingestion import load_archive, publish_responses
 from dockpulse.operators import decoding, validation
 from dockpulse.plans import inputs
-from dockpulse.sources.tables import append_table, read_documents
+from dockpulse.sources.tables import append_table, read_table
 from dockpulse.sources.topics import FolderTopics
 from dockpulse.storage import scratch_folder
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_documents(spark, data_dir, "api_responses")
+    return read_table(spark, data_dir, "api_responses")
 
 
 def validate_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def load_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_station_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row for every station in every information message."""
-    return decoding.decode_listings(read_documents(spark, data_dir, "station_info_feed"))
+    return decoding.decode_listings(read_table(spark, data_dir, "station_info_feed"))
 
 
 def flatten_station_status(spark: SparkSession, data_dir: str) -> DataFrame:

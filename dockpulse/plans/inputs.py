@@ -12,13 +12,13 @@ from dockpulse.operators.history import type_stored_history
 from dockpulse.operators.stations import distinct_listings
 from dockpulse.sources.file_trees import read_indexed_files, unpack_files
 from dockpulse.sources.history_csv import read_daily_history
-from dockpulse.sources.tables import read_documents, read_table
+from dockpulse.sources.tables import read_table
 from dockpulse.storage import scratch_folder
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of the status feed."""
-    return decode_readings(read_documents(spark, data_dir, "station_status_feed"))
+    return decode_readings(read_table(spark, data_dir, "station_status_feed"))
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,9 @@ def daily_folders(spark: SparkSession, data_dir: str) -> str:
 def stored_summary(spark: SparkSession, root: str) -> DataFrame:
     """The rows that a summary job appended under ``root``, with the types they were written with."""
     rows = read_daily_history(spark, root, verbatim=True)
-    return rows.withColumn("cloudiness", whole_part(F.col("cloudiness"))).select(*HISTORY)
+    # CSV cannot tell an empty name from none, and a summary's city is never null.
+    restored = {"city_name": F.coalesce("city_name", F.lit("")), "cloudiness": whole_part(F.col("cloudiness"))}
+    return rows.withColumns(restored).select(*HISTORY)
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> UtilisationModel:

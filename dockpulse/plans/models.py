@@ -97,4 +97,5 @@ def cluster_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def operational_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every station, whether to deliver or collect bikes before the next hour, and how many."""
     stations = current_stations(inputs.readings(spark, data_dir), inputs.listings(spark, data_dir))
-    return advice.station_advice(inputs.saved_model(spark, data_dir), stations, inputs.observations(spark, data_dir))
+    model = forest.train_forest(_examples(spark, data_dir))
+    return advice.station_advice(model, stations, inputs.observations(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockpulse.feeds import FEEDS, Feed
 from dockpulse.operators import monitoring, summary
 from dockpulse.plans import inputs
-from dockpulse.sources.tables import read_documents, read_table
+from dockpulse.sources.tables import read_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
@@ -24,13 +24,13 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frozen_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status snapshots that a source served at more than one poll."""
-    return monitoring.frozen_feeds(read_documents(spark, data_dir, "station_status_feed"))
+    return monitoring.frozen_feeds(read_table(spark, data_dir, "station_status_feed"))
 
 
 def station_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that station elements really carry, which shows schema drift."""
     return monitoring.station_field_census(
-        read_table(spark, data_dir, "station_info_feed"), read_documents(spark, data_dir, "station_status_feed")
+        read_table(spark, data_dir, "station_info_feed"), read_table(spark, data_dir, "station_status_feed")
     )
 
 

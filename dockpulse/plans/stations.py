@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from dockpulse.columns import STATION
 from dockpulse.jobs.ingestion import station_catalog, update_station_catalog
 from dockpulse.operators import activity, stations, summary, utilisation
-from dockpulse.operators.decoding import decode_listings
+from dockpulse.operators.decoding import decode_capacities
 from dockpulse.plans import inputs
-from dockpulse.sources.tables import read_documents, read_table
+from dockpulse.sources.tables import read_table
 from dockpulse.storage import scratch_folder
 
 _RATED = ["message_id", "position", *STATION, "status_timestamp", "num_bikes_available", "capacity", "utilization_rate"]
 _CATALOG_LOADS = 3
 
 
-def _every_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_listings(read_documents(spark, data_dir, "station_info_feed"))
+def _capacities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_capacities(read_table(spark, data_dir, "station_info_feed"))
 
 
 def _loads_in_arrival_order(messages: DataFrame, count: int) -> list[DataFrame]:
@@ -40,7 +40,7 @@ def upsert_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_capacity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each capacity of a station held."""
-    return stations.capacity_history(_every_listing(spark, data_dir))
+    return stations.capacity_history(_capacities(spark, data_dir))
 
 
 def station_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def station_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_utilisation_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading rated against the capacity of its own time, which stays right when stations are resized."""
-    rated = utilisation.station_utilisation_as_of(inputs.readings(spark, data_dir), _every_listing(spark, data_dir))
+    rated = utilisation.station_utilisation_as_of(inputs.readings(spark, data_dir), _capacities(spark, data_dir))
     return rated.select(*_RATED, "listed_at")
 
 

@@ -1,9 +1,11 @@
 """Queries that play stored tables through a streaming job and return what its sink then holds."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.feeds import INFO_FEED, STATUS_FEED, WEATHER_FEED
 from dockpulse.operators.decoding import payload_text
@@ -21,10 +23,12 @@ def _backlog_run(spark: SparkSession) -> Run:
     return Run(scratch_folder(spark, "checkpoint"), once=True)
 
 
-def _through_table(rows: DataFrame) -> DataFrame:
+def _through_table(
+    rows: DataFrame, start: Callable[[DataFrame, str, Run], StreamingQuery] = append_to_table
+) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "sink")
-    append_to_table(rows, path, _backlog_run(spark)).awaitTermination()
+    start(rows, path, _backlog_run(spark)).awaitTermination()
     return spark.read.schema(rows.schema.toDDL()).parquet(path)
 
 
@@ -47,7 +51,8 @@ def stream_live_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_station_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed reading, rated against the streamed station lists of the last five minutes."""
     feeds = StoredFeeds(spark, data_dir)
-    return _through_table(utilisation.station_join(feeds.stream(STATUS_FEED), feeds.stream(INFO_FEED)))
+    rates = utilisation.station_join(feeds.stream(STATUS_FEED), feeds.stream(INFO_FEED))
+    return _through_table(rates, utilisation.start_station_rates)
 
 
 def stream_hourly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dockpulse.operators import stations, utilisation
 from dockpulse.plans import inputs
 from dockpulse.plans.ingestion import load_snapshot_archive
 from dockpulse.sources.replay import StoredFeeds
-from dockpulse.sources.tables import read_documents
+from dockpulse.sources.tables import read_table
 from dockpulse.storage import scratch_folder
 
 
@@ -36,7 +36,7 @@ def hourly_summary_carried_weather(spark: SparkSession, data_dir: str) -> DataFr
 def responses_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take raw responses through validation and the hourly summary to daily CSV folders, and return their rows."""
     output = scratch_folder(spark, "chain")
-    responses = read_documents(spark, data_dir, "api_responses")
+    responses = read_table(spark, data_dir, "api_responses")
     backfill.responses_to_history(responses, f"{output}/topics", f"{output}/history")
     return inputs.stored_summary(spark, f"{output}/history")
 

@@ -16,18 +16,21 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 4
 
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+_SCAN_DEFAULTS = {
     # Feed JSON compresses fifteen- to sixty-fold, so a few stored bytes are a lot of work.
     "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason, a small file is no proof that its rows are few enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "20",
+    # Archives and stream output are files of a few kilobytes; a task should take hundreds, not 32.
+    "spark.sql.files.openCostInBytes": "64k",
     # One row can hold a whole network; the usual 4,096 of them would take hundreds of megabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 
 def build_session(app_name: str = "dockpulse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and the cluster's own SQL settings win over the tuning above."""
+    """Start a session. ``settings`` and the cluster's own SQL settings win over the library's tuning."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
@@ -36,10 +39,30 @@ def build_session(app_name: str = "dockpulse", settings: Mapping[str, str] | Non
         .config(map=dict(settings or {}))
     )
     spark = builder.getOrCreate()
-    _set_where_unset(spark, _SQL_DEFAULTS)
+    _set_where_unset(spark, {"spark.sql.session.timeZone": "UTC"})
+    tune_scans(spark)
     return spark
 
 
+def tune_scans(spark: SparkSession) -> None:
+    """Give the session task sizes that suit feed data, where it has not chosen its own. No result depends on them.
+
+    Spark has these settings only per session, and reads them when a query runs, so they stay in place.
+    """
+    # Otherwise every file of a stream's batch is listed by a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    _set_where_unset(spark, _SCAN_DEFAULTS | listing)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a batch out evenly over the cluster, ahead of work that costs far more per row than a shuffle."""
+    if rows.isStreaming:
+        return rows
+    spark = rows.sparkSession
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(chosen, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``defaults`` that the session does not set itself."""

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from dockpulse.storage import Location
 
-# Pattern and percent-escape of whatever would make a path leave its root or hide from Spark's readers.
+# Pattern and percent-escape of whatever would make a path leave its root, hide from Spark's readers or pass
+# for a compressed file. The percent sign comes first, so that different paths stay different.
 _ESCAPES = {
+    "%": "%25",
+    r"\A\z": "%",
     r"(?<![^/])/|/\z": "%2F",
-    r"(?<![^/])\.": "%2E",
+    r"(?<![^/])\.|\.(?=_COPYING_|(?i:gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)\z)": "%2E",
     r"(?<![^/])_": "%5F",
     ":": "%3A",
 }

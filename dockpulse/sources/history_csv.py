@@ -6,7 +6,6 @@ returns a typed history, as described in :mod:`dockpulse.operators.history`.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from dockpulse.columns import HISTORY
 from dockpulse.functions.times import utc_date
@@ -18,8 +17,10 @@ from dockpulse.storage import refuse_stream_output
 
 _CELLS = ", ".join(f"`{name}` string" for name in HISTORY)
 
-_LENIENT = {"escape": '"', "ignoreLeadingWhiteSpace": "true", "nullValue": "NULL", "emptyValue": "NULL"}
-_VERBATIM = {"escape": '"', "multiLine": "true", "lineSep": "\n"}
+# The parser's usual buffer of two megabytes is allocated anew for every small file.
+_READ = {"escape": '"', "inputBufferSize": "65536"}
+_LENIENT = _READ | {"ignoreLeadingWhiteSpace": "true", "nullValue": "NULL", "emptyValue": "NULL"}
+_VERBATIM = _READ | {"multiLine": "true", "lineSep": "\n"}
 _WRITTEN = {
     "header": "true",
     "escape": '"',
@@ -88,21 +89,12 @@ def stream_daily_history(spark: SparkSession, root: str, files_per_batch: int |
     return type_history_cells(in_date_folders(cells.withColumn("file_path", relative_path(spark, root))))
 
 
-def _by_own_date(rows: DataFrame) -> DataFrame:
-    folder = F.replace(utc_date("timestamp").cast("string"), F.lit("-"))
-    return rows.where(F.col("timestamp").isNotNull()).select(*HISTORY, folder.alias("date"))
-
-
 def write_daily_history(rows: DataFrame, root: str) -> None:
     """Append history rows to the folders of their own UTC dates. Rows without a time are not written.
 
     Rows are rebalanced first, so a small day becomes one file and a huge one is shared between tasks.
     """
     refuse_stream_output(rows.sparkSession, root)
-    by_date = _by_own_date(rows).hint("rebalance", "date")
+    folder = F.replace(utc_date("timestamp").cast("string"), F.lit("-"))
+    by_date = rows.where(F.col("timestamp").isNotNull()).select(*HISTORY, folder.alias("date")).hint("rebalance", "date")
     by_date.write.options(**_WRITTEN).partitionBy("date").csv(root, mode="append")
-
-
-def daily_history_writer(rows: DataFrame, root: str) -> DataStreamWriter:
-    """The streaming form of :func:`write_daily_history`. Its commit log hides files of failed attempts."""
-    return _by_own_date(rows).writeStream.format("csv").options(path=root, **_WRITTEN).partitionBy("date")

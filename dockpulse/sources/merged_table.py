@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.session import small_table
-from dockpulse.storage import Location
+from dockpulse.storage import COMMITTED, Location, OwnFolder
 
-_COMMITTED = "_COMMITTED"
 _WHOLE_TABLE = "all"
 
 
@@ -20,13 +19,20 @@ class MergedTable:
 
     ``part`` divides a large table, so that a merge rewrites only what it touches. It must depend on the
     row's key alone and have few values, such as a date.
+
+    So that a stream does not fill the disk, a version that this object wrote is removed once it has been
+    out of use for ``kept_merges`` merges. Versions of earlier runs are left to :meth:`superseded`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, part: Column | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, part: Column | None = None, kept_merges: int = 6
+    ) -> None:
         self._spark = spark
         self._root = Location(spark, root)
         self._empty = small_table(spark, [], schema)
         self._part = part
+        self._kept_merges = kept_merges
+        self._merges_unused: dict[OwnFolder, int] = {}
 
     def read(self) -> DataFrame:
         """The table as of its last committed merge; empty before the first."""
@@ -45,15 +51,25 @@ class MergedTable:
             merged = combine(stored, incoming).withColumn("part", self._part).hint("rebalance", "part")
 
         last_number = max((int(name.removeprefix("version=")) for name in self._versions()), default=0)
-        version = self._root / f"version={last_number + 1:010d}"
-        merged.select(*self._empty.columns, "part").write.parquet(str(version), partitionBy="part")
-        (version / _COMMITTED).touch()
+        version = self._root.make_own_folder(f"version={last_number + 1:010d}")
+        merged.select(*self._empty.columns, "part").write.parquet(str(version), mode="append", partitionBy="part")
+        (version / COMMITTED).touch()
+        self._retire_own_versions()
+        self._merges_unused[version] = 0
 
     def superseded(self) -> list[str]:
         """Version folders that hold nothing current, for a retention policy to remove between merges."""
         in_use = {folder.rpartition("/")[0] for folder in self._current_folders().values()}
         return [folder for name in self._versions() if (folder := f"{self._root}/{name}") not in in_use]
 
+    def _retire_own_versions(self) -> None:
+        superseded = set(self.superseded())
+        for version in [own for own in self._merges_unused if str(own) in superseded]:
+            self._merges_unused[version] += 1
+            if self._merges_unused[version] > self._kept_merges:
+                version.remove()
+                del self._merges_unused[version]
+
     def _versions(self) -> list[str]:
         return [name for name in self._root.names() if name.startswith("version=")]
 
@@ -61,7 +77,7 @@ class MergedTable:
         folders: dict[str, str] = {}
         for name in reversed(self._versions()):
             entries = (self._root / name).names()
-            if _COMMITTED in entries:
+            if COMMITTED in entries:
                 for part in filter(lambda entry: entry.startswith("part="), entries):
                     folders.setdefault(part, f"{self._root}/{name}/{part}")
                 if self._part is None:

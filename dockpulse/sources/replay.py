@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.feeds import FEEDS, Feed
-from dockpulse.sources.tables import read_documents, read_table, stream_as, table_path
+from dockpulse.sources.tables import read_table, stream_as, table_path
 from dockpulse.storage import Location, scratch_folder
 
 MIN_BATCHES = 3
@@ -71,7 +71,7 @@ class StoredFeeds:
     replay_folder: str | None = None
 
     def read(self, feed: Feed) -> DataFrame:
-        return read_documents(self.spark, self.data_dir, feed.table)
+        return read_table(self.spark, self.data_dir, feed.table)
 
     def stream(self, feed: Feed) -> DataFrame:
         stored = (each.table for each in FEEDS if Location(self.spark, table_path(self.data_dir, each.table)).exists())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.columns import HISTORY_NUMBERS, WEATHER
+from dockpulse.session import tune_scans
 
 _MESSAGE = "topic string, message_key binary, payload binary, sent_at timestamp"
 _STATION_MESSAGE = f"message_id bigint, collector_id bigint, city_name string, {_MESSAGE}"
@@ -50,22 +51,11 @@ def batch_limit(files_per_batch: int | None) -> dict[str, int]:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table ``name`` from a folder of tables."""
+    """Read the table ``name`` from a folder of tables, with the task sizes of :func:`~dockpulse.session.tune_scans`."""
+    tune_scans(spark)
     return read_as(spark, table_path(data_dir, name), name)
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose JSON is about to be parsed, on enough partitions to keep the cores busy.
-
-    A table with splits for at least half of the cores, as any large one has, is not shuffled.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * table.rdd.getNumPartitions() >= cores:
-        return table
-    return table.repartition(cores)
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return what was stored. An existing ``path`` is an error."""
     rows.write.parquet(path)

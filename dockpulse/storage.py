@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# An empty file of this name marks a folder as completely written.
+COMMITTED = "_COMMITTED"
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _STREAM_COMMIT_LOG = "_spark_metadata"
 
@@ -55,10 +58,17 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> "Location":
-        """Create a subfolder with a unique name, which is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+    def make_own_folder(self, name: str) -> "OwnFolder":
+        """Create a subfolder that must not exist yet, and that may therefore be removed again."""
+        folder = OwnFolder(self._spark, f"{self}/{name}")
+        if folder.exists():
+            raise FileExistsError(str(folder))
         folder.make_folder()
+        return folder
+
+    def make_temporary_folder(self, prefix: str) -> "OwnFolder":
+        """Create a subfolder with a unique name, which is removed when the application ends."""
+        folder = self.make_own_folder(f"{prefix}-{uuid.uuid4().hex}")
         self._system.deleteOnExit(folder._path)
         return folder
 
@@ -73,6 +83,13 @@ class Location:
             raise OSError(f"the file system of {self} does not keep modification times")
 
 
+class OwnFolder(Location):
+    """A folder that this run created. The library removes nothing else."""
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+
 def require_empty(spark: SparkSession, folder: str) -> None:
     """Fail unless ``folder`` is empty or absent, so that a job's output cannot mix with an earlier one."""
     if Location(spark, folder).names():

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dockpulse.feeds import LATENESS
 from dockpulse.operators.validation import route_responses
 from dockpulse.sources.topics import Topics
 from dockpulse.streaming.sinks import Run, start
-from dockpulse.streaming.utilisation import LATENESS
 
 
 def first_deliveries(rows: DataFrame, key: str, time: str, horizon: str | None = None) -> DataFrame:

@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dockpulse.session import default_settings
-from dockpulse.sources.history_csv import daily_history_writer
+from dockpulse.session import default_settings, small_table
+from dockpulse.sources.history_csv import write_daily_history
+from dockpulse.sources.loads import append_once
 from dockpulse.sources.merged_table import MergedTable
 from dockpulse.storage import Location
 
+_QUERY_ID = "sql.streaming.queryId"
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 # State lives off the heap, and a batch uploads only what it changed.
@@ -54,9 +56,31 @@ def append_to_table(rows: DataFrame, path: str, run: Run) -> StreamingQuery:
     return start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), run)
 
 
-def append_to_history(rows: DataFrame, root: str, run: Run) -> StreamingQuery:
-    """Append a stream of history rows to the daily CSV folders under ``root``."""
-    return start(rows.sparkSession, daily_history_writer(rows, root), run)
+def append_to_history(
+    rows: DataFrame, root: str, run: Run, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> StreamingQuery:
+    """Append a stream of history rows, or what ``finish`` makes of each batch, to the daily folders of ``root``.
+
+    Unlike Spark's file sink this leaves plain files, few per batch, so any tool can read the folders and a
+    backfill can add to them. ``finish`` may read its batch more than once.
+    """
+    spark = rows.sparkSession
+
+    def write(batch: DataFrame, folder: str) -> None:
+        if finish is None:
+            write_daily_history(batch, folder)
+            return
+        try:
+            if batch.persist().count():
+                write_daily_history(finish(batch), folder)
+        finally:
+            batch.unpersist()
+
+    def append(batch: DataFrame, number: int) -> None:
+        load = f"{spark.sparkContext.getLocalProperty(_QUERY_ID)}/{number}"
+        append_once(spark, root, load, lambda folder: write(_in_session(spark, batch), folder))
+
+    return start(spark, rows.writeStream.foreachBatch(append), run)
 
 
 def merge_into_table(
@@ -66,5 +90,14 @@ def merge_into_table(
 
     A batch can be delivered again after a failure, so ``combine`` must not mind seeing the same rows twice.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(batch, combine))
-    return start(rows.sparkSession, writer, run)
+    spark = rows.sparkSession
+
+    def merge(batch: DataFrame, _: int) -> None:
+        table.merge(_in_session(spark, batch), combine)
+
+    return start(spark, rows.writeStream.outputMode("update").foreachBatch(merge), run)
+
+
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """A batch as a DataFrame of ``spark``. A stateful stream's own session has adaptive execution turned off."""
+    return small_table(spark, [], batch.schema.toDDL()).union(batch)

@@ -5,33 +5,22 @@ the slowest of its topics is more than the allowed lateness past its end, and it
 A topic that stalls therefore holds the output back.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockpulse.columns import (
-    CITY_HOUR,
-    HISTORY,
-    MAX_UTILISATION,
-    MEAN_UTILISATION,
-    MIN_UTILISATION,
-    STATION,
-    STD_DEV_UTILISATION,
-    UTILISATION,
-    WEATHER,
-)
-from dockpulse.feeds import INFO_FEED, LATENESS_SECONDS, STATUS_FEED, WEATHER_FEED
-from dockpulse.functions.statistics import sample_deviation
-from dockpulse.functions.times import period_number
-from dockpulse.operators.decoding import decode_listings, decode_observations, decode_readings
+from dockpulse.columns import CITY_HOUR, HISTORY, STATION, UTILISATION, WEATHER
+from dockpulse.feeds import INFO_FEED, LATENESS, STATUS_FEED, WEATHER_FEED
+from dockpulse.operators.decoding import decode_capacities, decode_observations, decode_readings
 from dockpulse.operators.stations import distinct_listings
-from dockpulse.operators.utilisation import ONE_HOUR, station_utilisation, with_rate
+from dockpulse.operators.utilisation import ONE_HOUR, rate_statistics, station_utilisation, station_utilisation_by_poll
+from dockpulse.session import default_settings
 from dockpulse.sources.topics import MessageSource
-from dockpulse.streaming.sinks import Run, append_to_history
+from dockpulse.streaming.live_summary import closed_hours, summarise_closed_hours
+from dockpulse.streaming.sinks import Run, append_to_history, append_to_table
 
-LATENESS = f"{LATENESS_SECONDS} seconds"
-
-_POLLS_PER_SLOT = 4
+# Counting the rows in state for progress reports costs a lookup per write, and the station join writes a lot.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 
 def hourly_utilisation(status: DataFrame, listings: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -46,12 +35,6 @@ def hourly_summary(status: DataFrame, weather: DataFrame, listings: DataFrame, l
     return _join_weather(hours, decode_observations(weather, lateness))
 
 
-def live_hourly_summary(status: DataFrame, weather: DataFrame, info: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """History rows from all three topics, so that new stations and capacities take effect without a restart."""
-    hours = _hourly_statistics(station_join(status, info, lateness))
-    return _join_weather(hours, decode_observations(weather, lateness))
-
-
 def start_history(source: MessageSource, root: str, run: Run, live_stations: bool = False) -> StreamingQuery:
     """The main job: append each closed hour of the feeds to the daily CSV folders under ``root``.
 
@@ -59,50 +42,29 @@ def start_history(source: MessageSource, root: str, run: Run, live_stations: boo
     """
     status, weather = source.stream(STATUS_FEED), source.stream(WEATHER_FEED)
     if live_stations:
-        rows = live_hourly_summary(status, weather, source.stream(INFO_FEED))
-    else:
-        rows = hourly_summary(status, weather, distinct_listings(source.read(INFO_FEED)))
-    return append_to_history(rows, root, run)
-
+        messages = closed_hours(status, weather, source.stream(INFO_FEED))
+        return append_to_history(messages, root, run, finish=summarise_closed_hours)
+    return append_to_history(hourly_summary(status, weather, distinct_listings(source.read(INFO_FEED))), root, run)
 
-def station_join(
-    status: DataFrame, info: DataFrame, lateness: str = LATENESS, validity_seconds: int = INFO_FEED.poll_seconds
-) -> DataFrame:
-    """Rate each reading against every listing of its station sent with it or less than one poll earlier.
 
-    The time bound lets Spark forget both sides. A slot of time is also part of the join key, so a reading
-    is compared with a few listings even in a long backlog, and a busy station is spread over many tasks.
-    A listing whose validity crosses into the next slot is offered in both.
-    """
-    validity = F.expr(f"INTERVAL {validity_seconds} SECONDS")
-
-    def slot(time: Column) -> Column:
-        return period_number(time, _POLLS_PER_SLOT * validity_seconds)
-
-    read_at, listed_at = F.col("status_timestamp"), F.col("sent_at")
-    readings = decode_readings(status, lateness).withColumn("slot", slot(read_at))
-    listings = decode_listings(info, lateness).select(
-        *(F.col(name).alias(f"info_{name}") for name in (*STATION, "message_id", "position")),
-        "capacity",
-        listed_at,
-        F.explode(F.sequence(slot(listed_at), slot(listed_at + validity))).alias("info_slot"),
-    )
-    same_key = [F.col(name) == F.col(f"info_{name}") for name in (*STATION, "slot")]
-    pairs = readings.join(listings, [*same_key, listed_at <= read_at, listed_at > read_at - validity])
-    return with_rate(pairs).select(
-        "message_id", "position", "info_message_id", "info_position", *STATION, read_at, "capacity", "utilization_rate"
+def station_join(status: DataFrame, info: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Each reading, as soon as both have arrived, rated against every listing of the poll that it belongs to."""
+    ids = {"message_id": "info_message_id", "position": "info_position"}
+    listings = decode_capacities(info, lateness).withColumnsRenamed(ids)
+    return station_utilisation_by_poll(decode_readings(status, lateness), listings).select(
+        *ids, *ids.values(), *STATION, "status_timestamp", "capacity", "utilization_rate"
     )
 
 
+def start_station_rates(rates: DataFrame, path: str, run: Run) -> StreamingQuery:
+    """Append the result of :func:`station_join` to a Parquet table."""
+    with default_settings(rates.sparkSession, _UNCOUNTED_STATE):
+        return append_to_table(rates, path, run)
+
+
 def _hourly_statistics(rated: DataFrame) -> DataFrame:
-    rate = F.col("utilization_rate")
-    return rated.groupBy("city_name", F.window("status_timestamp", ONE_HOUR)).agg(
-        F.count("*").alias("readings"),
-        F.avg(rate).alias(MEAN_UTILISATION),
-        F.max(rate).alias(MAX_UTILISATION),
-        F.min(rate).alias(MIN_UTILISATION),
-        sample_deviation(rate).alias(STD_DEV_UTILISATION),
-    )
+    hours = rated.groupBy("city_name", F.window("status_timestamp", ONE_HOUR))
+    return hours.agg(F.count("*").alias("readings"), *rate_statistics(copies=F.lit(1)))
 
 
 def _join_weather(hours: DataFrame, observations: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockpulse.operators import sequences
-from dockpulse.operators.joins import BROADCAST_LIMIT_SETTING, as_of_join, lookup_join
+from dockpulse.operators.joins import BROADCAST_LIMIT_SETTING, as_of_join, lookup_join, splittable_join
 from dockpulse.session import default_settings, small_table
 from tests.builders import at
 from tests.comparison import assert_rows, executed_plan
@@ -110,3 +110,16 @@ def test_lookup_broadcasts_only_a_table_within_the_limit(spark, frame, rows, lim
         joined = lookup_join(frame, small_table(spark, list(sizes.items()), "key string, size int"), ["key"], "left")
     assert_rows(joined, [(*row, sizes.get(row[0])) for row in rows])
     assert strategy in executed_plan(joined)
+
+
+def test_a_hot_key_is_split_even_against_its_own_aggregate(spark):
+    tiny_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    ids = spark.range(0, 20_000, numPartitions=4).withColumn("key", F.least("id", F.lit(100)))
+    with default_settings(spark, tiny_partitions):
+        joined = splittable_join(ids, ids.groupBy("key").count(), ["key"])
+        assert "skew=true" in executed_plan(joined)
+    assert_rows(joined, [(min(n, 100), n, 1 if n < 100 else 19_900) for n in range(20_000)])

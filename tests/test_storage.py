@@ -33,7 +33,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_unpacked_files_read_back_and_stay_under_their_root(spark, tmp_path):
-    paths = ["a/b.json", "a b/é+%20.json", "_a/.b", "../out.json", "/top.json", "10:05.json"]
+    paths = ["a/b.json", "a b/é+%20.json", "_a/.b", "../out.json", "/top.json", "10:05.json", "%5Fa/.b", "a.gz", ""]
     files = [(path, f"{{\n  {index}\r\n}}\n") for index, path in enumerate(paths)]
     packed, root = small_table(spark, files, "file_path string, file_text string"), tmp_path / "the root"
     assert file_trees.unpack_files(packed, str(root)) == len(paths)
@@ -108,6 +108,18 @@ def test_a_merge_rewrites_only_its_parts_and_a_failed_one_changes_nothing(spark,
     assert {version.name for version in tmp_path.iterdir()} - superseded == {"version=0000000001", "version=0000000008"}
 
 
+def test_a_table_removes_only_its_own_unused_versions(spark, tmp_path):
+    def add(table: MergedTable, value: int) -> None:
+        table.merge(small_table(spark, [(value,)], "n int"), DataFrame.union)
+
+    earlier_run, this_run = (MergedTable(spark, str(tmp_path), "n int", F.col("n") % 2, kept_merges=1) for _ in "ab")
+    add(earlier_run, 1)
+    for value in (2, 3, 5, 7):
+        add(this_run, value)
+    assert sorted(int(version.name.removeprefix("version=")) for version in tmp_path.iterdir()) == [1, 2, 4, 5]
+    assert_rows(this_run.read(), [(1,), (2,), (3,), (5,), (7,)])
+
+
 def test_messages_survive_the_trip_through_kafka_records(spark):
     logged = [response(1, "weather", weather_json(), clock="10:05:00.123"), response(2, "alerts", None)]
     sent = route_responses(table(spark, "api_responses", logged))

@@ -1,28 +1,34 @@
 """Streams under late data and restarts. Every step delivers some rows and restarts the query from its checkpoint."""
 
 from collections.abc import Callable
+from itertools import count
 from pathlib import Path
+from statistics import mean, stdev
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dockpulse.columns import MEAN_UTILISATION
+from dockpulse.columns import MEAN_UTILISATION, UTILISATION
 from dockpulse.feeds import WEATHER_FEED
 from dockpulse.ml.forecasts import answer_requests
 from dockpulse.operators.history import type_stored_history
 from dockpulse.operators.joins import BROADCAST_LIMIT_SETTING
 from dockpulse.plans import streams, streams_sql, summaries_sql
 from dockpulse.session import default_settings
-from dockpulse.sources.history_csv import read_daily_history, stream_daily_history
+from dockpulse.sources.history_csv import read_daily_history, stream_daily_history, write_daily_history
 from dockpulse.sources.replay import BY_TIME, replay_table
 from dockpulse.sources.tables import read_table, stream_as
 from dockpulse.sources.topics import FolderTopics
-from dockpulse.streaming import live_tables, messages, predictions, utilisation
+from dockpulse.storage import Location
+from dockpulse.streaming import live_summary, live_tables, messages, predictions, utilisation
 from dockpulse.streaming.sinks import Run, append_to_history, append_to_table, start
 from tests.builders import (
     at,
     csv_text,
+    history,
+    hour,
     listing,
     listings,
     message,
@@ -124,23 +130,45 @@ def test_the_summary_waits_for_both_topics_and_counts_unusable_rows_as_time(spar
     assert [folder.name for folder in Path(output).glob("date=*")] == ["date=20240108"]
 
 
-def test_files_of_a_failed_batch_are_not_read(spark, inbox, run, output):
+@pytest.mark.parametrize("failing_step", ["touch", "move_to"])
+def test_a_batch_that_fails_part_way_is_appended_once(spark, inbox, run, output, monkeypatch, failing_step):
     rows = inbox("usage_history")
-    rows.deliver({"timestamp_text": "2024-01-08 10:00:00", "city_name": "Alpha"})
+    rows.deliver(*(hour(day, at("10:00", day), 1.0) for day in range(3)))
+    step, calls = getattr(Location, failing_step), count()
+    files_in_place = 1 if failing_step == "move_to" else 0
+
+    def fail_part_way(*arguments) -> None:
+        if next(calls) == files_in_place:
+            raise OSError("made-up failure")
+        step(*arguments)
+
+    monkeypatch.setattr(Location, failing_step, fail_part_way)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        _finish(append_to_history(type_stored_history(rows.stream), output, run))
+    assert read_daily_history(spark, output).count() == files_in_place
+
     _finish(append_to_history(type_stored_history(rows.stream), output, run))
-    write_files(Path(output), {"date=20240108/part-uncommitted.csv": csv_text("2024-01-08 10:00:00,Alpha")})
-    assert read_daily_history(spark, output).count() == 1
+    assert_rows(read_daily_history(spark, output).select("timestamp"), [(at("10:00", day),) for day in range(3)])
+
+
+def test_streams_and_backfills_share_a_history(spark, inbox, run, output, tmp_path):
+    rows = inbox("usage_history")
+    rows.deliver(hour(1, at("10:00"), 1.0))
+    for checkpoint in (run, Run(f"{tmp_path}/another-stream", once=True)):
+        _finish(append_to_history(type_stored_history(rows.stream), output, checkpoint))
+    write_daily_history(history(spark, [hour(2, at("09:00"), 2.0)]), output)
+    assert_rows(read_daily_history(spark, output).select(MEAN_UTILISATION), [(1.0,), (1.0,), (2.0,)])
 
 
 def test_live_capacities_take_effect_and_hours_close_after_fifteen_minutes(spark, inbox, run, output):
     status, weather, info = inbox("station_status_feed"), inbox("weather_feed"), inbox("station_info_feed")
-    summary = utilisation.live_hourly_summary(status.stream, weather.stream, info.stream)
+    held = live_summary.closed_hours(status.stream, weather.stream, info.stream)
 
     def advance_to(clock: str) -> int:
         status.deliver(_polled(clock, 0))
         weather.deliver(_observed(clock))
         info.deliver(_listed(clock, 10))
-        return _finish(append_to_history(summary, output, run))
+        return _finish(append_to_history(held, output, run, live_summary.summarise_closed_hours))
 
     info.deliver(*(_listed(f"10:{minute:02}", 10 if minute < 30 else 20) for minute in range(0, 60, 5)))
     status.deliver(*(_polled(f"10:{minute:02}:01", 5) for minute in range(0, 60, 5)))
@@ -149,7 +177,20 @@ def test_live_capacities_take_effect_and_hours_close_after_fifteen_minutes(spark
     assert read_daily_history(spark, output).isEmpty()
     advance_to("11:15")
     assert_rows(read_daily_history(spark, output).select("timestamp", MEAN_UTILISATION), [(at("10:00"), 37.5)])
-    assert advance_to("20:00") == 4
+    assert advance_to("20:30") == 3
+
+
+def test_live_hours_count_every_copy_and_reach_back_to_the_last_list(spark, inbox, run, output):
+    status, weather, info = inbox("station_status_feed"), inbox("weather_feed"), inbox("station_info_feed")
+    info.deliver(_listed("09:55", 1), *[_listed("09:55:00.001", 10)] * 3, _listed("10:58", 20), _listed("13:00", 1))
+    status.deliver(*[_polled("10:00", 5)] * 2, _polled("10:59", 5), _polled("11:02", 10), _polled("13:00", 0))
+    weather.deliver(_observed("10:01"), _observed("10:01"), _observed("11:04"), _observed("13:00"))
+    held = live_summary.closed_hours(status.stream, weather.stream, info.stream)
+    _finish(append_to_history(held, output, run, live_summary.summarise_closed_hours))
+
+    rates = [50.0] * 6 + [25.0]
+    expected = [(at("10:00"), mean(rates), 50.0, 25.0, stdev(rates))] * 2 + [(at("11:00"), 50.0, 50.0, 50.0, None)]
+    assert_rows(read_daily_history(spark, output).select("timestamp", *UTILISATION), expected)
 
 
 def test_a_listing_is_valid_for_less_than_five_minutes_also_across_slots_and_restarts(spark, inbox, run, output):
@@ -162,6 +203,9 @@ def test_a_listing_is_valid_for_less_than_five_minutes_also_across_slots_and_res
     info.deliver(_listed("10:02", 20))
     status.deliver(_polled("10:02:59.999", 1))
     _finish(append_to_table(pairs, output, run))
+    info.deliver(_listed("15:00", 20))
+    status.deliver(_polled("15:05", 1))
+    assert _finish(append_to_table(pairs, output, run)) == 2
     expected = [("09:58", 10), ("10:02:59.999", 10), ("10:02:59.999", 20), ("10:03", 20)]
     assert_rows(spark.read.parquet(output), [(at(clock), capacity) for clock, capacity in expected])
 
