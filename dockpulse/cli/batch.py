@@ -12,10 +12,11 @@ from dockpulse.jobs import history_upkeep, ingestion
 from dockpulse.jobs.backfill import backfill_history, responses_to_history, summarise_archive
 from dockpulse.operators.history import type_stored_history
 from dockpulse.plans.catalog import QUERIES
-from dockpulse.sources.file_trees import list_files, read_files, read_indexed_files
+from dockpulse.sources.file_trees import list_files, read_files, read_indexed_files, unpack_files
 from dockpulse.sources.history_csv import read_daily_history, write_daily_history
 from dockpulse.sources.tables import read_as
 from dockpulse.sources.topics import open_topics
+from dockpulse.storage import require_empty
 
 COMMANDS = Commands()
 
@@ -55,15 +56,28 @@ def load_archive(spark: SparkSession, options: Namespace) -> None:
         write_daily_history(summarise_archive(messages), options.history)
 
 
+@COMMANDS.taking(required("--folder", "root of a folder tree of text files"), _NEW_TABLE)
+def pack(spark: SparkSession, options: Namespace) -> None:
+    """Store a tree of many small files, such as snapshots or daily folders, as one table of paths and texts."""
+    read_files(spark, options.folder).write.parquet(options.output)
+
+
+@COMMANDS.taking(required("--table", "Parquet table of file_path and file_text"), required("--folder", "new folder"))
+def unpack(spark: SparkSession, options: Namespace) -> None:
+    """Restore a packed table to a tree of files."""
+    require_empty(spark, options.folder)
+    print(f"files: {unpack_files(spark.read.parquet(options.table), options.folder)}")
+
+
 @COMMANDS.taking(
     message_options,
     DAILY_HISTORY,
-    optional("--listings", "which listings a reading is rated against", choices=["latest", "all"], default="latest"),
+    optional("--capacities", "which listings rate a reading", choices=["latest", "all", "as_of"], default="latest"),
     optional("--weather", "which observations an hour gets", choices=["all", "latest", "carried"], default="all"),
 )
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Append the hourly summary of all stored messages to the history."""
-    backfill_history(message_source(spark, options), options.history, options.listings, options.weather)
+    backfill_history(message_source(spark, options), options.history, options.capacities, options.weather)
 
 
 @COMMANDS.taking(_RESPONSES, required("--topics", "new folder for accepted and rejected messages"), DAILY_HISTORY)

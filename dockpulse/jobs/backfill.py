@@ -1,33 +1,43 @@
 """Build the hourly history of a past period from stored messages, raw responses or an archive."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.feeds import INFO_FEED, STATUS_FEED, WEATHER_FEED
 from dockpulse.jobs.ingestion import publish_responses
-from dockpulse.operators.decoding import decode_listings, decode_observations, decode_readings
+from dockpulse.operators.decoding import decode_capacities, decode_listings, decode_observations, decode_readings
 from dockpulse.operators.stations import distinct_listings
-from dockpulse.operators.summary import WeatherMatch, hourly_summary
-from dockpulse.operators.utilisation import Snapshots
+from dockpulse.operators.summary import WeatherMatch, hourly_summary, join_weather
+from dockpulse.operators.utilisation import Snapshots, hourly_utilisation_as_of
 from dockpulse.sources.history_csv import write_daily_history
 from dockpulse.sources.topics import FolderTopics, MessageSource
 from dockpulse.storage import require_empty
 
+Capacities = Snapshots | Literal["as_of"]
+
 
 def summarise_messages(
-    source: MessageSource, snapshots: Snapshots = "latest", match: WeatherMatch = "all"
+    source: MessageSource, capacities: Capacities = "latest", match: WeatherMatch = "all"
 ) -> DataFrame:
-    """The hourly summary of all the stored messages of the three feeds."""
-    readings = decode_readings(source.read(STATUS_FEED))
-    listings = distinct_listings(source.read(INFO_FEED))
-    return hourly_summary(readings, listings, decode_observations(source.read(WEATHER_FEED)), snapshots, match)
+    """The hourly summary of all the stored messages of the three feeds.
+
+    A reading is rated against its station's ``latest`` listing, against ``all`` of them, or against the
+    one in force ``as_of`` its own time.
+    """
+    readings, info = decode_readings(source.read(STATUS_FEED)), source.read(INFO_FEED)
+    observations = decode_observations(source.read(WEATHER_FEED))
+    if capacities == "as_of":
+        return join_weather(hourly_utilisation_as_of(readings, decode_capacities(info)), observations, match)
+    return hourly_summary(readings, distinct_listings(info), observations, capacities, match)
 
 
 def backfill_history(
-    source: MessageSource, history_root: str, snapshots: Snapshots = "latest", match: WeatherMatch = "all"
+    source: MessageSource, history_root: str, capacities: Capacities = "latest", match: WeatherMatch = "all"
 ) -> None:
     """Append the hourly summary of all stored messages to the daily CSV folders under ``history_root``."""
-    write_daily_history(summarise_messages(source, snapshots, match), history_root)
+    write_daily_history(summarise_messages(source, capacities, match), history_root)
 
 
 def summarise_archive(snapshots: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockpulse.columns import STATION, WEATHER
 from dockpulse.functions.times import HOUR, hour_start, seconds_between
 from dockpulse.ml.forest import UtilisationModel
+from dockpulse.operators.rebalancing import plan_moves
 from dockpulse.operators.reuse import materialise
 from dockpulse.operators.sequences import latest
 
@@ -90,3 +91,9 @@ def station_advice(
             (action.isin(DELIVER, COLLECT) & ((expected == 0) | (expected >= capacity))).alias("urgent"),
         )
     )
+
+
+def advised_moves(advice: DataFrame) -> DataFrame:
+    """Moves between stations that carry out :func:`station_advice` as far as each city's own bikes allow."""
+    bikes = F.col("bikes_to_move")
+    return plan_moves(advice.withColumn("surplus", F.when(F.col("action") == COLLECT, bikes).otherwise(-bikes)))

@@ -10,6 +10,7 @@ from dockpulse.functions.times import hour_start
 from dockpulse.ml.features import TRAIN, VALIDATION, Examples
 from dockpulse.ml.forest import UtilisationModel
 from dockpulse.operators.history import fill_values, next_hour_label
+from dockpulse.operators.metrics import regression_metrics
 from dockpulse.operators.requests import type_requests
 from dockpulse.operators.reuse import materialise
 
@@ -47,15 +48,29 @@ def next_hour_examples(history: DataFrame) -> Examples:
     """Examples that pair an hour's weather with the following hour's utilisation, split by time.
 
     The earliest four fifths of the distinct hours are for training and give the fill values, so nothing
-    about the later hours leaks into the model.
+    about the later hours leaks into the model. ``present`` is the utilisation of the example's own hour.
     """
     rows = materialise(
         next_hour_label(history)
         .where(F.col("next_label").isNotNull())
-        .select("row_id", "timestamp", "city_name", *WEATHER, F.col("next_label").alias("label"))
+        .select("row_id", *CITY_HOUR, *WEATHER, F.col("label").alias("present"), F.col("next_label").alias("label"))
     )
     hours = rows.select(F.unix_seconds("timestamp").alias("hour")).distinct()
     first_held_out = hours.orderBy("hour").offset(int(hours.count() * _TRAINING_HOURS)).first()
     is_early = F.unix_seconds("timestamp") < first_held_out.hour if first_held_out else F.lit(False)
     fills = fill_values(rows.where(is_early), fallback=dict.fromkeys(WEATHER, 0.0))
     return Examples(rows.withColumn("split", F.when(is_early, TRAIN).otherwise(VALIDATION)), fills)
+
+
+def compare_forecasts(model: UtilisationModel, examples: DataFrame) -> DataFrame:
+    """RMSE, MAE and R2 of three ways to forecast the next hour, on the same next-hour ``examples``.
+
+    ``same_as_now`` needs no model. ``forest`` is the model's own value, which knows nothing of the city's
+    level. ``now_plus_change`` adds to the present level what the model expects the passing hour to change.
+    """
+    ahead = model.predict(examples.where(F.col("present").isNotNull())).withColumnRenamed("prediction", "forest")
+    both = model.predict(ahead.withColumn("timestamp", hour_start("timestamp", hours_later=-1)))
+    present, change = F.col("present"), F.col("forest") - F.col("prediction")
+    methods = both.select("label", present.alias("same_as_now"), "forest", (present + change).alias("now_plus_change"))
+    scored = methods.unpivot("label", None, "method", "prediction")
+    return regression_metrics(scored, ["method"]).select("method", "row_count", "rmse", "mae", "r2")

@@ -76,17 +76,16 @@ class UtilisationModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder. The fill values go last, so a partial save cannot be loaded."""
-        self.forest.save(f"{path}/forest")
-        self.scaler.save(f"{path}/scaler")
+        parts = {"scaler": self.scaler, "forest": self.forest}
+        run_together(spark, lambda name: parts[name].save(f"{path}/{name}"), list(parts))
         save_fills(spark, self.fills, f"{path}/fill_values")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "UtilisationModel":
-        return cls(
-            load_fills(spark, f"{path}/fill_values"),
-            StandardScalerModel.load(f"{path}/scaler"),
-            RandomForestRegressionModel.load(f"{path}/forest"),
-        )
+        """Read what :meth:`save` stored."""
+        fills = load_fills(spark, f"{path}/fill_values")
+        kinds = {"scaler": StandardScalerModel, "forest": RandomForestRegressionModel}
+        return cls(fills, *run_together(spark, lambda name: kinds[name].load(f"{path}/{name}"), list(kinds)))
 
 
 def _lay_out(training: DataFrame) -> DataFrame:

@@ -80,7 +80,8 @@ def as_of_join(
     )
 
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = timeline.where("ends_slice").select(*keys, "slice", newest.over(earlier_slices).alias("in_force"))
-    within = timeline.where("asked AND version IS NOT NULL").select(*keys, event_time, F.col("version").alias("in_force"))
-    carried = timeline.where("asked AND version IS NULL").join(inherited, [*keys, "slice"]).select(*within.columns)
-    return splittable_join(events, within.unionByName(carried).hint("merge"), [*keys, event_time], "left")
+    inherited = timeline.where("ends_slice").select(*keys, "slice", newest.over(earlier_slices).alias("version"))
+    found_in_slice = timeline.where("asked AND version IS NOT NULL")
+    found_earlier = timeline.where("asked AND version IS NULL").drop("version").join(inherited, [*keys, "slice"])
+    answers = found_in_slice.unionByName(found_earlier).select(*keys, event_time, F.col("version").alias("in_force"))
+    return splittable_join(events, answers.hint("merge"), [*keys, event_time], "left")

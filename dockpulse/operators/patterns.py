@@ -1,6 +1,6 @@
 """How utilisation moves with the calendar and the weather. Each operator takes a typed history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.columns import CALENDAR, WEATHER
@@ -49,13 +49,16 @@ def daily_trend(history: DataFrame) -> DataFrame:
     )
 
 
+def _weather_bands(rows: DataFrame, kept: str) -> DataFrame:
+    """One row per row and weather ``variable``, with the ``band_start`` of its value and the column ``kept``."""
+    bands = {name: F.floor(F.col(name) / width).cast("double") * width for name, width in BAND_WIDTHS.items()}
+    return rows.withColumns(bands).unpivot(kept, list(bands), "variable", "band_start")
+
+
 def utilisation_by_weather(history: DataFrame) -> DataFrame:
     """Utilisation in bands of each weather variable; missing values form a band with a null start."""
-    bands = {name: F.floor(F.col(name) / width).cast("double") * width for name, width in BAND_WIDTHS.items()}
     return (
-        labelled(history)
-        .withColumns(bands)
-        .unpivot("label", list(bands), "variable", "band_start")
+        _weather_bands(labelled(history), "label")
         .groupBy("variable", "band_start")
         .agg(
             F.count("*").alias("row_count"),
@@ -65,6 +68,34 @@ def utilisation_by_weather(history: DataFrame) -> DataFrame:
     )
 
 
+def weather_drift(history: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per variable, how far the observed weather has moved from that of the history a model learns from.
+
+    ``shift`` is the share of observations that would have to change band for both to be spread alike: 0
+    for equal spreads, 1 for no overlap. ``unseen_share`` lies in bands without any history, where a
+    forest can only repeat its nearest answer. Missing values are a band, so a lost field shows too.
+    """
+    learnt = labelled(history).select(*WEATHER, F.lit(False).alias("is_live"))
+    live = observations.where(F.col("city_name").isNotNull()).select(*WEATHER, F.lit(True).alias("is_live"))
+
+    def share(count: str) -> Column:
+        return F.try_divide(count, F.sum(count).over(Window.partitionBy("variable")))
+
+    return (
+        _weather_bands(learnt.unionByName(live), "is_live")
+        .groupBy("variable", "band_start")
+        .agg(F.count_if(~F.col("is_live")).alias("learnt"), F.count_if("is_live").alias("live"))
+        .withColumns({"learnt_share": share("learnt"), "live_share": share("live")})
+        .groupBy("variable")
+        .agg(
+            F.sum("learnt").alias("history_rows"),
+            F.sum("live").alias("observations"),
+            (F.sum(F.abs(F.col("live_share") - F.col("learnt_share"))) / 2).alias("shift"),
+            F.sum(F.col("live_share") * (F.col("learnt") == 0).cast("int")).alias("unseen_share"),
+        )
+    )
+
+
 def weather_pairs(history: DataFrame) -> DataFrame:
     """One row per labelled, placed history row and weather ``variable`` that has a ``value`` in it."""
     return (

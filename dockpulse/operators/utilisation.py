@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dockpulse.columns import CITY_HOUR, STATION, UTILISATION
 from dockpulse.feeds import INFO_FEED
 from dockpulse.functions.numbers import utilisation_rate
-from dockpulse.functions.times import period_number, utc_date
+from dockpulse.functions.times import hour_start, period_number, utc_date
 from dockpulse.operators.joins import as_of_join, lookup_join
 from dockpulse.operators.reuse import materialise
 from dockpulse.operators.stations import LISTING_ORDER, identified, latest_capacities
@@ -166,7 +166,13 @@ def hourly_utilisation(
     )
 
 
-def rate_statistics(copies: Column) -> list[Column]:
+def hourly_utilisation_as_of(readings: DataFrame, listings: DataFrame) -> DataFrame:
+    """The four statistics per city and hour, with each reading rated against the capacity of its own time."""
+    rated = station_utilisation_as_of(readings.select(*STATION, "status_timestamp", "num_bikes_available"), listings)
+    return rated.groupBy("city_name", hour_start("status_timestamp").alias("timestamp")).agg(*rate_statistics())
+
+
+def rate_statistics(copies: Column | int = 1) -> list[Column]:
     """The four utilisation columns as aggregates of ``utilization_rate``, each row counting ``copies`` times."""
     rate = F.col("utilization_rate")
     count = F.sum(F.when(rate.isNotNull(), copies))

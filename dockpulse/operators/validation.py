@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from dockpulse.feeds import INFO_FEED, REJECTED_TOPIC, STATUS_FEED, UNKNOWN_FEED, WEATHER_FEED, Feed, for_first_feed
 from dockpulse.functions.documents import is_well_formed
 from dockpulse.functions.rules import check_document, check_stations, check_weather
-from dockpulse.functions.times import utc_date
-from dockpulse.operators.reuse import with_computed
+from dockpulse.functions.times import MINUTE, seconds_between, utc_date
+from dockpulse.operators.reuse import materialise, with_computed
+from dockpulse.operators.sequences import runs, with_succession
 
 REQUEST_FAILED = "request_failed"
 MALFORMED_JSON = "malformed_json"
@@ -123,6 +124,31 @@ def collector_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def retry_outcomes(responses: DataFrame, max_pause: int = MINUTE) -> DataFrame:
+    """Each run of failed attempts of a collector at a feed, and when a retry got through, if one did.
+
+    A request is a retry if it follows the one before within ``max_pause`` seconds. A run without
+    ``recovered_at`` is a lost poll. Requests at the same instant are one attempt, which fails if all do.
+    """
+    source = ["collector_id", "feed"]
+    attempts = responses.groupBy("collector_id", _feed_of_url().alias("feed"), "fetched_at").agg(
+        F.bool_and(_request_failed()).alias("failed")
+    )
+    alike = materialise(runs(attempts, source, "fetched_at", "failed", max_pause))
+    retried = seconds_between("last_time", "next_time") <= max_pause
+    return (
+        with_succession(alike, source, "first_time")
+        .where("failed")
+        .select(
+            *source,
+            F.col("first_time").alias("first_failed_at"),
+            F.col("last_time").alias("last_failed_at"),
+            F.col("length").alias("failed_attempts"),
+            F.when(retried, F.col("next_time")).alias("recovered_at"),
+        )
+    )
+
+
 def route_snapshots(files: DataFrame) -> DataFrame:
     """Turn each archived file into a message for the topic that its name ends in, or for ``rejected``.
 

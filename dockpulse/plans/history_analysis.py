@@ -59,3 +59,8 @@ def daily_utilisation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def utilisation_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Utilisation in bands of each weather variable, which shows effects that are not linear."""
     return patterns.utilisation_by_weather(inputs.history(spark, data_dir))
+
+
+def weather_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the weather feed has moved from the history's weather, which tells when to train again."""
+    return patterns.weather_drift(inputs.history(spark, data_dir), inputs.observations(spark, data_dir))

@@ -1,10 +1,12 @@
 """What the queries of :mod:`dockpulse.plans.history_analysis` return, in DuckDB's SQL."""
 
-from dockpulse.plans.inputs_sql import HISTORY
+from dockpulse.plans.inputs_sql import FEEDS, HISTORY
 
 EACH_WEATHER = "(value FOR variable IN (temperature, wind_speed, precipitation, cloudiness))"
 BOTH_VARY = "count(*) >= 3 AND max(value) > min(value) AND max(label) > min(label)"
 
+_VARIABLES = "['temperature', 'wind_speed', 'precipitation', 'average_docking_station_utilisation']"
+
 _PROFILED = f"""
 {HISTORY},
 profiled AS (
@@ -70,7 +72,8 @@ paired AS (
     FROM cells a JOIN cells b USING (row_id))
 SELECT variable_a, variable_b, count(x) AS pairs,
        CASE WHEN max(x) > min(x) AND max(y) > min(y) THEN corr(x, y) END AS correlation
-FROM paired GROUP BY ALL"""
+FROM unnest({_VARIABLES}) a(variable_a) JOIN unnest({_VARIABLES}) b(variable_b) ON true
+LEFT JOIN paired USING (variable_a, variable_b) GROUP BY ALL"""
 
 CITY_WEATHER_CORRELATION = f"""
 WITH {HISTORY}
@@ -104,3 +107,21 @@ widths(variable, width) AS (VALUES ('temperature', 5), ('wind_speed', 2), ('prec
 SELECT variable, floor(value / width) * width AS band_start, count(*) AS row_count, avg(label) AS mean_utilisation,
        stddev_samp(label) AS std_dev_utilisation
 FROM (FROM labelled UNPIVOT INCLUDE NULLS {EACH_WEATHER}) JOIN widths USING (variable) GROUP BY ALL"""
+
+WEATHER_DRIFT = f"""
+WITH {FEEDS}, {HISTORY},
+pooled AS (
+    SELECT *, false AS is_live FROM labelled
+    UNION ALL BY NAME SELECT *, true AS is_live FROM observations WHERE city_name IS NOT NULL),
+bands AS (
+    SELECT variable, floor(value / width) AS band, count(*) FILTER (NOT is_live) AS learnt,
+           count(*) FILTER (is_live) AS live
+    FROM pooled UNPIVOT INCLUDE NULLS {EACH_WEATHER}
+    JOIN (VALUES ('temperature', 5), ('wind_speed', 2), ('precipitation', 1), ('cloudiness', 25)) w(variable, width)
+    USING (variable) GROUP BY ALL),
+totals AS (
+    SELECT variable, CAST(sum(learnt) AS BIGINT) AS history_rows, CAST(sum(live) AS BIGINT) AS observations
+    FROM bands GROUP BY ALL)
+SELECT totals.*, sum(abs(live / nullif(observations, 0) - learnt / nullif(history_rows, 0))) / 2 AS shift,
+       sum(if(learnt = 0, live, 0) / nullif(observations, 0)) AS unseen_share
+FROM bands JOIN totals USING (variable) GROUP BY ALL"""

@@ -57,6 +57,11 @@ def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.collector_health(_responses(spark, data_dir))
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of failed requests, and whether retrying saved the poll."""
+    return validation.retry_outcomes(_responses(spark, data_dir))
+
+
 def load_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid files of the snapshot archive as messages, timed by their own documents."""
     return load_archive(inputs.snapshot_files(spark, data_dir), f"{scratch_folder(spark, 'archive')}/messages")

@@ -80,6 +80,12 @@ def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", *CITY_HOUR, F.col("label").alias("next_label"), "prediction")
 
 
+def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the next-hour forest, alone or added to the present level, beats "same as now" on the latest hours."""
+    examples = forecasts.next_hour_examples(inputs.history(spark, data_dir))
+    return forecasts.compare_forecasts(forest.train_forest(examples), examples.validation)
+
+
 def city_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model for every city with enough history, and score both of its splits."""
     examples, path = _examples(spark, data_dir), scratch_folder(spark, "city-models")
@@ -99,3 +105,8 @@ def operational_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = current_stations(inputs.readings(spark, data_dir), inputs.listings(spark, data_dir))
     model = forest.train_forest(_examples(spark, data_dir))
     return advice.station_advice(model, stations, inputs.observations(spark, data_dir))
+
+
+def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which station to which nearby one to take how many bikes before the next hour."""
+    return advice.advised_moves(operational_insights(spark, data_dir))

@@ -11,7 +11,7 @@ from dockpulse.feeds import INFO_FEED, STATUS_FEED, WEATHER_FEED
 from dockpulse.operators.decoding import payload_text
 from dockpulse.plans import inputs
 from dockpulse.sources.history_csv import stream_daily_history
-from dockpulse.sources.replay import BY_ARRIVAL, MIN_BATCHES, StoredFeeds, replay_table
+from dockpulse.sources.replay import BY_ARRIVAL, StoredFeeds, batch_count, stream_table
 from dockpulse.sources.tables import read_table
 from dockpulse.sources.topics import FolderTopics
 from dockpulse.storage import scratch_folder
@@ -77,7 +77,7 @@ def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the streamed responses, and count per city what each destination then holds."""
-    responses = replay_table(spark, data_dir, "api_responses", ["response_id"])
+    responses = stream_table(spark, data_dir, "api_responses")
     topics = FolderTopics(spark, scratch_folder(spark, "topics"))
     messages.start_publishing(responses, topics, _backlog_run(spark)).awaitTermination()
     return (
@@ -93,7 +93,8 @@ def stream_publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_history_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's weather correlations, kept up to date while the daily files land."""
-    files_per_batch = math.ceil(read_table(spark, data_dir, "daily_files").count() / MIN_BATCHES)
+    files = read_table(spark, data_dir, "daily_files").count()
+    files_per_batch = math.ceil(files / batch_count(spark, data_dir, "daily_files"))
     history = stream_daily_history(spark, inputs.daily_folders(spark, data_dir), files_per_batch)
     root = scratch_folder(spark, "correlation")
     live_tables.start_history_correlation(history, root, _backlog_run(spark)).awaitTermination()
@@ -102,12 +103,12 @@ def stream_history_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_predict_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model's answer, or else the bad field, for each streamed request."""
-    requests = replay_table(spark, data_dir, "prediction_requests", ["request_id"])
+    requests = stream_table(spark, data_dir, "prediction_requests")
     answers = predictions.answers(inputs.saved_model(spark, data_dir), requests)
     return _through_table(answers.select("request_id", "requested_at", "bad_field", "prediction"))
 
 
 def stream_weather_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model's next-hour prediction for each streamed weather observation."""
-    weather = StoredFeeds(spark, data_dir, BY_ARRIVAL).stream(WEATHER_FEED)
+    weather = stream_table(spark, data_dir, WEATHER_FEED.table)
     return _through_table(predictions.weather_forecasts(inputs.saved_model(spark, data_dir), weather))

@@ -20,7 +20,12 @@ def hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_summary_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary with every reading rated against every listing that its station ever had."""
-    return backfill.summarise_messages(StoredFeeds(spark, data_dir), snapshots="all")
+    return backfill.summarise_messages(StoredFeeds(spark, data_dir), capacities="all")
+
+
+def hourly_summary_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly summary with the capacities of each hour's own time, so that a resize does not rewrite the past."""
+    return backfill.summarise_messages(StoredFeeds(spark, data_dir), capacities="as_of")
 
 
 def hourly_summary_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:

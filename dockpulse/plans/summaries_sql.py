@@ -3,6 +3,7 @@
 from dockpulse.columns import HISTORY
 from dockpulse.plans.ingestion_sql import RESPONSES, SNAPSHOTS
 from dockpulse.plans.inputs_sql import DECODED, FEEDS
+from dockpulse.plans.stations_sql import STATION_UTILISATION_AS_OF
 
 _HISTORY = ", ".join(HISTORY)
 
@@ -36,6 +37,8 @@ weather_messages AS (FROM messages WHERE feed = 'weather'),
 
 HOURLY_SUMMARY = f"WITH {FEEDS} {summary()}"
 
+HOURLY_SUMMARY_AS_OF = f"WITH {FEEDS}, in_force AS ({STATION_UTILISATION_AS_OF}) {summary('in_force')}"
+
 HOURLY_SUMMARY_ALL_SNAPSHOTS = f"""
 WITH {FEEDS},
 pairs AS (

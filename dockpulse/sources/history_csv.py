@@ -96,5 +96,5 @@ def write_daily_history(rows: DataFrame, root: str) -> None:
     """
     refuse_stream_output(rows.sparkSession, root)
     folder = F.replace(utc_date("timestamp").cast("string"), F.lit("-"))
-    by_date = rows.where(F.col("timestamp").isNotNull()).select(*HISTORY, folder.alias("date")).hint("rebalance", "date")
-    by_date.write.options(**_WRITTEN).partitionBy("date").csv(root, mode="append")
+    by_date = rows.where(F.col("timestamp").isNotNull()).select(*HISTORY, folder.alias("date"))
+    by_date.hint("rebalance", "date").write.options(**_WRITTEN).partitionBy("date").csv(root, mode="append")

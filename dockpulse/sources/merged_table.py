@@ -54,7 +54,8 @@ class MergedTable:
         version = self._root.make_own_folder(f"version={last_number + 1:010d}")
         merged.select(*self._empty.columns, "part").write.parquet(str(version), mode="append", partitionBy="part")
         (version / COMMITTED).touch()
-        self._retire_own_versions()
+        if self._merges_unused:
+            self._retire_own_versions()
         self._merges_unused[version] = 0
 
     def superseded(self) -> list[str]:

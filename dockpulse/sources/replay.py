@@ -8,19 +8,36 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.feeds import FEEDS, Feed
-from dockpulse.sources.tables import read_table, stream_as, table_path
+from dockpulse.session import tune_scans
+from dockpulse.sources.tables import SCHEMAS, read_table, stream_as, table_path
 from dockpulse.storage import Location, scratch_folder
 
-MIN_BATCHES = 3
 BY_TIME, BY_ARRIVAL = ("sent_at", "message_id"), ("message_id",)
 
-_BYTES_PER_FILE = 16 << 20
+_MIN_BATCHES = 3
+# A batch has one file per core of at most the larger size, and fewer files rather than any below the smaller.
+_FILE_BYTES, _SMALLEST_FILE_BYTES = 8 << 20, 32 << 10
+
+
+def _stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    return Location(spark, table_path(data_dir, name)).size()
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return _FILE_BYTES * spark.sparkContext.defaultParallelism
 
 
 def batch_count(spark: SparkSession, data_dir: str, name: str) -> int:
     """How many batches a table needs, so that their size depends on the cluster and not on the table."""
-    size = Location(spark, table_path(data_dir, name)).size()
-    return max(MIN_BATCHES, math.ceil(size / (_BYTES_PER_FILE * spark.sparkContext.defaultParallelism)))
+    return max(_MIN_BATCHES, math.ceil(_stored_bytes(spark, data_dir, name) / _batch_bytes(spark)))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` as a stream of its own files, for a job to which the order of rows does not matter."""
+    tune_scans(spark)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _batch_bytes(spark))
+    # A file stream accepts a single file only through a pattern.
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
 def replay_table(
@@ -41,7 +58,8 @@ def replay_table(
     copy = parent / name
     if not copy.exists():
         draft = parent.make_temporary_folder("draft") / name
-        files = batches * spark.sparkContext.defaultParallelism
+        worthwhile = math.ceil(_stored_bytes(spark, data_dir, name) / (batches * _SMALLEST_FILE_BYTES))
+        files = batches * min(spark.sparkContext.defaultParallelism, max(worthwhile, 1))
         _write_in_order(read_table(spark, data_dir, name), order, files, draft)
         draft.move_to(copy)
     return stream_as(spark, str(copy), name, files_per_batch=math.ceil(len(_range_files(copy)) / batches))

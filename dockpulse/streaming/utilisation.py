@@ -64,7 +64,7 @@ def start_station_rates(rates: DataFrame, path: str, run: Run) -> StreamingQuery
 
 def _hourly_statistics(rated: DataFrame) -> DataFrame:
     hours = rated.groupBy("city_name", F.window("status_timestamp", ONE_HOUR))
-    return hours.agg(F.count("*").alias("readings"), *rate_statistics(copies=F.lit(1)))
+    return hours.agg(F.count("*").alias("readings"), *rate_statistics())
 
 
 def _join_weather(hours: DataFrame, observations: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 from dockpulse.ml.features import Examples, same_hour_examples
 from dockpulse.ml.forest import ForestSettings, UtilisationModel, train_forest
 from dockpulse.session import build_session
-from tests.builders import history, learnable_rows
+from dockpulse.sources.tables import SCHEMAS, table_path
+from tests.builders import history, learnable_rows, write_rows
 from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -47,6 +48,14 @@ def odd_tables(spark, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("empty-tables"))
+    for name in SCHEMAS:
+        write_rows(table_path(folder, name), name, [])
+    return folder
+
+
 @pytest.fixture(scope="session")
 def examples(spark) -> Examples:
     return same_hour_examples(history(spark, learnable_rows()))

@@ -7,7 +7,7 @@ import pytest
 from dockpulse.cli import build_parser, main
 from dockpulse.jobs.history_upkeep import TrainingHistory
 from dockpulse.plans import history_files_sql, inputs, preparation_sql, streams_sql, summaries_sql
-from dockpulse.sources.tables import table_path
+from dockpulse.sources.tables import read_table, table_path
 from tests.builders import (
     at,
     csv_text,
@@ -67,8 +67,14 @@ def test_an_archive_of_one_city_becomes_history(spark, tmp_path):
     assert_rows(inputs.stored_summary(spark, f"{tmp_path}/history"), [expected])
 
 
-def test_daily_folders_are_exported_counted_and_merged(spark, small_tables, tmp_path, capsys):
-    root = inputs.daily_folders(spark, small_tables)
+def test_daily_folders_are_packed_exported_counted_and_merged(spark, small_tables, tmp_path, capsys):
+    root = f"{tmp_path}/daily"
+    _run(f"unpack --table {table_path(small_tables, 'daily_files')} --folder {root}")
+    _run(f"pack --folder {root} --output {tmp_path}/packed")
+    packed = rows_of(read_table(spark, small_tables, "daily_files"))
+    assert capsys.readouterr().out == f"files: {len(packed)}\n"
+    assert_rows(spark.read.parquet(f"{tmp_path}/packed"), packed)
+
     _run(f"count-history --history {root} --output {tmp_path}/counts")
     counts = to_arrow(spark.read.parquet(f"{tmp_path}/counts"))
     assert_matches_sql(counts, history_files_sql.DAILY_HISTORY_COUNTS, small_tables)

@@ -129,6 +129,19 @@ def test_one_bad_station_spoils_its_document(spark):
     assert_rows(found, [(index, *verdict) for index, (_, verdict) in enumerate(cases)])
 
 
+def test_a_poll_is_recovered_only_by_a_prompt_retry(spark):
+    attempts = [("11:59:58", 503), ("12:00", None), ("12:01", 200), ("12:05", 429), ("12:06:01", 429), ("12:10", 200)]
+    logged = [response(index, "weather", None, status, clock) for index, (clock, status) in enumerate(attempts)]
+    assert_rows(
+        validation.retry_outcomes(table(spark, "api_responses", logged * 2)).drop("collector_id", "feed"),
+        [
+            (at("11:59:58"), at("12:00"), 2, at("12:01")),
+            (at("12:05"), at("12:05"), 1, None),
+            (at("12:06:01"), at("12:06:01"), 1, None),
+        ],
+    )
+
+
 def test_responses_are_routed_by_the_first_reason_that_applies(spark):
     good = stations_json(reading("A", 3.5, -1))
     cases = [

@@ -1,4 +1,4 @@
-"""Every named query that SQL can state, against that SQL, on ordinary tables and on very odd ones."""
+"""Every named query that SQL can state, against that SQL, on ordinary, very odd and empty tables."""
 
 import importlib
 import importlib.util
@@ -33,7 +33,7 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables", "empty_tables"])
 def test_query_matches_its_sql(request, results, name, tables):
     assert_matches_sql(results[name, tables].result(), sql_of(name), request.getfixturevalue(tables))
 
