@@ -2,6 +2,7 @@
 
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from dockpulse.cli.options import DAILY_HISTORY, TOPICS, Commands, message_options, message_source, optional, required
 from dockpulse.feeds import INFO_FEED
 from dockpulse.jobs import history_upkeep, ingestion
-from dockpulse.jobs.backfill import backfill_history, responses_to_history, summarise_archive
+from dockpulse.jobs.backfill import Backfill, backfill_history, responses_to_history, summarise_archive
 from dockpulse.operators.history import type_stored_history
 from dockpulse.plans.catalog import QUERIES
 from dockpulse.sources.file_trees import list_files, read_files, read_indexed_files, unpack_files
@@ -69,15 +70,24 @@ def unpack(spark: SparkSession, options: Namespace) -> None:
     print(f"files: {unpack_files(spark.read.parquet(options.table), options.folder)}")
 
 
+def _utc_hour(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.replace(tzinfo=time.tzinfo or UTC).astimezone(UTC).replace(minute=0, second=0, microsecond=0)
+
+
 @COMMANDS.taking(
     message_options,
     DAILY_HISTORY,
+    optional("--since", "first hour, such as 2026-05-01T06, in UTC unless it has an offset", type=_utc_hour),
+    optional("--until", "first hour to leave out", type=_utc_hour),
     optional("--capacities", "which listings rate a reading", choices=["latest", "all", "as_of"], default="latest"),
     optional("--weather", "which observations an hour gets", choices=["all", "latest", "carried"], default="all"),
+    optional("--load", "a name under which the rows are appended only once, however often the command runs"),
 )
 def backfill(spark: SparkSession, options: Namespace) -> None:
-    """Append the hourly summary of all stored messages to the history."""
-    backfill_history(message_source(spark, options), options.history, options.capacities, options.weather)
+    """Append the hourly summary of stored messages to the history."""
+    wanted = Backfill(options.since, options.until, options.capacities, options.weather)
+    backfill_history(message_source(spark, options), options.history, wanted, options.load)
 
 
 @COMMANDS.taking(_RESPONSES, required("--topics", "new folder for accepted and rejected messages"), DAILY_HISTORY)

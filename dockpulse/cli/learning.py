@@ -5,20 +5,23 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.cli.options import MODEL, Commands, optional, required
+from dockpulse.cli.options import MODEL, Commands, message_options, message_source, optional, required
 from dockpulse.columns import WEATHER
-from dockpulse.jobs import learning
+from dockpulse.jobs import learning, operations
 from dockpulse.jobs.history_upkeep import TrainingHistory
-from dockpulse.ml.features import with_content_ids
-from dockpulse.ml.forest import STANDARD_FOREST, ForestSettings, UtilisationModel
+from dockpulse.ml.advice import STANDARD_SERVICE, ServiceLevel, advised_moves
+from dockpulse.ml.city_models import train_city_models
+from dockpulse.ml.features import same_hour_examples, with_content_ids
+from dockpulse.ml.forest import STANDARD_FOREST, ForestSettings, UtilisationModel, tune_forest
 from dockpulse.operators.history import type_stored_history
 from dockpulse.operators.requests import type_requests
 from dockpulse.sources.history_csv import read_daily_history, read_history
-from dockpulse.sources.tables import read_as
+from dockpulse.sources.tables import read_as, write_table
 
 COMMANDS = Commands()
 
 _REQUESTS = required("--requests", "Parquet table of prediction requests")
+_NEW_MODEL = required("--model", "new folder for the model")
 
 _HISTORY_READERS = {
     "csv": lambda spark, path: with_content_ids(read_history(spark, path)),
@@ -28,7 +31,7 @@ _HISTORY_READERS = {
 }
 
 
-def _training_options(parser: ArgumentParser) -> None:
+def _history_options(parser: ArgumentParser) -> None:
     parser.add_argument("--history", required=True, help="the history to learn from")
     parser.add_argument(
         "--format",
@@ -36,6 +39,10 @@ def _training_options(parser: ArgumentParser) -> None:
         default="csv",
         help="a CSV file (the default), daily CSV folders, the output of merge-history, or a usage_history table",
     )
+
+
+def _training_options(parser: ArgumentParser) -> None:
+    _history_options(parser)
     parser.add_argument("--trees", type=int, default=STANDARD_FOREST.num_trees, help="number of trees")
     parser.add_argument("--depth", type=int, default=STANDARD_FOREST.max_depth, help="greatest depth of a tree")
 
@@ -46,7 +53,7 @@ def _history(spark: SparkSession, options: Namespace) -> DataFrame:
 
 @COMMANDS.taking(
     _training_options,
-    required("--model", "new folder for the model"),
+    _NEW_MODEL,
     optional("--scored", "new Parquet table for the predictions and errors on both splits"),
 )
 def train(spark: SparkSession, options: Namespace) -> None:
@@ -57,6 +64,20 @@ def train(spark: SparkSession, options: Namespace) -> None:
         scored.write.parquet(options.scored)
 
 
+@COMMANDS.taking(_history_options, _NEW_MODEL)
+def tune(spark: SparkSession, options: Namespace) -> None:
+    """Train forests of four sizes, print their errors and save the best."""
+    best, comparison = tune_forest(same_hour_examples(_history(spark, options)))
+    best.save(spark, options.model)
+    comparison.show()
+
+
+@COMMANDS.taking(_history_options, required("--models", "new folder for the models"))
+def train_cities(spark: SparkSession, options: Namespace) -> None:
+    """Train and save a regression model for every city with enough history."""
+    train_city_models(same_hour_examples(_history(spark, options))).save(options.models)
+
+
 @COMMANDS.taking(MODEL, _REQUESTS, required("--output", "new folder for predictions and invalid_requests"))
 def predict(spark: SparkSession, options: Namespace) -> None:
     """Answer a table of prediction requests from a saved model."""
@@ -85,3 +106,24 @@ def ask(spark: SparkSession, options: Namespace) -> None:
     request = spark.range(1).withColumns({name: F.lit(getattr(options, name)) for name in ("timestamp_text", *WEATHER)})
     answer = UtilisationModel.load(spark, options.model).predict(type_requests(request, strict=True)).first()
     print(f"predicted utilisation at {options.timestamp_text}: {answer.prediction:.2f}%")
+
+
+@COMMANDS.taking(
+    MODEL,
+    message_options,
+    required("--output", "new folder for stations and moves"),
+    optional("--lowest", "fill in percent below which to deliver", type=float, default=STANDARD_SERVICE.lowest_rate),
+    optional("--highest", "fill in percent above which to collect", type=float, default=STANDARD_SERVICE.highest_rate),
+)
+def advise(spark: SparkSession, options: Namespace) -> None:
+    """Work out which stations need bikes delivered or collected, and the moves that achieve it."""
+    model, service = UtilisationModel.load(spark, options.model), ServiceLevel(options.lowest, options.highest)
+    advice = operations.advise_stations(model, message_source(spark, options), service)
+    advised_moves(write_table(advice, f"{options.output}/stations")).write.parquet(f"{options.output}/moves")
+
+
+@COMMANDS.taking(MODEL, message_options, required("--output", "new Parquet table"))
+def check_model(spark: SparkSession, options: Namespace) -> None:
+    """Store a saved model's error in every city and hour of the feeds."""
+    model = UtilisationModel.load(spark, options.model)
+    operations.model_errors(model, message_source(spark, options)).write.parquet(options.output)

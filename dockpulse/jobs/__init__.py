@@ -1 +1 @@
-"""Batch jobs that compute with the operators and store their results at given locations."""
+"""Batch jobs that connect the operators to given sources and output locations."""

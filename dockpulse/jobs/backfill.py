@@ -1,5 +1,7 @@
 """Build the hourly history of a past period from stored messages, raw responses or an archive."""
 
+from dataclasses import dataclass
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -10,34 +12,59 @@ from dockpulse.jobs.ingestion import publish_responses
 from dockpulse.operators.decoding import decode_capacities, decode_listings, decode_observations, decode_readings
 from dockpulse.operators.stations import distinct_listings
 from dockpulse.operators.summary import WeatherMatch, hourly_summary, join_weather
-from dockpulse.operators.utilisation import Snapshots, hourly_utilisation_as_of
+from dockpulse.operators.utilisation import Snapshots, hourly_utilisation, hourly_utilisation_as_of
 from dockpulse.sources.history_csv import write_daily_history
+from dockpulse.sources.loads import append_once
 from dockpulse.sources.topics import FolderTopics, MessageSource
 from dockpulse.storage import require_empty
 
-Capacities = Snapshots | Literal["as_of"]
 
+@dataclass(frozen=True)
+class Backfill:
+    """Which hours to summarise, and how.
 
-def summarise_messages(
-    source: MessageSource, capacities: Capacities = "latest", match: WeatherMatch = "all"
-) -> DataFrame:
-    """The hourly summary of all the stored messages of the three feeds.
-
-    A reading is rated against its station's ``latest`` listing, against ``all`` of them, or against the
-    one in force ``as_of`` its own time.
+    ``since`` and ``until`` are starts of hours with a time zone; ``until`` is excluded. A reading is rated
+    against its station's ``latest`` listing, against ``all`` of them, or against the one in force ``as_of``
+    its own time. ``weather`` is explained in :func:`~dockpulse.operators.summary.join_weather`.
     """
-    readings, info = decode_readings(source.read(STATUS_FEED)), source.read(INFO_FEED)
-    observations = decode_observations(source.read(WEATHER_FEED))
-    if capacities == "as_of":
-        return join_weather(hourly_utilisation_as_of(readings, decode_capacities(info)), observations, match)
-    return hourly_summary(readings, distinct_listings(info), observations, capacities, match)
+
+    since: datetime | None = None
+    until: datetime | None = None
+    capacities: Snapshots | Literal["as_of"] = "latest"
+    weather: WeatherMatch = "all"
+
+
+EVERY_HOUR = Backfill()
+
+
+def summarise_messages(source: MessageSource, wanted: Backfill = EVERY_HOUR) -> DataFrame:
+    """The hourly summary of the stored messages of the three feeds."""
+    status, info = source.read(STATUS_FEED), source.read(INFO_FEED)
+    # Only the status is limited, since listings and weather from outside the period can apply within it.
+    if wanted.since:
+        status = status.where(F.col("sent_at") >= wanted.since)
+    if wanted.until:
+        status = status.where(F.col("sent_at") < wanted.until)
+
+    if wanted.capacities == "as_of":
+        hours = hourly_utilisation_as_of(decode_readings(status), decode_capacities(info))
+    else:
+        hours = hourly_utilisation(decode_readings(status), distinct_listings(info), wanted.capacities)
+    return join_weather(hours, decode_observations(source.read(WEATHER_FEED)), wanted.weather)
 
 
 def backfill_history(
-    source: MessageSource, history_root: str, capacities: Capacities = "latest", match: WeatherMatch = "all"
+    source: MessageSource, history_root: str, wanted: Backfill = EVERY_HOUR, load: str | None = None
 ) -> None:
-    """Append the hourly summary of all stored messages to the daily CSV folders under ``history_root``."""
-    write_daily_history(summarise_messages(source, capacities, match), history_root)
+    """Append the hourly summary of the stored messages to the daily CSV folders under ``history_root``.
+
+    A backfill that names its ``load`` can be run again, after a failure or not, without repeating rows.
+    """
+    rows = summarise_messages(source, wanted)
+    if load:
+        append_once(rows.sparkSession, history_root, load, lambda folder: write_daily_history(rows, folder))
+    else:
+        write_daily_history(rows, history_root)
 
 
 def summarise_archive(snapshots: DataFrame) -> DataFrame:

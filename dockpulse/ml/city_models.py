@@ -6,6 +6,7 @@ fitted in the same job however uneven their sizes are.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.columns import WEATHER
-from dockpulse.ml.features import Examples, Fills, load_fills, save_fills, with_features
-from dockpulse.operators.joins import splittable_join
+from dockpulse.ml.features import TRAIN, Examples, Fills, load_fills, save_fills, with_features
+from dockpulse.operators.joins import lookup_join
 
 MIN_CITY_ROWS = 40
 
-_ROWS_PER_CHUNK = 100_000
 _PENALTIES = np.logspace(-2, 3, 16)
 
 # Distance from the mean at which a weather effect starts to level off, in kelvin, m/s, mm and percent.
@@ -56,7 +56,7 @@ class CityModels:
         """Add ``prediction`` to rows with a city, a ``timestamp`` and weather. Cities without a model drop out."""
         inputs = with_features(rows.select(F.struct("*").alias("row"), "city_name", "timestamp", *WEATHER), self.fills)
         prediction = sum(term * F.col("coefficients")[index] for index, term in enumerate(_terms(self.fills)))
-        return inputs.join(self.coefficients, "city_name").select("row.*", prediction.alias("prediction"))
+        return lookup_join(inputs, self.coefficients, ["city_name"]).select("row.*", prediction.alias("prediction"))
 
     def save(self, path: str) -> None:
         """Store the models, one row per city, in a new folder."""
@@ -65,33 +65,38 @@ class CityModels:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CityModels":
+        """Read what :meth:`save` stored."""
         return cls(spark.read.parquet(f"{path}/coefficients"), load_fills(spark, f"{path}/fill_values"))
 
 
-def train_city_models(
-    examples: Examples, min_rows: int = MIN_CITY_ROWS, chunk_rows: int = _ROWS_PER_CHUNK
-) -> CityModels:
+def train_city_models(examples: Examples, min_rows: int = MIN_CITY_ROWS) -> CityModels:
     """Fit every city with at least ``min_rows`` examples to its own training rows.
 
-    A large city is cut into chunks of about ``chunk_rows``, whose sums of products are then added up.
+    The rows are dealt out in ranges of equal size, so a large city is summed by many tasks and a small
+    one by few.
     """
 
-    def sums_of_products(chunk: pd.DataFrame) -> pd.DataFrame:
-        values = np.stack(chunk["values"])
-        return pd.DataFrame({"city_name": chunk["city_name"][:1], "products": [(values.T @ values).ravel()]})
+    def sums_of_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            values = np.stack(batch["values"]) * batch[["is_training"]].to_numpy()
+            cities = ((city, values[rows]) for city, rows in batch.groupby("city_name").indices.items())
+            yield pd.DataFrame([(city, len(own), (own.T @ own).ravel()) for city, own in cities])
 
-    cities = examples.rows.groupBy("city_name").count().where(F.col("count") >= min_rows)
-    chunk = F.pmod(F.xxhash64("row_id"), F.ceil(F.col("count") / chunk_rows))
+    named = examples.rows.where(F.col("city_name").isNotNull())
+    by_city = named.repartitionByRange("city_name", "row_id").sortWithinPartitions("city_name")
+    values = F.array(*_terms(examples.fills), "label")
+    training_rows = F.col("products")[0]
     coefficients = (
-        with_features(splittable_join(examples.training, cities, ["city_name"]), examples.fills)
-        .withColumn("chunk", chunk)
-        .repartition("city_name", "chunk")
-        .select("city_name", "chunk", F.array(*_terms(examples.fills), "label").alias("values"))
-        .groupBy("city_name", "chunk")
-        .applyInPandas(sums_of_products, "city_name string, products array<double>")
+        with_features(by_city, examples.fills)
+        .select("city_name", (F.col("split") == TRAIN).alias("is_training"), values.alias("values"))
+        .mapInPandas(sums_of_products, "city_name string, rows bigint, products array<double>")
         .groupBy("city_name")
-        .agg(Summarizer.sum(array_to_vector(F.col("products"))).alias("products"))
-        .select("city_name", _solve_ridge(vector_to_array(F.col("products"))).alias("coefficients"))
+        .agg(
+            F.sum("rows").alias("rows"),
+            vector_to_array(Summarizer.sum(array_to_vector(F.col("products")))).alias("products"),
+        )
+        .where((F.col("rows") >= min_rows) & (training_rows > 0))
+        .select("city_name", _solve_ridge(F.col("products")).alias("coefficients"))
     )
     return CityModels(coefficients, examples.fills)
 

@@ -30,6 +30,8 @@ from dockpulse.operators.reuse import materialise
 from dockpulse.session import run_together, small_table, spread
 
 _ROWS_PER_TASK = 250_000
+# Per task. Spark's usual 256 saves a few passes but no time, and eight such tasks can exhaust a small heap.
+_SPLIT_STATISTICS_MB = 64
 # Differs from the seed of the split, under which all training rows drew less than 0.8.
 _LAYOUT_SEED = SEED + 1
 
@@ -125,6 +127,7 @@ def train_forests(examples: Examples, candidates: Sequence[ForestSettings]) -> l
             subsamplingRate=settings.subsample,
             featureSubsetStrategy="onethird",
             seed=settings.seed,
+            maxMemoryInMB=_SPLIT_STATISTICS_MB,
             cacheNodeIds=True,
             checkpointInterval=-1,
         )

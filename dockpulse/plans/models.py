@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.columns import CITY_HOUR
-from dockpulse.jobs import learning
+from dockpulse.jobs import learning, operations
 from dockpulse.ml import advice, clustering, forecasts, forest
 from dockpulse.ml.city_models import CityModels, train_city_models
 from dockpulse.ml.features import Examples, same_hour_examples
 from dockpulse.operators.reuse import materialise
-from dockpulse.operators.stations import current_stations
 from dockpulse.plans import inputs
-from dockpulse.plans.summaries import hourly_summary_latest_weather
 from dockpulse.sources.history_csv import parse_history_lines
+from dockpulse.sources.replay import StoredFeeds
 from dockpulse.sources.tables import read_table
 from dockpulse.storage import scratch_folder
 
@@ -70,7 +69,7 @@ def predict_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model's errors on the city-hours that the feeds went on to show."""
-    return forecasts.summary_errors(inputs.saved_model(spark, data_dir), hourly_summary_latest_weather(spark, data_dir))
+    return operations.model_errors(inputs.saved_model(spark, data_dir), StoredFeeds(spark, data_dir))
 
 
 def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +101,7 @@ def cluster_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operational_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every station, whether to deliver or collect bikes before the next hour, and how many."""
-    stations = current_stations(inputs.readings(spark, data_dir), inputs.listings(spark, data_dir))
-    model = forest.train_forest(_examples(spark, data_dir))
-    return advice.station_advice(model, stations, inputs.observations(spark, data_dir))
+    return operations.advise_stations(forest.train_forest(_examples(spark, data_dir)), StoredFeeds(spark, data_dir))
 
 
 def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:

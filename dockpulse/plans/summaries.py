@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.jobs import backfill
+from dockpulse.jobs.backfill import Backfill
 from dockpulse.operators import stations, utilisation
 from dockpulse.plans import inputs
 from dockpulse.plans.ingestion import load_snapshot_archive
@@ -20,22 +21,22 @@ def hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_summary_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary with every reading rated against every listing that its station ever had."""
-    return backfill.summarise_messages(StoredFeeds(spark, data_dir), capacities="all")
+    return backfill.summarise_messages(StoredFeeds(spark, data_dir), Backfill(capacities="all"))
 
 
 def hourly_summary_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary with the capacities of each hour's own time, so that a resize does not rewrite the past."""
-    return backfill.summarise_messages(StoredFeeds(spark, data_dir), capacities="as_of")
+    return backfill.summarise_messages(StoredFeeds(spark, data_dir), Backfill(capacities="as_of"))
 
 
 def hourly_summary_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary with each hour's last observation only, so that no hour weighs double."""
-    return backfill.summarise_messages(StoredFeeds(spark, data_dir), match="latest")
+    return backfill.summarise_messages(StoredFeeds(spark, data_dir), Backfill(weather="latest"))
 
 
 def hourly_summary_carried_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary with the last known weather carried forward, so that no hour is lost."""
-    return backfill.summarise_messages(StoredFeeds(spark, data_dir), match="carried")
+    return backfill.summarise_messages(StoredFeeds(spark, data_dir), Backfill(weather="carried"))
 
 
 def responses_to_history(spark: SparkSession, data_dir: str) -> DataFrame:

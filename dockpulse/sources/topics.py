@@ -4,8 +4,10 @@ Both give messages the same columns: ``message_id``, ``collector_id``, ``city_na
 ``payload``, ``sent_at``, ``topic``, and the ``feed`` and ``reason`` that explain a rejected one.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,6 @@ from dockpulse.feeds import Feed
 from dockpulse.storage import refuse_stream_output
 
 _KAFKA_SCHEME = "kafka://"
-_KAFKA_SERVERS = "kafka.bootstrap.servers"
 
 _SCHEMA = (
     "message_id bigint, collector_id bigint, city_name string, message_key binary, payload binary, "
@@ -72,12 +73,14 @@ class FolderTopics:
 class KafkaTopics:
     """Topics on Kafka brokers, with delivery at least once. Needs Spark's Kafka connector.
 
-    ``city`` tags the records of a producer that sends no ``city_name`` header.
+    ``city`` tags the records of a producer that sends no ``city_name`` header. ``options`` go to the
+    connector, for instance ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
     """
 
     spark: SparkSession
     servers: str
     city: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, feed: Feed) -> DataFrame:
         return from_kafka(self.spark.read.load(format="kafka", **self._subscription(feed)), self.city)
@@ -86,19 +89,22 @@ class KafkaTopics:
         return from_kafka(self.spark.readStream.load(format="kafka", **self._subscription(feed)), self.city)
 
     def publish(self, messages: DataFrame) -> None:
-        to_kafka(messages).write.format("kafka").option(_KAFKA_SERVERS, self.servers).save()
+        to_kafka(messages).write.format("kafka").options(**self._connection()).save()
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return to_kafka(messages).writeStream.format("kafka").option(_KAFKA_SERVERS, self.servers)
+        return to_kafka(messages).writeStream.format("kafka").options(**self._connection())
+
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _subscription(self, feed: Feed) -> dict[str, str]:
         return {
-            _KAFKA_SERVERS: self.servers,
             "subscribe": feed.topic,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
             # A feed's messages share one key, and so one Kafka partition; this reads it with many tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **self._connection(),
         }
 
 
@@ -135,7 +141,8 @@ def from_kafka(records: DataFrame, city: str | None = None) -> DataFrame:
 
 
 def open_topics(spark: SparkSession, address: str, city: str | None = None) -> Topics:
-    """The topics at ``kafka://host:port[,host:port...]``, or else in the folder ``address``."""
+    """The topics at ``kafka://host:port[,host:port...][?option=value&...]``, or else in the folder ``address``."""
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaTopics(spark, address.removeprefix(_KAFKA_SCHEME), city)
+        servers, _, options = address.removeprefix(_KAFKA_SCHEME).partition("?")
+        return KafkaTopics(spark, servers, city, dict(parse_qsl(options)))
     return FolderTopics(spark, address)

@@ -1,5 +1,8 @@
 """Publish responses as they are logged, and remove what is delivered twice."""
 
+from collections.abc import Iterator
+
+import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,12 +13,28 @@ from dockpulse.sources.topics import Topics
 from dockpulse.streaming.sinks import Run, start
 
 
+def thin_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Of the rows with equal ``keys`` that a task reads close together, keep one. No state and no shuffle.
+
+    Spark's streaming ``dropDuplicates`` shuffles every row, so a storm of copies would all reach one task.
+    """
+
+    def thin(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            numbered = pyarrow.table(batch.select(keys)).append_column("row", [range(batch.num_rows)])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"]
+            yield batch.take(firsts.combine_chunks().sort())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def first_deliveries(rows: DataFrame, key: str, time: str, horizon: str | None = None) -> DataFrame:
     """Keep the first row of each ``key``, across batches and restarts.
 
     By default every key is remembered and no row is ever too late. A ``horizon`` such as ``"7 days"``
     bounds that state, at the price of dropping rows that lag further than that.
     """
+    rows = thin_copies(rows, [key])
     if horizon is None:
         return rows.dropDuplicates([key])
     return rows.withWatermark(time, horizon).dropDuplicatesWithinWatermark([key])
@@ -35,9 +54,6 @@ def drop_resent_messages(messages: DataFrame, lateness: str = LATENESS) -> DataF
 
     State holds a digest in place of each payload, and only until the message's time is past the lateness.
     """
-    return (
-        messages.withWatermark("sent_at", lateness)
-        .withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        .dropDuplicates(["collector_id", "city_name", "sent_at", "digest"])
-        .drop("digest")
-    )
+    keys = ["collector_id", "city_name", "sent_at", "digest"]
+    digested = thin_copies(messages.withColumn("digest", F.unhex(F.sha2("payload", 256))), keys)
+    return digested.withWatermark("sent_at", lateness).dropDuplicates(keys).drop("digest")

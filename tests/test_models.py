@@ -12,6 +12,7 @@ from dockpulse.ml import features, forecasts, forest
 from dockpulse.ml.city_models import CityModels, train_city_models
 from dockpulse.ml.forest import ForestSettings, UtilisationModel
 from dockpulse.operators.metrics import regression_metrics
+from dockpulse.session import default_settings
 from tests.builders import at, history, hour, learnable_rows, message, observations, request, table, weather_json
 from tests.comparison import assert_rows, rows_of
 
@@ -120,7 +121,8 @@ def test_every_large_enough_city_learns_its_own_pattern(spark, tmp_path):
     rows += [hour(9000 + n, at("10:00"), 33.0, "Flat", temperature=None) for n in range(50)]
     examples = features.same_hour_examples(history(spark, rows))
 
-    train_city_models(examples, chunk_rows=100).save(str(tmp_path))
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        train_city_models(examples).save(str(tmp_path))
     scored = CityModels.load(spark, str(tmp_path)).predict(examples.validation)
     errors = dict(regression_metrics(scored, ["city_name"]).select("city_name", "rmse").collect())
     assert errors.keys() == {"Alpha", "alpha", "Small", "Flat"}

@@ -134,3 +134,4 @@ def test_kafka_records_without_headers_take_offset_time_and_city(spark):
     expected = (7, 0, "Alpha", b"weather", b"{}", at("10:00"), None, None, "weather_topic")
     assert_rows(topics.from_kafka(records, "Alpha"), [expected])
     assert topics.open_topics(spark, "kafka://a:1,b:2", "Alpha") == topics.KafkaTopics(spark, "a:1,b:2", "Alpha")
+    assert topics.open_topics(spark, "kafka://a:1?maxOffsetsPerTrigger=9").options == {"maxOffsetsPerTrigger": "9"}

@@ -222,6 +222,12 @@ def test_resent_messages_are_dropped_after_a_restart_and_then_forgotten(spark, i
     assert_rows(spark.read.parquet(output), expected)
 
 
+def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark):
+    rows = spark.range(0, 3000, numPartitions=3).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+    kept = [(index, index) for index in range(3000) if index % 3] + [(index, None) for index in (0, 1002, 2001)]
+    assert_rows(messages.thin_copies(rows, ["key"]), kept)
+
+
 def test_each_response_is_published_once_and_the_topic_can_be_streamed(spark, inbox, run, output, tmp_path):
     log, topics = inbox("api_responses"), FolderTopics(spark, output)
     good, bad = response(1, "weather", weather_json(), clock="23:00"), response(2, "weather", "{}")
