@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from dockpulse.columns import HISTORY, HISTORY_NUMBERS
 from dockpulse.functions.times import utc_date
-from dockpulse.operators.history import add_missing_history, is_placed, merge_history, one_per_city_hour
+from dockpulse.operators.history import (
+    add_missing_history,
+    is_placed,
+    merge_history,
+    one_per_city_hour,
+    with_whole_cloudiness,
+)
 from dockpulse.operators.reuse import materialise
 from dockpulse.sources.history_csv import in_date_folders, read_daily_history, write_daily_history
 from dockpulse.sources.merged_table import MergedTable
@@ -23,7 +29,7 @@ _SKIPPED = f"source string, timestamp_text string, city_name string, {_NUMBERS}"
 
 def export_daily_history(spark: SparkSession, root: str, output: str) -> DataFrame:
     """Copy all the date folders under ``root`` into one new typed table, report its size and return it."""
-    table = write_table(read_daily_history(spark, root).select("folder_date", *HISTORY), output)
+    table = write_table(with_whole_cloudiness(read_daily_history(spark, root)).select("folder_date", *HISTORY), output)
     _log.info("%s holds %d history rows", root, table.count())
     return table
 
@@ -62,7 +68,7 @@ def compact_daily_history(spark: SparkSession, root: str, output: str) -> DataFr
     ``unreadable`` beside it. The source is left as it is. Returns a report with one row per day.
     """
     require_empty(spark, output)
-    rows = materialise(read_daily_history(spark, root).drop("line", "folder_date"))
+    rows = materialise(with_whole_cloudiness(read_daily_history(spark, root)).drop("line", "folder_date"))
     _as_skipped(rows.where(F.col("timestamp").isNull()), "file_path").write.parquet(f"{output}/unreadable")
     write_daily_history(rows.select(*HISTORY).distinct(), f"{output}/history")
 

@@ -1,5 +1,7 @@
 """Group stations by the way they fill and empty over the day."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,6 +16,8 @@ from dockpulse.session import run_together
 
 _HOURS = range(24)
 _MAX_ITERATIONS = 300
+# Every iteration is a Spark job, so tasks that are any smaller cost more to start than to run.
+_PROFILES_PER_TASK = 20_000
 
 # Rounding keeps floating-point noise from making equal profiles differ.
 _PROFILE_DIGITS = 10
@@ -62,7 +66,8 @@ def _assign(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
         own_cluster = F.array_position(F.lit(sorted(few)).cast("array<array<double>>"), F.col("profile")) - 1
         return profiles.withColumn("cluster", own_cluster.cast("int"))
 
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    tasks = math.ceil(profiles.count() / _PROFILES_PER_TASK)
+    points = profiles.coalesce(tasks).withColumn("features", array_to_vector(F.col("profile")))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(predictionCol="cluster", k=clusters, maxIter=_MAX_ITERATIONS, seed=seed).fit(points)

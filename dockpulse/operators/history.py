@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.columns import CALENDAR, CITY_HOUR, HISTORY, HISTORY_NUMBERS, MEAN_UTILISATION, WEATHER
-from dockpulse.functions.numbers import finite, parse_decimal
+from dockpulse.functions.numbers import finite, parse_decimal, whole_part
 from dockpulse.functions.statistics import varies
 from dockpulse.functions.times import (
     HOUR,
@@ -42,6 +42,11 @@ def type_history_cells(cells: DataFrame) -> DataFrame:
     return with_computed(typed, "timestamp", parse_history_time(F.col("timestamp_text")))
 
 
+def with_whole_cloudiness(history: DataFrame) -> DataFrame:
+    """Cut ``cloudiness`` to the whole percent that the summary jobs write. Only hand-merged history has fractions."""
+    return history.withColumn("cloudiness", whole_part(F.col("cloudiness")))
+
+
 def is_placed() -> Column:
     """Whether a history row names both its city and a readable time."""
     return F.col("timestamp").isNotNull() & F.col("city_name").isNotNull()

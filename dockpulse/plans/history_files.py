@@ -1,10 +1,8 @@
 """Queries that read, write and maintain the history's CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockpulse.columns import HISTORY
-from dockpulse.functions.numbers import whole_part
 from dockpulse.jobs import history_upkeep
 from dockpulse.plans import inputs
 from dockpulse.sources import history_csv
@@ -20,8 +18,7 @@ def read_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the daily CSV folders as one typed table."""
     output = f"{scratch_folder(spark, 'export')}/history"
-    table = history_upkeep.export_daily_history(spark, inputs.daily_folders(spark, data_dir), output)
-    return table.withColumn("cloudiness", whole_part(F.col("cloudiness")))
+    return history_upkeep.export_daily_history(spark, inputs.daily_folders(spark, data_dir), output)
 
 
 def write_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:

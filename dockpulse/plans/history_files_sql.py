@@ -8,10 +8,9 @@ _COLUMNS = ", ".join(columns.HISTORY)
 READ_TRAINING_HISTORY = f"""
 SELECT line_id, {_COLUMNS} FROM {typed_lines("training_lines")} WHERE cells[1] <> 'timestamp'"""
 
-READ_DAILY_HISTORY = f"""
-WITH {DAILY_ROWS}
-SELECT folder_date, {_COLUMNS}
-FROM (SELECT * REPLACE (try_cast(trunc(cloudiness) AS INTEGER) AS cloudiness) FROM daily_rows)"""
+_WHOLE_CLOUDINESS = "(SELECT * REPLACE (try_cast(trunc(cloudiness) AS INTEGER) AS cloudiness) FROM daily_rows)"
+
+READ_DAILY_HISTORY = f"WITH {DAILY_ROWS} SELECT folder_date, {_COLUMNS} FROM {_WHOLE_CLOUDINESS}"
 
 WRITE_DAILY_HISTORY = f"""
 WITH {HISTORY}
@@ -29,7 +28,7 @@ COMPACT_DAILY_HISTORY = f"""
 WITH {DAILY_ROWS}
 SELECT CAST(timestamp AS DATE) AS day, count(DISTINCT file_path) AS source_files, count(*) AS rows_before,
        count(DISTINCT ({_COLUMNS})) AS rows_after, count(DISTINCT city_name) AS cities
-FROM daily_rows WHERE timestamp IS NOT NULL GROUP BY ALL"""
+FROM {_WHOLE_CLOUDINESS} WHERE timestamp IS NOT NULL GROUP BY ALL"""
 
 UPSERT_HISTORY = f"""
 WITH {HISTORY}, {DAILY_ROWS},

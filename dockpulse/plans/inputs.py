@@ -1,14 +1,12 @@
 """The decoded views of a folder of tables that most queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockpulse.columns import HISTORY
-from dockpulse.functions.numbers import whole_part
 from dockpulse.ml.features import same_hour_examples
 from dockpulse.ml.forest import UtilisationModel, train_forest
 from dockpulse.operators.decoding import decode_observations, decode_readings
-from dockpulse.operators.history import type_stored_history
+from dockpulse.operators.history import type_stored_history, with_whole_cloudiness
 from dockpulse.operators.stations import distinct_listings
 from dockpulse.sources.file_trees import read_indexed_files, unpack_files
 from dockpulse.sources.history_csv import read_daily_history
@@ -52,10 +50,9 @@ def daily_folders(spark: SparkSession, data_dir: str) -> str:
 
 def stored_summary(spark: SparkSession, root: str) -> DataFrame:
     """The rows that a summary job appended under ``root``, with the types they were written with."""
-    rows = read_daily_history(spark, root, verbatim=True)
+    rows = with_whole_cloudiness(read_daily_history(spark, root, verbatim=True))
     # CSV cannot tell an empty name from none, and a summary's city is never null.
-    restored = {"city_name": F.coalesce("city_name", F.lit("")), "cloudiness": whole_part(F.col("cloudiness"))}
-    return rows.withColumns(restored).select(*HISTORY)
+    return rows.fillna({"city_name": ""}).select(*HISTORY)
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> UtilisationModel:

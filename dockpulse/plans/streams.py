@@ -1,40 +1,45 @@
 """Queries that play stored tables through a streaming job and return what its sink then holds."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.feeds import INFO_FEED, STATUS_FEED, WEATHER_FEED
 from dockpulse.operators.decoding import payload_text
 from dockpulse.plans import inputs
 from dockpulse.sources.history_csv import stream_daily_history
-from dockpulse.sources.replay import BY_ARRIVAL, StoredFeeds, batch_count, stream_table
+from dockpulse.sources.replay import BY_ARRIVAL, BY_TIME, StoredFeeds, batch_count, stream_table
 from dockpulse.sources.tables import read_table
 from dockpulse.sources.topics import FolderTopics
-from dockpulse.storage import scratch_folder
+from dockpulse.storage import scratch_folder, working_folder
 from dockpulse.streaming import live_tables, messages, predictions, utilisation
 from dockpulse.streaming.sinks import Run, append_to_table
 
 
-def _backlog_run(spark: SparkSession) -> Run:
-    return Run(scratch_folder(spark, "checkpoint"), once=True)
+@contextmanager
+def _backlog(spark: SparkSession, data_dir: str, order: Sequence[str] = BY_TIME) -> Iterator[tuple[StoredFeeds, Run]]:
+    """The stored feeds and one run over all of their messages. Its checkpoint and replays go with the block."""
+    with working_folder(spark, "stream") as folder:
+        yield StoredFeeds(spark, data_dir, order, f"{folder}/replay"), Run(f"{folder}/checkpoint", once=True)
 
 
-def _through_table(
-    rows: DataFrame, start: Callable[[DataFrame, str, Run], StreamingQuery] = append_to_table
-) -> DataFrame:
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "sink")
-    start(rows, path, _backlog_run(spark)).awaitTermination()
-    return spark.read.schema(rows.schema.toDDL()).parquet(path)
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(path)
+
+
+def _through_table(rows: DataFrame, run: Run) -> DataFrame:
+    path = scratch_folder(rows.sparkSession, "sink")
+    append_to_table(rows, path, run).awaitTermination()
+    return _stored(rows, path)
 
 
 def _streamed_history(spark: SparkSession, data_dir: str, live_stations: bool) -> DataFrame:
     root = scratch_folder(spark, "history")
-    utilisation.start_history(StoredFeeds(spark, data_dir), root, _backlog_run(spark), live_stations).awaitTermination()
+    with _backlog(spark, data_dir) as (feeds, run):
+        utilisation.start_history(feeds, root, run, live_stations).awaitTermination()
     return inputs.stored_summary(spark, root)
 
 
@@ -50,36 +55,40 @@ def stream_live_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_station_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed reading, rated against the streamed station lists of the last five minutes."""
-    feeds = StoredFeeds(spark, data_dir)
-    rates = utilisation.station_join(feeds.stream(STATUS_FEED), feeds.stream(INFO_FEED))
-    return _through_table(rates, utilisation.start_station_rates)
+    path = scratch_folder(spark, "rates")
+    with _backlog(spark, data_dir) as (feeds, run):
+        rates = utilisation.station_join(feeds.stream(STATUS_FEED), feeds.stream(INFO_FEED))
+        utilisation.start_station_rates(rates, path, run).awaitTermination()
+    return _stored(rates, path)
 
 
 def stream_hourly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's closed hours, from status messages in the order in which they arrived."""
-    status = StoredFeeds(spark, data_dir, BY_ARRIVAL).stream(STATUS_FEED)
-    return _through_table(utilisation.hourly_utilisation(status, inputs.listings(spark, data_dir)))
+    with _backlog(spark, data_dir, BY_ARRIVAL) as (feeds, run):
+        hours = utilisation.hourly_utilisation(feeds.stream(STATUS_FEED), inputs.listings(spark, data_dir))
+        return _through_table(hours, run)
 
 
 def stream_station_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of every station's newest fill, after all status messages have arrived."""
-    status = StoredFeeds(spark, data_dir, BY_ARRIVAL).stream(STATUS_FEED)
     root, listings = scratch_folder(spark, "station-state"), inputs.listings(spark, data_dir)
-    live_tables.start_station_state(status, listings, root, _backlog_run(spark)).awaitTermination()
+    with _backlog(spark, data_dir, BY_ARRIVAL) as (feeds, run):
+        live_tables.start_station_state(feeds.stream(STATUS_FEED), listings, root, run).awaitTermination()
     return live_tables.station_state_table(spark, root).read().drop("message_id", "position")
 
 
 def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status stream without the messages that a retry sent again."""
-    kept = messages.drop_resent_messages(StoredFeeds(spark, data_dir).stream(STATUS_FEED))
-    return _through_table(kept.select("collector_id", "city_name", "sent_at", payload_text()))
+    with _backlog(spark, data_dir) as (feeds, run):
+        kept = messages.drop_resent_messages(feeds.stream(STATUS_FEED))
+        return _through_table(kept.select("collector_id", "city_name", "sent_at", payload_text()), run)
 
 
 def stream_publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the streamed responses, and count per city what each destination then holds."""
-    responses = stream_table(spark, data_dir, "api_responses")
     topics = FolderTopics(spark, scratch_folder(spark, "topics"))
-    messages.start_publishing(responses, topics, _backlog_run(spark)).awaitTermination()
+    with _backlog(spark, data_dir) as (_, run):
+        messages.start_publishing(stream_table(spark, data_dir, "api_responses"), topics, run).awaitTermination()
     return (
         topics.read_all()
         .groupBy(F.col("topic").alias("destination"), "city_name")
@@ -97,7 +106,8 @@ def stream_history_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     files_per_batch = math.ceil(files / batch_count(spark, data_dir, "daily_files"))
     history = stream_daily_history(spark, inputs.daily_folders(spark, data_dir), files_per_batch)
     root = scratch_folder(spark, "correlation")
-    live_tables.start_history_correlation(history, root, _backlog_run(spark)).awaitTermination()
+    with _backlog(spark, data_dir) as (_, run):
+        live_tables.start_history_correlation(history, root, run).awaitTermination()
     return live_tables.correlation_table(spark, root).read()
 
 
@@ -105,10 +115,12 @@ def stream_predict_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model's answer, or else the bad field, for each streamed request."""
     requests = stream_table(spark, data_dir, "prediction_requests")
     answers = predictions.answers(inputs.saved_model(spark, data_dir), requests)
-    return _through_table(answers.select("request_id", "requested_at", "bad_field", "prediction"))
+    with _backlog(spark, data_dir) as (_, run):
+        return _through_table(answers.select("request_id", "requested_at", "bad_field", "prediction"), run)
 
 
 def stream_weather_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model's next-hour prediction for each streamed weather observation."""
     weather = stream_table(spark, data_dir, WEATHER_FEED.table)
-    return _through_table(predictions.weather_forecasts(inputs.saved_model(spark, data_dir), weather))
+    with _backlog(spark, data_dir) as (_, run):
+        return _through_table(predictions.weather_forecasts(inputs.saved_model(spark, data_dir), weather), run)

@@ -55,9 +55,7 @@ def tune_scans(spark: SparkSession) -> None:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a batch out evenly over the cluster, ahead of work that costs far more per row than a shuffle."""
-    if rows.isStreaming:
-        return rows
+    """Deal rows out evenly over the cluster, ahead of work that costs far more per row than a shuffle."""
     spark = rows.sparkSession
     chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return rows.repartition(max(chosen, spark.sparkContext.defaultParallelism))

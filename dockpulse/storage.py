@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -120,4 +122,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder that lasts as long as the application."""
-    return str(Location(spark, shared_folder(spark)).make_temporary_folder(f"dockpulse-{purpose}"))
+    return str(_new_scratch_folder(spark, purpose))
+
+
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new, empty folder in the shared folder that lasts until the end of the block."""
+    folder = _new_scratch_folder(spark, purpose)
+    try:
+        yield str(folder)
+    finally:
+        folder.remove()
+
+
+def _new_scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return Location(spark, shared_folder(spark)).make_temporary_folder(f"dockpulse-{purpose}")

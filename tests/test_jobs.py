@@ -99,6 +99,14 @@ def test_compaction_keeps_its_source_and_is_complete_after_one_pass(spark, tmp_p
         history_upkeep.compact_daily_history(spark, daily_root, f"{tmp_path}/first")
 
 
+def test_compaction_compares_and_writes_cloudiness_as_a_whole_number(spark, tmp_path):
+    lines = (f"2024-01-08T10:00:00.000Z,Alpha,,,,{cloudiness}" for cloudiness in ("20", "20.7"))
+    root = write_files(tmp_path / "daily", {"date=20240108/a.csv": csv_text(*lines)})
+    history_upkeep.compact_daily_history(spark, root, f"{tmp_path}/out")
+    [file] = tmp_path.glob("out/history/*/*.csv")
+    assert file.read_text() == csv_text("2024-01-08T10:00:00.000Z,Alpha,,,,20,,,,")
+
+
 def test_merging_daily_folders_twice_changes_no_value(spark, tmp_path, daily_root):
     older = history(spark, [hour(1, at("22:00"), 1.0), hour(2, at("22:00"), 2.0), hour(3, at("23:00"), 3.0)])
     stored = history_upkeep.TrainingHistory(spark, f"{tmp_path}/table")

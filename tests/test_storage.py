@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.columns import HISTORY
+from dockpulse.operators.reuse import materialise
 from dockpulse.operators.validation import route_responses
 from dockpulse.session import small_table
 from dockpulse.sources import file_trees, history_csv, topics
 from dockpulse.sources.merged_table import MergedTable
 from dockpulse.sources.tables import read_table
-from dockpulse.storage import Location, scratch_folder, shared_folder
+from dockpulse.storage import Location, scratch_folder, shared_folder, working_folder
 from tests.builders import HEADER, at, csv_text, history, hour, response, table, weather_json, write_files
 from tests.comparison import assert_rows, rows_of
 
@@ -26,6 +27,23 @@ def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     assert first.startswith(str(Location(spark, shared_folder(spark))))
 
 
+def test_a_working_folder_goes_with_its_block_and_an_existing_one_is_never_claimed(spark, tmp_path):
+    with working_folder(spark, "test") as folder:
+        (Location(spark, folder) / "file").touch()
+    assert not Location(spark, folder).exists()
+    with pytest.raises(FileExistsError):
+        Location(spark, str(tmp_path.parent)).make_own_folder(tmp_path.name)
+
+
+def test_materialised_rows_need_neither_their_source_nor_an_executor(spark, tmp_path):
+    write_files(tmp_path, {"lines.txt": "a\nb"})
+    cached_before = spark.sparkContext._jsc.getPersistentRDDs().keys()
+    rows = materialise(spark.read.text(str(tmp_path)))
+    write_files(tmp_path, {"lines.txt": "changed"})
+    assert_rows(rows, [("a",), ("b",)])
+    assert spark.sparkContext._jsc.getPersistentRDDs().keys() <= cached_before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
