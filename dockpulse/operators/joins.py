@@ -19,13 +19,15 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """Join ``rows``, a batch or a stream, to a static ``table`` that has one row per key.
 
     The table is computed once and measured. Up to ``spark.dockpulse.maxBroadcastBytes`` it is broadcast
-    and ``rows`` are not shuffled at all. Beyond that both sides are shuffled on salted keys, because
-    stateful streams run without the adaptive execution that would otherwise split a hot key.
+    and ``rows`` are not shuffled at all. Beyond that both sides are shuffled. A stream's keys are then
+    salted, because stateful streams run without the adaptive execution that splits a batch's hot keys.
     """
     table = materialise(table)
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     if _measured_bytes(table) <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
+    if not rows.isStreaming:
+        return splittable_join(rows, table.hint("merge"), keys, how)
 
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))

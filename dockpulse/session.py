@@ -1,5 +1,6 @@
 """A Spark session tuned for feed data, and small helpers that work in any session."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,9 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 4
 
+# Without it, a thread could withdraw the defaults that another is just starting a stream with.
+_SETTINGS_LOCK = threading.RLock()
+
 _SCAN_DEFAULTS = {
     # Feed JSON compresses fifteen- to sixty-fold, so a few stored bytes are a lot of work.
     "spark.sql.files.maxPartitionBytes": "32m",
@@ -64,12 +68,13 @@ def spread(rows: DataFrame) -> DataFrame:
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``defaults`` that the session does not set itself."""
-    applied = _set_where_unset(spark, defaults)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+    with _SETTINGS_LOCK:
+        applied = _set_where_unset(spark, defaults)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

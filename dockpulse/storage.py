@@ -99,7 +99,7 @@ def require_empty(spark: SparkSession, folder: str) -> None:
 
 
 def refuse_stream_output(spark: SparkSession, folder: str) -> None:
-    """Fail if a stream writes to ``folder``: readers follow its commit log and would miss a batch's files."""
+    """Fail if Spark's file sink writes to ``folder``: readers follow its commit log and would miss other files."""
     if (Location(spark, folder) / _STREAM_COMMIT_LOG).exists():
         raise ValueError(f"{folder} is the output of a stream; a batch cannot append to it")
 

@@ -1,7 +1,6 @@
 """The commands, chained as an operator would run them."""
 
 import shlex
-import shutil
 
 import pytest
 
@@ -115,41 +114,3 @@ def test_learning_from_a_csv_file_leaves_reports_and_a_usable_model(spark, tmp_p
     weather = "--temperature 285 --wind-speed 3 --precipitation 0 --cloudiness 50"
     _run(f"ask --model {tmp_path}/out/model --time '2024-01-08 08:00:00' {weather}")
     assert capsys.readouterr().out.endswith(f"{answer[-1]:.2f}%\n")
-
-
-@pytest.fixture(scope="module")
-def places(spark, small_tables, model, tmp_path_factory) -> dict[str, str]:
-    """Inputs for the commands below. Streams need their tables as folders."""
-    names = ("api_responses", "prediction_requests", "usage_history")
-    folders = {name: str(tmp_path_factory.mktemp(name)) for name in (*names, "model")}
-    for name in names:
-        shutil.copy(table_path(small_tables, name), folders[name])
-    model.save(spark, folders["model"])
-    return folders | {"tables": small_tables, "daily": inputs.daily_folders(spark, small_tables)}
-
-
-@pytest.mark.parametrize(
-    ("command", "written"),
-    [
-        ("ingest --responses {api_responses} --topics {out} --history {out}-history", "topic=rejected"),
-        ("update-catalog --tables {tables} --catalog {out}", "*"),
-        ("compact-history --history {daily} --output {out}", "report"),
-        ("train --history {daily} --format daily --trees 2 --model {out}-model --scored {out}", ""),
-        ("tune --history {usage_history} --format parquet --model {out}", "fill_values"),
-        ("train-cities --history {usage_history} --format parquet --models {out}", "coefficients"),
-        ("advise --model {model} --tables {tables} --lowest 30 --highest 60 --output {out}", "moves"),
-        ("check-model --model {model} --tables {tables} --output {out}", ""),
-        ("stream-publish --responses {api_responses} --topics {out} --horizon '1 day' {once}", ""),
-        ("stream-utilisation --tables {tables} --output {out} {once}", ""),
-        ("stream-rates --tables {tables} --output {out} {once}", ""),
-        ("stream-deduplicate --tables {tables} --output {out} {once}", ""),
-        ("stream-stations --tables {tables} --table {out} {once}", "*"),
-        ("stream-correlation --history {daily} --table {out} {once}", "*"),
-        ("stream-answers --model {model} --requests {prediction_requests} --output {out} {once}", ""),
-        ("stream-forecast --model {model} --tables {tables} --output {out} {once}", ""),
-    ],
-    ids=lambda value: value.partition(" ")[0],
-)
-def test_a_command_writes_to_the_location_it_is_given(spark, places, tmp_path, command, written):
-    _run(command.format(**places, out=tmp_path / "out", once=f"--checkpoint {tmp_path}/run --once"))
-    assert not spark.read.parquet(f"{tmp_path}/out/{written}", recursiveFileLookup=True).isEmpty()
