@@ -29,7 +29,8 @@ from dockpulse.operators.metrics import regression_metrics
 from dockpulse.operators.reuse import materialise
 from dockpulse.session import run_together, small_table, spread
 
-_ROWS_PER_TASK = 250_000
+# Every task sends its statistics of every open node, so beyond a few per core, tasks grow instead of multiplying.
+_ROWS_PER_TASK, _MAX_TASKS_PER_CORE = 250_000, 4
 # Per task. Spark's usual 256 saves a few passes but no time, and eight such tasks can exhaust a small heap.
 _SPLIT_STATISTICS_MB = 64
 # Differs from the seed of the split, under which all training rows drew less than 0.8.
@@ -103,7 +104,8 @@ def _lay_out(training: DataFrame) -> DataFrame:
     if not total:
         raise ValueError("no row is left to train on: training rows need a readable time and a label")
 
-    tasks = max(training.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _ROWS_PER_TASK))
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * min(math.ceil(total / (cores * _ROWS_PER_TASK)), _MAX_TASKS_PER_CORE)
     hour = F.col("hour_of_day")
     place = (F.lit(starts)[hour] + F.lit(sizes)[hour] * uniform_draw("row_id", _LAYOUT_SEED)) / total
     by_task = training.repartitionById(tasks, (place * tasks).cast("int"))

@@ -11,9 +11,11 @@ from dockpulse.functions.documents import parse_document, parse_station_document
 from dockpulse.functions.numbers import parse_decimal, whole_part
 from dockpulse.operators.reuse import with_computed
 
+# The elements of a station document, each in full and with only what a rate needs.
 LISTING = "struct<station_id string, name string, lat double, lon double, capacity int>"
 CAPACITY = "struct<station_id string, capacity int>"
 READING = "struct<station_id string, num_bikes_available int, num_docks_available int>"
+BIKES = "struct<station_id string, num_bikes_available int>"
 
 # Read as text, because weather services sometimes put their numbers in quotes.
 _OBSERVATION = (

@@ -19,6 +19,7 @@ PROFILED = ["temperature", "wind_speed", "precipitation", MEAN_UTILISATION]
 _SMALLEST_DENSITY = 1e-12
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _QUARTILE_ACCURACY = 10_000
+_BRACKET_ACCURACY = 1000
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,11 @@ def _per_variable(constants: dict[str, float]) -> Column:
     return F.create_map(*(F.lit(part) for entry in constants.items() for part in entry))[F.col("variable")]
 
 
+def _for_sketching(rows: DataFrame) -> DataFrame:
+    """One partition per core. A single task merges the partitions' sketches, so their number must not grow."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _exact_quartile_ranges(rows: DataFrame, sizes: dict[str, int]) -> dict[str, float]:
     """Interquartile ranges with linear interpolation.
 
@@ -65,9 +71,9 @@ def _exact_quartile_ranges(rows: DataFrame, sizes: dict[str, int]) -> dict[str,
     """
 
     def brackets(name: str) -> Column:
-        margin = 2 / _QUARTILE_ACCURACY + 2 / sizes[name]
+        margin = 2 / _BRACKET_ACCURACY + 2 / sizes[name]
         shares = [min(max(quartile + side * margin, 0.0), 1.0) for quartile in (0.25, 0.75) for side in (-1, 1)]
-        return F.percentile_approx(name, shares, _QUARTILE_ACCURACY).alias(name)
+        return F.percentile_approx(name, shares, _BRACKET_ACCURACY).alias(name)
 
     def squeezed(value: Column, edges: list[float]) -> Column:
         first_low, first_high, third_low, third_high = edges
@@ -78,7 +84,7 @@ def _exact_quartile_ranges(rows: DataFrame, sizes: dict[str, int]) -> dict[str,
             .otherwise(value)
         )
 
-    found = rows.agg(*map(brackets, sizes)).first()
+    found = _for_sketching(rows).agg(*map(brackets, sizes)).first()
     counts = _value_counts(rows.withColumns({name: squeezed(F.col(name), found[name]) for name in sizes}), list(sizes))
     ranked = with_running(counts, ["variable"], ["value"], sums={"through": F.col("count")})
 
@@ -142,6 +148,18 @@ def _kernel_reach(bandwidth: float) -> float:
     return bandwidth * math.sqrt(-2 * math.log(negligible))
 
 
+def _curve_constants(extents: dict[str, _Extent]) -> dict[str, Column]:
+    """The ``low``, ``span``, ``size``, ``bandwidth`` and ``reach`` that belong to the row's ``variable``."""
+    bandwidths = {name: extent.deviation * extent.count**-0.2 for name, extent in extents.items()}
+    return {
+        "low": _per_variable({name: extent.low for name, extent in extents.items()}),
+        "span": _per_variable({name: extent.span for name, extent in extents.items()}),
+        "size": _per_variable({name: extent.count for name, extent in extents.items()}),
+        "bandwidth": _per_variable(bandwidths),
+        "reach": _per_variable({name: _kernel_reach(width) for name, width in bandwidths.items()}),
+    }
+
+
 def kernel_density(rows: DataFrame, variables: Sequence[str] = PROFILED, points: int = 200) -> DataFrame:
     """Gaussian density with Scott's bandwidth at evenly spaced ``points`` from minimum to maximum.
 
@@ -153,14 +171,7 @@ def kernel_density(rows: DataFrame, variables: Sequence[str] = PROFILED, points:
     if not extents:
         return small_table(spark, [], "variable string, point int, x double, density double")
 
-    bandwidths = {name: extent.deviation * extent.count**-0.2 for name, extent in extents.items()}
-    curve = {
-        "low": _per_variable({name: extent.low for name, extent in extents.items()}),
-        "span": _per_variable({name: extent.span for name, extent in extents.items()}),
-        "size": _per_variable({name: extent.count for name, extent in extents.items()}),
-        "bandwidth": _per_variable(bandwidths),
-        "reach": _per_variable({name: _kernel_reach(width) for name, width in bandwidths.items()}),
-    }
+    curve = _curve_constants(extents)
     low, span, size, bandwidth, reach = map(F.col, curve)
     value, last = F.col("value"), points - 1
     x = low + F.col("point") * span / last
@@ -219,7 +230,7 @@ def correlation_matrix(rows: DataFrame, variables: Sequence[str] = PROFILED) ->
 def approx_quartiles(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Exact count and extremes of each variable, with quartiles from a sketch with a rank error of 0.01%."""
     sketch = F.percentile_approx("value", list(_QUARTILES.values()), _QUARTILE_ACCURACY)
-    columns = rows.unpivot([], list(variables), "variable", "value")
+    columns = _for_sketching(rows).unpivot([], list(variables), "variable", "value")
     # A null per variable keeps its row in the result when the input is empty.
     named = rows.sparkSession.range(1).select(F.explode(F.lit(list(variables))).alias("variable"))
     return (

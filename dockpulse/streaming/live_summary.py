@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dockpulse.columns import CITY_HOUR, STATION, WEATHER
 from dockpulse.feeds import INFO_FEED, LATENESS
 from dockpulse.functions.times import HOUR, hour_start
-from dockpulse.operators.decoding import CAPACITY, READING, decode_observations, with_stations
+from dockpulse.operators.decoding import BIKES, CAPACITY, decode_observations, with_stations
 from dockpulse.operators.sequences import with_key_hash
 from dockpulse.operators.summary import join_weather
 from dockpulse.operators.utilisation import rate_statistics, station_utilisation_by_poll
@@ -35,7 +35,7 @@ def closed_hours(status: DataFrame, weather: DataFrame, info: DataFrame, latenes
     hour_with_margins = F.window("sent_at", *(f"{length} seconds" for length in (HOUR + 2 * margin, HOUR, -margin)))
     contents = ["readings", "listings", "observation"]
     return (
-        stations(status, READING, "readings")
+        stations(status, BIKES, "readings")
         .unionByName(stations(info, CAPACITY, "listings"), allowMissingColumns=True)
         .unionByName(observations, allowMissingColumns=True)
         # As a plain number the time is not taken for a second event time beside the window.
