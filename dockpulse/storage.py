@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,7 +55,12 @@ class Location:
 
     def touch(self) -> None:
         """Create an empty file; fails if the name is taken."""
-        self._system.create(self._path, False).close()
+        self.write_bytes(b"")
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; fails if the name is taken."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(bytearray(content))
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
