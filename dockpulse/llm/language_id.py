@@ -70,8 +70,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per input row, its key, the likeliest language ``lang_pred`` and that language's posterior ``score``.
 
     Only the text decides, all of it, whatever its case. Languages have equal priors and ties go to the first in
-    alphabetical order. A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    has no languages. A run of more than 256 bytes without white space is scored as consecutive words of that length.
+    alphabetical order. A model in which all pieces are equally likely competes for the posterior too, so a text that
+    is in none of the languages scores low. A text that is null or has no letter is ``und`` with score 0, as is every
+    text if the model has no languages. A run of more than 256 bytes without white space counts as several words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -81,8 +82,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         if languages:
             known = batch["has_letter"].to_numpy(zero_copy_only=False)
             likelihoods = _text_log_likelihoods(batch["text"], shared.value)[known]
-            best[known] = likelihoods.argmax(axis=1)
-            score[known] = 1 / np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True)).sum(axis=1)
+            best[known] = likelihoods[:, :-1].argmax(axis=1)
+            score[known] = np.exp(likelihoods[:, :-1].max(axis=1) - np.logaddexp.reduce(likelihoods, axis=1))
         return [batch["doc_id"], batch["text_hash"], pa.array([*languages, UNDETERMINED]).take(best), score]
 
     texts = keyed_texts(docs).withColumn("has_letter", _has_letter()).withColumn("text", F.make_valid_utf8("text"))
@@ -94,7 +95,8 @@ def keep_languages(
 ) -> DataFrame:
     """The rows whose text is in one of the ``wanted`` languages, by default any, with at least ``min_score``."""
     accepted = F.col("lang_pred").isin(model.languages if wanted is None else wanted) & (F.col("score") >= min_score)
-    return without_documents(docs, stored(identify_languages(docs, model).where(~accepted).select(DOCUMENT_KEY).distinct()))
+    rejected = identify_languages(docs, model).where(~accepted).select(DOCUMENT_KEY)
+    return without_documents(docs, stored(rejected.distinct()))
 
 
 def _has_letter() -> Column:
@@ -102,10 +104,18 @@ def _has_letter() -> Column:
 
 
 def _estimate(trie: PieceTrie, languages: list[str], counts: np.ndarray) -> LanguageModel:
-    """Relative counts, mixed with the uniform distribution so that unseen pieces cost every language the same."""
-    shares = counts / np.maximum(counts.sum(axis=0), 1e-9)
-    probabilities = (1 - _SMOOTHING) * shares + _SMOOTHING / len(trie)
-    return LanguageModel(trie, languages, np.log(probabilities / probabilities.sum(axis=0)).astype(np.float32))
+    """Relative counts, with a little mass held back for unseen pieces.
+
+    That mass goes by how usual a piece's bytes are in the language, so an unknown word still points to its script.
+    """
+    spelled, offsets = buffers_of(pa.array(trie.pieces))
+    lengths, log_probabilities = np.diff(offsets), np.empty(counts.shape, np.float32)
+    for column, own in enumerate(counts.T):
+        byte_counts = 1 + np.bincount(spelled, np.repeat(own, lengths))
+        familiarity = np.exp(np.add.reduceat(np.log(byte_counts)[spelled], offsets[:-1]) / lengths)
+        smoothed = own + _SMOOTHING * (1 + own.sum()) * familiarity / familiarity.sum()
+        log_probabilities[:, column] = np.log(smoothed / smoothed.sum())
+    return LanguageModel(trie, languages, log_probabilities)
 
 
 def _encode_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -124,10 +134,12 @@ def _lattices(trie: PieceTrie, words: pa.Array, columns: int) -> Iterator[tuple[
 
 
 def _text_log_likelihoods(texts: pa.Array, model: LanguageModel) -> np.ndarray:
+    """A row per text, with a column for each language and a last one for the uniform model."""
     distinct, which, owners = _encode_words(texts)
-    by_word = np.empty((len(model.languages), len(distinct)), np.float32)
-    for part, lattice in _lattices(model.trie, distinct, len(model.languages)):
-        by_word[:, part] = lattice.log_likelihoods(model.log_probabilities).T
+    models = np.pad(model.log_probabilities, ((0, 0), (0, 1)), constant_values=-np.log(len(model.trie)))
+    by_word = np.empty((models.shape[1], len(distinct)), np.float32)
+    for part, lattice in _lattices(model.trie, distinct, len(by_word)):
+        by_word[:, part] = lattice.log_likelihoods(models).T
     return np.column_stack([np.bincount(owners, scores[which], len(texts)) for scores in by_word])
 
 
