@@ -42,7 +42,9 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.packbits(bits.T, axis=1, bitorder="little")).view(np.uint64)
 
 
-def lanes_within(planes: np.ndarray, queries: np.ndarray, blocks: np.ndarray, lanes: np.ndarray, radius: int) -> np.ndarray:
+def lanes_within(
+    planes: np.ndarray, queries: np.ndarray, blocks: np.ndarray, lanes: np.ndarray, radius: int
+) -> np.ndarray:
     """For each query and its block, those of the given ``lanes`` that are at most ``radius`` bits away.
 
     The counters start so high that they overflow just when a distance exceeds the radius. A carry-save adder feeds

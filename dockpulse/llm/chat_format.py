@@ -94,7 +94,7 @@ def format_chats(
         F.when(F.size("parts") > 0, F.col("parts")).otherwise(F.array(F.lit(None).cast(PART))).alias("parts"),
     ).withColumn("rank", F.row_number().over(in_order))
     parts = numbered.select(
-        *_SEGMENT, "rank", "turn", "role", F.size("parts").alias("n_parts"), F.posexplode("parts").alias("place", "part")
+        *numbered.drop("parts").columns, F.size("parts").alias("n_parts"), F.posexplode("parts").alias("place", "part")
     )
 
     header = F.concat(F.lit(_TURN_START), F.url_encode("role"))

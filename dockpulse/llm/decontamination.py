@@ -92,7 +92,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     Rows are judged by their text alone, so null and repeated ids do not matter. An empty benchmark flags nothing.
     Other columns are ignored, and no rows give no rows.
     """
-    covered = F.transform(F.collect_set(F.struct("start", "width")), lambda w: F.sequence(w.start, w.start + w.width - 1))
+    windows = F.collect_set(F.struct("start", "width"))
+    covered = F.transform(windows, lambda window: F.sequence(window.start, window.start + window.width - 1))
     found = find_overlaps(docs, benchmark, seeds).groupBy(*DOCUMENT_KEY)
     found = found.agg(F.size(F.array_distinct(F.flatten(covered))).alias("n"), F.collect_set("item_id").alias("items"))
     return attach(keyed_texts(docs).drop("text"), found).select(

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.functions.documents import let
 from dockpulse.llm.scratch import stored, workspace
-from dockpulse.llm.text import BLANKS, DOCUMENT_KEY, ascii_lower, attach, keyed_texts, let, lines_of
+from dockpulse.llm.text import BLANKS, DOCUMENT_KEY, ascii_lower, attach, keyed_texts, lines_of
 from dockpulse.operators.joins import splittable_join
 
 # Two 64-bit hashes name a line; a single one would collide in a corpus of billions.

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.functions.numbers import finite
 from dockpulse.llm.prefix_sums import with_total_before
 from dockpulse.llm.scratch import stored, workspace
 from dockpulse.llm.text import WORD, join_nulls_equal, whole_text
@@ -52,15 +53,15 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The rows of ``docs`` as :func:`plan_mix` takes them: once per epoch that reaches them, and not at all without words.
+    """The rows of ``docs`` as :func:`plan_mix` takes them: once per epoch that reaches them, never without words.
 
     The document at which a source's budget ends has its ``text`` cut after the last word that is taken.
     """
     cuts = _cuts(_measure(docs, mixture), mixture)
     rows = docs.where(whole_text().rlike(WORD)).select("source", _key(mixture), F.struct("*").alias("row"))
     reached = F.coalesce(_last_epoch_words() > 0, F.lit(True)).cast("long")
-    copies = join_nulls_equal(rows, cuts, ["source"]).withColumn("copies", F.col("epochs") + reached).where("copies > 0")
-    copies = copies.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
+    copies = join_nulls_equal(rows, cuts, ["source"]).withColumn("copies", F.col("epochs") + reached)
+    copies = copies.where("copies > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
 
     spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\G\s*+{WORD}"), 0)
     shortened = F.concat_ws("", F.slice(spaced_words, 1, F.col("cut_words").cast("int")))
@@ -85,18 +86,19 @@ def _last_epoch_words() -> Column:
 
 
 def _cuts(sized: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per source, its size, target and whole ``epochs``, and the ``cut_key`` and ``cut_words`` at which the next ends."""
+    """Per source: size, target, whole ``epochs``, and the ``cut_key`` and ``cut_words`` at which the next ends."""
     with workspace(sized.sparkSession) as store:
         units = sized.groupBy("source", "key").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
         units = store(units)
         weights = mixture.weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
         sources = units.groupBy("source").agg(F.sum("size").alias("source_size"))
-        sources = store(join_nulls_equal(sources, weights.where("weight > 0 AND NOT isnan(weight)"), ["source"], "left"))
+        sources = store(join_nulls_equal(sources, weights.where(finite(F.col("weight")) > 0), ["source"], "left"))
 
         limit = F.col("source_size") * float(mixture.max_epochs)
+        share = F.zeroifnull("weight") * _words_per_weight(sources, limit, mixture)
         budget = F.least(F.round("target"), F.floor(limit)).cast("long")
         budgets = (
-            sources.withColumn("target", F.least(F.zeroifnull("weight") * _words_per_weight(sources, limit, mixture), limit))
+            sources.withColumn("target", F.least(share, limit))
             .withColumn("budget", budget)
             .withColumn("epochs", F.expr("budget div greatest(source_size, 1)"))
             .selectExpr("source", "source_size", "target", "epochs", "budget - epochs * source_size AS rest")

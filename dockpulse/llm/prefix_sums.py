@@ -12,7 +12,7 @@ from dockpulse.llm.text import join_nulls_equal
 def with_total_before(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: Column, name: str, store: Store = stored
 ) -> DataFrame:
-    """Add ``name``: the sum of the whole number ``value`` over the rows of the same group that are earlier in ``order``.
+    """Add ``name``: the sum of the whole number ``value`` over the group's rows that are earlier in ``order``.
 
     The rows are range-sorted, so a large group spans many ranges. Each range sums its own rows, and only one total
     per range and group is passed on. ``rows`` is read twice, so it should be cheap to read.

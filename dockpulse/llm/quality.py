@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.functions.documents import let
 from dockpulse.llm.robust_covariance import chi_square_quantile, fit_mcd, with_distance
 from dockpulse.llm.scratch import stored, workspace
-from dockpulse.llm.text import DOCUMENT_KEY, WORD, keyed_texts, let, lines_of, total, without_documents, words_of
+from dockpulse.llm.text import DOCUMENT_KEY, WORD, keyed_texts, lines_of, total, without_documents, words_of
 
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WIDTH = 5
@@ -91,7 +92,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     groups = {"own": _group("lang", "source"), "pooled": _group("lang")}
     with workspace(docs.sparkSession) as store:
-        points = store(vectors.where("NOT base_failed").select(F.explode(F.array(*groups.values())).alias("group"), "x"))
+        each_group = F.explode(F.array(*groups.values())).alias("group")
+        points = store(vectors.where("NOT base_failed").select(each_group, "x"))
         models = fit_mcd(points, list(_FEATURES.values()), store, rules.support, rules.max_steps)
         models = stored(models.where(F.col("n") >= rules.min_group_size))
 

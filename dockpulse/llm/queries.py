@@ -78,7 +78,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether they are ordinary for its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return assess_quality(read_corpus_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+    assessed = assess_quality(read_corpus_table(spark, data_dir))
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def token_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ class Quotas:
             if overfull is not None:
                 lot = into[overfull].pop()
             elif self._shortfall(after) > allowance:
-                lot = out_of[min((shard for shard in shards if after[shard] < loads[shard]), key=after.__getitem__)].pop()
+                drained = (shard for shard in shards if after[shard] < loads[shard])
+                lot = out_of[min(drained, key=lambda shard: after[shard])].pop()
             else:
                 return granted, after
             if lot in granted:
@@ -85,13 +86,15 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def group_links(items: DataFrame, group: str) -> DataFrame:
-    """Links (``a``, ``b``) from every ``doc_id`` to the smallest one with the same non-null ``group``: stars, not pairs."""
+    """Links (``a``, ``b``) from every ``doc_id`` to the smallest with the same non-null ``group``: stars, not pairs."""
     members = items.select(F.col(group).alias("group"), F.col("doc_id").alias("a"))
     hubs = members.groupBy("group").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
     return splittable_join(members, hubs, ["group"]).where("a != b").select("a", "b")
 
 
-def assign_shards(items: DataFrame, links: DataFrame, n_shards: int, slack: float = 0.01, max_rounds: int = 12) -> DataFrame:
+def assign_shards(
+    items: DataFrame, links: DataFrame, n_shards: int, slack: float = 0.01, max_rounds: int = 12
+) -> DataFrame:
     """Give every row of ``items`` (``doc_id``, ``size``) a ``shard`` and a ``slot`` in it, gapless from 0.
 
     ``links`` are undirected, between the ids ``a`` and ``b``. Shards are within ``slack`` of the mean size, give or
@@ -131,7 +134,7 @@ def assign_shards(items: DataFrame, links: DataFrame, n_shards: int, slack: floa
 
 
 def _pour(rows: DataFrame, order: list[str], amount: int, loads: list[int], store: Store) -> DataFrame:
-    """Deal out rows that have ``amount`` bytes in all, so that shards with these ``loads`` become as level as they can."""
+    """Deal out rows of ``amount`` bytes in all, so that shards with these ``loads`` become as level as they can."""
     level = min((amount + below) / (n + 1) for n, below in enumerate(itertools.accumulate(sorted(loads))))
     bounds = list(itertools.accumulate(max(level - load, 0.0) for load in loads))
     middle = F.col("before") + F.col("size") / 2
@@ -157,13 +160,14 @@ def _propagate(
 
         granted, loads = quotas.grant(loads, [Lot(*row[:4]) for row in sums if row["priority"] is not None])
         numbers = [(lot.priority * n_shards + lot.source) * n_shards + lot.target for lot in granted]
-        moves = F.expr(f"(priority * {n_shards} + shard) * {n_shards} + target IN ({', '.join(map(str, [-1, *numbers]))})")
+        listed = ", ".join(map(str, [-1, *numbers]))
+        moves = F.expr(f"(priority * {n_shards} + shard) * {n_shards} + target IN ({listed})")
         labels = wishes.select("node", "size", F.when(moves, F.col("target")).otherwise(F.col("shard")).alias("shard"))
     return best
 
 
 def _wishes(labels: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per node, the ``target`` shard with most of its neighbours, the ``gain`` of going there, and its ``cut`` edges."""
+    """Per node, the ``target`` shard with most neighbours, the ``gain`` of going there, and its ``cut`` edges."""
     votes = edges.join(labels.select(F.col("node").alias("neighbour"), "shard"), "neighbour")
     tallies = (
         votes.unionByName(labels.select("node", "shard", "size"), allowMissingColumns=True)

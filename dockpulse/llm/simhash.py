@@ -37,7 +37,8 @@ def fingerprint_texts(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         firsts = ranges(words.firsts[:-1], n_shingles)
         starts, ends = words.edges[firsts] + 1, words.edges[firsts + np.repeat(widths, n_shingles)]
         data, digest = words.data.tobytes(), xxhash.xxh64_intdigest
-        hashes = [digest(data[start:end], _HASH_SEED) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+        shingles = zip(starts.tolist(), ends.tolist(), strict=True)
+        hashes = [digest(data[start:end], _HASH_SEED) for start, end in shingles]
         return [batch["doc_id"], batch["text_hash"], _majority_bits(np.array(hashes, "<u8"), n_shingles)]
 
     return map_texts(keyed_texts(docs), fingerprint, "doc_id long, text_hash long, fingerprint long", 256 << 10)
@@ -53,7 +54,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 3, tile_size: int =
     masks = F.lit(_masks(fingerprints.count(), radius)).cast("array<long>")
     entries = fingerprints.select("fingerprint", F.posexplode(masks).alias("table", "mask"))
     entries = entries.selectExpr("fingerprint", "table", "fingerprint & mask AS bucket")
-    crowded = entries.groupBy("table", "bucket").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")).where("n_tiles > 1")
+    buckets = entries.groupBy("table", "bucket").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    crowded = buckets.where("n_tiles > 1")
 
     own = F.pmod(F.xxhash64("fingerprint"), "n_tiles")
     others = F.array_remove(F.sequence(F.lit(0), F.col("n_tiles") - 1), own)
@@ -113,7 +115,8 @@ def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For consecutive groups of hashes, the bits set in over half of them, from a histogram of each of their bytes."""
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
     rows = np.repeat(256 * np.arange(len(counts)), counts)
-    histograms = (np.bincount(rows + column, minlength=256 * len(counts)) for column in hashes.view(np.uint8).reshape(-1, 8).T)
+    nth_bytes = hashes.view(np.uint8).reshape(-1, 8).T
+    histograms = (np.bincount(rows + values, minlength=256 * len(counts)) for values in nth_bytes)
     ones = np.hstack([histogram.reshape(-1, 256) @ bits_of_byte for histogram in histograms])
     return np.packbits(2 * ones > counts[:, None], axis=1, bitorder="little").view("<i8").ravel()
 

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.functions.documents import let
 from dockpulse.llm.batches import map_texts
 from dockpulse.llm.scratch import Store, stored, workspace
-from dockpulse.llm.text import DOCUMENT_KEY, attach, keyed_texts, let, words_of
+from dockpulse.llm.text import DOCUMENT_KEY, attach, keyed_texts, words_of
 from dockpulse.llm.word_arrays import Words, place_sums, scramble
 
 _STRETCHES = "doc_id long, text_hash long, start int, n_edges int, minimiser long, label long"
@@ -137,7 +138,8 @@ def _arc_visits(texts: DataFrame, k: int, seed: int, store: Store) -> DataFrame:
     """A row for every place at which an arc that may be repeated is walked."""
     with workspace(texts.sparkSession) as briefly:
         stretches = briefly(map_texts(texts, lambda batch: _cut_walks(batch, k, seed), _STRETCHES))
-        buckets = stretches.groupBy("minimiser").agg(F.count("*").alias("n"), F.expr("min(label) < max(label) AS branches"))
+        branches = (F.min("label") < F.max("label")).alias("branches")
+        buckets = stretches.groupBy("minimiser").agg(F.count("*").alias("n"), branches)
         shared = store(stretches.join(briefly(buckets.where("n > 1").drop("n")), "minimiser"))
 
     def edges_of(words: Column) -> Column:
@@ -175,7 +177,8 @@ def _cut_walks(batch: pa.RecordBatch, k: int, seed: int) -> list:
     plain = np.cumulative_sum(runs, include_initial=True)
     weighted = np.cumulative_sum(runs * np.arange(len(runs), dtype=np.uint64), include_initial=True)
     content = plain[end] - plain[first]
-    label = scramble(scramble(content) + weighted[end] - weighted[first] - first.astype(np.uint64) * content) + runs[first]
+    arrangement = weighted[end] - weighted[first] - first.astype(np.uint64) * content
+    label = scramble(scramble(content) + arrangement) + runs[first]
 
     owners = words.owners(first)
     key = [batch[name].take(owners) for name in DOCUMENT_KEY]

@@ -28,7 +28,7 @@ from dockpulse.llm.batches import (
 )
 from dockpulse.llm.rans import CorruptFrame, FrequencyTable
 from dockpulse.llm.scratch import workspace, write_parquet
-from dockpulse.llm.text import DOCUMENT_KEY, keyed_texts
+from dockpulse.llm.text import DOCUMENT_KEY, keyed_texts, total
 from dockpulse.llm.tokenising import encoder_for
 from dockpulse.storage import require_empty
 
@@ -70,12 +70,13 @@ def write_token_files(
         counts = _count_ids(tokenised, n_ids, id_type)
         table = FrequencyTable.from_counts(counts)
         order = [*DOCUMENT_KEY, "serial"]
-        ordered = tokenised.repartitionByRange(int(counts.sum()) // tokens_per_file + 1, *order).sortWithinPartitions(*order)
+        n_files = int(counts.sum()) // tokens_per_file + 1
+        ordered = tokenised.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
         frames = write_parquet(_encode(ordered, table, id_type), f"{folder}/frames", **_FRAME_OPTIONS)
 
     frequencies = pa.table({"token_id": np.arange(n_ids), "frequency": table.frequencies.astype(np.int64)})
     write_parquet(spark.createDataFrame(frequencies).coalesce(1), f"{folder}/frequencies")
-    sizes = frames.select("part", F.explode("lengths").alias("length")).groupBy("part").agg(F.sum("length").alias("size"))
+    sizes = frames.groupBy("part").agg(F.sum(total(F.col("lengths"))).alias("size"))
     start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     write_parquet(sizes.select("part", start.alias("start")), f"{folder}/parts")
 

@@ -119,5 +119,5 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
         and splitter.get("use_regex", True)
         and model.get("type") == "BPE"
-        and not any(model.get(key) for key in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
     )
