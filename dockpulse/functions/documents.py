@@ -1,9 +1,10 @@
 """Strict JSON parsing with declared schemas.
 
 Spark's JSON functions stop after the first value and ignore what follows it. Each text is therefore
-parsed inside a frame whose last member is reached only if the text is exactly one complete value.
+parsed inside a frame whose seal is reached only if the text is exactly one complete value.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# No text knows this key, so none can close the frame and then forge the seal or open the frame again.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` refers to it."""
@@ -23,14 +27,15 @@ def parse_document(text: Column, fields: str) -> Column:
     A field of another JSON type is null and leaves the others intact. The struct is null if the text is
     null, malformed or not an object.
     """
-    framed = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(framed, f"content array<struct<{fields}>>, closed boolean, _corrupt_record string", _STRICT)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}],"closed":true}}'))
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, closed boolean, _corrupt_record string"
+    parsed = F.from_json(framed, schema, _STRICT)
     # Spark reads on after a broken string as it does after a wrong type; a pass that reads no field does not.
     skimmed = F.from_json(framed, "closed boolean", _STRICT)
 
     def content(frame: Column) -> Column:
-        intact = frame["closed"] & (frame["_corrupt_record"].isNull() | skimmed["closed"])
-        return F.when((F.size(frame["content"]) == 1) & intact, frame["content"][0])
+        values, intact = frame[_SEAL], frame["closed"] & (frame["_corrupt_record"].isNull() | skimmed["closed"])
+        return F.when((F.size(values) == 2) & F.get(values, 1)[_SEAL] & intact, values[0].dropFields(_SEAL))
 
     return let(parsed, content)
 
@@ -42,14 +47,17 @@ def parse_station_document(text: Column, element: str) -> Column:
     holds one, so only those rare documents are parsed again, element by element.
     """
 
-    def elements(kind: str) -> Column:
-        return F.from_json(text, f"data struct<stations array<{kind}>>", _STRICT)["data"]["stations"]
+    def elements(source: Column) -> Column:
+        return F.from_json(source, "data struct<stations array<string>>", _STRICT)["data"]["stations"]
+
+    def if_object(marked: Column, source: Column) -> Column:
+        return F.when(marked.startswith("{"), F.from_json(source, element, _STRICT))
 
-    def if_object(value: Column, source: Column) -> Column:
-        return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.from_json(source, element, _STRICT))
+    # Read as text, a string that holds an object looks like the object itself, unless a space is put before it.
+    with_marks = F.regexp_replace(text, r'"(?=\{|\\u007[bB])', '" ')
 
     def completed(document: Column) -> Column:
-        one_by_one = F.when(document.isNotNull(), F.zip_with(elements("variant"), elements("string"), if_object))
+        one_by_one = F.when(document.isNotNull(), F.zip_with(elements(with_marks), elements(text), if_object))
         stations = F.coalesce(document["data"]["stations"], one_by_one)
         return F.struct(document["last_updated"].alias("last_updated"), stations.alias("stations"))
 

@@ -15,7 +15,8 @@ _REQUIRED_NUMBERS = {INFO_FEED: ["lat", "lon"], STATUS_FEED: ["num_bikes_availab
 
 # A declared double takes any JSON number and nothing else, so "not null" means "is a number".
 _WEATHER_FIELDS = (
-    "main struct<temp double, humidity double>, weather array<variant>, wind struct<speed double>, dt double"
+    "main struct<temp double, humidity double>, weather array<struct<description variant>>, "
+    "wind struct<speed double>, dt double"
 )
 
 
@@ -23,15 +24,18 @@ def check_weather(text: Column) -> Column:
     """Struct of ``is_valid``, the first ``failed_rule`` and the document's own ``epoch_seconds``."""
 
     def described(condition: Column) -> Column:
-        return is_json_string(F.try_variant_get(condition, "$.description", "variant"))
+        return is_json_string(condition["description"])
+
+    # Spark gives up on an array with an element that is no object, so such a document is read again as text.
+    untyped_conditions = F.array_size(parse_document(text, "weather array<string>").weather)
 
     def verdict(document: Column) -> Column:
         failed_rule = (
             F.when(document.isNull() & ~is_well_formed(text), "json")
             .when(document.main.temp.isNull(), "main.temp")
             .when(document.main.humidity.isNull(), "main.humidity")
-            .when(document.weather.isNull() | (F.size(document.weather) == 0), "weather")
-            .when(~F.forall(document.weather, described), "weather.description")
+            .when(F.coalesce(F.array_size(document.weather), untyped_conditions, F.lit(0)) == 0, "weather")
+            .when(document.weather.isNull() | ~F.forall(document.weather, described), "weather.description")
             .when(document.wind.speed.isNull(), "wind.speed")
         )
         return F.struct(

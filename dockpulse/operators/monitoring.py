@@ -3,16 +3,19 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.feeds import INFO_FEED, LATENESS_SECONDS, STATUS_FEED, Feed
 from dockpulse.functions.documents import json_type_of_schema, parse_document
 from dockpulse.functions.times import hour_start, seconds_between
 from dockpulse.operators.decoding import explode_stations, payload_text
-from dockpulse.operators.reuse import with_computed
+from dockpulse.operators.reuse import materialise, with_computed
 from dockpulse.operators.sequences import gaps, with_running
 from dockpulse.operators.stations import distinct_station_lists
+from dockpulse.session import default_settings
+
+_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def _stacked(rows_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -61,7 +64,10 @@ def frozen_feeds(messages: DataFrame) -> DataFrame:
 
 
 def station_field_census(info_messages: DataFrame, status_messages: DataFrame) -> DataFrame:
-    """Which keys station elements carry, with which JSON types, how often, and from when to when."""
+    """Which keys station elements carry, with which JSON types, how often, and from when to when.
+
+    A key that an element repeats counts once, with its last value.
+    """
     lists = distinct_station_lists(info_messages, by=["collector_id"]).drop("message_id")
     statuses = status_messages.select(
         "collector_id",
@@ -70,9 +76,9 @@ def station_field_census(info_messages: DataFrame, status_messages: DataFrame) -
         F.col("sent_at").alias("first_sent_at"),
         "sent_at",
     )
-    return (
+    census = (
         explode_stations(_stacked({INFO_FEED: lists, STATUS_FEED: statuses}), "map<string, variant>")
-        .select("*", F.explode("station").alias("field", "value"))
+        .select("*", F.inline(_last_entries(F.col("station"))).alias("field", "value"))
         .groupBy("feed", "field", F.schema_of_variant("value").alias("schema"), "collector_id")
         .agg(
             F.sum("copies").alias("occurrences"),
@@ -87,3 +93,12 @@ def station_field_census(info_messages: DataFrame, status_messages: DataFrame) -
             F.max("last_seen").alias("last_seen"),
         )
     )
+    # Spark reads this setting while it parses, so the few rows of the result are computed here.
+    with default_settings(census.sparkSession, _REPEATED_KEYS):
+        return materialise(census)
+
+
+def _last_entries(members: Column) -> Column:
+    keys, entries = F.map_keys(members), F.map_entries(members)
+    last = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last).otherwise(entries)

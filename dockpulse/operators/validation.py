@@ -125,26 +125,31 @@ def collector_health(responses: DataFrame) -> DataFrame:
 
 
 def retry_outcomes(responses: DataFrame, max_pause: int = MINUTE) -> DataFrame:
-    """Each run of failed attempts of a collector at a feed, and when a retry got through, if one did.
+    """Each run of failed attempts of a collector at a feed, and when a retry saved the poll, if one did.
 
-    A request is a retry if it follows the one before within ``max_pause`` seconds. A run without
-    ``recovered_at`` is a lost poll. Requests at the same instant are one attempt, which fails if all do.
+    A request is a retry if it follows the one before within ``max_pause`` seconds. It saves the poll only if its
+    response is accepted: a collector gives up after a bad document. A run without ``recovered_at`` is a lost poll.
+    Requests at the same instant are one attempt, which counts as the best of them.
     """
     source = ["collector_id", "feed"]
-    attempts = responses.groupBy("collector_id", _feed_of_url().alias("feed"), "fetched_at").agg(
-        F.bool_and(_request_failed()).alias("failed")
+    attempts = materialise(
+        classify_responses(responses)
+        .groupBy(*source, "fetched_at")
+        .agg(F.bool_and(_request_failed()).alias("failed"), F.bool_or(F.isnull("reason")).alias("accepted"))
     )
     alike = materialise(runs(attempts, source, "fetched_at", "failed", max_pause))
-    retried = seconds_between("last_time", "next_time") <= max_pause
+    outcomes = attempts.select(*source, F.col("fetched_at").alias("next_time"), "accepted")
+    saved = F.col("accepted") & (seconds_between("last_time", "next_time") <= max_pause)
     return (
         with_succession(alike, source, "first_time")
         .where("failed")
+        .join(outcomes, [*source, "next_time"], "left")
         .select(
             *source,
             F.col("first_time").alias("first_failed_at"),
             F.col("last_time").alias("last_failed_at"),
             F.col("length").alias("failed_attempts"),
-            F.when(retried, F.col("next_time")).alias("recovered_at"),
+            F.when(saved, F.col("next_time")).alias("recovered_at"),
         )
     )
 

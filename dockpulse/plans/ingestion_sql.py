@@ -95,7 +95,9 @@ FROM responses GROUP BY ALL"""
 
 RETRY_OUTCOMES = f"""
 WITH {RESPONSES},
-attempts AS (SELECT collector_id, feed, fetched_at, bool_and(failed) AS failed FROM fetched GROUP BY ALL),
+attempts AS (
+    SELECT collector_id, feed, fetched_at, bool_and(failed) AS failed, bool_or(reason IS NULL) AS accepted
+    FROM responses GROUP BY ALL),
 linked AS (
     SELECT *, lag(failed) OVER source AND fetched_at <= lag(fetched_at) OVER source + INTERVAL 1 MINUTE AS is_retry
     FROM attempts WINDOW source AS (PARTITION BY collector_id, feed ORDER BY fetched_at)),
@@ -103,7 +105,7 @@ polls AS (
     SELECT *, count(*) FILTER (is_retry IS NOT TRUE) OVER (PARTITION BY collector_id, feed ORDER BY fetched_at) AS poll
     FROM linked)
 SELECT collector_id, feed, min(fetched_at) AS first_failed_at, max(fetched_at) FILTER (failed) AS last_failed_at,
-       count(*) FILTER (failed) AS failed_attempts, max(fetched_at) FILTER (NOT failed) AS recovered_at
+       count(*) FILTER (failed) AS failed_attempts, max(fetched_at) FILTER (accepted) AS recovered_at
 FROM polls GROUP BY collector_id, feed, poll HAVING failed_attempts > 0"""
 
 LOAD_SNAPSHOT_ARCHIVE = f"""

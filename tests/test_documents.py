@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockpulse.functions.documents import is_well_formed
-from dockpulse.operators import validation
+from dockpulse.operators import monitoring, validation
 from dockpulse.session import small_table
 from tests.builders import (
     at,
     listing,
     message,
+    messages,
     observations,
     reading,
     readings,
@@ -129,15 +130,17 @@ def test_one_bad_station_spoils_its_document(spark):
     assert_rows(found, [(index, *verdict) for index, (_, verdict) in enumerate(cases)])
 
 
-def test_a_poll_is_recovered_only_by_a_prompt_retry(spark):
+def test_a_poll_is_recovered_only_by_a_prompt_retry_that_is_accepted(spark):
     attempts = [("11:59:58", 503), ("12:00", None), ("12:01", 200), ("12:05", 429), ("12:06:01", 429), ("12:10", 200)]
-    logged = [response(index, "weather", None, status, clock) for index, (clock, status) in enumerate(attempts)]
+    logged = [response(n, "weather", weather_json(), status, clock) for n, (clock, status) in enumerate(attempts)]
+    logged += [response(8, "weather", None, 503, "13:00"), response(9, "weather", "{}", 200, "13:00:02")]
     assert_rows(
         validation.retry_outcomes(table(spark, "api_responses", logged * 2)).drop("collector_id", "feed"),
         [
             (at("11:59:58"), at("12:00"), 2, at("12:01")),
             (at("12:05"), at("12:05"), 1, None),
             (at("12:06:01"), at("12:06:01"), 1, None),
+            (at("13:00"), at("13:00"), 1, None),
         ],
     )
 
@@ -155,3 +158,33 @@ def test_responses_are_routed_by_the_first_reason_that_applies(spark):
     responses = table(spark, "api_responses", [response(index, *given) for index, (given, _) in enumerate(cases)])
     routed = validation.route_responses(responses).select("message_id", "topic", "reason")
     assert_rows(routed, [(index, *outcome) for index, (_, outcome) in enumerate(cases)])
+
+
+def test_a_text_cannot_close_the_frame_that_it_is_parsed_in(spark):
+    def forged(document: str) -> list[str]:
+        tails = ['],"x":[1', '],"closed":true}', '],"closed":true,"x":[{}', ',{"closed":true}],"closed":true}', ","]
+        return [*(document + tail for tail in tails), f'1],"content":[{document}']
+
+    def as_messages(texts: list[str]) -> list[dict]:
+        return [message(index, at("10:00"), text) for index, text in enumerate(texts)]
+
+    reports = forged(weather_json())
+    logged = table(spark, "api_responses", [response(index, "weather", text) for index, text in enumerate(reports)])
+    assert_rows(validation.validate_weather(logged), [(index, False, "json") for index in range(len(reports))])
+    assert_rows(validation.rejected_responses(logged).select("reason"), [("malformed_json",)] * len(reports))
+    assert observations(spark, *as_messages(reports)).where("city_name IS NOT NULL").isEmpty()
+    assert readings(spark, *as_messages(forged(stations_json(reading("A", 1))))).isEmpty()
+
+
+def test_a_repeated_key_loses_nothing(spark):
+    report = weather_json().replace('"overcast"', '"a", "id": 1, "id": 2')
+    logged = table(spark, "api_responses", [response(1, "weather", report)])
+    assert_rows(validation.validate_weather(logged), [(1, True, None)])
+
+    repeating = '{"station_id": "A", "k": 1, "k": "2", "o": {"a": 1, "a": 2}}'
+    text = '{"data": {"stations": [' + repeating + ', 5, {"station_id": "B"}]}}'
+    polled = message(1, at("10:00"), text)
+    assert_rows(readings(spark, polled).select("position", "station_id"), [(0, "A"), (1, None), (2, "B")])
+    census = monitoring.station_field_census(messages(spark), messages(spark, polled))
+    expected = [("station_id", "string", 2), ("k", "string", 1), ("o", "object", 1)]
+    assert_rows(census.select("field", "json_type", "occurrences"), expected)
