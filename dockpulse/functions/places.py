@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = 6371.0
 
 
 def distance_km(start: Column, end: Column) -> Column:
@@ -13,12 +13,12 @@ def distance_km(start: Column, end: Column) -> Column:
         return F.sin(F.radians(end[field] - start[field]) / 2) ** 2
 
     chord = haversine("lat") + F.cos(F.radians(start["lat"])) * F.cos(F.radians(end["lat"])) * haversine("lon")
-    return 2 * _EARTH_RADIUS_KM * F.asin(F.sqrt(chord))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(chord))
 
 
-def grid_cell(lat: Column, lon: Column, size_km: float) -> Column:
-    """A name for the square of about this size that holds the place; null if the place is unknown."""
-    step = size_km / _EARTH_RADIUS_KM
-    row = F.floor(F.radians(lat) / step)
-    column = F.floor(F.radians(lon) * F.cos(row * step) / step)
+def grid_cell(lat: Column, lon: Column, size_km: float, shift: float = 0.0) -> Column:
+    """A name for the square of about this size that holds the place, in a grid moved by ``shift`` squares."""
+    step = size_km / EARTH_RADIUS_KM
+    row = F.floor(F.radians(lat) / step + shift)
+    column = F.floor(F.radians(lon) * F.cos(row * step) / step + shift)
     return F.concat(row.cast("string"), F.lit("/"), column.cast("string"))

@@ -1,41 +1,77 @@
-"""Turn stations with too many and too few bikes into moves between them.
+"""Turn stations with too many and too few bikes into short moves between them.
 
-The stations of an area line up in two queues, one to give and one to take, and the n-th bike given fills
-the n-th gap. That needs running totals only, never a comparison of all pairs, and gives fewer moves than
-there are stations. What a small area cannot settle is tried in a larger one, and at last across the city.
+Each round allows a longer move. It cuts the city into squares several times that wide, and within a square
+serves the urgent stations first and otherwise the nearest pairs. The next round's borders lie elsewhere, so
+stations that one border parts meet there. What is left in the end, such as stations without a position,
+lines up in two queues in which the n-th bike given fills the n-th gap.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.columns import STATION
-from dockpulse.functions.places import distance_km, grid_cell
+from dockpulse.functions.places import EARTH_RADIUS_KM, distance_km, grid_cell
 from dockpulse.operators.reuse import materialise
 from dockpulse.operators.sequences import with_running
 
+_MOVES = "city_name string, from_station string, to_station string, bikes bigint, distance_km double"
+_REACHES_PER_SQUARE = 8
 
-def plan_moves(stations: DataFrame, area_sizes_km: Sequence[float] = (1.0, 4.0)) -> DataFrame:
+
+def plan_moves(
+    stations: DataFrame, reaches_km: Sequence[float] = (1.0, 4.0, 16.0, math.inf), max_candidates: int = 1000
+) -> DataFrame:
     """Moves of ``bikes`` that settle as much as possible of each city's surpluses and shortages.
 
-    ``stations`` have ``lat``, ``lon``, a ``surplus`` that is negative for a shortage, and ``urgent``,
-    which puts them at the head of their queue. Moves are short where that is easy, not the shortest possible.
+    ``stations`` have ``lat``, ``lon``, a ``surplus`` that is negative for a shortage, and ``urgent``. A square with
+    more than ``max_candidates`` stations is cut into strips of that many, which bounds a task and loses no bike.
     """
-    unsettled = stations.where(F.col("surplus") != 0).select(*STATION, "lat", "lon", "urgent", "surplus")
-    whole_city = F.lit("")
-    stages = []
-    for area in (*(grid_cell(F.col("lat"), F.col("lon"), size) for size in area_sizes_km), whole_city):
-        unsettled = materialise(unsettled)
-        stages.append(materialise(_match_queues(unsettled.withColumn("area", area).dropna(subset="area"))))
-        unsettled = _after_moves(unsettled, stages[-1])
-    return reduce(DataFrame.unionByName, stages)
+    unsettled = materialise(stations.where(F.col("surplus") != 0).select(*STATION, "lat", "lon", "urgent", "surplus"))
+    rounds = []
+    for number, reach in enumerate(reaches_km):
+        square = grid_cell(F.col("lat"), F.col("lon"), _REACHES_PER_SQUARE * reach, shift=number / 3)
+        placed = unsettled.where("abs(lat) <= 90 AND abs(lon) <= 180")
+        placed = placed.withColumn("area", square if math.isfinite(reach) else F.lit(""))
+        rounds.append(materialise(_match_nearest(placed, reach, max_candidates)))
+        unsettled = materialise(_after_moves(unsettled, rounds[-1]))
+    return reduce(DataFrame.unionByName, rounds, _match_queues(unsettled))
+
+
+def _match_nearest(stations: DataFrame, reach_km: float, max_candidates: int) -> DataFrame:
+    def match(strip: pd.DataFrame) -> pd.DataFrame:
+        strip = strip.sort_values("station_id")
+        names, urgent, left = strip.station_id.tolist(), strip.urgent.to_numpy(bool), strip.surplus.tolist()
+        lat, lon = np.radians(strip.lat.to_numpy()), np.radians(strip.lon.to_numpy())
+        points = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+        givers, takers = np.nonzero(np.outer(strip.surplus > 0, strip.surplus < 0))
+        chords = np.linalg.norm(points[givers] - points[takers], axis=1)
+        distances = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chords / 2, 1))
+        order = np.lexsort((distances, ~(urgent[givers] | urgent[takers])))
+
+        moves = []
+        for pair in order[distances[order] <= reach_km]:
+            giver, taker = givers[pair], takers[pair]
+            if bikes := min(left[giver], -left[taker]):
+                left[giver] -= bikes
+                left[taker] += bikes
+                moves.append((strip.city_name.iloc[0], names[giver], names[taker], bikes, distances[pair]))
+        return pd.DataFrame(moves)
+
+    area = ["city_name", "area"]
+    ranked = with_running(stations, area, ["lat", "station_id"], sums={"rank": F.lit(1)})
+    strips = ranked.withColumn("strip", F.ceil(F.col("rank") / max_candidates))
+    return strips.groupBy(*area, "strip").applyInPandas(match, _MOVES)
 
 
 def _match_queues(stations: DataFrame) -> DataFrame:
     """Each station covers a stretch of its queue's bikes; a move is where a giver's and a taker's overlap."""
-    area, gives, size = ["city_name", "area"], F.col("gives"), F.abs("surplus")
+    area, gives, size = ["city_name"], F.col("gives"), F.abs("surplus")
     lined_up = stations.withColumns({"gives": F.col("surplus") > 0, "can_wait": ~F.col("urgent")})
     queued = with_running(lined_up, [*area, "gives"], ["can_wait", "station_id"], sums={"end": size})
 

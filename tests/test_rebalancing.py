@@ -1,5 +1,6 @@
 """Moves between stations: what they must add up to, and that they stay close to home."""
 
+import math
 import random
 from collections import Counter
 
@@ -40,9 +41,10 @@ def scattered() -> list[tuple]:
     ]
 
 
-def test_moves_settle_all_that_a_city_can_and_overshoot_no_station(spark, scattered):
+@pytest.mark.parametrize("max_candidates", [1000, 5])
+def test_moves_settle_all_that_a_city_can_and_overshoot_no_station(spark, scattered, max_candidates):
     left = {(city, station): surplus for city, station, *_, surplus in scattered}
-    moves = rows_of(plan_moves(small_table(spark, scattered, _STATIONS)))
+    moves = rows_of(plan_moves(small_table(spark, scattered, _STATIONS), max_candidates=max_candidates))
     for city, giver, taker, bikes, _ in moves:
         assert 0 < bikes <= min(left[city, giver], -left[city, taker])
         left[city, giver] -= bikes
@@ -60,5 +62,26 @@ def test_queues_match_as_they_would_bike_by_bike(spark, scattered):
         bikes, gaps = ([row[1] for row in in_line for _ in range(side * row[5])] for side in (1, -1))
         expected.update((city, *pair) for pair in zip(bikes, gaps, strict=False))
 
-    moves = plan_moves(small_table(spark, scattered, _STATIONS), area_sizes_km=())
+    moves = plan_moves(small_table(spark, scattered, _STATIONS), reaches_km=())
     assert_rows(moves.drop("distance_km"), [(*pair, bikes) for pair, bikes in expected.items()])
+
+
+def test_each_giver_serves_the_taker_next_door(spark):
+    places = [("g1", 50.36191, 1), ("g2", 50.54177, 1), ("t2", 50.36211, -1), ("t1", 50.54197, -1)]
+    rows = [("Alpha", name, lat, 4.0, False, surplus) for name, lat, surplus in places]
+    stations = small_table(spark, rows, _STATIONS)
+    metres = pytest.approx(0.022, abs=0.001)
+    assert sorted(rows_of(plan_moves(stations))) == [("Alpha", "g1", "t2", 1, metres), ("Alpha", "g2", "t1", 1, metres)]
+
+
+def test_moves_are_about_as_short_as_nearest_first_over_all_pairs(spark, scattered):
+    def kilometres(a: tuple, b: tuple) -> float:
+        return 111.195 * math.hypot(a[2] - b[2], (a[3] - b[3]) * math.cos(math.radians(a[2])))
+
+    left, shortest = {row: row[5] for row in scattered}, 0.0
+    pairs = [(a, b) for a in scattered for b in scattered if a[0] == b[0] and a[5] > 0 > b[5]]
+    for a, b in sorted(pairs, key=lambda pair: (not (pair[0][4] or pair[1][4]), kilometres(*pair))):
+        bikes = min(left[a], -left[b])
+        left[a], left[b], shortest = left[a] - bikes, left[b] + bikes, shortest + bikes * kilometres(a, b)
+    moves = rows_of(plan_moves(small_table(spark, scattered, _STATIONS)))
+    assert sum(bikes * distance for *_, bikes, distance in moves) < 1.15 * shortest
