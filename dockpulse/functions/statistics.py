@@ -19,6 +19,24 @@ def total_sum_of_squares(value: Column | str) -> Column:
     return F.when(varies(value), F.var_pop(value) * F.count(value)).otherwise(0.0)
 
 
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """The mean of the non-null values if each counts ``weight`` times; equal values give exactly themselves."""
+    mean = F.try_divide(F.sum(weight * value), F.sum(F.when(value.isNotNull(), weight)))
+    return F.when(varies(value), mean).otherwise(F.max(value))
+
+
+def weighted_sum_of_squares(value: Column, weight: Column) -> Column:
+    """:func:`total_sum_of_squares` if each value counts ``weight`` times.
+
+    Spark has no weighted variance, and plain sums of squares cancel where large values differ little. Covariances
+    are centred as they are summed, so this takes the moments around the unweighted mean from them.
+    """
+    first = F.count(value) * F.covar_pop(weight, value)
+    second = F.count(value) * F.covar_pop(weight * value, value) - F.avg(value) * first
+    centred = second - F.try_divide(first * first, F.sum(F.when(value.isNotNull(), weight)))
+    return F.when(varies(value), F.greatest(centred, F.lit(0.0))).otherwise(0.0)
+
+
 def pearson(x: Column, y: Column, min_pairs: int = 2) -> Column:
     """Correlation of two columns that are null in the same rows.
 

@@ -37,6 +37,7 @@ def daily_profiles(readings: DataFrame, listings: DataFrame) -> DataFrame:
     return (
         station_hour_moments(readings, listings)
         .where(F.col("rates") > 0)
+        .withColumn("rate_sum", F.col("rates") * F.col("mean_rate"))
         .groupBy(*STATION, hour_of_day("timestamp").alias("hour"))
         .agg(F.sum("rates").alias("rates"), F.sum("rate_sum").alias("rate_sum"), mean_rate.alias("mean"))
         .groupBy(*STATION)

@@ -6,27 +6,22 @@ from pyspark.sql import functions as F
 from dockpulse.columns import STATION
 from dockpulse.functions.times import MINUTE, day_start, hour_start, utc_date
 from dockpulse.operators.reuse import materialise
-from dockpulse.operators.sequences import latest, runs, time_slice, with_key_hash, with_rank
-from dockpulse.operators.stations import identified
+from dockpulse.operators.sequences import in_slices, runs, with_rank
+from dockpulse.operators.stations import ARRIVAL_ORDER, identified
 
 # 2**14 registers give a standard error of 0.8% in at most 16 kB per sketch.
 _SKETCH_BITS = 14
 
 
-def _one_per_instant(readings: DataFrame, value: str) -> DataFrame:
-    """Of a station's readings with the same time, the ``value`` of the last to arrive."""
-    return latest(identified(readings), [*STATION, "status_timestamp"], ["message_id", "position"], [value])
-
-
 def empty_and_full_spells(readings: DataFrame, max_pause: int = 15 * MINUTE) -> DataFrame:
     """Periods in which a station had no bike, or else no free dock.
 
     A silence of more than ``max_pause`` seconds ends a spell, since nothing is known about it.
     """
     state = F.when(F.col("num_bikes_available") == 0, "empty").when(F.col("num_docks_available") == 0, "full")
-    states = _one_per_instant(readings.withColumn("state", state), "state")
+    states = identified(readings).withColumn("state", state)
     return (
-        runs(states, STATION, "status_timestamp", "state", max_pause)
+        runs(states, STATION, "status_timestamp", "state", max_pause, ties=ARRIVAL_ORDER)
         .where(F.col("state").isNotNull())
         .select(
             *STATION,
@@ -48,12 +43,10 @@ def station_turnover(readings: DataFrame) -> DataFrame:
         return F.greatest(change, F.lit(0))
 
     bikes, change, time = F.col("num_bikes_available"), F.col("change"), "status_timestamp"
-    counts = _one_per_instant(readings.where(bikes >= 0), "num_bikes_available")
-    station_slice = [*STATION, "day", "slice"]
+    counts, in_slice = in_slices(identified(readings).where(bikes >= 0), STATION, time, ties=ARRIVAL_ORDER)
     slices = (
-        with_key_hash(counts.withColumns({"day": utc_date(time), "slice": time_slice(time)}), station_slice)
-        .withColumn("change", bikes - F.lag(bikes).over(Window.partitionBy("key_hash", *station_slice).orderBy(time)))
-        .groupBy("key_hash", *station_slice)
+        counts.withColumn("change", bikes - F.lag(bikes).over(in_slice))
+        .groupBy("key_hash", *STATION, "slice", utc_date(time).alias("day"))
         .agg(
             F.sum(rise(-change)).alias("taken"),
             F.sum(rise(change)).alias("returned"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from dockpulse.operators.reuse import materialise
+from dockpulse.operators.reuse import materialise, with_computed
 from dockpulse.operators.sequences import time_slice, with_key_hash
 
 BROADCAST_LIMIT_SETTING = "spark.dockpulse.maxBroadcastBytes"
@@ -23,8 +23,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     salted, because stateful streams run without the adaptive execution that splits a batch's hot keys.
     """
     table = materialise(table)
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    if _measured_bytes(table) <= limit:
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     if not rows.isStreaming:
         return splittable_join(rows, table.hint("merge"), keys, how)
@@ -34,11 +33,25 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def _measured_bytes(table: DataFrame) -> int:
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct ``rows``, if those with an equal non-null ``key`` are copies of each other.
+
+    The repeated keys are found from their column alone. If they are few enough to broadcast, only their rows are
+    shuffled; otherwise all are.
+    """
+    repeated = materialise(rows.groupBy(key).count().where("count > 1").select(key))
+    if not _fits_broadcast(repeated):
+        return rows.distinct()
+    single, copied = (rows.join(F.broadcast(repeated), key, how) for how in ("anti", "semi"))
+    return single.unionByName(copied.distinct())
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     fixed = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))
     varying = (field.name for field in table.schema if not isinstance(field.dataType, NumericType))
     sizes = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
-    return table.agg(F.sum(sum(sizes, fixed))).first()[0] or 0
+    return (table.agg(F.sum(sum(sizes, fixed))).first()[0] or 0) <= limit
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,33 +70,26 @@ def as_of_join(
     ``version_order`` is the version's time followed by tie-breakers. ``in_force`` is null where there is
     no such version. Keys must not be null, and ``events`` is read twice.
 
-    The answer is worked out once per distinct key and time, slice by slice, and then joined back on
-    equality, so no event is ever paired with more than one version.
+    Versions are reduced to one sorted array per key and slice of time, led by the one carried in from earlier
+    slices. Events are shuffled once, in a join that adaptive execution can split, and each picks from its array.
     """
     details = [name for name in versions.columns if name not in (*keys, *version_order)]
-    offered = versions.select(
-        *keys, F.col(version_order[0]).alias(event_time), F.struct(*version_order, *details).alias("version")
-    )
-    asked = events.select(*keys, event_time, F.lit(True).alias("asked"))
-    instants = (
-        with_key_hash(offered.unionByName(asked, allowMissingColumns=True), [*keys, event_time])
-        .groupBy("key_hash", *keys, event_time)
-        .agg(F.max("version").alias("version"), F.max("asked").alias("asked"))
-        .withColumn("slice", time_slice(event_time))
+    version = F.struct(*version_order, *details).alias("version")
+    offered = versions.select(*keys, time_slice(version_order[0]).alias("slice"), version)
+    offered = offered.groupBy(*keys, "slice").agg(F.sort_array(F.collect_list("version")).alias("versions"))
+    events = events.withColumn("slice", time_slice(event_time))
+
+    # The calendar bounds the rows of a key here. A slice's versions sort before the row that asks for them.
+    in_time = Window.partitionBy(*keys).orderBy("slice", F.isnull("versions"))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.last(F.try_element_at("versions", F.lit(-1)), ignorenulls=True).over(so_far)
+    timeline = (
+        offered.unionByName(events.select(*keys, "slice").distinct(), allowMissingColumns=True)
+        .withColumn("known", F.array_prepend("versions", carried))
+        .withColumn("known", F.last("known", ignorenulls=True).over(so_far))
+        .where(F.isnull("versions"))
+        .drop("versions")
     )
-    in_slice = Window.partitionBy("key_hash", *keys, "slice").orderBy(event_time)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-    newest = F.last("version", ignorenulls=True)
-    timeline = materialise(
-        with_key_hash(instants, [*keys, "slice"])
-        .withColumns({"version": newest.over(so_far), "ends_slice": F.lead(event_time).over(in_slice).isNull()})
-        .where("asked OR ends_slice")
-        .drop("key_hash")
-    )
-
-    earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = timeline.where("ends_slice").select(*keys, "slice", newest.over(earlier_slices).alias("version"))
-    found_in_slice = timeline.where("asked AND version IS NOT NULL")
-    found_earlier = timeline.where("asked AND version IS NULL").drop("version").join(inherited, [*keys, "slice"])
-    answers = found_in_slice.unionByName(found_earlier).select(*keys, event_time, F.col("version").alias("in_force"))
-    return splittable_join(events, answers.hint("merge"), [*keys, event_time], "left")
+    begun = F.filter("known", lambda entry: entry[version_order[0]] <= F.col(event_time))
+    joined = splittable_join(events, timeline.hint("merge"), [*keys, "slice"], "left")
+    return with_computed(joined, "in_force", F.try_element_at(begun, F.lit(-1))).drop("slice", "known")

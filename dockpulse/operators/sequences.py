@@ -49,12 +49,27 @@ def gaps(rows: DataFrame, keys: Sequence[str], time: str, longer_than: int) -> D
     )
 
 
-def runs(rows: DataFrame, keys: Sequence[str], time: str, value: str, max_pause: int | None = None) -> DataFrame:
+def in_slices(rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
+    """The rows with their ``slice`` and ``key_hash``, and the window that goes through a key's slice in time order.
+
+    Of rows with the same key and time only the greatest in ``ties`` stays. That shares the window's shuffle.
+    """
+    sliced = with_key_hash(rows.withColumn("slice", time_slice(time)), [*keys, "slice"])
+    in_slice = Window.partitionBy("key_hash", *keys, "slice")
+    if ties:
+        superseded = F.lead(time).over(in_slice.orderBy(time, *ties)).eqNullSafe(F.col(time))
+        sliced = sliced.withColumn("superseded", superseded).where("NOT superseded").drop("superseded")
+    return sliced, in_slice.orderBy(time)
+
+
+def runs(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, max_pause: int | None = None, ties: Sequence[str] = ()
+) -> DataFrame:
     """Longest runs of consecutive rows with an equal ``value``: ``first_time``, ``last_time``, ``length``.
 
-    Times must be unique within a key. Null equals null, and a pause of more than ``max_pause`` seconds
-    ends a run. Runs are found slice by slice; only those that touch the edge of a slice, at most two
-    per slice, then meet in one task to be joined up.
+    Times must be unique within a key, or be settled by ``ties``. Null equals null, and a pause of more than
+    ``max_pause`` seconds ends a run. Runs are found slice by slice; only those that touch the edge of a slice,
+    at most two per slice, then meet in one task to be joined up.
     """
 
     def continues(window: WindowSpec, start: str, end: str) -> Column:
@@ -65,10 +80,10 @@ def runs(rows: DataFrame, keys: Sequence[str], time: str, value: str, max_pause:
     def numbered(window: WindowSpec) -> Column:
         return F.count_if(~F.col("continues")).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    in_slice = Window.partitionBy("key_hash", *keys, "slice").orderBy(time)
+    sliced, in_slice = in_slices(rows, keys, time, ties)
     pieces = (
-        with_key_hash(rows.withColumn("slice", time_slice(time)), [*keys, "slice"])
-        .withColumns({"continues": continues(in_slice, time, time), "ends_slice": F.lead(time).over(in_slice).isNull()})
+        sliced.withColumn("continues", continues(in_slice, time, time))
+        .withColumn("ends_slice", F.lead(time).over(in_slice).isNull())
         .withColumn("piece", numbered(in_slice))
         .groupBy("key_hash", *keys, "slice", "piece", value)
         .agg(

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from dockpulse.columns import STATION
 from dockpulse.functions.numbers import utilisation_rate
 from dockpulse.operators.decoding import explode_listings, payload_text
+from dockpulse.operators.joins import lookup_join
 from dockpulse.operators.reuse import materialise
 from dockpulse.operators.sequences import latest, runs, with_succession
 
 # "Latest" means greatest in this order.
-LISTING_ORDER = ["sent_at", "message_id", "position"]
-READING_ORDER = ["status_timestamp", "message_id", "position"]
+ARRIVAL_ORDER = ["message_id", "position"]
+LISTING_ORDER = ["sent_at", *ARRIVAL_ORDER]
+READING_ORDER = ["status_timestamp", *ARRIVAL_ORDER]
 
 _DESCRIPTION = ["name", "lat", "lon", "capacity"]
 _FILL = ["num_bikes_available", "num_docks_available"]
@@ -26,6 +28,19 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("station_id").isNotNull())
 
 
+def without_resent(messages: DataFrame) -> DataFrame:
+    """Of the messages that are equal in city, time and payload, the last to arrive. Only digests are aggregated.
+
+    Operators that settle a station's ties within one task take their input from here, so that a storm of copies
+    never reaches that task.
+    """
+    key = ["city_name", "sent_at", "digest"]
+    digested = messages.withColumn("digest", F.unhex(F.md5("payload")))
+    copies = digested.groupBy(*key).agg(F.max("message_id").alias("last_id"), F.count("*").alias("copies"))
+    marked = lookup_join(digested, copies.where("copies > 1"), key, "left")
+    return marked.where("last_id IS NULL OR message_id = last_id").select(*messages.columns)
+
+
 def distinct_station_lists(messages: DataFrame, by: Sequence[str] = ("city_name",)) -> DataFrame:
     """Collapse information messages that differ only in ``last_updated``, without parsing them.
 
@@ -104,8 +119,7 @@ def merge_catalog(stored: DataFrame, entries: DataFrame) -> DataFrame:
 
 def capacity_history(listings: DataFrame) -> DataFrame:
     """The numbered periods in which each capacity of a station held. Absence from a list ends none."""
-    polls = latest(identified(listings), [*STATION, "sent_at"], ["message_id", "position"], ["capacity"])
-    periods = materialise(runs(polls, STATION, "sent_at", "capacity"))
+    periods = materialise(runs(identified(listings), STATION, "sent_at", "capacity", ties=ARRIVAL_ORDER))
     return with_succession(periods, STATION, "first_time").select(
         *STATION,
         F.col("ordinal").cast("int").alias("version"),

@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from dockpulse.columns import CITY_HOUR, STATION, UTILISATION
 from dockpulse.feeds import INFO_FEED
 from dockpulse.functions.numbers import utilisation_rate
+from dockpulse.functions.statistics import (
+    sample_deviation,
+    total_sum_of_squares,
+    weighted_mean,
+    weighted_sum_of_squares,
+)
 from dockpulse.functions.times import hour_start, period_number, utc_date
 from dockpulse.operators.joins import as_of_join, lookup_join
-from dockpulse.operators.reuse import materialise
 from dockpulse.operators.stations import LISTING_ORDER, identified, latest_capacities
 
 Snapshots = Literal["latest", "all"]
@@ -40,7 +45,7 @@ def station_utilisation(readings: DataFrame, listings: DataFrame) -> DataFrame:
 def station_utilisation_as_of(readings: DataFrame, listings: DataFrame) -> DataFrame:
     """Rate readings against the capacity listed at or before their own time; earlier ones drop out."""
     capacities = identified(listings).select(*STATION, *LISTING_ORDER, "capacity")
-    matched = as_of_join(materialise(identified(readings)), capacities, STATION, "status_timestamp", LISTING_ORDER)
+    matched = as_of_join(identified(readings), capacities, STATION, "status_timestamp", LISTING_ORDER)
     listing = F.col("in_force")
     return with_rate(
         matched.where(listing.isNotNull())
@@ -52,9 +57,8 @@ def station_utilisation_as_of(readings: DataFrame, listings: DataFrame) -> DataF
 def station_utilisation_by_poll(readings: DataFrame, listings: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     """Rate each reading against every listing of its station sent with it or less than one poll earlier.
 
-    Both sides can be streams, which the time bound lets Spark forget. A slot of time is part of the join
-    key, so a reading is compared with a few listings only, and a busy station is spread over many tasks.
-    A listing whose validity crosses into the next slot is offered in both.
+    A slot of time is part of the join key, so a reading is compared with a few listings only. A listing whose
+    validity crosses into the next slot is offered in both. Adaptive execution splits a crowded slot.
     """
 
     def slot(time: Column) -> Column:
@@ -70,11 +74,11 @@ def station_utilisation_by_poll(readings: DataFrame, listings: DataFrame, keys:
 def station_hour_moments(
     readings: DataFrame, listings: DataFrame, snapshots: Snapshots = "latest", duration: str = ONE_HOUR
 ) -> DataFrame:
-    """Per listed station and hour: ``readings``, and the count, sums and extremes of their rates.
+    """Per listed station and hour: ``readings``, and the count, mean, sum of squares and extremes of their rates.
 
     With ``snapshots="all"`` a reading is rated against every listing of its station instead of the
     latest. Those pairs are never formed: a rate is a product of bikes and ``100 / capacity``, so its
-    sums over all pairs are products of sums over each side. Either way, readings are reduced to one row
+    moments over all pairs follow from those of each side. Either way, readings are reduced to one row
     per station and hour before anything is shuffled.
     """
     if snapshots not in ("latest", "all"):
@@ -88,8 +92,8 @@ def station_hour_moments(
         .agg(
             F.count("*").alias("readings"),
             F.count(bikes).alias("bike_counts"),
-            F.sum(bikes).alias("bike_sum"),
-            F.sum(bikes * bikes).alias("bike_square_sum"),
+            F.avg(bikes).alias("mean_bikes"),
+            total_sum_of_squares(bikes).alias("bike_squares"),
             F.min(bikes).alias("fewest_bikes"),
             F.max(bikes).alias("most_bikes"),
         )
@@ -100,51 +104,51 @@ def station_hour_moments(
         for count in ("fewest_bikes", "most_bikes")
         for capacity in ("lightest_capacity", "heaviest_capacity")
     ]
+    mean = F.col("mean_bikes") * F.col("mean_weight")
+    squares = F.expr(
+        "bike_squares * (weight_squares + weights * mean_weight * mean_weight)"
+        " + weight_squares * bike_counts * mean_bikes * mean_bikes"
+    )
     return fills.join(_capacity_moments(capacities), STATION).select(
         *STATION,
         "timestamp",
         "readings",
         (F.col("bike_counts") * F.col("weights")).alias("rates"),
-        (F.col("bike_sum") * F.col("weight_sum")).alias("rate_sum"),
-        (F.col("bike_square_sum") * F.col("weight_square_sum")).alias("rate_square_sum"),
+        F.when(F.greatest(*corners) > F.least(*corners), mean).otherwise(corners[0]).alias("mean_rate"),
+        squares.alias("rate_squares"),
         F.least(*corners).alias("min_rate"),
         F.greatest(*corners).alias("max_rate"),
     )
 
 
 def _capacity_moments(listings: DataFrame) -> DataFrame:
-    """Per station: count, sums and extremes of the weight of one bike, ``100 / capacity``."""
+    """Per station: count, mean, sum of squares and extremes of the weight of one bike, ``100 / capacity``."""
     copies = F.col("copies") if "copies" in listings.columns else F.lit(1)
     weight = F.try_divide(F.lit(100.0), "capacity")
     return listings.groupBy(*STATION).agg(
         F.sum(F.when(weight.isNotNull(), copies).otherwise(0)).alias("weights"),
-        F.sum(copies * weight).alias("weight_sum"),
-        F.sum(copies * weight * weight).alias("weight_square_sum"),
+        weighted_mean(weight, copies).alias("mean_weight"),
+        weighted_sum_of_squares(weight, copies).alias("weight_squares"),
         F.min_by("capacity", weight).alias("lightest_capacity"),
         F.max_by("capacity", weight).alias("heaviest_capacity"),
     )
 
 
-def _mean_and_deviation(
-    count: Column, total: Column, squares: Column, lowest: Column, highest: Column
-) -> tuple[Column, Column]:
-    """Mean and sample deviation from sums; equal values give themselves and exactly 0."""
-    mean = F.try_divide(total, count)
-    spread = F.when(highest > lowest, F.greatest(squares - total * mean, F.lit(0.0))).otherwise(0.0)
-    return F.when(highest > lowest, mean).otherwise(highest), F.when(count > 1, F.sqrt(spread / (count - 1)))
+def _deviation(count: Column, squares: Column) -> Column:
+    """The sample deviation of ``count`` values from their sum of squared differences from the mean."""
+    return F.when(count > 1, F.sqrt(squares / (count - 1)))
 
 
 def station_hourly_utilisation(readings: DataFrame, listings: DataFrame, duration: str = ONE_HOUR) -> DataFrame:
     """Mean, extremes and sample deviation of the rate per station and hour."""
-    mean, deviation = _mean_and_deviation(*map(F.col, ("rates", "rate_sum", "rate_square_sum", "min_rate", "max_rate")))
     return station_hour_moments(readings, listings, duration=duration).select(
         *STATION,
         "timestamp",
         "readings",
-        mean.alias("average_rate"),
+        F.col("mean_rate").alias("average_rate"),
         "max_rate",
         "min_rate",
-        deviation.alias("std_dev_rate"),
+        _deviation(F.col("rates"), F.col("rate_squares")).alias("std_dev_rate"),
     )
 
 
@@ -152,8 +156,9 @@ def hourly_utilisation(
     readings: DataFrame, listings: DataFrame, snapshots: Snapshots = "latest", duration: str = ONE_HOUR
 ) -> DataFrame:
     """Mean, extremes and sample deviation of the rate per city and hour, with what they rest on."""
-    rates = F.sum("rates")
-    statistics = _statistics(rates, F.sum("rate_sum"), F.sum("rate_square_sum"), F.min("min_rate"), F.max("max_rate"))
+    rates, stations = F.sum("rates"), (F.col("mean_rate"), F.col("rates"))
+    deviation = _deviation(rates, F.sum("rate_squares") + weighted_sum_of_squares(*stations))
+    statistics = _statistics(weighted_mean(*stations), F.max("max_rate"), F.min("min_rate"), deviation)
     return (
         station_hour_moments(readings, listings, snapshots, duration)
         .groupBy(*CITY_HOUR)
@@ -172,15 +177,16 @@ def hourly_utilisation_as_of(readings: DataFrame, listings: DataFrame) -> DataFr
     return rated.groupBy("city_name", hour_start("status_timestamp").alias("timestamp")).agg(*rate_statistics())
 
 
-def rate_statistics(copies: Column | int = 1) -> list[Column]:
-    """The four utilisation columns as aggregates of ``utilization_rate``, each row counting ``copies`` times."""
+def rate_statistics(copies: Column | None = None) -> list[Column]:
+    """The four utilisation columns as aggregates of ``utilization_rate``; a row counts once or ``copies`` times."""
     rate = F.col("utilization_rate")
-    count = F.sum(F.when(rate.isNotNull(), copies))
-    return _statistics(count, F.sum(copies * rate), F.sum(copies * rate * rate), F.min(rate), F.max(rate))
+    if copies is None:
+        return _statistics(weighted_mean(rate, F.lit(1)), F.max(rate), F.min(rate), sample_deviation(rate))
+    deviation = _deviation(F.sum(F.when(rate.isNotNull(), copies)), weighted_sum_of_squares(rate, copies))
+    return _statistics(weighted_mean(rate, copies), F.max(rate), F.min(rate), deviation)
 
 
-def _statistics(count: Column, total: Column, squares: Column, lowest: Column, highest: Column) -> list[Column]:
-    mean, deviation = _mean_and_deviation(count, total, squares, lowest, highest)
+def _statistics(mean: Column, highest: Column, lowest: Column, deviation: Column) -> list[Column]:
     return [value.alias(name) for value, name in zip((mean, highest, lowest, deviation), UTILISATION, strict=True)]
 
 

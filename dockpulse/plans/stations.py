@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockpulse.columns import STATION
 from dockpulse.jobs.ingestion import station_catalog, update_station_catalog
 from dockpulse.operators import activity, stations, summary, utilisation
-from dockpulse.operators.decoding import decode_capacities
+from dockpulse.operators.decoding import decode_capacities, decode_readings
 from dockpulse.plans import inputs
 from dockpulse.sources.tables import read_table
 from dockpulse.storage import scratch_folder
@@ -18,7 +18,11 @@ _CATALOG_LOADS = 3
 
 
 def _capacities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_capacities(read_table(spark, data_dir, "station_info_feed"))
+    return decode_capacities(stations.without_resent(read_table(spark, data_dir, "station_info_feed")))
+
+
+def _distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_readings(stations.without_resent(read_table(spark, data_dir, "station_status_feed")))
 
 
 def _loads_in_arrival_order(messages: DataFrame, count: int) -> list[DataFrame]:
@@ -74,12 +78,12 @@ def station_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def empty_and_full_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which riders found no bike, or no free dock, at a station."""
-    return activity.empty_and_full_spells(inputs.readings(spark, data_dir))
+    return activity.empty_and_full_spells(_distinct_readings(spark, data_dir))
 
 
 def station_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes taken and returned per station and day, ranked within the city."""
-    return activity.station_turnover(inputs.readings(spark, data_dir))
+    return activity.station_turnover(_distinct_readings(spark, data_dir))
 
 
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:

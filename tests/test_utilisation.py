@@ -111,3 +111,15 @@ def test_repeated_lists_collapse_to_their_latest_message(spark):
         [(3, at("10:00"), at("10:10"), -5), (1, at("10:10"), at("10:10"), -6)],
     )
     assert_rows(stations.latest_capacities(stations.distinct_listings(info)), [("Alpha", "A", 10)])
+
+
+@pytest.mark.parametrize("bikes", [10_000_000, 2_147_483_640])
+def test_the_deviation_of_huge_counts_does_not_cancel(spark, bikes):
+    listed = listings(spark, message(1, at("10:00"), stations_json(*(listing(name, 30) for name in "ABC"))))
+    one_station = readings(spark, *(message(n, at("10:05"), stations_json(reading("A", bikes + n))) for n in range(3)))
+    network = stations_json(*(reading(name, bikes + n) for n, name in enumerate("ABC")))
+    three = readings(spark, message(1, at("10:05"), network))
+    found = [utilisation.station_hourly_utilisation(one_station, listed).first()[-1]]
+    for summarise in (utilisation.hourly_utilisation, utilisation.hourly_utilisation_as_of):
+        found += [summarise(polled, listed).first()[-1] for polled in (one_station, three)]
+    assert found == [pytest.approx(10 / 3, rel=1e-5)] * 5
