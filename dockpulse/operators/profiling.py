@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.columns import MEAN_UTILISATION
 from dockpulse.functions.statistics import pearson
+from dockpulse.operators.reuse import materialise
 from dockpulse.operators.sequences import with_running
 from dockpulse.session import small_table
 
@@ -18,8 +19,12 @@ PROFILED = ["temperature", "wind_speed", "precipitation", MEAN_UTILISATION]
 
 _SMALLEST_DENSITY = 1e-12
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-_QUARTILE_ACCURACY = 10_000
+_QUARTILE_ACCURACY = _QUARTILE_POINTS = 20_000
 _BRACKET_ACCURACY = 1000
+# The partitions' sketches are merged in this many tasks, and only a summary of each goes on.
+_SKETCH_LANES = 64
+
+_Brackets = dict[str, list[float]]
 
 
 @dataclass(frozen=True)
@@ -57,25 +62,42 @@ def _per_variable(constants: dict[str, float]) -> Column:
     return F.create_map(*(F.lit(part) for entry in constants.items() for part in entry))[F.col("variable")]
 
 
-def _for_sketching(rows: DataFrame) -> DataFrame:
-    """One partition per core. A single task merges the partitions' sketches, so their number must not grow."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+def _lane() -> Column:
+    return (F.spark_partition_id() % _SKETCH_LANES).alias("lane")
 
 
-def _exact_quartile_ranges(rows: DataFrame, sizes: dict[str, int]) -> dict[str, float]:
-    """Interquartile ranges with linear interpolation.
+def _extents_and_brackets(rows: DataFrame, variables: Sequence[str]) -> tuple[dict[str, _Extent], _Brackets]:
+    """From one pass, each variable's extent, and the edges of a bracket around its first and its third quartile.
 
-    Spark's exact ``percentile`` gathers all distinct values in one task. Here a sketch, whose error has a
-    guaranteed bound, gives a narrow bracket around each quartile. Values outside the brackets move to an
-    edge beside them, which changes no rank inside, and a distributed running count ranks the few that remain.
+    A sketch's error has a guaranteed bound, and a quantile of all values lies between the least and the greatest of
+    that quantile in the lanes. Where the margin is less than a value, the brackets take in everything.
     """
+    shares = [quartile + side * 2 / _BRACKET_ACCURACY for quartile in (0.25, 0.75) for side in (-1, 1)]
+    lanes = _values(rows, variables).select("*", _lane()).groupBy("variable", "lane")
+    lanes = lanes.agg(
+        F.count("*").alias("count"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.percentile_approx("value", shares, _BRACKET_ACCURACY).alias("edges"),
+    )
+    outermost = F.array(*(pick(F.col("edges")[index]) for index, pick in enumerate((F.min, F.max) * 2)))
+    merged = lanes.groupBy("variable").agg(F.sum("count"), F.min("low"), F.max("high"), outermost)
+    extents, brackets = {}, {}
+    for name, count, low, high, edges in merged.collect():
+        extents[name] = _Extent(count, low, high, None)
+        brackets[name] = edges if count >= 2 * _BRACKET_ACCURACY else [low, high] * 2
+    return extents, brackets
+
+
+def _exact_quartile_ranges(counts: DataFrame, sizes: dict[str, int], brackets: _Brackets) -> dict[str, float]:
+    """Interquartile ranges with linear interpolation, from :func:`_value_counts`.
 
-    def brackets(name: str) -> Column:
-        margin = 2 / _BRACKET_ACCURACY + 2 / sizes[name]
-        shares = [min(max(quartile + side * margin, 0.0), 1.0) for quartile in (0.25, 0.75) for side in (-1, 1)]
-        return F.percentile_approx(name, shares, _BRACKET_ACCURACY).alias(name)
+    Spark's exact ``percentile`` gathers all distinct values in one task. Here values outside the ``brackets`` move
+    to an edge beside them, which changes no rank inside, and a distributed running count ranks the few that remain.
+    """
 
-    def squeezed(value: Column, edges: list[float]) -> Column:
+    def squeezed(value: Column) -> Column:
+        edges = (_per_variable({name: edges[index] for name, edges in brackets.items()}) for index in range(4))
         first_low, first_high, third_low, third_high = edges
         return (
             F.when(value < first_low, first_low)
@@ -84,9 +106,8 @@ def _exact_quartile_ranges(rows: DataFrame, sizes: dict[str, int]) -> dict[str,
             .otherwise(value)
         )
 
-    found = _for_sketching(rows).agg(*map(brackets, sizes)).first()
-    counts = _value_counts(rows.withColumns({name: squeezed(F.col(name), found[name]) for name in sizes}), list(sizes))
-    ranked = with_running(counts, ["variable"], ["value"], sums={"through": F.col("count")})
+    few = counts.groupBy("variable", squeezed(F.col("value")).alias("value")).agg(F.sum("count").alias("count"))
+    ranked = with_running(few, ["variable"], ["value"], sums={"through": F.col("count")})
 
     def quantile(share: float) -> Column:
         rank = (_per_variable(sizes) - 1) * share
@@ -110,11 +131,15 @@ def histogram(rows: DataFrame, variables: Sequence[str] = PROFILED, bins: int |
     Without ``bins`` their number is chosen from the data. A constant variable has one bin.
     """
     spark = rows.sparkSession
-    extents = _extents(rows, variables)
+    extents, brackets = _extents_and_brackets(rows, variables)
     if not extents:
         return small_table(spark, [], "variable string, bin int, bin_start double, bin_end double, frequency bigint")
 
-    ranges = {} if bins else _exact_quartile_ranges(rows, {name: extent.count for name, extent in extents.items()})
+    if bins:
+        counts, ranges = _values(rows, list(extents)).withColumn("count", F.lit(1)), {}
+    else:
+        counts = materialise(_value_counts(rows, list(extents)))
+        ranges = _exact_quartile_ranges(counts, {name: extent.count for name, extent in extents.items()}, brackets)
     sizes = {
         name: (bins or _automatic_bins(extent, ranges[name])) if extent.span else 1 for name, extent in extents.items()
     }
@@ -123,7 +148,7 @@ def histogram(rows: DataFrame, variables: Sequence[str] = PROFILED, bins: int |
     low = _per_variable({name: extent.low for name, extent in extents.items()})
     span = _per_variable({name: extent.span for name, extent in extents.items()})
     place = F.least(F.floor(F.try_divide(size * (F.col("value") - low), span)), size - 1)
-    filled = _values(rows, list(extents)).select("variable", place.alias("bin"), F.lit(1).alias("count"))
+    filled = counts.select("variable", place.alias("bin"), "count")
     every_bin = (
         spark.range(number).select(F.lit(name).alias("variable"), F.col("id").alias("bin"), F.lit(0).alias("count"))
         for name, number in sizes.items()
@@ -228,18 +253,33 @@ def correlation_matrix(rows: DataFrame, variables: Sequence[str] = PROFILED) ->
 
 
 def approx_quartiles(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Exact count and extremes of each variable, with quartiles from a sketch with a rank error of 0.01%."""
-    sketch = F.percentile_approx("value", list(_QUARTILES.values()), _QUARTILE_ACCURACY)
-    columns = _for_sketching(rows).unpivot([], list(variables), "variable", "value")
+    """Exact count and extremes of each variable, with quartiles that have a rank error of at most 0.01%.
+
+    Each lane of partitions is sketched and passes on evenly spaced quantiles, which then stand for its values.
+    """
     # A null per variable keeps its row in the result when the input is empty.
     named = rows.sparkSession.range(1).select(F.explode(F.lit(list(variables))).alias("variable"))
+    values = rows.unpivot([], list(variables), "variable", "value").unionByName(named, allowMissingColumns=True)
+    # One string reaches Spark much faster than thousands of literals would.
+    spelled = ",".join(str(point / _QUARTILE_POINTS) for point in range(1, _QUARTILE_POINTS + 1))
+    shares = F.split(F.lit(spelled), ",").cast("array<double>")
+    lanes = values.select("*", _lane()).groupBy("variable", "lane")
+    lanes = lanes.agg(
+        F.count("value").alias("count"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.percentile_approx("value", shares, _QUARTILE_ACCURACY).alias("points"),
+    )
+    variable = Window.partitionBy("variable")
+    share = F.try_divide(F.sum("count").over(variable.orderBy("point")), F.sum("count").over(variable))
     return (
-        columns.unionByName(named, allowMissingColumns=True)
+        lanes.select("variable", "count", "low", "high", F.explode_outer("points").alias("point"))
+        .withColumn("share", share)
         .groupBy("variable")
         .agg(
-            F.count("value").alias("present_values"),
-            F.min("value").alias("minimum"),
-            *(sketch[index].alias(name) for index, name in enumerate(_QUARTILES)),
-            F.max("value").alias("maximum"),
+            F.expr(f"sum(count) div {_QUARTILE_POINTS}").alias("present_values"),
+            F.min("low").alias("minimum"),
+            *(F.min(F.when(F.col("share") >= q, F.col("point"))).alias(name) for name, q in _QUARTILES.items()),
+            F.max("high").alias("maximum"),
         )
     )
