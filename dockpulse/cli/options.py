@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from dockpulse.sources.replay import StoredFeeds
-from dockpulse.sources.topics import MessageSource, open_topics
+from dockpulse.sources.topics import MessageSource, StoredRecords, open_topics
 
 Option = Callable[[ArgumentParser], object]
 Action = Callable[[SparkSession, Namespace], None]
@@ -59,12 +59,15 @@ def message_options(parser: ArgumentParser) -> None:
     either = parser.add_mutually_exclusive_group(required=True)
     either.add_argument("--topics", help=_TOPICS_HELP)
     either.add_argument("--tables", help="folder with the stored feed tables")
+    either.add_argument("--records", help="folder of Parquet files with the columns of Kafka records")
     parser.add_argument("--city", help="city of Kafka station records that carry no city_name header")
 
 
 def message_source(spark: SparkSession, options: Namespace) -> MessageSource:
-    """The topics or stored tables that the options name. A stream keeps its replay with its checkpoint."""
+    """The topics, records or tables that the options name. A stream keeps its replay with its checkpoint."""
     if options.topics:
         return open_topics(spark, options.topics, options.city)
+    if options.records:
+        return StoredRecords(spark, options.records, options.city)
     replay_folder = f"{options.checkpoint}/replay" if "checkpoint" in options else None
     return StoredFeeds(spark, options.tables, replay_folder=replay_folder)

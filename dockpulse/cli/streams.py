@@ -20,14 +20,13 @@ from dockpulse.operators.stations import distinct_listings
 from dockpulse.sources.history_csv import stream_daily_history
 from dockpulse.sources.tables import stream_as
 from dockpulse.sources.topics import open_topics
-from dockpulse.streaming import live_tables, messages, predictions, utilisation
+from dockpulse.streaming import live_tables, messages, predictions, station_rates, utilisation
 from dockpulse.streaming.sinks import Run, append_to_table
 
 COMMANDS = Commands()
 
 _SINK = required("--output", "Parquet table to append to")
 _LIVE_TABLE = required("--table", "folder of the table to keep current")
-_HORIZON = optional("--horizon", "forget ids after this long, such as '7 days'; by default they are kept")
 
 
 def _run_options(parser: ArgumentParser) -> None:
@@ -44,11 +43,11 @@ def _append(rows: DataFrame, options: Namespace) -> None:
     append_to_table(rows, options.output, _run(options)).awaitTermination()
 
 
-@COMMANDS.taking(required("--responses", "folder in which response logs land"), TOPICS, _HORIZON, _run_options)
+@COMMANDS.taking(required("--responses", "folder in which response logs land"), TOPICS, _run_options)
 def stream_publish(spark: SparkSession, options: Namespace) -> None:
     """Validate and publish responses as they are logged, each one once."""
     responses, topics = stream_as(spark, options.responses, "api_responses"), open_topics(spark, options.topics)
-    messages.start_publishing(responses, topics, _run(options), options.horizon).awaitTermination()
+    messages.start_publishing(responses, topics, _run(options)).awaitTermination()
 
 
 @COMMANDS.taking(
@@ -75,14 +74,15 @@ def stream_utilisation(spark: SparkSession, options: Namespace) -> None:
 def stream_rates(spark: SparkSession, options: Namespace) -> None:
     """Append every reading, rated against the station list that was published with it."""
     source = message_source(spark, options)
-    rates = utilisation.station_join(source.stream(STATUS_FEED), source.stream(INFO_FEED))
-    utilisation.start_station_rates(rates, options.output, _run(options)).awaitTermination()
+    status, info = source.stream(STATUS_FEED), source.stream(INFO_FEED)
+    station_rates.start_station_rates(status, info, options.output, _run(options)).awaitTermination()
 
 
 @COMMANDS.taking(message_options, _SINK, _run_options)
 def stream_deduplicate(spark: SparkSession, options: Namespace) -> None:
     """Append the status messages without those that a retry sent again."""
-    _append(messages.drop_resent_messages(message_source(spark, options).stream(STATUS_FEED)), options)
+    status = message_source(spark, options).stream(STATUS_FEED)
+    messages.start_dropping_resent(status, options.output, _run(options)).awaitTermination()
 
 
 @COMMANDS.taking(message_options, _LIVE_TABLE, _run_options)
@@ -100,11 +100,12 @@ def stream_correlation(spark: SparkSession, options: Namespace) -> None:
     live_tables.start_history_correlation(history, options.table, _run(options)).awaitTermination()
 
 
-@COMMANDS.taking(MODEL, required("--requests", "folder in which requests land"), _SINK, _HORIZON, _run_options)
+@COMMANDS.taking(MODEL, required("--requests", "folder in which requests land"), _SINK, _run_options)
 def stream_answers(spark: SparkSession, options: Namespace) -> None:
     """Append a prediction, or the bad field, for each request as it arrives."""
     requests = stream_as(spark, options.requests, "prediction_requests")
-    _append(predictions.answers(UtilisationModel.load(spark, options.model), requests, options.horizon), options)
+    model = UtilisationModel.load(spark, options.model)
+    predictions.start_answering(model, requests, options.output, _run(options)).awaitTermination()
 
 
 @COMMANDS.taking(MODEL, message_options, _SINK, _run_options)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from dockpulse.feeds import INFO_FEED, STATUS_FEED, WEATHER_FEED
 from dockpulse.jobs.ingestion import publish_responses
 from dockpulse.operators.decoding import decode_capacities, decode_listings, decode_observations, decode_readings
-from dockpulse.operators.stations import distinct_listings
+from dockpulse.operators.stations import distinct_listings, without_resent
 from dockpulse.operators.summary import WeatherMatch, hourly_summary, join_weather
 from dockpulse.operators.utilisation import Snapshots, hourly_utilisation, hourly_utilisation_as_of
 from dockpulse.sources.history_csv import write_daily_history
-from dockpulse.sources.loads import append_once
+from dockpulse.sources.loads import Load
 from dockpulse.sources.topics import FolderTopics, MessageSource
 from dockpulse.storage import require_empty
 
@@ -39,18 +39,24 @@ EVERY_HOUR = Backfill()
 
 def summarise_messages(source: MessageSource, wanted: Backfill = EVERY_HOUR) -> DataFrame:
     """The hourly summary of the stored messages of the three feeds."""
-    status, info = source.read(STATUS_FEED), source.read(INFO_FEED)
-    # Only the status is limited, since listings and weather from outside the period can apply within it.
-    if wanted.since:
-        status = status.where(F.col("sent_at") >= wanted.since)
-    if wanted.until:
-        status = status.where(F.col("sent_at") < wanted.until)
+    status = _sent_between(source.read(STATUS_FEED), wanted.since, wanted.until)
+    # Carried weather and listings can be of any age, and the latest listing can even be newer than the period.
+    oldest_weather = None if wanted.weather == "carried" else wanted.since
+    weather = _sent_between(source.read(WEATHER_FEED), oldest_weather, wanted.until)
+    info = source.read(INFO_FEED)
 
     if wanted.capacities == "as_of":
-        hours = hourly_utilisation_as_of(decode_readings(status), decode_capacities(info))
+        capacities = decode_capacities(without_resent(_sent_between(info, None, wanted.until)))
+        hours = hourly_utilisation_as_of(decode_readings(status), capacities)
     else:
         hours = hourly_utilisation(decode_readings(status), distinct_listings(info), wanted.capacities)
-    return join_weather(hours, decode_observations(source.read(WEATHER_FEED)), wanted.weather)
+    return join_weather(hours, decode_observations(weather), wanted.weather)
+
+
+def _sent_between(messages: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
+    if since:
+        messages = messages.where(F.col("sent_at") >= since)
+    return messages.where(F.col("sent_at") < until) if until else messages
 
 
 def backfill_history(
@@ -62,7 +68,7 @@ def backfill_history(
     """
     rows = summarise_messages(source, wanted)
     if load:
-        append_once(rows.sparkSession, history_root, load, lambda folder: write_daily_history(rows, folder))
+        Load(rows.sparkSession, load).append(history_root, lambda folder: write_daily_history(rows, folder))
     else:
         write_daily_history(rows, history_root)
 
@@ -84,5 +90,5 @@ def responses_to_history(responses: DataFrame, topics_root: str, history_root: s
     """
     require_empty(responses.sparkSession, topics_root)
     topics = FolderTopics(responses.sparkSession, topics_root)
-    publish_responses(responses, topics)
+    publish_responses(responses, topics, in_time_order=False)
     backfill_history(topics, history_root)

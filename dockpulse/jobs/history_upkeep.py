@@ -91,7 +91,8 @@ class TrainingHistory:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._rows = MergedTable(spark, f"{root}/rows", _MERGED, part=utc_date("timestamp"))
-        self._skipped = MergedTable(spark, f"{root}/skipped", _SKIPPED)
+        folder_of_source = F.concat(F.lit("from"), F.regexp_extract("source", r"\Adate=(\d{8})/", 1))
+        self._skipped = MergedTable(spark, f"{root}/skipped", _SKIPPED, part=folder_of_source)
 
     def read(self) -> DataFrame:
         """The stored rows. ``change`` tells what daily files last did to a row; ``kept`` means nothing."""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.feeds import ALL_TOPICS, REJECTED_TOPIC
+from dockpulse.operators.joins import without_copies
 from dockpulse.operators.stations import catalog_entries, merge_catalog
 from dockpulse.operators.validation import route_responses, route_snapshots
-from dockpulse.sources.merged_table import MergedTable
+from dockpulse.sources.merged_table import MergedTable, hash_part
 from dockpulse.sources.topics import Topics
 
 _log = logging.getLogger(__name__)
@@ -19,14 +20,19 @@ _CATALOG = (
 )
 
 
-def publish_responses(responses: DataFrame, topics: Topics) -> dict[str, int]:
+def publish_responses(responses: DataFrame, topics: Topics, in_time_order: bool = True) -> dict[str, int]:
     """Send every distinct response to its feed's topic, or to ``rejected`` with the reason.
 
-    Returns the number of messages delivered to each topic, counted during the one pass over the responses.
+    Streams read a backlog in bounded batches, and need it ``in_time_order`` to lose nothing as late. That is the
+    only shuffle of the bodies, so turn it off for topics that only batch jobs read. Returns the number of messages
+    delivered to each topic.
     """
+    responses = without_copies(responses, "response_id")
+    if in_time_order:
+        responses = responses.repartitionByRange("fetched_at", "response_id")
     delivered = Observation()
     counts = (F.count_if(F.col("topic") == name).alias(name) for name in ALL_TOPICS)
-    topics.publish(route_responses(responses).distinct().observe(delivered, *counts))
+    topics.publish(route_responses(responses).observe(delivered, *counts))
     _log.info("messages delivered: %s", delivered.get)
     return delivered.get
 
@@ -44,7 +50,7 @@ def load_archive(files: DataFrame, output: str) -> DataFrame:
 
 def station_catalog(spark: SparkSession, root: str) -> MergedTable:
     """Every station ever listed, with its latest description and when it was first and last listed."""
-    return MergedTable(spark, root, _CATALOG)
+    return MergedTable(spark, root, _CATALOG, part=hash_part("city_name"))
 
 
 def update_station_catalog(info_messages: DataFrame, root: str) -> None:

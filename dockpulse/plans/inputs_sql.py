@@ -139,7 +139,7 @@ def typed_lines(lines: str) -> str:
                   regexp_extract_all(',' || line_text, ', *("(?:[^"]|"")*"?|[^,]*)', 1),
                   lambda cell: CASE WHEN starts_with(cell, '"')
                                     THEN replace(regexp_replace(cell[2:], '"$', ''), '""', '"') ELSE cell END) AS cells
-              FROM {lines} WHERE trim(line_text) <> ''))"""
+              FROM {lines} WHERE regexp_matches(line_text, '[^\\x00-\\x20]')))"""
 
 
 DAILY_ROWS = rf"""

@@ -15,7 +15,7 @@ from dockpulse.sources.replay import BY_ARRIVAL, BY_TIME, StoredFeeds, batch_cou
 from dockpulse.sources.tables import read_table
 from dockpulse.sources.topics import FolderTopics
 from dockpulse.storage import scratch_folder, working_folder
-from dockpulse.streaming import live_tables, messages, predictions, utilisation
+from dockpulse.streaming import live_tables, messages, predictions, station_rates, utilisation
 from dockpulse.streaming.sinks import Run, append_to_table
 
 
@@ -26,14 +26,14 @@ def _backlog(spark: SparkSession, data_dir: str, order: Sequence[str] = BY_TIME)
         yield StoredFeeds(spark, data_dir, order, f"{folder}/replay"), Run(f"{folder}/checkpoint", once=True)
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(path)
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def _through_table(rows: DataFrame, run: Run) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "sink")
     append_to_table(rows, path, run).awaitTermination()
-    return _stored(rows, path)
+    return _stored(rows.sparkSession, path, rows.schema.toDDL())
 
 
 def _streamed_history(spark: SparkSession, data_dir: str, live_stations: bool) -> DataFrame:
@@ -57,9 +57,9 @@ def stream_station_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed reading, rated against the streamed station lists of the last five minutes."""
     path = scratch_folder(spark, "rates")
     with _backlog(spark, data_dir) as (feeds, run):
-        rates = utilisation.station_join(feeds.stream(STATUS_FEED), feeds.stream(INFO_FEED))
-        utilisation.start_station_rates(rates, path, run).awaitTermination()
-    return _stored(rates, path)
+        status, info = feeds.stream(STATUS_FEED), feeds.stream(INFO_FEED)
+        station_rates.start_station_rates(status, info, path, run).awaitTermination()
+    return _stored(spark, path, station_rates.RATES)
 
 
 def stream_hourly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +79,11 @@ def stream_station_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status stream without the messages that a retry sent again."""
+    path = scratch_folder(spark, "distinct")
     with _backlog(spark, data_dir) as (feeds, run):
-        kept = messages.drop_resent_messages(feeds.stream(STATUS_FEED))
-        return _through_table(kept.select("collector_id", "city_name", "sent_at", payload_text()), run)
+        messages.start_dropping_resent(feeds.stream(STATUS_FEED), path, run).awaitTermination()
+    kept = _stored(spark, path, "collector_id bigint, city_name string, sent_at timestamp, payload binary")
+    return kept.withColumn("payload", payload_text())
 
 
 def stream_publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +115,10 @@ def stream_history_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_predict_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model's answer, or else the bad field, for each streamed request."""
-    requests = stream_table(spark, data_dir, "prediction_requests")
-    answers = predictions.answers(inputs.saved_model(spark, data_dir), requests)
+    requests, path = stream_table(spark, data_dir, "prediction_requests"), scratch_folder(spark, "answers")
     with _backlog(spark, data_dir) as (_, run):
-        return _through_table(answers.select("request_id", "requested_at", "bad_field", "prediction"), run)
+        predictions.start_answering(inputs.saved_model(spark, data_dir), requests, path, run).awaitTermination()
+    return _stored(spark, path, "request_id bigint, requested_at timestamp, bad_field string, prediction double")
 
 
 def stream_weather_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,10 +49,11 @@ def unpack_files(files: DataFrame, root: str) -> int:
     def write(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         system, base = FileSystem.from_uri(uri)
         for batch in batches:
-            for path, text in zip(batch["path"].to_pylist(), batch["file_text"].to_pylist(), strict=True):
-                target = posixpath.join(base, path)
+            targets = [posixpath.join(base, path) for path in batch["path"].to_pylist()]
+            for parent in set(map(posixpath.dirname, targets)):
+                system.create_dir(parent)
+            for target, text in zip(targets, batch["file_text"].to_pylist(), strict=True):
                 draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
-                system.create_dir(posixpath.dirname(target))
                 with system.open_output_stream(draft) as stream:
                     stream.write(text.encode())
                 system.move(draft, target)
@@ -70,8 +71,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """The packed form of a tree: one row per file that has content, line breaks included."""
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    return files.select(relative_path(spark, root).alias("file_path"), F.col("value").alias("file_text"))
+    return as_packed(spark.read.text(root, wholetext=True, recursiveFileLookup=True), root)
+
+
+def as_packed(files: DataFrame, root: str) -> DataFrame:
+    """A batch or stream of whole text files below ``root`` in the packed form."""
+    return files.select(relative_path(files.sparkSession, root).alias("file_path"), F.col("value").alias("file_text"))
 
 
 def read_indexed_files(spark: SparkSession, root: str, index: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from dockpulse.columns import HISTORY
 from dockpulse.functions.times import utc_date
 from dockpulse.operators.history import type_history_cells
 from dockpulse.operators.reuse import with_computed
-from dockpulse.sources.file_trees import relative_path
+from dockpulse.sources.file_trees import as_packed, read_files, relative_path
 from dockpulse.sources.tables import batch_limit
 from dockpulse.storage import refuse_stream_output
 
@@ -29,7 +29,7 @@ _WRITTEN = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
     "timeZone": "UTC",
-    "maxRecordsPerFile": "1000000",
+    "maxRecordsPerFile": "100000",
 }
 
 
@@ -38,7 +38,7 @@ def _is_header() -> Column:
 
 
 def _split_lines(lines: DataFrame) -> DataFrame:
-    filled = lines.where(F.trim("line_text") != "")
+    filled = lines.where(F.col("line_text").rlike(r"[^\x00-\x20]"))
     split = with_computed(filled, "cells", F.from_csv("line_text", _CELLS, _LENIENT))
     return split.select("*", "cells.*").drop("cells")
 
@@ -61,7 +61,7 @@ def in_date_folders(files: DataFrame) -> DataFrame:
 
 
 def parse_daily_files(files: DataFrame) -> DataFrame:
-    """The rows of packed daily files, as :func:`read_daily_history` gives them for a folder."""
+    """The rows of packed daily files: every line after a file's first that holds more than white space."""
     lines = in_date_folders(files).select(
         "file_path", "folder_date", F.posexplode(F.split("file_text", r"\r\n?|\n")).alias("line", "line_text")
     )
@@ -71,22 +71,20 @@ def parse_daily_files(files: DataFrame) -> DataFrame:
 def read_daily_history(spark: SparkSession, root: str, verbatim: bool = False) -> DataFrame:
     """Read all the date folders under ``root``; a filter on ``folder_date`` skips the files of the others.
 
-    ``file_path`` and ``line``, which only serves to order a file's rows, tell where a row came from.
-    By default leading spaces are ignored and ``NULL`` is null, as people write it. ``verbatim`` takes
-    city names exactly as this library's writers left them.
+    By default each file is read whole and goes through :func:`parse_daily_files`: leading spaces are ignored,
+    ``NULL`` is null, and ``file_path`` and ``line`` tell where a row came from. ``verbatim`` is for the output
+    of this library's writers, and takes city names exactly as they left them.
     """
-    options = _VERBATIM if verbatim else _LENIENT
-    cells = spark.read.options(**options).csv(root, schema=_CELLS, header=True, recursiveFileLookup=True)
-    line = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
-    dated = in_date_folders(cells.withColumn("file_path", relative_path(spark, root)))
-    return type_history_cells(dated.withColumn("line", line))
+    if not verbatim:
+        return parse_daily_files(read_files(spark, root))
+    cells = spark.read.options(**_VERBATIM).csv(root, schema=_CELLS, header=True, recursiveFileLookup=True)
+    return type_history_cells(in_date_folders(cells.withColumn("file_path", relative_path(spark, root))))
 
 
 def stream_daily_history(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the date folders under ``root`` as a stream that reads each new file once."""
-    reader = spark.readStream.options(**_LENIENT, **batch_limit(files_per_batch))
-    cells = reader.csv(root, schema=_CELLS, header=True, recursiveFileLookup=True)
-    return type_history_cells(in_date_folders(cells.withColumn("file_path", relative_path(spark, root))))
+    reader = spark.readStream.options(**batch_limit(spark, files_per_batch))
+    return parse_daily_files(as_packed(reader.text(root, wholetext=True, recursiveFileLookup=True), root))
 
 
 def write_daily_history(rows: DataFrame, root: str) -> None:

@@ -2,41 +2,64 @@
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from dockpulse.storage import COMMITTED, Location, refuse_stream_output
+from dockpulse.storage import COMMITTED, Location, OwnFolder, refuse_stream_output
 
 # The underscore hides the folder from Spark's readers.
 _STAGING = "_loads"
+_CONCURRENT_MOVES = 16
 
 
-def append_once(spark: SparkSession, root: str, load: str, write: Callable[[str], None]) -> None:
-    """Add the partition folders that ``write`` fills to those under ``root``, once per name of a ``load``.
+@dataclass
+class Load:
+    """A delivery that reaches each folder once per ``name``. Attempts at it must not run at the same time."""
 
-    Every attempt writes to a hidden folder of its own. The first to finish is marked, and only its files
-    are moved into place, by whichever attempt gets that far. Attempts must not run at the same time.
-    """
-    refuse_stream_output(spark, root)
-    target = Location(spark, root)
-    attempts = target / _STAGING / load
-    finished = [attempts / name for name in attempts.names() if (attempts / name / COMMITTED).exists()]
+    spark: SparkSession
+    name: str
+    _records: list[OwnFolder] = field(default_factory=list)
 
-    # A repeated batch is written too, because a stream saves its state only when all its rows are read.
-    attempt = attempts.make_own_folder(uuid.uuid4().hex)
-    write(str(attempt))
-    if finished:
-        attempt.remove()
-    else:
-        (attempt / COMMITTED).touch()
-    _move_partitions(finished[0] if finished else attempt, target)
+    def append(self, root: str, write: Callable[[str], None]) -> None:
+        """Add the partition folders that ``write`` fills to those under ``root``.
+
+        Every attempt writes to a hidden folder of its own. The first to finish is marked, and only its files
+        are moved into place, by whichever attempt gets that far.
+        """
+        refuse_stream_output(self.spark, root)
+        target = Location(self.spark, root)
+        attempts = target / _STAGING / self.name
+        if not attempts.exists():
+            self._records.append((target / _STAGING).make_own_folder(self.name))
+        finished = [attempts / name for name in attempts.names() if (attempts / name / COMMITTED).exists()]
+
+        # A repeated batch is written too, because a stream saves its state only when all its rows are read.
+        attempt = attempts.make_own_folder(uuid.uuid4().hex)
+        write(str(attempt))
+        if finished:
+            attempt.remove()
+        else:
+            (attempt / COMMITTED).touch()
+        _move_partitions(finished[0] if finished else attempt, target)
+
+    def retire(self) -> None:
+        """Remove the records that this object began. Call it only once the load can no longer be repeated."""
+        while self._records:
+            self._records.pop().remove()
 
 
 def _move_partitions(source: Location, target: Location) -> None:
+    """A new partition moves as a whole. Only those that exist already take single files, several at a time."""
+    moves = []
     for partition in (name for name in source.names() if "=" in name):
         staged, final = source / partition, target / partition
-        final.make_folder()
-        for name in staged.names():
-            # An object store moves by copying, so an interrupted move can leave the file in both places.
-            if not (final / name).exists():
-                (staged / name).move_to(final / name)
+        if final.exists():
+            # An object store moves by copying, so an interrupted move can leave a file in both places.
+            moves += [(staged / name, final / name) for name in sorted(set(staged.names()) - set(final.names()))]
+        else:
+            staged.move_to(final)
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        for move in [pool.submit(Location.move_to, *pair) for pair in moves]:
+            move.result()

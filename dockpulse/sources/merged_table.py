@@ -11,6 +11,11 @@ from dockpulse.storage import COMMITTED, Location, OwnFolder
 _WHOLE_TABLE = "all"
 
 
+def hash_part(*keys: str, parts: int = 16) -> Column:
+    """A ``part`` for tables without a natural one. Rows that change together should agree in ``keys``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(parts))
+
+
 class MergedTable:
     """Each merge writes the parts that it changes to a new folder, ``version=N/part=P``, and commits it.
 

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.feeds import FEEDS, Feed
 from dockpulse.session import tune_scans
-from dockpulse.sources.tables import SCHEMAS, read_table, stream_as, table_path
+from dockpulse.sources.tables import SCHEMAS, batch_bytes, batch_limit, read_table, stream_as, table_path
 from dockpulse.storage import Location, scratch_folder
 
 BY_TIME, BY_ARRIVAL = ("sent_at", "message_id"), ("message_id",)
 
 _MIN_BATCHES = 3
-# A batch has one file per core of at most the larger size, and fewer files rather than any below the smaller.
+# A full batch has files of the larger size. A smaller one has fewer files rather than any below the smaller size.
 _FILE_BYTES, _SMALLEST_FILE_BYTES = 8 << 20, 32 << 10
 
 
@@ -23,19 +23,15 @@ def _stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     return Location(spark, table_path(data_dir, name)).size()
 
 
-def _batch_bytes(spark: SparkSession) -> int:
-    return _FILE_BYTES * spark.sparkContext.defaultParallelism
-
-
 def batch_count(spark: SparkSession, data_dir: str, name: str) -> int:
-    """How many batches a table needs, so that their size depends on the cluster and not on the table."""
-    return max(_MIN_BATCHES, math.ceil(_stored_bytes(spark, data_dir, name) / _batch_bytes(spark)))
+    """How many batches a table needs, so that their size does not grow with it."""
+    return max(_MIN_BATCHES, math.ceil(_stored_bytes(spark, data_dir, name) / batch_bytes(spark)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a stream of its own files, for a job to which the order of rows does not matter."""
     tune_scans(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _batch_bytes(spark))
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(spark))
     # A file stream accepts a single file only through a pattern.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
@@ -59,24 +55,29 @@ def replay_table(
     if not copy.exists():
         draft = parent.make_temporary_folder("draft") / name
         worthwhile = math.ceil(_stored_bytes(spark, data_dir, name) / (batches * _SMALLEST_FILE_BYTES))
-        files = batches * min(spark.sparkContext.defaultParallelism, max(worthwhile, 1))
-        _write_in_order(read_table(spark, data_dir, name), order, files, draft)
+        files = batches * min(math.ceil(batch_bytes(spark) / _FILE_BYTES), max(worthwhile, 1))
+        write_in_order(read_table(spark, data_dir, name), order, files, draft)
         draft.move_to(copy)
-    return stream_as(spark, str(copy), name, files_per_batch=math.ceil(len(_range_files(copy)) / batches))
+    return stream_as(spark, str(copy), name, files_per_batch=math.ceil(len(_task_files(copy)) / batches))
+
+
+def write_in_order(rows: DataFrame, order: Sequence[str], files: int, folder: Location, *partition_by: str) -> None:
+    """Write ``files`` sorted ranges to an empty folder, from which a file stream then takes them in ``order``."""
+    rows.repartitionByRange(files, *order).write.parquet(str(folder), mode="append", partitionBy=list(partition_by))
+    stamp_in_task_order(folder)
 
 
-def _write_in_order(table: DataFrame, order: Sequence[str], files: int, folder: Location) -> None:
-    """Write sorted ranges with rising modification times, because a file stream takes the oldest first."""
-    table.repartitionByRange(files, *order).write.parquet(str(folder))
-    names = _range_files(folder)
-    first_second = int(time.time()) - len(names)
-    for offset, name in enumerate(names):
-        (folder / name).set_modified((first_second + offset) * 1000)
+def stamp_in_task_order(folder: Location) -> None:
+    """Give the files of one write modification times that rise with their task: a stream takes the oldest first."""
+    now = int(time.time() * 1000)
+    for offset, file in enumerate(_task_files(folder)):
+        file.set_modified(now + offset)
 
 
-def _range_files(folder: Location) -> list[str]:
-    parts = (name for name in folder.names() if name.startswith("part-"))
-    return sorted(parts, key=lambda name: int(name.split("-")[1]))
+def _task_files(folder: Location) -> list[Location]:
+    parents = [folder, *(folder / name for name in folder.names() if "=" in name)]
+    files = [(parent, name) for parent in parents for name in parent.names() if name.startswith("part-")]
+    return [parent / name for parent, name in sorted(files, key=lambda file: int(file[1].split("-")[1]))]
 
 
 @dataclass(frozen=True)

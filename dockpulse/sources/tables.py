@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dockpulse.columns import HISTORY_NUMBERS, WEATHER
 from dockpulse.session import tune_scans
 
+BATCH_SIZE_SETTING = "spark.dockpulse.maxBatchBytes"
+_DEFAULT_BATCH_BYTES = 64 << 20
+
 _MESSAGE = "topic string, message_key binary, payload binary, sent_at timestamp"
 _STATION_MESSAGE = f"message_id bigint, collector_id bigint, city_name string, {_MESSAGE}"
 
@@ -42,12 +45,17 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_as(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in ``folder``, with the declared schema of the table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(files_per_batch)).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(spark, files_per_batch)).parquet(folder)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How many stored bytes a stream takes at a time, so that neither state nor a retry grows with the backlog."""
+    return int(spark.conf.get(BATCH_SIZE_SETTING, str(_DEFAULT_BATCH_BYTES)))
 
 
-def batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    """The option that limits the batches of a file stream, if there is a limit."""
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def batch_limit(spark: SparkSession, files_per_batch: int | None = None) -> dict[str, int]:
+    """The option that limits the batches of a file stream to a number of files, or else to :func:`batch_bytes`."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes(spark)}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

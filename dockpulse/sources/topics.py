@@ -1,9 +1,10 @@
-"""Message topics, kept either in Kafka or in a folder.
+"""Message topics, kept in Kafka, in a folder, or as a dump of a broker's records.
 
-Both give messages the same columns: ``message_id``, ``collector_id``, ``city_name``, ``message_key``,
+All give messages the same columns: ``message_id``, ``collector_id``, ``city_name``, ``message_key``,
 ``payload``, ``sent_at``, ``topic``, and the ``feed`` and ``reason`` that explain a rejected one.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -11,13 +12,20 @@ from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from dockpulse.feeds import Feed
-from dockpulse.storage import refuse_stream_output
+from dockpulse.feeds import INFO_FEED, STATUS_FEED, Feed
+from dockpulse.sources.loads import Load
+from dockpulse.sources.replay import stamp_in_task_order
+from dockpulse.sources.tables import batch_limit
+from dockpulse.storage import Location
 
 _KAFKA_SCHEME = "kafka://"
+_RECORDS_PER_BATCH, _RECORDS_PER_TASK = 50_000, 2_000
 
+_RECORD = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+    "headers array<struct<key string, value binary>>"
+)
 _SCHEMA = (
     "message_id bigint, collector_id bigint, city_name string, message_key binary, payload binary, "
     "sent_at timestamp, feed string, reason string, topic string"
@@ -37,16 +45,17 @@ class MessageSource(Protocol):
 class Topics(MessageSource, Protocol):
     """A message source that can also be written to."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append a batch of messages, each to the topic it names."""
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of messages, each to the topic it names."""
+    def publish(self, messages: DataFrame, load: Load | None = None) -> None:
+        """Append messages, each to the topic it names. Topics that can tell take a repeated ``load`` only once."""
 
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics as Parquet folders ``topic=NAME`` under one root. A stream delivers to them exactly once."""
+    """Topics as Parquet folders ``topic=NAME`` under one root.
+
+    A stream takes files in the order of publication, a bounded number of bytes at a time. It counts the files of all
+    topics, which keeps the streams of a small and a large topic in step, so that neither piles up in a join's state.
+    """
 
     spark: SparkSession
     root: str
@@ -59,14 +68,39 @@ class FolderTopics:
         return self.read_all().where(F.col("topic") == feed.topic)
 
     def stream(self, feed: Feed) -> DataFrame:
-        return self.spark.readStream.schema(_SCHEMA).parquet(self.root).where(F.col("topic") == feed.topic)
+        return _stream_topic(self.spark, self.root, _SCHEMA, feed)
+
+    def publish(self, messages: DataFrame, load: Load | None = None) -> None:
+        def write(folder: str) -> None:
+            messages.write.parquet(folder, mode="append", partitionBy="topic")
+            stamp_in_task_order(Location(self.spark, folder))
+
+        delivery = load or Load(self.spark, uuid.uuid4().hex)
+        delivery.append(self.root, write)
+        if load is None:
+            delivery.retire()
+
+
+@dataclass(frozen=True)
+class StoredRecords:
+    """Parquet files with the columns of Kafka records, landing in time order. ``city`` is as for :func:`from_kafka`."""
+
+    spark: SparkSession
+    root: str
+    city: str | None = None
+    files_per_batch: int | None = None
+
+    def read(self, feed: Feed) -> DataFrame:
+        records = self.spark.read.schema(_RECORD).parquet(self.root)
+        return from_kafka(records.where(F.col("topic") == feed.topic), self.city)
+
+    def stream(self, feed: Feed) -> DataFrame:
+        return from_kafka(_stream_topic(self.spark, self.root, _RECORD, feed, self.files_per_batch), self.city)
 
-    def publish(self, messages: DataFrame) -> None:
-        refuse_stream_output(self.spark, self.root)
-        messages.write.parquet(self.root, mode="append", partitionBy="topic")
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.format("parquet").option("path", self.root).partitionBy("topic")
+def _stream_topic(spark: SparkSession, root: str, schema: str, feed: Feed, files: int | None = None) -> DataFrame:
+    rows = spark.readStream.schema(schema).options(**batch_limit(spark, files)).parquet(root)
+    return rows.where(F.col("topic") == feed.topic)
 
 
 @dataclass(frozen=True)
@@ -74,25 +108,26 @@ class KafkaTopics:
     """Topics on Kafka brokers, with delivery at least once. Needs Spark's Kafka connector.
 
     ``city`` tags the records of a producer that sends no ``city_name`` header. ``options`` go to the
-    connector, for instance ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
+    connector, for instance ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``. All messages of a feed share
+    one key, so they are spread by collector over the topics' number of ``partitions``.
     """
 
     spark: SparkSession
     servers: str
     city: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 1
 
     def read(self, feed: Feed) -> DataFrame:
         return from_kafka(self.spark.read.load(format="kafka", **self._subscription(feed)), self.city)
 
     def stream(self, feed: Feed) -> DataFrame:
-        return from_kafka(self.spark.readStream.load(format="kafka", **self._subscription(feed)), self.city)
-
-    def publish(self, messages: DataFrame) -> None:
-        to_kafka(messages).write.format("kafka").options(**self._connection()).save()
+        # Limits in proportion to the feeds' rates of polling keep their streams in step.
+        limit = {"maxOffsetsPerTrigger": str(_RECORDS_PER_BATCH * STATUS_FEED.poll_seconds // feed.poll_seconds)}
+        return from_kafka(self.spark.readStream.load(format="kafka", **limit | self._subscription(feed)), self.city)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return to_kafka(messages).writeStream.format("kafka").options(**self._connection())
+    def publish(self, messages: DataFrame, load: Load | None = None) -> None:
+        to_kafka(messages, self.partitions).write.format("kafka").options(**self._connection()).save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -102,13 +137,13 @@ class KafkaTopics:
             "subscribe": feed.topic,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
-            # A feed's messages share one key, and so one Kafka partition; this reads it with many tasks.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            # This reads even a single Kafka partition with many tasks.
+            "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
             **self._connection(),
         }
 
 
-def to_kafka(messages: DataFrame) -> DataFrame:
+def to_kafka(messages: DataFrame, partitions: int = 1) -> DataFrame:
     """Messages as Kafka records. Headers carry the other columns, since Spark cannot set a record's time."""
     values = {name: F.col(name) for name in ("message_id", "collector_id", "city_name", "feed", "reason")}
     values["sent_at_millis"] = F.unix_millis("sent_at")
@@ -117,20 +152,31 @@ def to_kafka(messages: DataFrame) -> DataFrame:
         for name, value in values.items()
     )
     return messages.select(
-        "topic", F.col("message_key").alias("key"), F.col("payload").alias("value"), F.array(*headers).alias("headers")
+        "topic",
+        F.pmod(F.hash("collector_id"), F.lit(partitions)).alias("partition"),
+        F.col("message_key").alias("key"),
+        F.col("payload").alias("value"),
+        F.array(*headers).alias("headers"),
     )
 
 
 def from_kafka(records: DataFrame, city: str | None = None) -> DataFrame:
-    """Kafka records as messages. Without headers, the offset, record time and ``city`` stand in."""
+    """Kafka records as messages. Without headers, the offset, record time and ``city`` stand in.
+
+    A station record that is left without a city fails the job, since it would silently match nothing.
+    """
 
     def header(name: str) -> Column:
         return F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"].cast("string")
 
+    cityless = F.when(
+        F.col("topic").isin(INFO_FEED.topic, STATUS_FEED.topic),
+        F.raise_error("a station record names no city: give the city of the deployment, for instance with --city"),
+    )
     return records.select(
         F.coalesce(header("message_id").try_cast("bigint"), "offset").alias("message_id"),
         F.zeroifnull(header("collector_id").try_cast("bigint")).alias("collector_id"),
-        F.coalesce(header("city_name"), F.lit(city)).alias("city_name"),
+        F.coalesce(header("city_name"), F.lit(city), cityless).alias("city_name"),
         F.col("key").alias("message_key"),
         F.col("value").alias("payload"),
         F.coalesce(F.timestamp_millis(header("sent_at_millis").try_cast("bigint")), "timestamp").alias("sent_at"),
@@ -141,8 +187,13 @@ def from_kafka(records: DataFrame, city: str | None = None) -> DataFrame:
 
 
 def open_topics(spark: SparkSession, address: str, city: str | None = None) -> Topics:
-    """The topics at ``kafka://host:port[,host:port...][?option=value&...]``, or else in the folder ``address``."""
+    """The topics at ``kafka://host:port[,host:port...][?option=value&...]``, or else in the folder ``address``.
+
+    The option ``partitions`` is that of :class:`KafkaTopics`; all others go to the connector.
+    """
     if address.startswith(_KAFKA_SCHEME):
         servers, _, options = address.removeprefix(_KAFKA_SCHEME).partition("?")
-        return KafkaTopics(spark, servers, city, dict(parse_qsl(options)))
+        settings = dict(parse_qsl(options))
+        partitions = int(settings.pop("partitions", 1))
+        return KafkaTopics(spark, servers, city, settings, partitions)
     return FolderTopics(spark, address)

@@ -12,7 +12,7 @@ from dockpulse.operators.reuse import materialise
 from dockpulse.operators.sequences import latest
 from dockpulse.operators.stations import latest_capacities, latest_readings
 from dockpulse.operators.utilisation import with_rate
-from dockpulse.sources.merged_table import MergedTable
+from dockpulse.sources.merged_table import MergedTable, hash_part
 from dockpulse.streaming.sinks import Run, merge_into_table
 
 _STATION_STATE = (
@@ -24,7 +24,7 @@ _CORRELATION = "city_name string, variable string, pairs bigint, last_hour times
 
 def station_state_table(spark: SparkSession, root: str) -> MergedTable:
     """Every station's latest reading and rate. The reading's id and position settle later ties."""
-    return MergedTable(spark, root, _STATION_STATE)
+    return MergedTable(spark, root, _STATION_STATE, part=hash_part("city_name"))
 
 
 def start_station_state(status: DataFrame, listings: DataFrame, root: str, run: Run) -> StreamingQuery:
@@ -39,12 +39,13 @@ def start_station_state(status: DataFrame, listings: DataFrame, root: str, run:
         newest = latest_readings(readings.unionByName(stored.select(*readings.columns)))
         return with_rate(newest.join(capacities, STATION, "left"))
 
-    return merge_into_table(decode_readings(status), station_state_table(status.sparkSession, root), keep_latest, run)
+    table = station_state_table(status.sparkSession, root)
+    return merge_into_table(decode_readings(status), table, keep_latest, run, shrink=latest_readings)
 
 
 def correlation_table(spark: SparkSession, root: str) -> MergedTable:
     """Each city's correlation of utilisation with every weather variable, over all history read so far."""
-    return MergedTable(spark, root, _CORRELATION)
+    return MergedTable(spark, root, _CORRELATION, part=hash_part("city_name"))
 
 
 def start_history_correlation(history: DataFrame, root: str, run: Run) -> StreamingQuery:

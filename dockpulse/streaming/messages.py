@@ -1,59 +1,34 @@
 """Publish responses as they are logged, and remove what is delivered twice."""
 
-from collections.abc import Iterator
-
-import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockpulse.feeds import LATENESS
 from dockpulse.operators.validation import route_responses
+from dockpulse.sources.loads import Load
 from dockpulse.sources.topics import Topics
-from dockpulse.streaming.sinks import Run, start
-
-
-def thin_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Of the rows with equal ``keys`` that a task reads close together, keep one. No state and no shuffle.
-
-    Spark's streaming ``dropDuplicates`` shuffles every row, so a storm of copies would all reach one task.
-    """
-
-    def thin(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        for batch in batches:
-            numbered = pyarrow.table(batch.select(keys)).append_column("row", [range(batch.num_rows)])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"]
-            yield batch.take(firsts.combine_chunks().sort())
+from dockpulse.streaming.sinks import Run, append_first_deliveries
 
-    return rows.mapInArrow(thin, rows.schema)
 
+def start_publishing(responses: DataFrame, topics: Topics, run: Run) -> StreamingQuery:
+    """Send every distinct response to its feed's topic, or to ``rejected`` with the reason.
 
-def first_deliveries(rows: DataFrame, key: str, time: str, horizon: str | None = None) -> DataFrame:
-    """Keep the first row of each ``key``, across batches and restarts.
-
-    By default every key is remembered and no row is ever too late. A ``horizon`` such as ``"7 days"``
-    bounds that state, at the price of dropping rows that lag further than that.
+    One query serves all four destinations, so they share a checkpoint and cannot disagree. A broker cannot be asked
+    what it holds, so the ids that were sent are filed by day in the table ``published`` beside the checkpoint.
     """
-    rows = thin_copies(rows, [key])
-    if horizon is None:
-        return rows.dropDuplicates([key])
-    return rows.withWatermark(time, horizon).dropDuplicatesWithinWatermark([key])
 
+    def publish(fresh: DataFrame, load: Load) -> DataFrame:
+        topics.publish(route_responses(fresh.repartitionByRange("fetched_at", "response_id")), load)
+        return fresh.select("response_id", "fetched_at").hint("rebalance")
 
-def start_publishing(responses: DataFrame, topics: Topics, run: Run, horizon: str | None = None) -> StreamingQuery:
-    """Send every distinct response to its feed's topic, or to ``rejected`` with the reason.
-
-    One query serves all four destinations, so they share a checkpoint and cannot disagree.
-    """
-    messages = first_deliveries(route_responses(responses), "message_id", "sent_at", horizon)
-    return start(responses.sparkSession, topics.writer(messages), run)
+    published = f"{run.checkpoint}/published"
+    return append_first_deliveries(responses, ["response_id"], "fetched_at", published, run, publish)
 
 
-def drop_resent_messages(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Keep one of the messages that are equal in collector, city, time and payload, whatever their ids.
+def start_dropping_resent(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
+    """Append one of the messages that are equal in collector, city, time and payload, whatever their ids.
 
-    State holds a digest in place of each payload, and only until the message's time is past the lateness.
+    The table holds a ``digest`` beside each payload, so later batches are checked without reading payloads.
     """
-    keys = ["collector_id", "city_name", "sent_at", "digest"]
-    digested = thin_copies(messages.withColumn("digest", F.unhex(F.sha2("payload", 256))), keys)
-    return digested.withWatermark("sent_at", lateness).dropDuplicates(keys).drop("digest")
+    digested = messages.withColumn("digest", F.unhex(F.coalesce(F.sha2("payload", 256), F.lit(""))))
+    return append_first_deliveries(digested, ["collector_id", "city_name", "digest"], "sent_at", path, run)

@@ -1,16 +1,19 @@
 """Score streams with a trained model."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.ml.forecasts import answer_requests, forecast_from_weather
 from dockpulse.ml.forest import UtilisationModel
 from dockpulse.operators.decoding import decode_observations
-from dockpulse.streaming.messages import first_deliveries
+from dockpulse.streaming.sinks import Run, append_first_deliveries
 
 
-def answers(model: UtilisationModel, requests: DataFrame, horizon: str | None = None) -> DataFrame:
-    """One answer per distinct request: its ``prediction``, or the ``bad_field`` that prevents one."""
-    return answer_requests(model, first_deliveries(requests, "request_id", "requested_at", horizon))
+def start_answering(model: UtilisationModel, requests: DataFrame, path: str, run: Run) -> StreamingQuery:
+    """Append one answer per distinct request: its ``prediction``, or the ``bad_field`` that prevents one."""
+    return append_first_deliveries(
+        requests, ["request_id"], "requested_at", path, run, lambda fresh, _: answer_requests(model, fresh)
+    )
 
 
 def weather_forecasts(model: UtilisationModel, weather: DataFrame) -> DataFrame:

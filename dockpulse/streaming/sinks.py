@@ -1,28 +1,36 @@
 """Start a stream against a sink, so that a restart neither loses nor repeats rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dockpulse.functions.times import utc_date
 from dockpulse.session import default_settings, small_table
 from dockpulse.sources.history_csv import write_daily_history
-from dockpulse.sources.loads import append_once
+from dockpulse.sources.loads import Load
 from dockpulse.sources.merged_table import MergedTable
 from dockpulse.storage import Location
 
+Step = Callable[[DataFrame], DataFrame]
+
 _QUERY_ID = "sql.streaming.queryId"
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 
-# State lives off the heap, and a batch uploads only what it changed.
+# State lives off the heap, and a batch uploads only what it changed. Stateful streams cannot coalesce partitions at
+# run time and each costs a commit per batch, so they get few unless the session asks for more.
 _STATE_DEFAULTS = {
+    "spark.sql.shuffle.partitions": "8",
     "spark.sql.streaming.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a mounted disk, Hadoop checksums files already, and Spark's usual manager starts processes to rename one.
-_MOUNTED_DISK_DEFAULTS = {
+# For sessions that keep checkpoints on a mounted disk: there Hadoop checksums files already, and Spark's usual
+# manager starts processes to rename one. The library never applies these by itself.
+MOUNTED_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
@@ -43,11 +51,7 @@ class Run:
 def start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
     """Start ``writer``. Settings that the session leaves open get defaults that suit stateful streams."""
     trigger = {"availableNow": True} if run.once else {"processingTime": run.every}
-    # Stateful streams cannot coalesce partitions at run time, and each one costs a commit per batch.
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **_STATE_DEFAULTS}
-    if Location(spark, run.checkpoint).uri.startswith("file:"):
-        defaults |= _MOUNTED_DISK_DEFAULTS
-    with default_settings(spark, defaults):
+    with default_settings(spark, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", run.checkpoint).trigger(**trigger).start()
 
 
@@ -56,46 +60,101 @@ def append_to_table(rows: DataFrame, path: str, run: Run) -> StreamingQuery:
     return start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), run)
 
 
-def append_to_history(
-    rows: DataFrame, root: str, run: Run, finish: Callable[[DataFrame], DataFrame] | None = None
+def for_each_load(
+    rows: DataFrame, handle: Callable[[DataFrame, int, Load], None], run: Run, mode: str = "append"
 ) -> StreamingQuery:
+    """Hand every batch to ``handle``, with its number and a load that is the same if the batch is repeated.
+
+    A batch that follows proves that the one before it is in the checkpoint, so that one's records are then retired.
+    """
+    spark, unretired = rows.sparkSession, []
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        while unretired:
+            unretired.pop().retire()
+        load = Load(spark, f"{spark.sparkContext.getLocalProperty(_QUERY_ID)}/{number}")
+        handle(_in_session(spark, batch), number, load)
+        unretired.append(load)
+
+    return start(spark, rows.writeStream.outputMode(mode).foreachBatch(run_batch), run)
+
+
+def append_to_history(rows: DataFrame, root: str, run: Run, finish: Step | None = None) -> StreamingQuery:
     """Append a stream of history rows, or what ``finish`` makes of each batch, to the daily folders of ``root``.
 
     Unlike Spark's file sink this leaves plain files, few per batch, so any tool can read the folders and a
     backfill can add to them. ``finish`` may read its batch more than once.
     """
-    spark = rows.sparkSession
 
     def write(batch: DataFrame, folder: str) -> None:
         if finish is None:
             write_daily_history(batch, folder)
             return
-        try:
-            if batch.persist().count():
+        with _cached(batch):
+            if batch.count():
                 write_daily_history(finish(batch), folder)
-        finally:
-            batch.unpersist()
 
-    def append(batch: DataFrame, number: int) -> None:
-        load = f"{spark.sparkContext.getLocalProperty(_QUERY_ID)}/{number}"
-        append_once(spark, root, load, lambda folder: write(_in_session(spark, batch), folder))
+    return for_each_load(rows, lambda batch, _, load: load.append(root, lambda folder: write(batch, folder)), run)
 
-    return start(spark, rows.writeStream.foreachBatch(append), run)
+
+def append_by_day(rows: DataFrame, time: str, path: str, load: Load) -> None:
+    """Add rows to a Parquet table that is partitioned by the UTC ``day`` of their ``time``."""
+    dated = rows.withColumn("day", utc_date(time))
+    load.append(path, lambda folder: dated.write.parquet(folder, mode="append", partitionBy="day"))
+
+
+def append_first_deliveries(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    path: str,
+    run: Run,
+    finish: Callable[[DataFrame, Load], DataFrame] = lambda fresh, load: fresh,
+) -> StreamingQuery:
+    """Append one row per non-null ``keys``, or what ``finish`` makes of it with keys and time, to a table by day.
+
+    Copies of a row share its ``time``, so a batch is checked against the table's keys for its own days only. There is
+    no other state, no copy comes too late to be noticed, and a storm of copies shrinks before it is shuffled.
+    """
+    spark, identity = rows.sparkSession, [*keys, time]
+    Location(spark, path).make_folder()
+
+    def append(batch: DataFrame, _: int, load: Load) -> None:
+        with _cached(batch):
+            days = [row[0] for row in batch.select(utc_date(time)).distinct().collect()]
+            stored = spark.read.schema(f"{batch.select(identity).schema.toDDL()}, day date").parquet(path)
+            fresh = batch.dropDuplicates(identity).join(stored.where(F.col("day").isin(days)), identity, "anti")
+            with _cached(fresh):
+                append_by_day(finish(fresh.select(*rows.columns), load), time, path, load)
+
+    return for_each_load(rows, append, run)
 
 
 def merge_into_table(
-    rows: DataFrame, table: MergedTable, combine: Callable[[DataFrame, DataFrame], DataFrame], run: Run
+    rows: DataFrame,
+    table: MergedTable,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    run: Run,
+    shrink: Step = lambda batch: batch,
 ) -> StreamingQuery:
-    """Merge the new or changed rows of every batch into ``table``.
+    """Merge the new or changed rows of every batch, after ``shrink``, into the parts of ``table`` that they touch.
 
     A batch can be delivered again after a failure, so ``combine`` must not mind seeing the same rows twice.
     """
-    spark = rows.sparkSession
 
-    def merge(batch: DataFrame, _: int) -> None:
-        table.merge(_in_session(spark, batch), combine)
+    def merge(batch: DataFrame, number: int, load: Load) -> None:
+        with _cached(shrink(batch)) as changed:
+            table.merge(changed, combine)
+
+    return for_each_load(rows, merge, run, mode="update")
+
 
-    return start(spark, rows.writeStream.outputMode("update").foreachBatch(merge), run)
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:

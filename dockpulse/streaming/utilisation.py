@@ -9,18 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockpulse.columns import CITY_HOUR, HISTORY, STATION, UTILISATION, WEATHER
+from dockpulse.columns import CITY_HOUR, HISTORY, UTILISATION, WEATHER
 from dockpulse.feeds import INFO_FEED, LATENESS, STATUS_FEED, WEATHER_FEED
-from dockpulse.operators.decoding import decode_capacities, decode_observations, decode_readings
+from dockpulse.operators.decoding import decode_observations, decode_readings
 from dockpulse.operators.stations import distinct_listings
-from dockpulse.operators.utilisation import ONE_HOUR, rate_statistics, station_utilisation, station_utilisation_by_poll
-from dockpulse.session import default_settings
+from dockpulse.operators.utilisation import ONE_HOUR, rate_statistics, station_utilisation
 from dockpulse.sources.topics import MessageSource
 from dockpulse.streaming.live_summary import closed_hours, summarise_closed_hours
-from dockpulse.streaming.sinks import Run, append_to_history, append_to_table
-
-# Counting the rows in state for progress reports costs a lookup per write, and the station join writes a lot.
-_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+from dockpulse.streaming.sinks import Run, append_to_history
 
 
 def hourly_utilisation(status: DataFrame, listings: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -47,21 +43,6 @@ def start_history(source: MessageSource, root: str, run: Run, live_stations: boo
     return append_to_history(hourly_summary(status, weather, distinct_listings(source.read(INFO_FEED))), root, run)
 
 
-def station_join(status: DataFrame, info: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Each reading, as soon as both have arrived, rated against every listing of the poll that it belongs to."""
-    ids = {"message_id": "info_message_id", "position": "info_position"}
-    listings = decode_capacities(info, lateness).withColumnsRenamed(ids)
-    return station_utilisation_by_poll(decode_readings(status, lateness), listings).select(
-        *ids, *ids.values(), *STATION, "status_timestamp", "capacity", "utilization_rate"
-    )
-
-
-def start_station_rates(rates: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Append the result of :func:`station_join` to a Parquet table."""
-    with default_settings(rates.sparkSession, _UNCOUNTED_STATE):
-        return append_to_table(rates, path, run)
-
-
 def _hourly_statistics(rated: DataFrame) -> DataFrame:
     hours = rated.groupBy("city_name", F.window("status_timestamp", ONE_HOUR))
     return hours.agg(F.count("*").alias("readings"), *rate_statistics())

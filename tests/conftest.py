@@ -9,6 +9,7 @@ from dockpulse.ml.features import Examples, same_hour_examples
 from dockpulse.ml.forest import ForestSettings, UtilisationModel, train_forest
 from dockpulse.session import build_session
 from dockpulse.sources.tables import SCHEMAS, table_path
+from dockpulse.streaming.sinks import MOUNTED_DISK_SETTINGS
 from tests.builders import history, learnable_rows, write_rows
 from tests.odd_tables import write_odd_tables
 
@@ -25,20 +26,26 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("dockpulse tests", settings)
+    session = build_session("dockpulse tests", settings | MOUNTED_DISK_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+def _stored_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

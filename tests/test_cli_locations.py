@@ -21,7 +21,7 @@ _COMMANDS = {
     "train-cities": ("--history {usage_history} --format parquet --models {out}", "coefficients"),
     "advise": ("--model {model} --tables {tables} --lowest 30 --highest 60 --output {out}", "moves"),
     "check-model": ("--model {model} --tables {tables} --output {out}", ""),
-    "stream-publish": ("--responses {api_responses} --topics {out} --horizon '1 day' {once}", ""),
+    "stream-publish": ("--responses {api_responses} --topics {out} {once}", ""),
     "stream-utilisation": ("--tables {tables} --output {out} {once}", ""),
     "stream-rates": ("--tables {tables} --output {out} {once}", ""),
     "stream-deduplicate": ("--tables {tables} --output {out} {once}", ""),

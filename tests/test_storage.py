@@ -90,7 +90,15 @@ def test_a_date_filter_opens_only_its_own_folder(spark, tmp_path):
     assert_rows(one_day.select("city_name"), [("Alpha",)])
 
 
-def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
+def test_all_readers_of_daily_files_agree_on_headers_and_blank_lines(spark, tmp_path):
+    files = {"date=20240108/a.csv": "\n,A\n,B\n", "date=20240108/b.csv": csv_text(",C", "\t", " ", ",D")}
+    packed = small_table(spark, list(files.items()), "file_path string, file_text string")
+    root = write_files(tmp_path, files)
+    for rows in (history_csv.parse_daily_files(packed), history_csv.read_daily_history(spark, root)):
+        assert_rows(rows.select("city_name"), list(zip("ABCD")))
+
+
+def test_lines_keep_their_order_in_a_file_that_is_larger_than_a_split(spark, tmp_path):
     root = write_files(tmp_path, {"date=20240108/a.csv": csv_text(*(f",Alpha,{index}" for index in range(500)))})
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
@@ -153,3 +161,10 @@ def test_kafka_records_without_headers_take_offset_time_and_city(spark):
     assert_rows(topics.from_kafka(records, "Alpha"), [expected])
     assert topics.open_topics(spark, "kafka://a:1,b:2", "Alpha") == topics.KafkaTopics(spark, "a:1,b:2", "Alpha")
     assert topics.open_topics(spark, "kafka://a:1?maxOffsetsPerTrigger=9").options == {"maxOffsetsPerTrigger": "9"}
+
+
+def test_the_collectors_of_one_feed_are_spread_over_the_partitions(spark):
+    logged = [response(n, "weather", weather_json()) | {"collector_id": n} for n in range(40)]
+    kafka = topics.open_topics(spark, "kafka://a:1?partitions=3")
+    records = topics.to_kafka(route_responses(table(spark, "api_responses", logged)), kafka.partitions)
+    assert_rows(records.select("key", "partition").distinct(), [(b"weather", n) for n in range(3)])

@@ -1,6 +1,7 @@
 """Streams under late data and restarts. Every step delivers some rows and restarts the query from its checkpoint."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 from statistics import mean, stdev
@@ -11,18 +12,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.columns import MEAN_UTILISATION, UTILISATION
-from dockpulse.feeds import WEATHER_FEED
+from dockpulse.feeds import INFO_FEED, STATUS_FEED, WEATHER_FEED
+from dockpulse.jobs.ingestion import publish_responses
 from dockpulse.ml.forecasts import answer_requests
 from dockpulse.operators.history import type_stored_history
 from dockpulse.operators.joins import BROADCAST_LIMIT_SETTING
 from dockpulse.plans import streams, streams_sql, summaries_sql
-from dockpulse.session import default_settings
+from dockpulse.session import default_settings, small_table
 from dockpulse.sources.history_csv import read_daily_history, stream_daily_history, write_daily_history
+from dockpulse.sources.merged_table import MergedTable
 from dockpulse.sources.replay import BY_TIME, replay_table
-from dockpulse.sources.tables import read_table, stream_as
-from dockpulse.sources.topics import FolderTopics
+from dockpulse.sources.tables import BATCH_SIZE_SETTING, read_table, stream_as
+from dockpulse.sources.topics import FolderTopics, StoredRecords
 from dockpulse.storage import Location
-from dockpulse.streaming import live_summary, live_tables, messages, predictions, utilisation
+from dockpulse.streaming import live_summary, live_tables, messages, predictions, station_rates, utilisation
 from dockpulse.streaming.sinks import Run, append_to_history, append_to_table, start
 from tests.builders import (
     at,
@@ -82,6 +85,14 @@ def _finish(query: StreamingQuery) -> int:
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
+def _forget_last_commit(run: Run) -> None:
+    """Leave the checkpoint as a crash just before the end of the last batch would."""
+    commits = Path(run.checkpoint, "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def _listed(clock: str, capacity: int) -> dict:
     return message(0, at(clock), stations_json(listing("A", capacity)))
 
@@ -195,37 +206,34 @@ def test_live_hours_count_every_copy_and_reach_back_to_the_last_list(spark, inbo
 
 def test_a_listing_is_valid_for_less_than_five_minutes_also_across_slots_and_restarts(spark, inbox, run, output):
     status, info = inbox("station_status_feed"), inbox("station_info_feed")
-    pairs = utilisation.station_join(status.stream, info.stream).select("status_timestamp", "capacity")
+
+    def work_off() -> int:
+        _finish(station_rates.start_station_rates(status.stream, info.stream, output, run))
+        return MergedTable(spark, f"{run.checkpoint}/held", station_rates.HELD_MESSAGES).read().count()
 
     info.deliver(_listed("09:58", 10))
     status.deliver(_polled("09:57:59.999", 1), _polled("09:58", 1), _polled("10:03", 1))
-    _finish(append_to_table(pairs, output, run))
-    info.deliver(_listed("10:02", 20))
-    status.deliver(_polled("10:02:59.999", 1))
-    _finish(append_to_table(pairs, output, run))
-    info.deliver(_listed("15:00", 20))
-    status.deliver(_polled("15:05", 1))
-    assert _finish(append_to_table(pairs, output, run)) == 2
+    work_off()
+    info.deliver(_listed("10:02", 20), _listed("15:00", 20))
+    status.deliver(_polled("10:02:59.999", 1), _polled("15:05", 1))
+    work_off()
+    _forget_last_commit(run)
+    work_off()
+    status.deliver(message(0, at("15:06"), None))
+    assert work_off() == 2
     expected = [("09:58", 10), ("10:02:59.999", 10), ("10:02:59.999", 20), ("10:03", 20)]
-    assert_rows(spark.read.parquet(output), [(at(clock), capacity) for clock, capacity in expected])
+    pairs = spark.read.parquet(output).select("status_timestamp", "capacity")
+    assert_rows(pairs, [(at(clock), capacity) for clock, capacity in expected])
 
 
-def test_resent_messages_are_dropped_after_a_restart_and_then_forgotten(spark, inbox, run, output):
+def test_resent_messages_are_dropped_after_a_restart_without_any_state(spark, inbox, run, output):
     status = inbox("station_status_feed")
-    kept = messages.drop_resent_messages(status.stream).select("sent_at", "payload")
-
     status.deliver(*(message(index, at("10:00"), text) for index, text in enumerate(["a", "a", None, ""])))
-    _finish(append_to_table(kept, output, run))
+    _finish(messages.start_dropping_resent(status.stream, output, run))
     status.deliver(message(5, at("10:00"), "a"), message(6, at("10:00"), None), message(7, at("12:00"), "a"))
-    assert _finish(append_to_table(kept, output, run)) == 1
+    assert _finish(messages.start_dropping_resent(status.stream, output, run)) == 0
     expected = [(at("10:00"), b"a"), (at("10:00"), None), (at("10:00"), b""), (at("12:00"), b"a")]
-    assert_rows(spark.read.parquet(output), expected)
-
-
-def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark):
-    rows = spark.range(0, 3000, numPartitions=3).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
-    kept = [(index, index) for index in range(3000) if index % 3] + [(index, None) for index in (0, 1002, 2001)]
-    assert_rows(messages.thin_copies(rows, ["key"]), kept)
+    assert_rows(spark.read.parquet(output).select("sent_at", "payload"), expected)
 
 
 def test_each_response_is_published_once_and_the_topic_can_be_streamed(spark, inbox, run, output, tmp_path):
@@ -241,11 +249,58 @@ def test_each_response_is_published_once_and_the_topic_can_be_streamed(spark, in
     assert_rows(spark.read.parquet(f"{tmp_path}/copy").select("message_id"), [(1,), (3,)])
 
 
-def test_a_horizon_bounds_the_remembered_ids(spark, inbox, run, output):
-    log = inbox("api_responses")
-    log.deliver(*(response(hour, "weather", None, clock=f"{hour}:00") for hour in (10, 10, 11, 20)))
-    assert _finish(messages.start_publishing(log.stream, FolderTopics(spark, output), run, horizon="1 hour")) == 1
-    assert FolderTopics(spark, output).read_all().count() == 3
+def test_a_copy_that_comes_days_later_or_in_a_repeated_batch_is_not_published_again(spark, inbox, run, output):
+    log, topics = inbox("api_responses"), FolderTopics(spark, output)
+    first, later, last = (response(day, "weather", None) | {"fetched_at": at("10:00", day)} for day in (0, 30, 31))
+    for delivery in ([first] * 500, [later], [first, last]):
+        log.deliver(*delivery)
+        assert _finish(messages.start_publishing(log.stream, topics, run)) == 0
+    _forget_last_commit(run)
+    _finish(messages.start_publishing(log.stream, topics, run))
+    assert_rows(topics.read_all().select("message_id"), [(0,), (30,), (31,)])
+
+
+def test_a_backlog_of_topics_runs_in_bounded_batches_and_loses_nothing(spark, run, output, tmp_path):
+    polls = [("station_status", stations_json(reading("A", n % 12)), timedelta(minutes=5 * n)) for n in range(12 * 48)]
+    polls += [("weather", weather_json(), timedelta(hours=n, minutes=30)) for n in range(48)]
+    polls += [("station_information", stations_json(listing("A", 100)), timedelta())]
+    logged = [response(n, *poll) | {"fetched_at": at("00:00") + time} for n, (*poll, time) in enumerate(polls[::-1])]
+    topics = FolderTopics(spark, f"{tmp_path}/topics")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        publish_responses(table(spark, "api_responses", logged), topics)
+    with default_settings(spark, {BATCH_SIZE_SETTING: str(Location(spark, topics.root).size() // 4)}):
+        query = utilisation.start_history(topics, output, run)
+    _finish(query)
+
+    hours = [(at("00:00") + timedelta(hours=n), 5.5) for n in range(47)]
+    assert_rows(read_daily_history(spark, output).select("timestamp", MEAN_UTILISATION), hours)
+    state = [sum(operator.numRowsTotal for operator in progress.stateOperators) for progress in query.recentProgress]
+    assert len(state) > 4 and max(state) < 48
+    assert len(list(Path(output).glob("_loads/*/*"))) == 1
+
+
+def test_bare_records_give_the_summary_if_they_are_told_their_city(spark, run, output, tmp_path):
+    sent = [(INFO_FEED, _listed("09:00", 10))]
+    sent += [(STATUS_FEED, _polled(clock, 4)) for clock in ("10:05", "11:30")]
+    sent += [(WEATHER_FEED, _observed(clock)) for clock in ("10:10", "11:30")]
+    rows = [(None, row["payload"], feed.topic, 0, offset, row["sent_at"]) for offset, (feed, row) in enumerate(sent)]
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    small_table(spark, rows, schema).write.parquet(root := f"{tmp_path}/records")
+
+    with pytest.raises(Exception, match="names no city"):
+        utilisation.start_history(StoredRecords(spark, root), output, run)
+    _finish(utilisation.start_history(StoredRecords(spark, root, "Alpha"), output, run))
+    stored = read_daily_history(spark, output).select("timestamp", "city_name", MEAN_UTILISATION)
+    assert_rows(stored, [(at("10:00"), "Alpha", 40.0)])
+
+
+def test_changing_one_station_rewrites_one_part(inbox, run, output, listed):
+    status = inbox("station_status_feed")
+    for cities in (range(40), [7]):
+        status.deliver(*(_polled("12:00", 5) | {"city_name": f"City {n}"} for n in cities))
+        _finish(live_tables.start_station_state(status.stream, listed, output, run))
+    first, second = (len(list(version.glob("part=*"))) for version in sorted(Path(output).glob("version=*")))
+    assert first > 8 and second == 1
 
 
 def test_neither_a_late_message_nor_a_replay_changes_a_station(spark, inbox, run, output, listed, tmp_path):
@@ -267,7 +322,8 @@ def test_correlations_grow_without_reading_old_files_again(spark, run, output, t
         root = write_files(tmp_path / "daily", {f"date=20240108/{name}.csv": csv_text(*lines)})
         query = live_tables.start_history_correlation(stream_daily_history(spark, root), output, run)
         _finish(query)
-        assert sum(progress.numInputRows for progress in query.recentProgress) == len(pairs)
+        files_read = sum(progress.numInputRows for progress in query.recentProgress)
+        assert files_read == 1
     stored = live_tables.correlation_table(spark, output).read().select("variable", "pairs", "correlation")
     assert_rows(stored, [("temperature", 3, 0.5), ("wind_speed", 3, None)])
 
@@ -277,8 +333,9 @@ def test_streamed_answers_equal_batch_answers(spark, inbox, run, output, model):
     requests = inbox("prediction_requests")
     for delivery in (asked[:2], asked):
         requests.deliver(*delivery)
-        _finish(append_to_table(predictions.answers(model, requests.stream), output, run))
-    assert_rows(spark.read.parquet(output), rows_of(answer_requests(model, table(spark, "prediction_requests", asked))))
+        _finish(predictions.start_answering(model, requests.stream, output, run))
+    in_batch = answer_requests(model, table(spark, "prediction_requests", asked))
+    assert_rows(spark.read.parquet(output).drop("day"), rows_of(in_batch))
 
 
 def test_a_timed_stream_runs_until_it_is_stopped(spark, inbox, output, model, tmp_path):
