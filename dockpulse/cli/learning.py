@@ -5,16 +5,20 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.cli.options import MODEL, Commands, message_options, message_source, optional, required
+from dockpulse.cli.options import DAILY_HISTORY, MODEL, Commands, message_options, message_source, optional, required
 from dockpulse.columns import WEATHER
-from dockpulse.jobs import learning, operations
+from dockpulse.feeds import INFO_FEED, STATUS_FEED
+from dockpulse.jobs import learning, operations, retraining
 from dockpulse.jobs.history_upkeep import TrainingHistory
 from dockpulse.ml.advice import STANDARD_SERVICE, ServiceLevel, advised_moves
-from dockpulse.ml.city_models import train_city_models
+from dockpulse.ml.city_models import CityModels, train_city_models
 from dockpulse.ml.features import same_hour_examples, with_content_ids
 from dockpulse.ml.forest import STANDARD_FOREST, ForestSettings, UtilisationModel, tune_forest
+from dockpulse.ml.local_time import city_zones
+from dockpulse.operators.decoding import decode_readings
 from dockpulse.operators.history import type_stored_history
 from dockpulse.operators.requests import type_requests
+from dockpulse.operators.stations import distinct_listings
 from dockpulse.sources.history_csv import read_daily_history, read_history
 from dockpulse.sources.tables import read_as, write_table
 
@@ -43,6 +47,10 @@ def _history_options(parser: ArgumentParser) -> None:
 
 def _training_options(parser: ArgumentParser) -> None:
     _history_options(parser)
+    _forest_options(parser)
+
+
+def _forest_options(parser: ArgumentParser) -> None:
     parser.add_argument("--trees", type=int, default=STANDARD_FOREST.num_trees, help="number of trees")
     parser.add_argument("--depth", type=int, default=STANDARD_FOREST.max_depth, help="greatest depth of a tree")
 
@@ -55,11 +63,13 @@ def _history(spark: SparkSession, options: Namespace) -> DataFrame:
     _training_options,
     _NEW_MODEL,
     optional("--scored", "new Parquet table for the predictions and errors on both splits"),
+    optional("--zones-from", "Parquet table of weather messages; the calendar then follows each city's wall clock"),
 )
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train the utilisation forest and save it with its fill values and scales."""
     settings = ForestSettings(options.trees, options.depth)
-    _, scored = learning.train_model(_history(spark, options), options.model, settings)
+    zones = city_zones(read_as(spark, options.zones_from, "weather_feed")) if options.zones_from else None
+    _, scored = learning.train_model(_history(spark, options), options.model, settings, zones)
     if options.scored:
         scored.write.parquet(options.scored)
 
@@ -78,11 +88,40 @@ def train_cities(spark: SparkSession, options: Namespace) -> None:
     train_city_models(same_hour_examples(_history(spark, options))).save(options.models)
 
 
-@COMMANDS.taking(MODEL, _REQUESTS, required("--output", "new folder for predictions and invalid_requests"))
+@COMMANDS.taking(
+    MODEL,
+    DAILY_HISTORY,
+    required("--table", "the output of merge-history, into which the daily files are merged"),
+    required("--output", "new folder for both models' predictions and metrics"),
+    _forest_options,
+)
+def retrain(spark: SparkSession, options: Namespace) -> None:
+    """Train again with the new daily files, and replace the model if that does better on the newest hours."""
+    history, daily_rows = TrainingHistory(spark, options.table), read_daily_history(spark, options.history)
+    settings = ForestSettings(options.trees, options.depth)
+    trial = retraining.retrain_and_promote(history, daily_rows, options.model, options.output, settings)
+    print("kept the serving model" if trial.where("promoted").isEmpty() else "promoted the new model")
+
+
+@COMMANDS.taking(message_options, required("--output", "new folder for the model, forecasts and metrics"))
+def forecast_stations(spark: SparkSession, options: Namespace) -> None:
+    """Forecast every station's next hour, and test that on the most recent hours."""
+    source = message_source(spark, options)
+    readings, listings = decode_readings(source.read(STATUS_FEED)), distinct_listings(source.read(INFO_FEED))
+    learning.forecast_stations(readings, listings, options.output)
+
+
+@COMMANDS.taking(
+    MODEL,
+    optional("--models", "folder of city models, which then answer for their own cities"),
+    _REQUESTS,
+    required("--output", "new folder for predictions and invalid_requests"),
+)
 def predict(spark: SparkSession, options: Namespace) -> None:
     """Answer a table of prediction requests from a saved model."""
     requests = read_as(spark, options.requests, "prediction_requests")
-    learning.predict_requests(UtilisationModel.load(spark, options.model), requests, options.output)
+    cities = CityModels.load(spark, options.models) if options.models else None
+    learning.predict_requests(UtilisationModel.load(spark, options.model), requests, options.output, cities)
 
 
 @COMMANDS.taking(_training_options, _REQUESTS, required("--output", "new folder for the model, reports and answers"))
@@ -95,7 +134,7 @@ def learn(spark: SparkSession, options: Namespace) -> None:
 
 @COMMANDS.taking(
     MODEL,
-    required("--time", "the hour to predict, as yyyy-MM-dd HH:mm:ss in UTC", dest="timestamp_text"),
+    required("--time", "yyyy-MM-dd HH:mm:ss in UTC, or local if the model has time zones", dest="timestamp_text"),
     required("--temperature", "in kelvin"),
     required("--wind-speed", "in m/s"),
     required("--precipitation", "in mm"),
@@ -104,7 +143,8 @@ def learn(spark: SparkSession, options: Namespace) -> None:
 def ask(spark: SparkSession, options: Namespace) -> None:
     """Print a saved model's prediction for one hour and its weather."""
     request = spark.range(1).withColumns({name: F.lit(getattr(options, name)) for name in ("timestamp_text", *WEATHER)})
-    answer = UtilisationModel.load(spark, options.model).predict(type_requests(request, strict=True)).first()
+    model = UtilisationModel.load(spark, options.model).for_typed_times()
+    answer = model.predict(type_requests(request, strict=True)).first()
     print(f"predicted utilisation at {options.timestamp_text}: {answer.prediction:.2f}%")
 
 

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.functions.times import hour_start
+from dockpulse.ml.city_models import CityModels
 from dockpulse.ml.features import same_hour_examples
+from dockpulse.ml.forecasts import first_held_out_time
 from dockpulse.ml.forest import STANDARD_FOREST, ForestSettings, UtilisationModel, evaluate, train_forest
+from dockpulse.ml.station_forecast import StationForecast, fit_station_forecast, station_hours
 from dockpulse.operators.history import impute_weather
-from dockpulse.operators.metrics import RUNNING_METRICS, prediction_errors, running_metrics
+from dockpulse.operators.metrics import RUNNING_METRICS, prediction_errors, regression_metrics, running_metrics
 from dockpulse.operators.profiling import correlation_matrix, histogram, kernel_density
 from dockpulse.operators.requests import type_requests
 from dockpulse.operators.reuse import materialise
@@ -15,13 +19,13 @@ from dockpulse.sources.tables import write_table
 
 
 def train_model(
-    history: DataFrame, model_path: str, settings: ForestSettings = STANDARD_FOREST
+    history: DataFrame, model_path: str, settings: ForestSettings = STANDARD_FOREST, zones: DataFrame | None = None
 ) -> tuple[UtilisationModel, DataFrame]:
-    """Train on a random 80% of a typed history and save the model in a new folder.
+    """Train on a random 80% of a typed history, in UTC or the cities' ``zones``, and save the model in a new folder.
 
     Returns the model, and the rows of both splits with their predictions and errors.
     """
-    examples = same_hour_examples(history)
+    examples = same_hour_examples(history, zones)
     model = train_forest(examples, settings)
     model.save(history.sparkSession, model_path)
     return model, prediction_errors(model.predict(examples.rows))
@@ -33,18 +37,43 @@ def learning_curves(scored: DataFrame) -> DataFrame:
     return curves.select("row_id", "split", "position", "label", "prediction", *RUNNING_METRICS)
 
 
-def predict_requests(model: UtilisationModel, requests: DataFrame, output: str) -> DataFrame:
+def predict_requests(
+    model: UtilisationModel, requests: DataFrame, output: str, cities: CityModels | None = None
+) -> DataFrame:
     """Answer each distinct valid request in the table ``predictions`` under ``output``, and return it.
 
-    The others go to ``invalid_requests`` beside it, each with the ``bad_field`` that is the reason.
+    The others go to ``invalid_requests`` beside it, each with the ``bad_field`` that is the reason. With ``cities``,
+    a city's own model answers where there is one, and the column ``model`` says ``city`` or ``shared``.
     """
     typed = type_requests(requests.distinct())
     is_valid = F.col("bad_field").isNull()
     typed.where(~is_valid).write.parquet(f"{output}/invalid_requests")
-    answers = model.predict(typed.where(is_valid)).select("request_id", "city_name", "timestamp", "prediction")
+    asked = ["request_id", "city_name", "timestamp"]
+    answers = model.for_typed_times().predict(typed.where(is_valid))
+    if cities is None:
+        return write_table(answers.select(*asked, "prediction"), f"{output}/predictions")
+
+    both = cities.predict(answers.withColumnRenamed("prediction", "shared"), keep_unknown=True)
+    source = F.when(F.col("prediction").isNull(), "shared").otherwise("city").alias("model")
+    answers = both.select(*asked, source, F.coalesce("prediction", "shared").alias("prediction"))
     return write_table(answers, f"{output}/predictions")
 
 
+def forecast_stations(readings: DataFrame, listings: DataFrame, output: str) -> DataFrame:
+    """Fit the station forecast to the earliest four fifths of the hours, and return its forecasts for the others.
+
+    Under ``output`` it stores the ``model``, those ``forecasts``, and their ``metrics`` where the truth is known.
+    """
+    spark, hours = readings.sparkSession, materialise(station_hours(readings, listings))
+    first_tested = first_held_out_time(hours)
+    fit_station_forecast(hours.where(hour_start("timestamp", 1) < first_tested)).save(spark, f"{output}/model")
+    tested = StationForecast.load(spark, f"{output}/model").predict(hours.where(F.col("timestamp") >= first_tested))
+    forecasts = write_table(tested, f"{output}/forecasts")
+    known = forecasts.withColumnRenamed("next_rate", "label").where(F.col("label").isNotNull())
+    regression_metrics(known).write.parquet(f"{output}/metrics")
+    return forecasts
+
+
 def train_and_predict(
     history: DataFrame, requests: DataFrame, output: str, settings: ForestSettings = STANDARD_FOREST
 ) -> DataFrame:

@@ -52,11 +52,15 @@ class CityModels:
     coefficients: DataFrame
     fills: Fills
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` to rows with a city, a ``timestamp`` and weather. Cities without a model drop out."""
+    def predict(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
+        """Add ``prediction`` to rows with a city, a ``timestamp`` and weather.
+
+        Cities without a model drop out, or with ``keep_unknown`` get null.
+        """
         inputs = with_features(rows.select(F.struct("*").alias("row"), "city_name", "timestamp", *WEATHER), self.fills)
         prediction = sum(term * F.col("coefficients")[index] for index, term in enumerate(_terms(self.fills)))
-        return lookup_join(inputs, self.coefficients, ["city_name"]).select("row.*", prediction.alias("prediction"))
+        joined = lookup_join(inputs, self.coefficients, ["city_name"], "left" if keep_unknown else "inner")
+        return joined.select("row.*", prediction.alias("prediction"))
 
     def save(self, path: str) -> None:
         """Store the models, one row per city, in a new folder."""

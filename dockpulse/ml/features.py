@@ -18,10 +18,14 @@ Fills = dict[str, float | None]
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled rows with their ``split``, and the values that fill the weather they lack."""
+    """Labelled rows with their ``split``, and the values that fill the weather they lack.
+
+    With the ``zones`` of :mod:`dockpulse.ml.local_time`, a forest learns their calendar by the wall clock, not in UTC.
+    """
 
     rows: DataFrame
     fills: Fills
+    zones: DataFrame | None = None
 
     @property
     def training(self) -> DataFrame:
@@ -52,10 +56,10 @@ def with_content_ids(history: DataFrame) -> DataFrame:
     return history.withColumn("row_id", F.xxhash64(*HISTORY))
 
 
-def same_hour_examples(history: DataFrame) -> Examples:
+def same_hour_examples(history: DataFrame, zones: DataFrame | None = None) -> Examples:
     """Examples that pair an hour's weather with the same hour's utilisation, split at random."""
     rows = labelled(history).select("row_id", "timestamp", "city_name", *WEATHER, "label")
-    return Examples(split_train_validation(rows), fill_values(history))
+    return Examples(split_train_validation(rows), fill_values(history), zones)
 
 
 def with_features(rows: DataFrame, fills: Fills) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.columns import CITY_HOUR, MEAN_UTILISATION, WEATHER
@@ -24,7 +24,8 @@ def answer_requests(model: UtilisationModel, requests: DataFrame) -> DataFrame:
     stand_in = F.coalesce("timestamp", "requested_at")
     scorable = typed.withColumns({"asked_for": F.col("timestamp"), "timestamp": stand_in})
     return (
-        model.predict(scorable)
+        model.for_typed_times()
+        .predict(scorable)
         .withColumn("timestamp", F.col("asked_for"))
         .select(*typed.columns, F.when(F.col("bad_field").isNull(), F.col("prediction")).alias("prediction"))
     )
@@ -44,6 +45,13 @@ def summary_errors(model: UtilisationModel, summary: DataFrame) -> DataFrame:
     return model.predict(known).select(*CITY_HOUR, "actual", "prediction", error.alias("error"))
 
 
+def first_held_out_time(rows: DataFrame) -> Column:
+    """The ``timestamp`` after the earliest four fifths of the distinct ones, as a constant; null without rows."""
+    times = rows.select(F.unix_micros("timestamp").alias("micros")).distinct()
+    first = times.orderBy("micros").offset(int(times.count() * _TRAINING_HOURS)).first()
+    return F.timestamp_micros(F.lit(first.micros if first else None).cast("long"))
+
+
 def next_hour_examples(history: DataFrame) -> Examples:
     """Examples that pair an hour's weather with the following hour's utilisation, split by time.
 
@@ -55,9 +63,7 @@ def next_hour_examples(history: DataFrame) -> Examples:
         .where(F.col("next_label").isNotNull())
         .select("row_id", *CITY_HOUR, *WEATHER, F.col("label").alias("present"), F.col("next_label").alias("label"))
     )
-    hours = rows.select(F.unix_seconds("timestamp").alias("hour")).distinct()
-    first_held_out = hours.orderBy("hour").offset(int(hours.count() * _TRAINING_HOURS)).first()
-    is_early = F.unix_seconds("timestamp") < first_held_out.hour if first_held_out else F.lit(False)
+    is_early = F.col("timestamp") < first_held_out_time(rows)
     fills = fill_values(rows.where(is_early), fallback=dict.fromkeys(WEATHER, 0.0))
     return Examples(rows.withColumn("split", F.when(is_early, TRAIN).otherwise(VALIDATION)), fills)
 

@@ -2,8 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.ml.feature import StandardScalerModel
@@ -25,17 +24,21 @@ from dockpulse.ml.features import (
     uniform_draw,
     with_features,
 )
+from dockpulse.ml.local_time import to_wall_clock
 from dockpulse.operators.metrics import regression_metrics
 from dockpulse.operators.reuse import materialise
-from dockpulse.session import run_together, small_table, spread
+from dockpulse.session import run_together, small_table
+from dockpulse.storage import Location
 
-# Every task sends its statistics of every open node, so beyond a few per core, tasks grow instead of multiplying.
-_ROWS_PER_TASK, _MAX_TASKS_PER_CORE = 250_000, 4
+# Every task sends its statistics of every open node, so tasks should be large.
+_ROWS_PER_TASK, _MIN_TASKS = 250_000, 8
 # Per task. Spark's usual 256 saves a few passes but no time, and eight such tasks can exhaust a small heap.
 _SPLIT_STATISTICS_MB = 64
 # Differs from the seed of the split, under which all training rows drew less than 0.8.
 _LAYOUT_SEED = SEED + 1
 
+_SUCCESSORS, _PROMOTED = "successors", "_PROMOTED"
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -55,21 +58,28 @@ CANDIDATE_FORESTS = tuple(ForestSettings(trees, depth) for trees in (20, 100) fo
 
 @dataclass(frozen=True)
 class UtilisationModel:
-    """Everything that scoring needs from training: fill values, feature scales and the forest."""
+    """Everything that scoring needs from training: fill values, feature scales, the forest and any time zones."""
 
     fills: Fills
     scaler: StandardScalerModel
     forest: RandomForestRegressionModel
+    zones: DataFrame | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to a batch or stream of rows with a ``timestamp`` and the weather columns.
 
-        Null weather counts as its fill value, and is returned as it came. The time must not be null.
+        Null weather counts as its fill value, and is returned as it came. The time must not be null. A model
+        with ``zones`` also needs the ``city_name``.
         """
-        inputs = spread(rows).select(F.struct("*").alias("row"), "timestamp", *WEATHER)
+        needed = ["timestamp", *WEATHER] + ([] if self.zones is None else ["city_name"])
+        inputs = to_wall_clock(rows.select(F.struct("*").alias("row"), *needed), self.zones)
         scaled = self.scaler.transform(assemble_features(with_features(inputs, self.fills)))
         return self.forest.transform(scaled).select("row.*", "prediction")
 
+    def for_typed_times(self) -> "UtilisationModel":
+        """The model for times as people type them: already on the clock that it was trained on, so never shifted."""
+        return replace(self, zones=None)
+
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the reduction in squared error, ranked; ties go by name."""
         shares = zip(FEATURES, self.forest.featureImportances.toArray().tolist(), strict=True)
@@ -81,14 +91,31 @@ class UtilisationModel:
         """Store the model in a new folder. The fill values go last, so a partial save cannot be loaded."""
         parts = {"scaler": self.scaler, "forest": self.forest}
         run_together(spark, lambda name: parts[name].save(f"{path}/{name}"), list(parts))
+        if self.zones is not None:
+            self.zones.write.parquet(f"{path}/zones")
         save_fills(spark, self.fills, f"{path}/fill_values")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "UtilisationModel":
-        """Read what :meth:`save` stored."""
+        """Read what :meth:`save` stored, or else the newest successor that was promoted in its place."""
+        successors = Location(spark, path) / _SUCCESSORS
+        promoted = (name for name in reversed(successors.names()) if (successors / name / _PROMOTED).exists())
+        path = next((str(successors / name) for name in promoted), path)
         fills = load_fills(spark, f"{path}/fill_values")
         kinds = {"scaler": StandardScalerModel, "forest": RandomForestRegressionModel}
-        return cls(fills, *run_together(spark, lambda name: kinds[name].load(f"{path}/{name}"), list(kinds)))
+        zones = spark.read.parquet(f"{path}/zones") if (Location(spark, path) / "zones").exists() else None
+        return cls(fills, *run_together(spark, lambda name: kinds[name].load(f"{path}/{name}"), list(kinds)), zones)
+
+    def save_as_successor(self, spark: SparkSession, path: str, promote: bool) -> None:
+        """Store this model within the saved one at ``path``, and if ``promote``, let it serve from now on.
+
+        Promotion is a single empty file that is written last, so an interruption leaves the old model serving.
+        """
+        successors = Location(spark, path) / _SUCCESSORS
+        folder = successors.make_own_folder(f"{max(map(int, successors.names()), default=0) + 1:06d}")
+        self.save(spark, str(folder))
+        if promote:
+            (folder / _PROMOTED).touch()
 
 
 def _lay_out(training: DataFrame) -> DataFrame:
@@ -104,8 +131,7 @@ def _lay_out(training: DataFrame) -> DataFrame:
     if not total:
         raise ValueError("no row is left to train on: training rows need a readable time and a label")
 
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * min(math.ceil(total / (cores * _ROWS_PER_TASK)), _MAX_TASKS_PER_CORE)
+    tasks = max(math.ceil(total / _ROWS_PER_TASK), _MIN_TASKS)
     hour = F.col("hour_of_day")
     place = (F.lit(starts)[hour] + F.lit(sizes)[hour] * uniform_draw("row_id", _LAYOUT_SEED)) / total
     by_task = training.repartitionById(tasks, (place * tasks).cast("int"))
@@ -114,7 +140,7 @@ def _lay_out(training: DataFrame) -> DataFrame:
 
 def train_forests(examples: Examples, candidates: Sequence[ForestSettings]) -> list[UtilisationModel]:
     """Fit one model per candidate, side by side, to the training split only."""
-    training = _lay_out(with_features(examples.training, examples.fills))
+    training = _lay_out(with_features(to_wall_clock(examples.training, examples.zones), examples.fills))
     assembled = materialise(assemble_features(training).select("features", "label"))
     scaler = fit_scaler(assembled)
     scaled = scaler.transform(assembled)
@@ -131,9 +157,9 @@ def train_forests(examples: Examples, candidates: Sequence[ForestSettings]) -> l
             seed=settings.seed,
             maxMemoryInMB=_SPLIT_STATISTICS_MB,
             cacheNodeIds=True,
-            checkpointInterval=-1,
+            checkpointInterval=10,
         )
-        return UtilisationModel(examples.fills, scaler, regressor.fit(scaled))
+        return UtilisationModel(examples.fills, scaler, regressor.fit(scaled), examples.zones)
 
     return run_together(scaled.sparkSession, fit, candidates)
 
@@ -156,9 +182,12 @@ def tune_forest(
 ) -> tuple[UtilisationModel, DataFrame]:
     """The candidate with the least validation RMSE, and a comparison of all. Ties go to the earlier one."""
     models = train_forests(examples, candidates)
-    scored = (model.predict(examples.rows).withColumn("candidate", F.lit(index)) for index, model in enumerate(models))
-    metrics = regression_metrics(reduce(DataFrame.unionByName, scored), ["candidate", "split"])
-    rmse = {(row.candidate, row.split): row.rmse for row in metrics.collect()}
+    scored, names = examples.rows, [str(index) for index in range(len(models))]
+    for name, model in zip(names, models, strict=True):
+        scored = model.predict(scored).withColumnRenamed("prediction", name)
+    by_candidate = scored.unpivot(["split", "label"], names, "candidate", "prediction")
+    metrics = regression_metrics(by_candidate, ["candidate", "split"])
+    rmse = {(int(row.candidate), row.split): row.rmse for row in metrics.collect()}
 
     best = min(range(len(models)), key=lambda index: rmse.get((index, VALIDATION), math.inf))
     comparison = [

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.columns import CITY_HOUR
-from dockpulse.jobs import learning, operations
+from dockpulse.columns import CALENDAR, CITY_HOUR
+from dockpulse.jobs import learning, operations, retraining
+from dockpulse.jobs.history_upkeep import TrainingHistory
 from dockpulse.ml import advice, clustering, forecasts, forest
 from dockpulse.ml.city_models import CityModels, train_city_models
 from dockpulse.ml.features import Examples, same_hour_examples
+from dockpulse.ml.local_time import city_zones, to_wall_clock
+from dockpulse.operators.history import calendar_features
 from dockpulse.operators.reuse import materialise
 from dockpulse.plans import inputs
-from dockpulse.sources.history_csv import parse_history_lines
+from dockpulse.sources.history_csv import parse_daily_files, parse_history_lines
 from dockpulse.sources.replay import StoredFeeds
 from dockpulse.sources.tables import read_table
 from dockpulse.storage import scratch_folder
@@ -20,6 +23,13 @@ def _examples(spark: SparkSession, data_dir: str) -> Examples:
     return same_hour_examples(inputs.history(spark, data_dir))
 
 
+def _saved_city_models(examples: Examples) -> CityModels:
+    spark = examples.rows.sparkSession
+    path = scratch_folder(spark, "city-models")
+    train_city_models(examples).save(path)
+    return CityModels.load(spark, path)
+
+
 def _scored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = _examples(spark, data_dir)
     scored = forest.train_forest(examples).predict(examples.rows)
@@ -32,6 +42,30 @@ def train_utilisation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "split", "label", "prediction", "absolute_error", "squared_error")
 
 
+def train_local_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a forest whose calendar follows each city's wall clock, as the weather feed states it."""
+    zones = city_zones(read_table(spark, data_dir, "weather_feed"))
+    _, scored = learning.train_model(inputs.history(spark, data_dir), scratch_folder(spark, "model"), zones=zones)
+    local = calendar_features(to_wall_clock(scored, zones))
+    return local.select("row_id", "city_name", "utc_offset", *CALENDAR, "split", "label", "prediction")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a forest that also learns from the daily files beats the serving one on their newest hours."""
+    folder = scratch_folder(spark, "retraining")
+    forest.train_forest(_examples(spark, data_dir)).save(spark, f"{folder}/model")
+    history = TrainingHistory(spark, f"{folder}/history")
+    history.seed(inputs.history(spark, data_dir))
+    daily_rows = parse_daily_files(read_table(spark, data_dir, "daily_files"))
+    return retraining.retrain_and_promote(history, daily_rows, f"{folder}/model", f"{folder}/trial")
+
+
+def forecast_station_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's forecast for the next hour, over the most recent fifth of the hours."""
+    readings, listings = inputs.readings(spark, data_dir), inputs.listings(spark, data_dir)
+    return learning.forecast_stations(readings, listings, scratch_folder(spark, "station-forecast"))
+
+
 def train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole learning job on the hand-merged history file, and return its answers to the requests."""
     history = parse_history_lines(read_table(spark, data_dir, "training_lines")).withColumnRenamed("line_id", "row_id")
@@ -87,12 +121,18 @@ def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model for every city with enough history, and score both of its splits."""
-    examples, path = _examples(spark, data_dir), scratch_folder(spark, "city-models")
-    train_city_models(examples).save(path)
-    scored = CityModels.load(spark, path).predict(examples.rows)
+    examples = _examples(spark, data_dir)
+    scored = _saved_city_models(examples).predict(examples.rows)
     return scored.select("row_id", "city_name", "split", "label", "prediction")
 
 
+def predict_with_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each valid request with the saved model of its city, or else with the saved shared forest."""
+    shared, cities = inputs.saved_model(spark, data_dir), _saved_city_models(_examples(spark, data_dir))
+    requests = read_table(spark, data_dir, "prediction_requests")
+    return learning.predict_requests(shared, requests, scratch_folder(spark, "answers"), cities)
+
+
 def cluster_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of stations that fill and empty alike over the day."""
     profiles = clustering.daily_profiles(inputs.readings(spark, data_dir), inputs.listings(spark, data_dir))

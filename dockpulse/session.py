@@ -58,13 +58,6 @@ def tune_scans(spark: SparkSession) -> None:
     _set_where_unset(spark, _SCAN_DEFAULTS | listing)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly over the cluster, ahead of work that costs far more per row than a shuffle."""
-    spark = rows.sparkSession
-    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return rows.repartition(max(chosen, spark.sparkContext.defaultParallelism))
-
-
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``defaults`` that the session does not set itself."""

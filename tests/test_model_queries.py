@@ -1,13 +1,15 @@
-"""The named queries that train a model. No SQL states a forest, so they are held against each other and pandas."""
+"""The named queries that train a model. No SQL states a forest, so they are held against other fits."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 
-from dockpulse.columns import CITY_HOUR, FEATURES, MEAN_UTILISATION, STATION
-from dockpulse.plans import ingestion_sql, models, preparation_sql, summaries_sql
+from dockpulse.columns import CITY_HOUR, FEATURES, MEAN_UTILISATION, STATION, WEATHER
+from dockpulse.plans import history_files_sql, ingestion_sql, models, preparation_sql, stations_sql, summaries_sql
 from dockpulse.plans.catalog import QUERIES
 from tests.comparison import run_sql, to_arrow
 
@@ -45,6 +47,83 @@ def _rmse(errors: pd.Series) -> float:
     return np.sqrt((errors**2).mean())
 
 
+def _with_calendar(rows: pd.DataFrame, times: pd.Series) -> pd.DataFrame:
+    day = times.dt.dayofweek
+    return rows.assign(hour_of_day=times.dt.hour, day_of_week=(day + 1) % 7 + 1, is_weekend=(day >= 5).astype(int))
+
+
+def _stock_forest(spark, training: pd.DataFrame, rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Predictions and importances of Spark's own forest with the standard settings and another seed."""
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    regressor = RandomForestRegressor(numTrees=100, maxDepth=10, minInstancesPerNode=5, subsamplingRate=0.8, seed=1)
+    forest = regressor.fit(vectors.transform(spark.createDataFrame(training[[*FEATURES, "label"]]).coalesce(1)))
+    predictions = forest.transform(vectors.transform(spark.createDataFrame(rows[FEATURES]))).select("prediction")
+    return predictions.toArrow()[0].to_numpy(), forest.featureImportances.toArray()
+
+
+def test_predictions_and_importances_are_close_to_those_of_a_stock_forest(spark, found, scored):
+    predictions, importances = _stock_forest(spark, scored[scored.split == "train"], scored)
+    assert _rmse(scored.prediction - predictions) < 0.25 * scored.label.std()
+    ranking = found["feature_importance"].set_index("feature")
+    np.testing.assert_allclose(ranking.importance[FEATURES], importances, atol=0.1)
+    assert ranking.sort_values("importance_rank").importance.is_monotonic_decreasing
+
+
+def test_the_local_time_forest_learns_from_the_shifted_calendar(spark, found, scored):
+    local = found["train_local_time_model"].set_index("row_id").loc[scored.row_id].reset_index()
+    rows = scored.reset_index(drop=True)
+    rows = _with_calendar(rows, rows.timestamp + pd.to_timedelta(local.utc_offset, unit="s"))
+    assert local.utc_offset.any() and local.split.equals(rows.split)
+    np.testing.assert_array_equal(local[FEATURES[4:]], rows[FEATURES[4:]])
+    predictions, _ = _stock_forest(spark, rows[rows.split == "train"], rows)
+    assert _rmse(local.prediction - predictions) < 0.25 * rows.label.std()
+
+
+def test_the_candidate_is_tested_on_the_latest_fresh_hours_and_promoted_if_better(spark, found, exact):
+    rows = exact(history_files_sql.UPSERT_HISTORY).rename(columns={MEAN_UTILISATION: "label"}).dropna(subset="label")
+    fresh = sorted(set(rows.timestamp[rows.change == "inserted"]))
+    earlier = rows.timestamp < fresh[len(fresh) * 4 // 5]
+    rows = _with_calendar(rows.fillna(rows[earlier][WEATHER].mean().fillna(0)), rows.timestamp)
+    tested = rows[~earlier & (rows.change == "inserted")].sort_values(CITY_HOUR)
+
+    trial = found["retrain_and_promote"].sort_values(CITY_HOUR)
+    assert _rows(trial, *CITY_HOUR, "label") == _rows(tested, *CITY_HOUR, "label")
+    assert _rmse(trial.candidate_prediction - _stock_forest(spark, rows[earlier], tested)[0]) < 0.25 * rows.label.std()
+    better = _rmse(trial.candidate_prediction - trial.label) < _rmse(trial.serving_prediction - trial.label)
+    assert set(trial.promoted) == {better}
+
+
+def test_station_forecasts_do_as_well_as_a_line_from_the_last_rate(spark, medium_tables):
+    rated = run_sql(stations_sql.STATION_UTILISATION, medium_tables).to_pandas().dropna(subset="utilization_rate")
+    rated = rated.sort_values(["status_timestamp", "message_id", "position"])
+    hours = rated.groupby([*STATION, rated.status_timestamp.dt.floor("h").rename("timestamp")]).utilization_rate
+    hours, one_hour = hours.agg(average_rate="mean", last_rate="last").reset_index(), pd.Timedelta(hours=1)
+    following = hours[STATION].assign(timestamp=hours.timestamp - one_hour, next_rate=hours.average_rate)
+    hours = hours.merge(following, "left")
+    first_tested = sorted(set(hours.timestamp))[hours.timestamp.nunique() * 4 // 5]
+    training, tested = hours[hours.timestamp + one_hour < first_tested].dropna(), hours[hours.timestamp >= first_tested]
+
+    forecasts = to_arrow(models.forecast_station_utilisation(spark, medium_tables)).to_pandas()
+    forecasts = forecasts.sort_values([*STATION, "timestamp"], ignore_index=True)
+    expected = tested.reset_index(drop=True)
+    pd.testing.assert_frame_equal(forecasts.drop(columns="prediction"), expected, check_dtype=False)
+    line = np.polyval(np.polyfit(training.last_rate, training.next_rate, 1), tested.last_rate)
+    assert np.isfinite(forecasts.prediction).all()
+    assert _rmse(forecasts.prediction - forecasts.next_rate) <= 1.05 * _rmse(line - tested.next_rate)
+
+
+def test_clusters_are_converged_around_the_means_of_their_profiles(found, exact):
+    rated = exact(stations_sql.STATION_UTILISATION).dropna(subset="utilization_rate")
+    by_hour = rated.pivot_table("utilization_rate", STATION, rated.status_timestamp.dt.hour)
+    profiles = by_hour.sub(rated.groupby(STATION).utilization_rate.mean(), axis=0).fillna(0)
+    clusters = found["cluster_daily_profiles"].set_index(STATION).loc[profiles.index]
+    centres = profiles.groupby(clusters.cluster).mean()
+    distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
+    assert centres.index.tolist() == [0, 1, 2, 3] and len(clusters) == len(found["cluster_daily_profiles"])
+    np.testing.assert_allclose(clusters.distance, distances[np.arange(len(clusters)), clusters.cluster], atol=1e-4)
+    assert (distances.argmin(axis=1) != clusters.cluster).sum() <= np.ceil(len(clusters) / 100)
+
+
 def test_every_labelled_row_is_scored_within_the_training_range(scored, exact):
     columns = ("row_id", "label", "split")
     assert _rows(scored, *columns) == _rows(exact(preparation_sql.SPLIT_TRAIN_VALIDATION), *columns)
@@ -111,6 +190,23 @@ def test_city_models_do_better_than_the_shared_forest_on_held_out_rows(found, sc
     assert _rmse(own.prediction - own.label) < _rmse(shared.prediction - shared.label)
 
 
+def test_city_models_hold_their_own_against_a_forest_per_city(spark, found, scored):
+    own = found["city_models"].query("split == 'validation'")
+    errors = []
+    for city in own.city_name.unique():
+        training, held_out = (scored[(scored.city_name == city) & (scored.split == s)] for s in ("train", "validation"))
+        errors.append(held_out.label - _stock_forest(spark, training, held_out)[0])
+    assert _rmse(own.prediction - own.label) <= 1.25 * _rmse(pd.concat(errors))
+
+
+def test_a_request_gets_the_model_of_its_city_or_else_the_shared_one(found):
+    answers = found["predict_with_city_models"].set_index("request_id").sort_index()
+    shared = found["predict_utilisation"].set_index("request_id").sort_index()
+    has_own = answers.city_name.isin(found["city_models"].city_name)
+    assert set(answers.model[has_own]) == {"city"} and set(answers.model[~has_own]) == {"shared"}
+    assert (answers.prediction != shared.prediction).equals(has_own)
+
+
 def test_moves_follow_the_advice(found):
     advice = found["operational_insights"].set_index(STATION)
     for end, action in [("from_station", "collect"), ("to_station", "deliver")]:

@@ -4,16 +4,35 @@ import math
 from statistics import mean, pstdev
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from dockpulse.columns import FEATURES
+from dockpulse.jobs.history_upkeep import TrainingHistory
+from dockpulse.jobs.retraining import retrain_and_promote
 from dockpulse.ml import features, forecasts, forest
 from dockpulse.ml.city_models import CityModels, train_city_models
 from dockpulse.ml.forest import ForestSettings, UtilisationModel
+from dockpulse.ml.local_time import city_zones
+from dockpulse.ml.station_forecast import StationForecast, fit_station_forecast
 from dockpulse.operators.metrics import regression_metrics
-from dockpulse.session import default_settings
-from tests.builders import at, history, hour, learnable_rows, message, observations, request, table, weather_json
+from dockpulse.session import default_settings, small_table
+from dockpulse.sources.history_csv import read_daily_history
+from tests.builders import (
+    at,
+    csv_text,
+    history,
+    hour,
+    learnable_rows,
+    message,
+    messages,
+    observations,
+    request,
+    table,
+    weather_json,
+    write_files,
+)
 from tests.comparison import assert_rows, rows_of
 
 _STUMPS = ForestSettings(num_trees=2, max_depth=1)
@@ -49,9 +68,10 @@ def test_the_forest_beats_the_mean_on_held_out_rows(examples, model):
     assert held_out.baseline_rmse == pytest.approx(math.sqrt(mean(squares)))
 
 
-def test_training_ignores_layout_and_validation_labels(examples):
+def test_training_ignores_layout_cores_and_validation_labels(examples, monkeypatch):
     spoilt = examples.rows.withColumn("label", F.when(F.col("split") == "train", F.col("label")).otherwise(1e6))
     first = forest.train_forest(examples, _SMALL)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
     second = forest.train_forest(features.Examples(spoilt.repartition(3), examples.fills), _SMALL)
     assert_rows(second.predict(examples.rows), rows_of(first.predict(examples.rows)))
 
@@ -130,3 +150,44 @@ def test_every_large_enough_city_learns_its_own_pattern(spark, tmp_path):
     assert errors["Small"] < 0.5 * pstdev(row.label for row in examples.rows.where("city_name = 'Small'").collect())
     assert errors["Flat"] == pytest.approx(0, abs=1e-6)
     assert_rows(train_city_models(examples).predict(examples.validation), rows_of(scored))
+
+
+def test_a_model_with_zones_shifts_instants_but_not_typed_times(spark, tmp_path):
+    reports = [("Alpha", 3600), ("Alpha", 43200), ("Alpha", "0"), ("Alpha", 64801), ("Beta", 1.5), (None, 60)]
+    sent = (message(n, at("10:00"), weather_json(city, timezone=zone)) for n, (city, zone) in enumerate(reports))
+    zones = city_zones(messages(spark, *sent))
+    examples = features.same_hour_examples(history(spark, learnable_rows(hours=600)), zones)
+    forest.train_forest(examples, ForestSettings(20, 8)).save(spark, str(tmp_path))
+    local = UtilisationModel.load(spark, str(tmp_path))
+    assert_rows(local.zones, [("Alpha", 43200)])
+
+    clocks = {"Alpha": "00:00", "Beta": "12:00", None: "12:00"}
+    noons = history(spark, [hour(1, at(clock), None, city) for city, clock in clocks.items()])
+    typed = forecasts.answer_requests(local, table(spark, "prediction_requests", [request(1, "2024-01-08 12:00:00")]))
+    peak = typed.first().prediction
+    assert [row.prediction for row in local.predict(noons).collect()] == [peak] * 3 and peak > 45
+
+
+def test_only_a_better_candidate_takes_the_place_of_the_serving_model(spark, tmp_path):
+    def serving_level() -> float:
+        asked = history(spark, [hour(1, at("10:00"), None)])
+        return UtilisationModel.load(spark, path).predict(asked).first().prediction
+
+    def retrain(day: int, label: float, hours: int) -> list[bool]:
+        lines = (f"{at(f'{n:02}:00', day)},Alpha,285,3,,50,{label}" for n in range(hours))
+        root = write_files(tmp_path / f"daily-{day}", {"date=20240201/a.csv": csv_text(*lines)})
+        trial = retrain_and_promote(stored, read_daily_history(spark, root), path, f"{tmp_path}/trial-{day}", _STUMPS)
+        return [row.promoted for row in trial.collect()]
+
+    path, stored = f"{tmp_path}/model", TrainingHistory(spark, f"{tmp_path}/history")
+    old = features.same_hour_examples(history(spark, [hour(n, at("10:00"), 10.0) for n in range(30)]))
+    forest.train_forest(old, _STUMPS).save(spark, path)
+    assert retrain(1, 50.0, hours=1) == [] and serving_level() == 10
+    assert retrain(2, 50.0, hours=19) == [True] * 4 and serving_level() == 50
+    assert retrain(3, 90.0, hours=5) == [False] * 5 and serving_level() == 50
+
+
+def test_a_station_forecast_with_nothing_to_learn_from_repeats_the_last_rate(spark):
+    hours = small_table(spark, [(10.0, 20.0, None)], "average_rate double, last_rate double, next_rate double")
+    assert fit_station_forecast(hours) == StationForecast()
+    assert fit_station_forecast(hours.fillna(25.0)).predict(hours).first().prediction == 25

@@ -6,6 +6,7 @@ from datetime import UTC
 import pytest
 
 from dockpulse.jobs.backfill import Backfill, summarise_messages
+from dockpulse.operators.utilisation import station_utilisation_as_of, station_utilisation_by_poll
 from dockpulse.plans.catalog import QUERIES
 from dockpulse.session import default_settings
 from dockpulse.sources.replay import StoredFeeds
@@ -35,9 +36,12 @@ def test_only_the_needed_columns_are_read(plan_of, name, columns):
     assert _scanned_columns(plan_of(name)) == columns
 
 
-def test_a_backfill_period_reaches_the_scan(spark, small_tables):
+def test_a_backfill_period_reaches_the_scans_of_status_and_weather(spark, small_tables):
     period = Backfill(since=at("10:00").replace(tzinfo=UTC))
-    assert "GreaterThanOrEqual(sent_at" in executed_plan(summarise_messages(StoredFeeds(spark, small_tables), period))
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(summarise_messages(StoredFeeds(spark, small_tables), period))
+    limited = re.findall(r"(\w+)\.parquet.*GreaterThanOrEqual\(sent_at", plan)
+    assert sorted(limited) == ["station_status_feed", "weather_feed"]
 
 
 @pytest.mark.parametrize("name", ["flatten_station_status", "parse_weather", "station_utilisation", "clean_history"])
@@ -50,3 +54,26 @@ def test_a_summary_scans_each_feed_once_and_joins_on_keys_inside_the_jvm(plan_of
     plan = plan_of(name)
     assert plan.count("FileScan") == 3
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|SinglePartition", plan)
+
+
+def test_scoring_needs_no_shuffle(examples, model):
+    assert "Exchange" not in executed_plan(model.predict(examples.rows))
+
+
+def test_sketching_leaves_the_scan_at_its_own_width(plan_of):
+    assert "Coalesce" not in plan_of("approx_feature_quartiles")
+
+
+@pytest.mark.parametrize("rate", [station_utilisation_as_of, station_utilisation_by_poll])
+def test_one_instant_of_one_station_with_most_of_the_readings_is_split(spark, rate):
+    tiny_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    shared = ["id AS message_id", "0 AS position", "'Alpha' AS city_name", "string(least(id, 99)) AS station_id"]
+    time = "timestamp_seconds(least(id, 99))"
+    polled = spark.range(0, 20_000, 1, 4).selectExpr(*shared, f"{time} AS status_timestamp", "1 AS num_bikes_available")
+    listed = spark.range(100).selectExpr(*shared, f"{time} AS sent_at", "2 AS capacity")
+    with default_settings(spark, tiny_partitions):
+        assert "skew=true" in executed_plan(rate(polled, listed))
+    assert rate(polled, listed).where("utilization_rate = 50").count() == 20_000
