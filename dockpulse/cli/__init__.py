@@ -6,14 +6,17 @@ from collections.abc import Sequence
 
 import dockpulse
 from dockpulse.cli import batch, learning, streams
+from dockpulse.cli.options import Command
 from dockpulse.session import build_session
 
+_COMMANDS = (*batch.COMMANDS, *learning.COMMANDS, *streams.COMMANDS)
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(commands: Sequence[Command] = _COMMANDS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="dockpulse", description=dockpulse.__doc__)
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for command in (*batch.COMMANDS, *learning.COMMANDS, *streams.COMMANDS):
+    for command in commands:
         description = inspect.getdoc(command.run)
         subparser = subparsers.add_parser(command.name, help=description.splitlines()[0], description=description)
         subparser.set_defaults(run=command.run)
@@ -22,7 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: Sequence[Command] = _COMMANDS) -> None:
     """Run one command."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(commands).parse_args(arguments)
     options.run(build_session(f"dockpulse {options.command}"), options)
