@@ -5,7 +5,7 @@ Nothing else in the library depends on this package. Its operators share these r
 * A document is a ``doc_id`` together with a ``text``. Rows equal in both are the same document and get the same
   result, and rows that share only the id are different documents. A null id is an id like any other and sorts first.
 * A null text counts as an empty one.
-* Operators read only the columns they name. Filters return the other columns untouched, whatever they are called.
+* Operators read only the columns they name. Those that return documents carry the other columns along.
 * Intermediate results are tables in the folder that ``spark.checkpoint.dir`` names, so a lost executor costs only
   its own tasks.
 """

@@ -1,11 +1,11 @@
 """Remove boilerplate: lines that many documents share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions.documents import let
 from dockpulse.llm.scratch import stored, workspace
-from dockpulse.llm.text import BLANKS, DOCUMENT_KEY, ascii_lower, attach, keyed_texts, lines_of
+from dockpulse.llm.text import BLANKS, DOCUMENT_KEY, ascii_lower, keyed_texts, lines_of, rewrite_documents
 from dockpulse.operators.joins import splittable_join
 
 # Two 64-bit hashes name a line; a single one would collide in a corpus of billions.
@@ -16,22 +16,21 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
     """Drop every line that is found in at least ``min_documents`` documents, except from the last of them.
 
     Lines are compared without their surrounding white space and with A to Z in lower case. Those that are then
-    shorter than ``min_length`` code points always stay. Returns, per input row, ``doc_id``, the remaining ``text``,
-    ``n_lines`` before dropping, and ``n_dropped``.
+    shorter than ``min_length`` code points always stay. Returns every row with its remaining ``text``, its ``n_lines``
+    before dropping, and ``n_dropped``.
 
     A null or empty text is one empty line, and a text that loses every line becomes empty. Documents are counted by
     ``doc_id``, null being one id and the smallest: rows that share an id count once, and all keep their lines if
-    the id is the largest. Other columns are ignored, and no rows give no rows.
+    the id is the largest. Columns with the names of results are replaced, and no rows give no rows.
     """
-    texts = keyed_texts(docs)
     with workspace(docs.sparkSession) as store:
-        lines = store(_hashed_lines(texts, min_length))
+        lines = store(_hashed_lines(keyed_texts(docs), min_length))
         holders = lines.select(*_LINE, "doc_id").distinct()
         counted = holders.groupBy(*_LINE).agg(F.count("*").alias("n_documents"), F.max("doc_id").alias("keeper"))
         common = counted.where(F.col("n_documents") >= min_documents)
         surplus = splittable_join(lines, common, _LINE).where("NOT doc_id <=> keeper")
         dropped = stored(surplus.groupBy(*DOCUMENT_KEY).agg(F.collect_set("position").alias("dropped")))
-    return _reassemble(attach(texts, dropped))
+    return rewrite_documents(docs, dropped, lambda text: let(lines_of(text), _reassemble))
 
 
 def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
@@ -41,15 +40,11 @@ def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
     return lines.where(F.length("key") >= min_length).select(*DOCUMENT_KEY, "position", *hashes)
 
 
-def _reassemble(texts: DataFrame) -> DataFrame:
-    split = texts.select(
-        "doc_id", lines_of("text").alias("lines"), F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped")
-    )
-    positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    kept = let(F.col("lines"), lambda lines: F.transform(positions, lambda position: lines[position]))
-    return split.select(
-        "doc_id",
-        F.concat_ws("\n", kept).alias("text"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.size("dropped").cast("long").alias("n_dropped"),
+def _reassemble(lines: Column) -> Column:
+    dropped = F.coalesce("dropped", F.array().cast("array<int>"))
+    positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+    return F.struct(
+        F.concat_ws("\n", F.transform(positions, lambda position: lines[position])).alias("text"),
+        F.size(lines).cast("long").alias("n_lines"),
+        F.size(dropped).cast("long").alias("n_dropped"),
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions.documents import let
 from dockpulse.llm.batches import map_texts
 from dockpulse.llm.scratch import Store, stored, workspace
-from dockpulse.llm.text import DOCUMENT_KEY, attach, keyed_texts, words_of
+from dockpulse.llm.text import DOCUMENT_KEY, attach, keyed_texts, rewrite_documents, words_of
 from dockpulse.llm.word_arrays import Words, place_sums, scramble
 
 _STRETCHES = "doc_id long, text_hash long, start int, n_edges int, minimiser long, label long"
@@ -53,11 +53,11 @@ def remove_repeated_spans(docs: DataFrame, k: int = 20) -> DataFrame:
     """Remove every word that lies in ``k`` consecutive words which also start earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, or the same document and a smaller position, and is judged on the input.
-    Returns, per input row, ``doc_id``, the remaining words joined by spaces as ``text``, ``n_words`` and ``n_removed``.
+    Returns every row with the remaining words joined by spaces as ``text``, ``n_words`` and ``n_removed``.
 
     A null, empty or short text loses nothing. Rows equal in id and text are one document and do not repeat each
-    other. A null id is the smallest, and different texts with one id are ordered by their hash. Other columns are
-    ignored, and no rows give no rows.
+    other. A null id is the smallest, and different texts with one id are ordered by their hash. Columns with the
+    names of results are replaced, and no rows give no rows.
     """
     later = repeated_spans(docs, k).where(_coordinates() != F.col("source"))
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
@@ -77,7 +77,7 @@ def remove_repeated_spans(docs: DataFrame, k: int = 20) -> DataFrame:
             ),
         )
 
-    return attach(keyed_texts(docs), removed).select("doc_id", F.inline(F.transform(F.array(words_of("text")), remove)))
+    return rewrite_documents(docs, removed, lambda text: let(words_of(text), remove))
 
 
 def repeated_arcs(visits: DataFrame) -> DataFrame:

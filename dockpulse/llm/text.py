@@ -1,5 +1,7 @@
 """Column expressions for the words, lines and identity of a document."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,18 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return attach(_packed(docs), unwanted, "left_anti").select("row.*")
 
 
+def rewrite_documents(docs: DataFrame, facts: DataFrame, rewrite: Callable[[Column], Column]) -> DataFrame:
+    """Every row of ``docs`` with the fields of the struct ``rewrite(text)``, which may use the document's ``facts``.
+
+    They come last, and replace any columns of the same names.
+    """
+    changes = F.explode(F.array(rewrite(F.coalesce("row.text", F.lit("")))))
+    rows = attach(_packed(docs), facts).select("row", changes.alias("changes"))
+    replaced = {name.lower() for name in rows.schema["changes"].dataType.names}
+    kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in replaced)
+    return rows.select(*kept, "changes.*")
+
+
 def _document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 

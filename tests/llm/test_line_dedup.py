@@ -25,6 +25,10 @@ def brute_force(rows):
         yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
+def cleaned(docs):
+    return in_any_order(drop_common_lines(docs).select("doc_id", "text", "n_lines", "n_dropped").collect())
+
+
 def test_a_common_line_stays_only_in_the_last_document(spark):
     footer, short = "All rights reserved.", "Nineteen characters"
     rows = [
@@ -34,7 +38,7 @@ def test_a_common_line_stays_only_in_the_last_document(spark):
         (9, f"{footer}\n{short}\n{footer}"),
     ]
     expected = [(1, f"one\n{short}\n", 5, 2), (None, "", 1, 1), (*rows[2], 2, 0), (*rows[3], 3, 0)]
-    assert in_any_order(drop_common_lines(documents(spark, rows)).collect()) == in_any_order(expected)
+    assert cleaned(documents(spark, rows)) == in_any_order(expected)
 
 
 def test_only_ascii_letters_are_folded_and_repeated_rows_count_once(spark):
@@ -44,7 +48,8 @@ def test_only_ascii_letters_are_folded_and_repeated_rows_count_once(spark):
 
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
-    assert in_any_order(drop_common_lines(odd_docs).collect()) == in_any_order(brute_force(odd_rows()))
+    assert cleaned(odd_docs) == in_any_order(brute_force(odd_rows()))
+    assert {(row.dropped, row["a.b"]) for row in drop_common_lines(odd_docs).collect()} == {("dropped", "a.b")}
     assert drop_common_lines(no_docs).collect() == []
 
 

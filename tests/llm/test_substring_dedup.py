@@ -23,6 +23,10 @@ def brute_force(rows, k=20):
     return [results[row[:2]] for row in rows]
 
 
+def cleaned(docs, k=20):
+    return in_any_order(remove_repeated_spans(docs, k).select("doc_id", "text", "n_words", "n_removed").collect())
+
+
 def test_paths_are_compacted_up_to_where_a_walk_branches_off(spark):
     passage = words(prose(0, 300))
     rows = [(1, " ".join(["intro", *passage])), (2, "\n".join([*passage, "end"])), (3, " ".join(passage[:100]))]
@@ -47,8 +51,7 @@ def test_a_tangle_of_overlapping_and_periodic_passages_equals_brute_force(spark,
         )
 
     rows = [(n, " ".join(word for _ in range(draw.randint(0, 5)) for word in piece())) for n in range(200)]
-    found = remove_repeated_spans(documents(spark, rows), k).collect()
-    assert in_any_order(found) == in_any_order(brute_force(rows, k))
+    assert cleaned(documents(spark, rows), k) == in_any_order(brute_force(rows, k))
 
 
 def test_a_hash_collision_is_caught_by_the_verification(spark, monkeypatch):
@@ -61,12 +64,12 @@ def test_a_hash_collision_is_caught_by_the_verification(spark, monkeypatch):
 
     monkeypatch.setattr(substring_dedup, "_arc_visits", colliding)
     rows = [(1, prose(1, 30)), (2, prose(2, 30)), (3, prose(2, 30))]
-    assert in_any_order(remove_repeated_spans(documents(spark, rows)).collect()) == in_any_order(brute_force(rows))
+    assert cleaned(documents(spark, rows)) == in_any_order(brute_force(rows))
     assert seeds == [0, 1]
 
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
-    assert in_any_order(remove_repeated_spans(odd_docs).collect()) == in_any_order(brute_force(odd_rows()))
+    assert cleaned(odd_docs) == in_any_order(brute_force(odd_rows()))
     assert remove_repeated_spans(no_docs).collect() == []
 
 
