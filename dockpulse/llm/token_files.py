@@ -30,6 +30,7 @@ from dockpulse.llm.rans import CorruptFrame, FrequencyTable
 from dockpulse.llm.scratch import workspace, write_parquet
 from dockpulse.llm.text import DOCUMENT_KEY, keyed_texts, total
 from dockpulse.llm.tokenising import encoder_for
+from dockpulse.operators.joins import lookup_join
 from dockpulse.storage import require_empty
 
 _FREQUENCIES = "token_id long, frequency long"
@@ -84,27 +85,26 @@ def write_token_files(
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored document: ``doc_id``, its ``start`` among all tokens, ``n_tokens``, and the ``ids`` themselves.
 
-    The ids are little-endian unsigned 32-bit integers. A damaged frame fails the job. Beside the frequency table,
-    only one number per file is broadcast.
+    The ids are little-endian unsigned 32-bit integers. A damaged frame fails the job.
     """
     frequencies = spark.read.schema(_FREQUENCIES).parquet(f"{folder}/frequencies").toArrow().sort_by("token_id")
-    starts = dict(spark.read.schema(_PARTS).parquet(f"{folder}/parts").collect())
-    shared = spark.sparkContext.broadcast((FrequencyTable(frequencies["frequency"].to_numpy()), starts))
+    shared = spark.sparkContext.broadcast(FrequencyTable(frequencies["frequency"].to_numpy()))
     schema = arrow_schema_of(_DOCUMENTS)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part_starts = shared.value
         for batch in batches:
-            for part, offset, doc_ids, lengths, frame in zip(*batch.columns, strict=True):
-                ids, offsets = table.decode(frame.as_py()), offsets_of(lengths.values.to_numpy())
+            for first, doc_ids, lengths, frame in zip(*batch.columns, strict=True):
+                ids, offsets = shared.value.decode(frame.as_py()), offsets_of(lengths.values.to_numpy())
                 if len(ids) != offsets[-1]:
                     raise CorruptFrame("the frame and its documents differ in length")
-                start = part_starts[part.as_py()] + offset.as_py() + offsets[:-1]
+                start = first.as_py() + offsets[:-1]
                 encoded = binaries_from(ids.astype("<u4", copy=False), 4 * offsets)
                 yield pa.record_batch([doc_ids.values, start, lengths.values, encoded], schema=schema)
 
     ship_library(spark)
-    return spark.read.schema(_FRAMES).parquet(f"{folder}/frames").mapInArrow(decode, _DOCUMENTS)
+    frames = spark.read.schema(_FRAMES).parquet(f"{folder}/frames")
+    placed = lookup_join(frames, spark.read.schema(_PARTS).parquet(f"{folder}/parts"), ["part"])
+    return placed.selectExpr("start + offset AS first", "doc_ids", "lengths", "frame").mapInArrow(decode, _DOCUMENTS)
 
 
 def _tokenise(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
