@@ -52,10 +52,11 @@ def test_the_whole_text_decides_and_nothing_else(spark, language_model):
         (2, prose(3, 5, "ru").upper(), "de"),
         (3, prose(4, 300, "ru").replace(" ", "").replace("\n", ""), None),
         (4, "12 + 30 = 42 !", "en"),
+        (5, "καλημέρα από την άλλη άκρη του κόσμου", "en"),
     ]
     found = {row.doc_id: row for row in identify_languages(documents(spark, rows), language_model).collect()}
     assert [found[n].lang_pred for n in (1, 2, 3, 4)] == ["de", "ru", "ru", "und"]
-    assert found[1].score > 0.99 and found[4].score == 0
+    assert found[1].score > 0.99 and found[4].score == 0 and found[5].score < 0.01
 
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs, vocabulary, language_model):
