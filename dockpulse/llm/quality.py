@@ -82,8 +82,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     are kept and have no distance.
 
     A null or empty text has no words and fails the fixed rules. A null language or source is a value like any
-    other. Repeated rows and copies count as often as they occur, and a group of identical texts is kept. Other
-    columns are ignored, and no rows give no rows.
+    other. Equal texts count once in an estimate, so a flood of copies cannot become the norm, but every row gets a
+    verdict. Other columns are ignored, and no rows give no rows.
     """
     too_short = F.col("n_words") < max(rules.min_words, 1)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -93,7 +93,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     groups = {"own": _group("lang", "source"), "pooled": _group("lang")}
     with workspace(docs.sparkSession) as store:
         each_group = F.explode(F.array(*groups.values())).alias("group")
-        points = store(vectors.where("NOT base_failed").select(each_group, "x"))
+        points = store(vectors.where("NOT base_failed").select(each_group, "text_hash", "x").distinct())
         models = fit_mcd(points, list(_FEATURES.values()), store, rules.support, rules.max_steps)
         models = stored(models.where(F.col("n") >= rules.min_group_size))
 

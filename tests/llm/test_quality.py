@@ -58,12 +58,13 @@ def test_a_text_is_judged_by_its_own_source_or_else_its_language(spark):
     rows = [(n, prose(n, 150), "en", "web") for n in range(60)]
     rows += [(n, prose(n, 150).upper(), "en", None) for n in range(100, 120)]
     rows += [(n, prose(n, 150), "en", "copies") for n in [200] * 20]
-    rows += [(901, prose(1, 150).upper(), "en", "web"), (902, prose(2, 150), "en", None)]
+    rows += [(901, prose(1, 150).upper(), "en", "web")] * 500 + [(902, prose(2, 150), "en", None)]
     rows += [(903, prose(3, 150).upper(), "en", "tiny"), (904, prose(4, 150).upper(), "xx", "web")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_low_quality(docs, QualityRules(min_group_size=20))
     assert kept.columns == docs.columns
-    assert Counter(row[0] for row in rows) - Counter(row.doc_id for row in kept.collect()) == Counter([901, 902, 903])
+    dropped = Counter(row[0] for row in rows) - Counter(row.doc_id for row in kept.collect())
+    assert dropped == {901: 500, 902: 1, 903: 1}
 
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
