@@ -13,7 +13,7 @@ from dockpulse.jobs import history_upkeep, ingestion
 from dockpulse.jobs.backfill import Backfill, backfill_history, responses_to_history, summarise_archive
 from dockpulse.operators.history import type_stored_history
 from dockpulse.plans.catalog import QUERIES
-from dockpulse.sources.file_trees import list_files, read_files, read_indexed_files, unpack_files
+from dockpulse.sources.file_trees import list_files, read_files, unpack_files
 from dockpulse.sources.history_csv import read_daily_history, write_daily_history
 from dockpulse.sources.tables import read_as
 from dockpulse.sources.topics import open_topics
@@ -36,7 +36,7 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 def _archive_options(parser: ArgumentParser) -> None:
     either = parser.add_mutually_exclusive_group(required=True)
     either.add_argument("--city", help="the city of all the files")
-    either.add_argument("--index", help="Parquet table of each file's relative file_path and its city_name")
+    either.add_argument("--index", help="Parquet table of file_path and city_name; reads the tree in bounded loads")
 
 
 @COMMANDS.taking(
@@ -49,10 +49,10 @@ def load_archive(spark: SparkSession, options: Namespace) -> None:
     """Validate saved snapshot files into a table of messages, and optionally summarise them."""
     if options.index:
         index = spark.read.parquet(options.index).select("file_path", "city_name")
-        files = read_indexed_files(spark, options.snapshots, index)
+        messages = ingestion.load_indexed_archive(options.snapshots, index, options.output)
     else:
         files = read_files(spark, options.snapshots).withColumn("city_name", F.lit(options.city))
-    messages = ingestion.load_archive(files, options.output)
+        messages = ingestion.load_archive(spark, [files], options.output)
     if options.history:
         write_daily_history(summarise_archive(messages), options.history)
 

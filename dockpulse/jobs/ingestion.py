@@ -1,6 +1,7 @@
 """Bring polled responses and archived snapshots in, and keep the station catalog."""
 
 import logging
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,14 @@ from dockpulse.feeds import ALL_TOPICS, REJECTED_TOPIC
 from dockpulse.operators.joins import without_copies
 from dockpulse.operators.stations import catalog_entries, merge_catalog
 from dockpulse.operators.validation import route_responses, route_snapshots
+from dockpulse.sources.file_trees import indexed_loads
 from dockpulse.sources.merged_table import MergedTable, hash_part
 from dockpulse.sources.topics import Topics
+from dockpulse.storage import Location, require_empty
 
 _log = logging.getLogger(__name__)
 
+_ARCHIVE = "file_path string, city_name string, event_time timestamp, payload string, reason string, topic string"
 _CATALOG = (
     "city_name string, station_id string, name string, lat double, lon double, capacity int, "
     "first_listed_at timestamp, last_listed_at timestamp, message_id bigint, position int"
@@ -37,15 +41,32 @@ def publish_responses(responses: DataFrame, topics: Topics, in_time_order: bool
     return delivered.get
 
 
-def load_archive(files: DataFrame, output: str) -> DataFrame:
-    """Validate snapshot files into a new table with one folder per topic, and return the valid messages.
+def load_archive(spark: SparkSession, loads: Iterable[DataFrame], output: str) -> DataFrame:
+    """Validate loads of snapshot files into a new table with one folder per topic, and return the valid messages.
 
     The other files are recorded in ``topic=rejected``, each with its reason.
     """
-    routed = route_snapshots(files)
-    routed.write.parquet(output, partitionBy="topic")
-    stored = files.sparkSession.read.schema(routed.schema).parquet(output)
-    return stored.where(F.col("topic") != REJECTED_TOPIC).select(*routed.drop("reason").columns)
+    require_empty(spark, output)
+    Location(spark, output).make_folder()
+    for files in loads:
+        route_snapshots(files).write.parquet(output, mode="append", partitionBy="topic")
+    valid = spark.read.schema(_ARCHIVE).parquet(output).where(F.col("topic") != REJECTED_TOPIC)
+    return valid.select("file_path", "city_name", "topic", "event_time", "payload")
+
+
+def load_indexed_archive(root: str, index: DataFrame, output: str) -> DataFrame:
+    """:func:`load_archive` for a tree of any size, given each file's ``file_path`` and ``city_name``.
+
+    A file that is empty or absent is rejected as malformed.
+    """
+    spark = index.sparkSession
+
+    def loads() -> Iterator[DataFrame]:
+        yield from indexed_loads(spark, root, index)
+        unread = index.join(spark.read.schema(_ARCHIVE).parquet(output), "file_path", "anti")
+        yield unread.withColumn("file_text", F.lit(None).cast("string"))
+
+    return load_archive(spark, loads(), output)
 
 
 def station_catalog(spark: SparkSession, root: str) -> MergedTable:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.feeds import REJECTED_TOPIC
-from dockpulse.jobs.ingestion import load_archive, publish_responses
+from dockpulse.jobs.ingestion import load_indexed_archive, publish_responses
 from dockpulse.operators import decoding, validation
 from dockpulse.plans import inputs
 from dockpulse.sources.tables import append_table, read_table
@@ -64,7 +64,7 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid files of the snapshot archive as messages, timed by their own documents."""
-    return load_archive(inputs.snapshot_files(spark, data_dir), f"{scratch_folder(spark, 'archive')}/messages")
+    return load_indexed_archive(*inputs.snapshot_tree(spark, data_dir), scratch_folder(spark, "archive"))
 
 
 def flatten_station_info(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dockpulse.ml.forest import UtilisationModel, train_forest
 from dockpulse.operators.decoding import decode_observations, decode_readings
 from dockpulse.operators.history import type_stored_history, with_whole_cloudiness
 from dockpulse.operators.stations import distinct_listings
-from dockpulse.sources.file_trees import read_indexed_files, unpack_files
+from dockpulse.sources.file_trees import unpack_files
 from dockpulse.sources.history_csv import read_daily_history
 from dockpulse.sources.tables import read_table
 from dockpulse.storage import scratch_folder
@@ -34,11 +34,11 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_stored_history(read_table(spark, data_dir, "usage_history"))
 
 
-def snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot archive, restored to a folder tree and read from there with the city of each file."""
+def snapshot_tree(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """Restore the snapshot archive to a folder tree, and return its root and an index with the city of each file."""
     packed, root = read_table(spark, data_dir, "snapshot_files"), scratch_folder(spark, "snapshots")
     unpack_files(packed, root)
-    return read_indexed_files(spark, root, packed.select("file_path", "city_name"))
+    return root, packed.select("file_path", "city_name")
 
 
 def daily_folders(spark: SparkSession, data_dir: str) -> str:

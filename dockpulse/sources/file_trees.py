@@ -1,6 +1,8 @@
 """Folder trees of small text files, and their packed form: a table of ``file_path`` and ``file_text``."""
 
+import itertools
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -9,6 +11,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockpulse.operators.reuse import materialise
 from dockpulse.storage import Location
 
 # Pattern and percent-escape of whatever would make a path leave its root, hide from Spark's readers or pass
@@ -79,7 +82,36 @@ def as_packed(files: DataFrame, root: str) -> DataFrame:
     return files.select(relative_path(files.sparkSession, root).alias("file_path"), F.col("value").alias("file_text"))
 
 
-def read_indexed_files(spark: SparkSession, root: str, index: DataFrame) -> DataFrame:
-    """Add ``file_text`` to an ``index`` that describes files by ``file_path``; null if one is empty or absent."""
-    texts = read_files(spark, root).withColumnRenamed("file_path", "stored_path")
-    return index.withColumn("stored_path", _stored_path()).join(texts, "stored_path", "left").drop("stored_path")
+def indexed_loads(spark: SparkSession, root: str, index: DataFrame, max_files: int = 100_000) -> Iterator[DataFrame]:
+    """Add ``file_text`` to an ``index`` with one row per ``file_path``. Empty and absent files give no row.
+
+    The tree comes in loads of whole branches with at most ``max_files`` indexed files. That bounds both the listing,
+    which Spark keeps on one machine, and the part of the index that is broadcast, so the texts are never shuffled.
+    """
+    entries = materialise(index.dropDuplicates(["file_path"]).withColumn("stored_path", _stored_path()))
+    for depth in itertools.count():
+        branch = F.substring_index("stored_path", "/", depth)
+        sizes = entries.groupBy(branch.alias("branch")).count()
+        if sizes.where(F.col("count") > max_files).isEmpty():
+            break
+
+    for branches in _filling(sizes.orderBy("branch").toLocalIterator(), max_files):
+        places = (Location(spark, root) / name for name in branches)
+        if patterns := [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(place)) for place in places if place.exists()]:
+            texts = as_packed(spark.read.text(patterns, wholetext=True, recursiveFileLookup=True), root)
+            described = F.broadcast(entries.where(branch.between(branches[0], branches[-1])))
+            joined = texts.withColumnRenamed("file_path", "stored_path").join(described, "stored_path")
+            yield joined.select(*index.columns, "file_text")
+
+
+def _filling(sizes: Iterator[tuple[str, int]], limit: int) -> Iterator[list[str]]:
+    """Runs of consecutive names whose sizes add up to at most ``limit``."""
+    names, total = [], 0
+    for name, size in sizes:
+        if total + size > limit:
+            yield names
+            names, total = [], 0
+        names.append(name)
+        total += size
+    if names:
+        yield names

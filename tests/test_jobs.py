@@ -44,8 +44,8 @@ def test_the_archive_records_why_each_file_was_rejected(spark, tmp_path):
         "d_weather.json": "{}",
         "e_weather.json.bak": weather_json(),
     }
-    files = table(spark, "snapshot_files", [{"file_path": path, "file_text": text} for path, text in texts.items()])
-    loaded = ingestion.load_archive(files, str(tmp_path / "out"))
+    index = table(spark, "snapshot_files", [{"file_path": path} for path in texts]).select("file_path", "city_name")
+    loaded = ingestion.load_indexed_archive(write_files(tmp_path / "archive", texts), index, str(tmp_path / "out"))
     assert_rows(loaded.select("file_path", "event_time"), [("a_weather.json", at("10:00")), ("b_weather.json", None)])
     rejected = spark.read.parquet(str(tmp_path / "out" / "topic=rejected")).orderBy("file_path")
     assert [row.reason for row in rejected.collect()] == ["malformed_json", "invalid_document", "unknown_feed"]

@@ -52,11 +52,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_unpacked_files_read_back_and_stay_under_their_root(spark, tmp_path):
     paths = ["a/b.json", "a b/é+%20.json", "_a/.b", "../out.json", "/top.json", "10:05.json", "%5Fa/.b", "a.gz", ""]
+    paths += ["a/[x]*/{1,2}.json", "a/c=1/d?.json"]
     files = [(path, f"{{\n  {index}\r\n}}\n") for index, path in enumerate(paths)]
     packed, root = small_table(spark, files, "file_path string, file_text string"), tmp_path / "the root"
     assert file_trees.unpack_files(packed, str(root)) == len(paths)
     assert list(tmp_path.iterdir()) == [root]
-    assert_rows(file_trees.read_indexed_files(spark, str(root), packed.select("file_path")), files)
+    for max_files in (100, 2):
+        loads = list(map(rows_of, file_trees.indexed_loads(spark, str(root), packed.select("file_path"), max_files)))
+        assert sorted(sum(loads, [])) == sorted(files) and max(map(len, loads)) <= max_files
 
 
 def test_a_history_file_reads_like_its_table_of_lines(spark, odd_tables, tmp_path):
