@@ -1,6 +1,7 @@
 """Run NumPy code over Arrow batches of a bounded size, and read and write their buffers."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -29,7 +30,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(packed, "w") as archive:
         for path in sorted(root.rglob("*.py")):
             archive.writestr(path.relative_to(root.parent).as_posix(), path.read_bytes())
-    target = Location(spark, scratch_folder(spark, "code")) / "dockpulse-code.zip"
+    target = Location(spark, scratch_folder(spark, "code")) / f"dockpulse-{uuid.uuid4().hex}.zip"
     target.write_bytes(packed.getvalue())
     spark.sparkContext.addPyFile(target.uri)
     _EQUIPPED_CONTEXTS.add(spark.sparkContext)
