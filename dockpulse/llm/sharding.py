@@ -121,40 +121,53 @@ def assign_shards(
         linked = splittable_join(rows, edges.select("node").distinct(), ["node"], "left_semi")
         nodes = store(linked.groupBy("node", "draw").agg(F.sum("size").alias("size")))
 
-        total, linked_total = (table.agg(F.zeroifnull(F.sum("size"))).first()[0] for table in (rows, nodes))
-        quotas = Quotas((1 - slack) * total / n_shards, (1 + slack) * total / n_shards, total - linked_total)
-        labels = store(_pour(nodes, ["draw", "node"], linked_total, [0] * n_shards, store))
-        labels, loads = _propagate(labels, edges, quotas, n_shards, max_rounds, store)
+        total, mean_size = rows.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.avg("size"))).first()
+        quotas = Quotas((1 - slack) * total / n_shards, (1 + slack) * total / n_shards, total - _bytes(nodes))
+        labels = _pour(nodes, ["draw", "node"], [0] * n_shards, store)
+        labels = _propagate(labels, edges, quotas, n_shards, max_rounds, store)
 
         labelled = store(rows.join(labels.select("node", "shard"), "node", "left"))
         order = ["draw", "size", "serial"]
-        filler = _pour(labelled.where("shard IS NULL"), order, quotas.filler, loads, store)
-        placed = store(labelled.where("shard IS NOT NULL").unionByName(filler))
+        placed = labelled.where("shard IS NOT NULL")
+        # Large documents go first, so that the small ones can even out what they leave uneven.
+        for kind in (F.col("size") > mean_size, F.col("size") <= mean_size):
+            filler = labelled.where(F.col("shard").isNull() & kind)
+            placed = placed.unionByName(_pour(filler, order, _loads(placed, n_shards), store))
         return with_total_before(placed, ["shard"], order, F.lit(1), "slot").select("item.*", "shard", "slot")
 
 
-def _pour(rows: DataFrame, order: list[str], amount: int, loads: list[int], store: Store) -> DataFrame:
-    """Deal out rows of ``amount`` bytes in all, so that shards with these ``loads`` become as level as they can."""
+def _bytes(rows: DataFrame) -> int:
+    return rows.agg(F.zeroifnull(F.sum("size"))).first()[0]
+
+
+def _loads(rows: DataFrame, n_shards: int) -> list[int]:
+    sizes = dict(rows.groupBy("shard").agg(F.sum("size")).collect())
+    return [sizes.get(shard, 0) for shard in range(n_shards)]
+
+
+def _pour(rows: DataFrame, order: list[str], loads: list[int], store: Store) -> DataFrame:
+    """Deal the rows out so that shards with these ``loads`` become as level as they can."""
+    amount = _bytes(rows)
     level = min((amount + below) / (n + 1) for n, below in enumerate(itertools.accumulate(sorted(loads))))
     bounds = list(itertools.accumulate(max(level - load, 0.0) for load in loads))
     middle = F.col("before") + F.col("size") / 2
     shard = F.least(F.size(F.filter(F.lit(bounds), lambda bound: bound <= middle)), F.lit(len(loads) - 1))
-    return with_total_before(rows, [], order, F.col("size"), "before", store).withColumn("shard", shard).drop("before")
+    ordered = with_total_before(rows, [], order, F.col("size"), "before", store)
+    return store(ordered.withColumn("shard", shard).drop("before"))
 
 
 def _propagate(
     labels: DataFrame, edges: DataFrame, quotas: Quotas, n_shards: int, max_rounds: int, store: Store
-) -> tuple[DataFrame, list[int]]:
-    """The labels that cut the fewest edges, and their loads. It ends early after two rounds without progress."""
-    sizes = dict(labels.groupBy("shard").agg(F.sum("size")).collect())
-    loads = [sizes.get(shard, 0) for shard in range(n_shards)]
-    best, fewest, best_round = (labels, loads), None, 0
+) -> DataFrame:
+    """Of all rounds, the labels that cut the fewest edges. It ends early after two rounds without progress."""
+    loads = _loads(labels, n_shards)
+    best, fewest, best_round = labels, None, 0
     for round_number in range(max_rounds + 1):
         wishes = store(_wishes(labels, edges).withColumn("priority", _priority(round_number, n_shards)))
         sums = wishes.groupBy("priority", "shard", "target").agg(F.sum("size"), F.sum("cut")).collect()
         cut = sum(row[4] for row in sums)
         if fewest is None or cut < fewest:
-            best, fewest, best_round = (labels, loads), cut, round_number
+            best, fewest, best_round = labels, cut, round_number
         if round_number in (max_rounds, best_round + 2) or all(row["shard"] == row["target"] for row in sums):
             break
 

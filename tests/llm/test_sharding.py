@@ -76,3 +76,5 @@ def test_the_query_keeps_equal_texts_together_in_even_shards(spark, medium_table
     assert sorted(row[:3] for row in rows) == sorted(expected)
     assert_even(rows, 16, 0.01)
     assert len({(row.text_crc32, row.shard) for row in rows}) == len({doc["text"] for doc in stored_docs})
+    sizes = [sum(row["size"] for row in rows if row.shard == shard) for shard in range(16)]
+    assert max(sizes) < 1.05 * min(sizes)
