@@ -49,7 +49,7 @@ _FRAME_OPTIONS = {
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, tokens_per_file: int = 1 << 24
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, tokens_per_file: int = 1 << 27
 ) -> None:
     """Tokenise every text, append ``end_id`` to each, and write them to the empty or absent ``folder``.
 
@@ -71,7 +71,7 @@ def write_token_files(
         counts = _count_ids(tokenised, n_ids, id_type)
         table = FrequencyTable.from_counts(counts)
         order = [*DOCUMENT_KEY, "serial"]
-        n_files = int(counts.sum()) // tokens_per_file + 1
+        n_files = _file_count(spark, int(counts.sum()), tokens_per_file)
         ordered = tokenised.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
         frames = write_parquet(_encode(ordered, table, id_type), f"{folder}/frames", **_FRAME_OPTIONS)
 
@@ -107,6 +107,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return placed.selectExpr("start + offset AS first", "doc_ids", "lengths", "frame").mapInArrow(decode, _DOCUMENTS)
 
 
+def _file_count(spark: SparkSession, n_tokens: int, tokens_per_file: int) -> int:
+    """Enough to stay within ``tokens_per_file``, and as many as the session has partitions if each fills a frame."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_tokens // tokens_per_file + 1, min(n_tokens // _FRAME_TOKENS, partitions))
+
+
 def _tokenise(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
