@@ -89,6 +89,6 @@ def responses_to_history(responses: DataFrame, topics_root: str, history_root: s
     The messages, and the rejected responses with their reasons, are left in the new folder ``topics_root``.
     """
     require_empty(responses.sparkSession, topics_root)
-    topics = FolderTopics(responses.sparkSession, topics_root)
-    publish_responses(responses, topics, in_time_order=False)
+    topics = FolderTopics(responses.sparkSession, topics_root, ordered=False)
+    publish_responses(responses, topics)
     backfill_history(topics, history_root)

@@ -24,15 +24,14 @@ _CATALOG = (
 )
 
 
-def publish_responses(responses: DataFrame, topics: Topics, in_time_order: bool = True) -> dict[str, int]:
+def publish_responses(responses: DataFrame, topics: Topics) -> dict[str, int]:
     """Send every distinct response to its feed's topic, or to ``rejected`` with the reason.
 
-    Streams read a backlog in bounded batches, and need it ``in_time_order`` to lose nothing as late. That is the
-    only shuffle of the bodies, so turn it off for topics that only batch jobs read. Returns the number of messages
+    Only repeated responses are shuffled, unless the topics need all in time order. Returns the number of messages
     delivered to each topic.
     """
     responses = without_copies(responses, "response_id")
-    if in_time_order:
+    if topics.ordered:
         responses = responses.repartitionByRange("fetched_at", "response_id")
     delivered = Observation()
     counts = (F.count_if(F.col("topic") == name).alias(name) for name in ALL_TOPICS)

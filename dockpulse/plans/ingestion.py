@@ -33,8 +33,8 @@ def validate_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each valid response once, and return the keyed messages that the three topics then hold."""
-    topics = FolderTopics(spark, scratch_folder(spark, "topics"))
-    publish_responses(_responses(spark, data_dir), topics, in_time_order=False)
+    topics = FolderTopics(spark, scratch_folder(spark, "topics"), ordered=False)
+    publish_responses(_responses(spark, data_dir), topics)
     accepted = topics.read_all().where(F.col("topic") != REJECTED_TOPIC)
     return accepted.select(
         F.col("message_id").alias("response_id"),

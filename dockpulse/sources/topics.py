@@ -7,7 +7,7 @@ All give messages the same columns: ``message_id``, ``collector_id``, ``city_nam
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,7 +43,9 @@ class MessageSource(Protocol):
 
 
 class Topics(MessageSource, Protocol):
-    """A message source that can also be written to."""
+    """A message source that can also be written to, from partitions that are ranges of time if it is ``ordered``."""
+
+    ordered: bool
 
     def publish(self, messages: DataFrame, load: Load | None = None) -> None:
         """Append messages, each to the topic it names. Topics that can tell take a repeated ``load`` only once."""
@@ -55,10 +57,12 @@ class FolderTopics:
 
     A stream takes files in the order of publication, a bounded number of bytes at a time. It counts the files of all
     topics, which keeps the streams of a small and a large topic in step, so that neither piles up in a join's state.
+    Files must be ``ordered`` by time for that to lose nothing as late. Topics that only batch jobs read need not be.
     """
 
     spark: SparkSession
     root: str
+    ordered: bool = True
 
     def read_all(self) -> DataFrame:
         """The messages of every topic, ``rejected`` included."""
@@ -73,7 +77,8 @@ class FolderTopics:
     def publish(self, messages: DataFrame, load: Load | None = None) -> None:
         def write(folder: str) -> None:
             messages.write.parquet(folder, mode="append", partitionBy="topic")
-            stamp_in_task_order(Location(self.spark, folder))
+            if self.ordered:
+                stamp_in_task_order(Location(self.spark, folder))
 
         delivery = load or Load(self.spark, uuid.uuid4().hex)
         delivery.append(self.root, write)
@@ -117,6 +122,7 @@ class KafkaTopics:
     city: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     partitions: int = 1
+    ordered: ClassVar[bool] = False
 
     def read(self, feed: Feed) -> DataFrame:
         return from_kafka(self.spark.read.load(format="kafka", **self._subscription(feed)), self.city)
@@ -144,16 +150,21 @@ class KafkaTopics:
 
 
 def to_kafka(messages: DataFrame, partitions: int = 1) -> DataFrame:
-    """Messages as Kafka records. Headers carry the other columns, since Spark cannot set a record's time."""
+    """Messages as Kafka records. Headers carry the other columns, since Spark cannot set a record's time.
+
+    Each Kafka partition is written by one task, oldest first, so that a stream in bounded batches finds nothing late.
+    """
     values = {name: F.col(name) for name in ("message_id", "collector_id", "city_name", "feed", "reason")}
     values["sent_at_millis"] = F.unix_millis("sent_at")
     headers = (
         F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
         for name, value in values.items()
     )
-    return messages.select(
+    placed = messages.withColumn("partition", F.pmod(F.xxhash64("collector_id"), F.lit(partitions)).cast("int"))
+    in_order = placed.repartition("topic", "partition").sortWithinPartitions("sent_at", "message_id")
+    return in_order.select(
         "topic",
-        F.pmod(F.hash("collector_id"), F.lit(partitions)).alias("partition"),
+        "partition",
         F.col("message_key").alias("key"),
         F.col("payload").alias("value"),
         F.array(*headers).alias("headers"),

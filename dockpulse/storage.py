@@ -112,14 +112,14 @@ def refuse_stream_output(spark: SparkSession, folder: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints, made ready for ``DataFrame.checkpoint``.
 
-    Only a single-machine session may fall back to a temporary folder.
+    Only a single-machine session may fall back to a temporary folder, which goes with the application.
     """
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="dockpulse-")
+        folder = str(Location(spark, f"file:{tempfile.gettempdir()}").make_temporary_folder("dockpulse"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -5,7 +5,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dockpulse.functions.times import utc_date
@@ -117,13 +116,17 @@ def append_first_deliveries(
     no other state, no copy comes too late to be noticed, and a storm of copies shrinks before it is shuffled.
     """
     spark, identity = rows.sparkSession, [*keys, time]
-    Location(spark, path).make_folder()
+    table, schema = Location(spark, path), rows.select(identity).schema
+    table.make_folder()
+
+    def stored_keys(batch: DataFrame) -> DataFrame:
+        days = {f"day={row[0]}" for row in batch.select(utc_date(time).cast("string")).distinct().collect()}
+        folders = [str(table / name) for name in days.intersection(table.names())]
+        return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema.toDDL())
 
     def append(batch: DataFrame, _: int, load: Load) -> None:
         with _cached(batch):
-            days = [row[0] for row in batch.select(utc_date(time)).distinct().collect()]
-            stored = spark.read.schema(f"{batch.select(identity).schema.toDDL()}, day date").parquet(path)
-            fresh = batch.dropDuplicates(identity).join(stored.where(F.col("day").isin(days)), identity, "anti")
+            fresh = batch.dropDuplicates(identity).join(stored_keys(batch), identity, "anti")
             with _cached(fresh):
                 append_by_day(finish(fresh.select(*rows.columns), load), time, path, load)
 
