@@ -45,8 +45,11 @@ def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:
 
 
 def attach(rows: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``facts`` to ``rows`` on ``DOCUMENT_KEY``, where a null id equals itself."""
-    return join_nulls_equal(rows, facts, DOCUMENT_KEY, how)
+    """Join ``facts`` to ``rows`` on ``DOCUMENT_KEY``, where a null id equals itself.
+
+    Facts about documents grow with the corpus, so they are never broadcast, however small their files look.
+    """
+    return join_nulls_equal(rows, facts.hint("merge"), DOCUMENT_KEY, how)
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
