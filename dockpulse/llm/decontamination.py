@@ -123,7 +123,7 @@ def _windows(texts: DataFrame, select: Callable[[Words], list[Selection]]) -> Da
             lists = pa.ListArray.from_arrays(np.arange(len(seeds) + 1) * seeds.shape[1], seeds.ravel().view(np.int64))
             widths, phrases = pa.array(np.full(len(positions), width, np.int32)), words.phrases(positions, width)
             key = [batch[name].take(owners) for name in DOCUMENT_KEY]
-            parts.append([*key, start, widths, phrases.view(pa.string()), lists])
+            parts.append([*key, start, widths, phrases, lists])
         return [pa.concat_arrays(column) for column in zip(*parts, strict=True)] or [[]] * 6
 
     return map_texts(texts.withColumn("text", F.make_valid_utf8("text")), describe, _WINDOWS, slice_bytes=256 << 10)

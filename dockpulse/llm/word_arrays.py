@@ -55,9 +55,8 @@ class Words:
 
     def phrases(self, positions: np.ndarray, width: int) -> pa.Array:
         """The ``width`` words from each position on, joined by single spaces."""
-        starts = self.edges[positions] + 1
-        lengths = self.edges[positions + width] - starts
-        return binaries_from(self.data[ranges(starts, lengths)], offsets_of(lengths))
+        data, bounds = self.data.tobytes(), zip(self.edges[positions] + 1, self.edges[positions + width], strict=True)
+        return pa.array([data[start:end] for start, end in bounds], pa.string())
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of every word, taken eight bytes at a time."""
