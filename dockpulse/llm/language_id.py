@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _SMOOTHING = 0.01
+_FULL_WEIGHT_BYTES = 1000
 _MAX_WORD_BYTES = 256
 _LATTICE_CELLS = 1 << 20
 _SLICE_BYTES = 4 << 20
@@ -144,13 +145,17 @@ def _text_log_likelihoods(texts: pa.Array, model: LanguageModel) -> np.ndarray:
 
 
 def _count_words(sample: DataFrame) -> DataFrame:
+    """Weighted counts of words per language. All but short texts weigh the same, so no single one can dominate."""
+
     def count(batch: pa.RecordBatch) -> list:
         distinct, which, owners = _encode_words(batch["text"])
         cells = which.astype(np.int64) * MAX_LANGUAGES + batch["language"].to_numpy()[owners]
-        cells, counts = np.unique(cells, return_counts=True)
+        cells, places = np.unique(cells, return_inverse=True)
+        weights = _FULL_WEIGHT_BYTES / np.maximum(pc.binary_length(batch["text"]).to_numpy(), _FULL_WEIGHT_BYTES)
+        counts = np.bincount(places, weights[owners])
         return [cells % MAX_LANGUAGES, distinct.take(cells // MAX_LANGUAGES), counts]
 
-    counted = map_texts(sample, count, "language long, text binary, count long", _SLICE_BYTES)
+    counted = map_texts(sample, count, "language long, text binary, count double", _SLICE_BYTES)
     return counted.groupBy("language", "text").agg(F.sum("count").alias("count"))
 
 
