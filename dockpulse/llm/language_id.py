@@ -13,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.llm.batches import binaries_from, buffers_of, even_slices, map_texts, ranges
+from dockpulse.llm.batches import binaries_from, buffers_of, even_slices, map_texts, ranges, ship_library
 from dockpulse.llm.lattice import Lattice, PieceTrie
-from dockpulse.llm.scratch import stored, workspace
-from dockpulse.llm.text import DOCUMENT_KEY, keyed_texts, whole_text, without_documents
+from dockpulse.llm.scratch import workspace
+from dockpulse.llm.text import DOCUMENT_KEY, keyed_texts, whole_text
 from dockpulse.llm.word_arrays import Words
 
 UNDETERMINED = "und"
@@ -78,26 +78,47 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batch: pa.RecordBatch) -> list:
-        languages = shared.value.languages
-        best, score = np.full(len(batch), len(languages)), np.zeros(len(batch))
-        if languages:
-            known = batch["has_letter"].to_numpy(zero_copy_only=False)
-            likelihoods = _text_log_likelihoods(batch["text"], shared.value)[known]
-            best[known] = likelihoods[:, :-1].argmax(axis=1)
-            score[known] = np.exp(likelihoods[:, :-1].max(axis=1) - np.logaddexp.reduce(likelihoods, axis=1))
-        return [batch["doc_id"], batch["text_hash"], pa.array([*languages, UNDETERMINED]).take(best), score]
-
-    texts = keyed_texts(docs).withColumn("has_letter", _has_letter()).withColumn("text", F.make_valid_utf8("text"))
+        return [batch["doc_id"], batch["text_hash"], *_identify(batch["text"], shared.value)]
+
+    texts = keyed_texts(docs).withColumn("text", _text_with_letters())
     return map_texts(texts, identify, "doc_id long, text_hash long, lang_pred string, score double", _SLICE_BYTES)
 
 
 def keep_languages(
     docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.65
 ) -> DataFrame:
-    """The rows whose text is in one of the ``wanted`` languages, by default any, with at least ``min_score``."""
-    accepted = F.col("lang_pred").isin(model.languages if wanted is None else wanted) & (F.col("score") >= min_score)
-    rejected = identify_languages(docs, model).where(~accepted).select(DOCUMENT_KEY)
-    return without_documents(docs, stored(rejected.distinct()))
+    """The rows whose text is in one of the ``wanted`` languages, by default any, with at least ``min_score``.
+
+    This is a plain filter: it reads the documents once and shuffles nothing.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    wanted = model.languages if wanted is None else wanted
+
+    @F.arrow_udf("boolean")
+    def is_wanted(texts: pa.Array) -> pa.Array:
+        accepted = np.zeros(len(texts), bool)
+        for first, end in even_slices(pc.binary_length(texts).to_numpy(), _SLICE_BYTES):
+            names, scores = _identify(texts[first:end], shared.value)
+            accepted[first:end] = np.isin(names, wanted) & (scores >= min_score)
+        return pa.array(accepted)
+
+    ship_library(docs.sparkSession)
+    return docs.where(is_wanted(_text_with_letters()))
+
+
+def _identify(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    best, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+    if model.languages:
+        filled = pc.binary_length(texts).to_numpy() > 0
+        likelihoods = _text_log_likelihoods(texts, model)[filled]
+        best[filled] = likelihoods[:, :-1].argmax(axis=1)
+        scores[filled] = np.exp(likelihoods[:, :-1].max(axis=1) - np.logaddexp.reduce(likelihoods, axis=1))
+    return np.array([*model.languages, UNDETERMINED], object)[best], scores
+
+
+def _text_with_letters() -> Column:
+    """The text as valid UTF-8, or nothing if it has no letter."""
+    return F.when(_has_letter(), F.make_valid_utf8("text")).otherwise("")
 
 
 def _has_letter() -> Column:

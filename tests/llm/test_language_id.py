@@ -9,6 +9,7 @@ from dockpulse.llm import queries
 from dockpulse.llm.batches import buffers_of
 from dockpulse.llm.language_id import fit_languages, identify_languages, keep_languages
 from dockpulse.llm.lattice import Lattice, PieceTrie
+from tests.comparison import executed_plan
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose
 
 
@@ -80,3 +81,7 @@ def test_held_out_documents_get_their_language(spark, medium_tables, stored_docs
     found = queries.languages(spark, medium_tables).collect()
     assert {row.doc_id: row.held_out for row in found} == {n: zlib.crc32(str(n).encode()) % 4 == 2 for n in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.98
+
+
+def test_the_filter_shuffles_nothing(odd_docs, language_model):
+    assert "Exchange" not in executed_plan(keep_languages(odd_docs, language_model))
