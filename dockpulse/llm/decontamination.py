@@ -106,7 +106,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_overlaps` finds nothing."""
-    return without_documents(docs, find_overlaps(docs, benchmark, seeds).select(DOCUMENT_KEY).distinct())
+    return without_documents(docs, find_overlaps(docs, benchmark, seeds))
 
 
 # A width, the first words of some windows of that width, and a row of seeds for each window.

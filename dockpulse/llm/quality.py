@@ -111,7 +111,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs``, without the documents of which :func:`assess_quality` rejects a row."""
-    return without_documents(docs, assess_quality(docs, rules).where("NOT kept").select(DOCUMENT_KEY).distinct())
+    return without_documents(docs, assess_quality(docs, rules).where("NOT kept"))
 
 
 def _group(*columns: str) -> Column:

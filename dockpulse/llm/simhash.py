@@ -13,7 +13,7 @@ from dockpulse.llm.batches import even_slices, map_texts, offsets_of, ranges, sh
 from dockpulse.llm.bit_slices import spanning_links
 from dockpulse.llm.components import connected_components
 from dockpulse.llm.scratch import stored, workspace
-from dockpulse.llm.text import DOCUMENT_KEY, keyed_texts, only_documents
+from dockpulse.llm.text import DOCUMENT_KEY, keyed_texts, one_row_each
 from dockpulse.llm.word_arrays import Words, byte_table
 from dockpulse.operators.joins import splittable_join
 
@@ -107,8 +107,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """One row of ``docs`` for each of the :func:`near_duplicate_groups`: its first."""
-    firsts = near_duplicate_groups(docs, shingle_words, radius).where("is_first").select(DOCUMENT_KEY)
-    return only_documents(docs, firsts.distinct(), once=True)
+    return one_row_each(docs, near_duplicate_groups(docs, shingle_words, radius).where("is_first"))
 
 
 def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.operators.joins import lookup_join
+
 BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_KEY = ["doc_id", "text_hash"]
@@ -59,15 +61,14 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: list[str], how: st
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def only_documents(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
-    """The rows of ``docs`` whose key is among the ``chosen``; with ``once``, one row per document."""
-    rows = _packed(docs)
-    return attach(rows.dropDuplicates(DOCUMENT_KEY) if once else rows, chosen, "left_semi").select("row.*")
+def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each key among the ``chosen``. Both steps go by the same struct, and share a shuffle."""
+    return _packed(docs).dropDuplicates(["key"]).join(_keys(chosen).hint("merge"), "key", "left_semi").select("row.*")
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is not among the ``unwanted``."""
-    return attach(_packed(docs), unwanted, "left_anti").select("row.*")
+    """The rows of ``docs`` whose key is not ``unwanted``. If those keys are measured to be few, no text is shuffled."""
+    return lookup_join(_packed(docs), _keys(unwanted), ["key"], "left_anti").select("row.*")
 
 
 def rewrite_documents(docs: DataFrame, facts: DataFrame, rewrite: Callable[[Column], Column]) -> DataFrame:
@@ -76,7 +77,7 @@ def rewrite_documents(docs: DataFrame, facts: DataFrame, rewrite: Callable[[Colu
     They come last, and replace any columns of the same names.
     """
     changes = F.explode(F.array(rewrite(F.coalesce("row.text", F.lit("")))))
-    rows = attach(_packed(docs), facts).select("row", changes.alias("changes"))
+    rows = attach(_packed(docs).select("key.*", "row"), facts).select("row", changes.alias("changes"))
     replaced = {name.lower() for name in rows.schema["changes"].dataType.names}
     kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in replaced)
     return rows.select(*kept, "changes.*")
@@ -88,4 +89,8 @@ def _document_key() -> Column:
 
 def _packed(docs: DataFrame) -> DataFrame:
     """Each row as one struct beside its key, so that none of its column names can clash with an operator's."""
-    return docs.select(_document_key().alias("key"), F.struct("*").alias("row")).select("key.*", "row")
+    return docs.select(_document_key().alias("key"), F.struct("*").alias("row"))
+
+
+def _keys(facts: DataFrame) -> DataFrame:
+    return facts.select(DOCUMENT_KEY).distinct().select(F.struct(*DOCUMENT_KEY).alias("key"))
