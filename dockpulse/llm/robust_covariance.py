@@ -11,9 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.functions.statistics import weighted_mean, weighted_sum_of_squares
 from dockpulse.llm.scratch import Store
+from dockpulse.operators.reuse import with_computed
 
 _SHELLS_PER_DOUBLING = 8
+_BINS_PER_FLOOR, _BINS_PER_DOUBLING = 4, 256
 _REWEIGHTING_QUANTILE = 0.975
 _SETTLED = 0.02
 
@@ -55,22 +58,33 @@ def with_distance(rows: DataFrame, size: int) -> DataFrame:
         explained = "".join(f" - factor[{_packed(i, j)}] * z{j}" for j in range(i))
         rows = rows.withColumn(f"z{i}", F.expr(f"(x[{i}] - centre[{i}]{explained}) / factor[{_packed(i, i)}]"))
     names = [f"z{i}" for i in range(size)]
-    return rows.withColumn("distance", F.expr(" + ".join(f"{z} * {z}" for z in names))).drop(*names)
+    return with_computed(rows, "distance", F.expr(" + ".join(f"{z} * {z}" for z in names))).drop(*names)
 
 
 def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """Two diagonal models per group: medians with interquartile spreads, and means with deviations."""
-    values = [F.col("x")[i] for i in range(len(floors))]
-    quartiles = [F.percentile_approx(value, [0.25, 0.5, 0.75], 1000) for value in values]
-
-    def start(number: int, centres: list[Column], spreads: list[Column]) -> Column:
-        factor = [F.hypot(spreads[i], F.lit(floors[i])) if i == j else F.lit(0.0) for i, j in _cells(len(floors))]
-        return F.struct(F.lit(number).alias("start"), F.array(centres).alias("centre"), F.array(factor).alias("factor"))
-
-    robust = start(0, [q[1] for q in quartiles], [(q[2] - q[0]) / 1.349 for q in quartiles])
-    classical = start(1, [F.avg(value) for value in values], [F.stddev_pop(value) for value in values])
-    groups = points.groupBy("group").agg(F.count("*").alias("n"), F.array(robust, classical).alias("starts"))
-    return groups.select("group", "n", F.lit(math.inf).alias("log_det"), F.inline("starts"))
+    """Two diagonal models per group: medians with interquartile spreads, and means with deviations.
+
+    Both come from a histogram of each coordinate. Its bins widen away from 0, so their number is bounded.
+    """
+    floor, value, count = F.lit(list(floors))[F.col("axis")], F.col("value"), F.col("count")
+    fine = floor / _BINS_PER_FLOOR
+    width = F.greatest(fine, F.pow(2, F.floor(F.log2(F.abs(value) + fine))) / _BINS_PER_DOUBLING)
+    coordinates = points.select("group", F.posexplode("x").alias("axis", "value"))
+    bins = coordinates.groupBy("group", "axis", (F.rint(value / width) * width).alias("value")).count()
+    axis = Window.partitionBy("group", "axis")
+    bins = bins.withColumn("share", F.sum(count).over(axis.orderBy(value)) / F.sum(count).over(axis))
+
+    low, median, high = (F.min(F.when(F.col("share") >= share, value)) for share in (0.25, 0.5, 0.75))
+    deviation = F.sqrt(weighted_sum_of_squares(value, count) / F.sum(count))
+    estimates = (
+        F.struct("axis", centre.alias("centre"), F.hypot(spread, floor).alias("spread"))
+        for centre, spread in ((median, (high - low) / 1.349), (weighted_mean(value, count), deviation))
+    )
+    axes = bins.groupBy("group", "axis").agg(F.sum(count).alias("n"), F.array(*estimates).alias("estimates"))
+    axes = axes.select("group", "n", F.posexplode("estimates").alias("start", "estimate"))
+    models = axes.groupBy("group", "n", "start").agg(F.sort_array(F.collect_list("estimate")).alias("axes"))
+    factor = F.array(*(F.col("axes")[i]["spread"] if i == j else F.lit(0.0) for i, j in _cells(len(floors))))
+    return models.select("group", "n", "start", "axes.centre", factor.alias("factor"), F.lit(math.inf).alias("log_det"))
 
 
 def _concentrate(points: DataFrame, models: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
