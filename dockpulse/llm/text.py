@@ -93,4 +93,6 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def _keys(facts: DataFrame) -> DataFrame:
-    return facts.select(DOCUMENT_KEY).distinct().select(F.struct(*DOCUMENT_KEY).alias("key"))
+    # Stored columns are nullable. A join would cast the documents' key to match, and shuffle them once more for it.
+    text_hash = F.coalesce("text_hash", F.lit(0)).alias("text_hash")
+    return facts.select(F.struct("doc_id", text_hash).alias("key")).distinct()
