@@ -6,6 +6,7 @@ joined with those of the benchmark, and each hit is verified word by word over t
 """
 
 import itertools
+import math
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -16,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.functions.documents import let
 from dockpulse.llm.batches import map_texts
-from dockpulse.llm.scratch import stored, workspace
+from dockpulse.llm.scratch import Store, stored, workspace
 from dockpulse.llm.text import BLANKS, DOCUMENT_KEY, attach, keyed_texts, without_documents
 from dockpulse.llm.word_arrays import Words, byte_table, place_sums, scramble
 from dockpulse.operators.joins import splittable_join
@@ -57,6 +59,24 @@ class SpacedSeeds:
         combs = [place_sums(word_hashes, range(first, width, n_combs), width) for first in range(n_combs)]
         return [scramble(one + other + np.uint64(width)) for one, other in itertools.combinations(combs, 2)]
 
+    @property
+    def n_fine_masks(self) -> int:
+        return sum(math.comb(self.window, n) for n in range(self.substitutions + 1))
+
+    def fine_seeds(self, phrase: str) -> Column:
+        """The seeds of the column ``phrase`` under every mask that ignores no more places than may be substituted."""
+        masks = (itertools.combinations(range(self.window), n) for n in range(self.substitutions + 1))
+        ignored_places = F.lit([list(mask) for mask in itertools.chain(*masks)]).cast("array<array<int>>")
+
+        def hashes(words: Column) -> Column:
+            def masked(ignored: Column) -> Column:
+                kept = F.transform(words, lambda word, at: F.when(F.array_contains(ignored, at), "").otherwise(word))
+                return F.xxhash64(F.concat_ws(" ", kept))
+
+            return F.array_distinct(F.transform(ignored_places, masked))
+
+        return let(F.split(phrase, " "), hashes)
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Every window of a document that overlaps an item (``item_id``, ``text``) of the benchmark.
@@ -66,7 +86,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     punctuation. Null or empty texts on either side match nothing, and repeated items change nothing.
 
     A Bloom filter of at most 64 MB keeps windows that cannot hit out of the join, and a phrase is joined and
-    verified once, however many documents and items hold it.
+    verified once, however many documents and items hold it. See :func:`candidate_pairs` for items that are alike.
     """
     items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     with workspace(docs.sparkSession) as store:
@@ -76,9 +96,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
         bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tests, sum(sizes.values())))
         hits = store(_windows(keyed_texts(docs), lambda words: _hit_windows(words, seeds, list(sizes), bloom.value)))
 
-        seed = F.explode("seeds").alias("seed")
-        asked = hits.select("phrase", "seeds").distinct().select("phrase", seed)
-        pairs = asked.join(tests.select(F.col("phrase").alias("original"), "width", "item_id", seed), "seed")
+        pairs = candidate_pairs(hits.select("phrase", "seeds").distinct(), tests, seeds, store)
         verified = pairs.withColumn("substitutions", _differing_words("phrase", "original")).where(
             F.col("substitutions") * seeds.window <= F.col("width") * seeds.substitutions
         )
@@ -86,6 +104,30 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
         return stored(splittable_join(hits, closest, ["phrase"]).select(*DOCUMENT_KEY, "start", "width", "match.*"))
 
 
+def candidate_pairs(asked: DataFrame, tests: DataFrame, seeds: SpacedSeeds, store: Store) -> DataFrame:
+    """For each ``phrase`` of ``asked``, a bounded number of ``original`` phrases of ``tests``, its closest among them.
+
+    Items made from one template share seeds, as do the texts that resemble them, and those must not all be paired.
+    So the phrases of a seed that has more originals than there are fine masks are joined on their fine seeds instead.
+    All originals of a fine seed differ from a phrase only in its ignored places, so the first can stand for them all.
+    """
+    seed = F.explode("seeds").alias("seed")
+    phrases = asked.select("phrase", seed)
+    originals = tests.select(F.col("phrase").alias("original"), "width", "item_id", seed)
+    crowded = store(originals.groupBy("seed").count().where(F.col("count") > seeds.n_fine_masks).select("seed"))
+    if crowded.isEmpty():
+        return phrases.join(originals, "seed")
+
+    def refined(rows: DataFrame, phrase: str) -> DataFrame:
+        members = rows.join(crowded, "seed", "left_semi").drop("seed").distinct()
+        return members.withColumn("seed", F.explode(seeds.fine_seeds(phrase)))
+
+    first = F.min(F.struct("item_id", "original", "width")).alias("first")
+    firsts = refined(originals, "original").groupBy("seed").agg(first).select("seed", "first.*")
+    coarse = splittable_join(phrases, originals.join(crowded, "seed", "left_anti"), ["seed"])
+    return coarse.unionByName(splittable_join(refined(phrases, "phrase"), firsts, ["seed"]))
+
+
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Per input row: ``doc_id``, ``contaminated``, the ``n_overlap_words`` and the ``item_ids`` closest to them.
 

@@ -6,7 +6,14 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from dockpulse.llm import queries
-from dockpulse.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps, flag_contaminated
+from dockpulse.llm.decontamination import (
+    SpacedSeeds,
+    candidate_pairs,
+    drop_contaminated,
+    find_overlaps,
+    flag_contaminated,
+)
+from dockpulse.llm.scratch import stored
 from dockpulse.session import small_table
 from dockpulse.sources.tables import table_path
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose, with_clashing_columns
@@ -48,6 +55,38 @@ def test_overlaps_equal_a_comparison_of_all_windows(spark):
     assert len(expected) > 20 and in_any_order(found.collect()) == in_any_order(expected)
 
 
+def from_template(draw, width):
+    """A made-up question whose words are fixed but for four gaps, all of which one mask ignores."""
+    return [f"gap{draw.randrange(25)}" if place in (0, 1, 4, 8) else f"word{place}" for place in range(width)]
+
+
+def test_items_from_one_template_give_the_closest_match(spark):
+    draw = random.Random(1)
+    tests = [from_template(draw, 13) for _ in range(300)]
+    tests += [[f"short{n}", *"b c d e f g h i".split()] for n in range(120)]
+    texts = [from_template(draw, 13) for _ in range(200)] + tests[5::40] + ["a b c d e f g h i".split()]
+    texts.append("a b c x e f g h i".split())
+    expected = []
+    for doc_id, text in enumerate(texts):
+        alike = ((item_id, test) for item_id, test in enumerate(tests) if len(test) == len(text))
+        closest = min((sum(a != b for a, b in zip(text, test, strict=True)), item_id) for item_id, test in alike)
+        expected += [(doc_id, *closest)] * (closest[0] <= 2 * len(text) // 13)
+
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = find_overlaps(docs, items(spark, [*enumerate(map(" ".join, tests))]))
+    assert {row[1] for row in expected} == {0, 1, 2} and len(expected) < len(texts) - 1
+    assert in_any_order(found.select("doc_id", "substitutions", "item_id").collect()) == in_any_order(expected)
+
+
+def test_a_shared_seed_does_not_pair_every_phrase_with_every_item(spark):
+    def phrases(first, end):
+        phrase = "concat(id, ' b c d e f g h i j k l m') AS phrase"
+        return spark.range(first, end).selectExpr(phrase, "13 AS width", "id AS item_id", "array(0L) AS seeds")
+
+    pairs = candidate_pairs(phrases(1000, 2000), phrases(0, 1000), SpacedSeeds(), stored)
+    assert [tuple(row) for row in pairs.groupBy("item_id").count().collect()] == [(0, 13 * 1000)]
+
+
 def test_disguised_and_short_quotations_are_found(spark):
     long, short, tiny = plain(prose(1, 30, "de")), plain(prose(2, 9)), plain(prose(3, 4))
     reworded = ["other" if place % 6 == 3 else word for place, word in enumerate(long)]
