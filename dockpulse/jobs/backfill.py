@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockpulse.feeds import INFO_FEED, STATUS_FEED, WEATHER_FEED
 from dockpulse.jobs.ingestion import publish_responses
 from dockpulse.operators.decoding import decode_capacities, decode_listings, decode_observations, decode_readings
-from dockpulse.operators.stations import distinct_listings, without_resent
+from dockpulse.operators.stations import changed_station_lists, distinct_listings
 from dockpulse.operators.summary import WeatherMatch, hourly_summary, join_weather
 from dockpulse.operators.utilisation import Snapshots, hourly_utilisation, hourly_utilisation_as_of
 from dockpulse.sources.history_csv import write_daily_history
@@ -46,7 +46,7 @@ def summarise_messages(source: MessageSource, wanted: Backfill = EVERY_HOUR) ->
     info = source.read(INFO_FEED)
 
     if wanted.capacities == "as_of":
-        capacities = decode_capacities(without_resent(_sent_between(info, None, wanted.until)))
+        capacities = decode_capacities(changed_station_lists(_sent_between(info, None, wanted.until)))
         hours = hourly_utilisation_as_of(decode_readings(status), capacities)
     else:
         hours = hourly_utilisation(decode_readings(status), distinct_listings(info), wanted.capacities)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.columns import STATION
@@ -10,7 +10,7 @@ from dockpulse.functions.numbers import utilisation_rate
 from dockpulse.operators.decoding import explode_listings, payload_text
 from dockpulse.operators.joins import lookup_join
 from dockpulse.operators.reuse import materialise
-from dockpulse.operators.sequences import latest, runs, with_succession
+from dockpulse.operators.sequences import latest, runs, time_slice, with_succession
 
 # "Latest" means greatest in this order.
 ARRIVAL_ORDER = ["message_id", "position"]
@@ -41,6 +41,24 @@ def without_resent(messages: DataFrame) -> DataFrame:
     return marked.where("last_id IS NULL OR message_id = last_id").select(*messages.columns)
 
 
+def _unstamped_payload() -> Column:
+    return F.regexp_replace(payload_text(), _UPDATE_STAMP, '"last_updated":1')
+
+
+def changed_station_lists(messages: DataFrame) -> DataFrame:
+    """Information messages without those that repeat their city's message before them, but for ``last_updated``.
+
+    What remains puts the same capacities in force at every time. Only digests are shuffled, copies are merged before
+    they are sorted, and a city is cut into slices of time, each of which keeps its first message.
+    """
+    key = ["city_name", "sent_at", "message_id"]
+    digest = F.unhex(F.md5(_unstamped_payload())).alias("digest")
+    lists = messages.groupBy("city_name", "sent_at", digest).agg(F.max("message_id").alias("message_id"))
+    in_slice = Window.partitionBy("city_name", time_slice("sent_at")).orderBy("sent_at", "message_id")
+    marked = lists.withColumn("repeats", F.lag("digest").over(in_slice) == F.col("digest"))
+    return lookup_join(messages, marked.where("repeats IS NOT TRUE").select(*key), key, "left_semi")
+
+
 def distinct_station_lists(messages: DataFrame, by: Sequence[str] = ("city_name",)) -> DataFrame:
     """Collapse information messages that differ only in ``last_updated``, without parsing them.
 
@@ -54,7 +72,7 @@ def distinct_station_lists(messages: DataFrame, by: Sequence[str] = ("city_name"
     micros = F.unix_micros("sent_at").cast("decimal(18, 0)")
     order = micros * id_count + (F.col("message_id").cast("decimal(20, 0)") - lowest_id)
     return (
-        messages.groupBy(*by, F.regexp_replace(payload_text(), _UPDATE_STAMP, '"last_updated":1').alias("payload"))
+        messages.groupBy(*by, _unstamped_payload().alias("payload"))
         .agg(
             F.count("*").alias("copies"),
             F.min("sent_at").alias("first_sent_at"),
