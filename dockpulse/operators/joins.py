@@ -1,8 +1,9 @@
 """Joins that Spark lacks, or cannot plan safely on its own."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -13,6 +14,7 @@ BROADCAST_LIMIT_SETTING = "spark.dockpulse.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 << 20
 _ROW_OVERHEAD_BYTES = 64
 _SALTS = 16
+_ELEMENTS_PER_LANE = 500_000
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -62,6 +64,26 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return with_key_hash(left, keys).join(with_key_hash(right, keys), ["key_hash", *keys], how).drop("key_hash")
 
 
+def join_within_groups(
+    rows: DataFrame, keys: Sequence[str], size: Column, join: Callable[[DataFrame, list[str]], DataFrame]
+) -> DataFrame:
+    """Let ``join`` explode ``rows`` of ``size`` elements each, and match the elements that agree in ``keys``.
+
+    ``join`` gets rows and the columns to keep and join on besides its own. Each group is shuffled to one lane while
+    its rows are whole, and the join then needs no shuffle, in which every element would repeat its row's columns. Only
+    a group that is too large for a lane is left to the join to spread. ``rows`` is read more than once.
+    """
+    group = F.xxhash64(*keys)
+    sizes = rows.groupBy(group.alias("group")).agg(F.sum(size).alias("size"))
+    too_large = F.when(F.col("size") > _ELEMENTS_PER_LANE, F.col("group"))
+    total, crowded = sizes.agg(F.zeroifnull(F.sum("size")), F.collect_list(too_large)).first()
+
+    lanes = max(math.ceil(total / _ELEMENTS_PER_LANE), rows.sparkSession.sparkContext.defaultParallelism)
+    whole = rows.where(~group.isin(crowded)).withColumn("lane", F.pmod(group, F.lit(lanes)).cast("int"))
+    joined = join(whole.repartitionById(lanes, "lane"), [*keys, "lane"]).drop("lane")
+    return joined.unionByName(join(rows.where(group.isin(crowded)), list(keys))) if crowded else joined
+
+
 def as_of_join(
     events: DataFrame, versions: DataFrame, keys: Sequence[str], event_time: str, version_order: Sequence[str]
 ) -> DataFrame:

@@ -2,10 +2,14 @@
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockpulse.feeds import FEEDS, Feed
 from dockpulse.session import tune_scans
@@ -63,10 +67,46 @@ def replay_table(
 
 def write_in_order(rows: DataFrame, order: Sequence[str], files: int, folder: Location, *partition_by: str) -> None:
     """Write ``files`` sorted ranges to an empty folder, from which a file stream then takes them in ``order``."""
-    rows.repartitionByRange(files, *order).write.parquet(str(folder), mode="append", partitionBy=list(partition_by))
+    ranges = _in_ranges(rows, order, files)
+    ranges.write.parquet(str(folder), mode="append", partitionBy=list(partition_by), compression="zstd")
     stamp_in_task_order(folder)
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The partitions of ``repartitionByRange``, with the rows shuffled in compressed bundles.
+
+    Documents repeat each other over longer distances than the shuffle's own compression looks, and a running session
+    cannot change that codec. The ranges are therefore found from the ``order`` columns alone.
+    """
+    keys = rows.select(*order).repartitionByRange(count, *order).withColumn("range", F.spark_partition_id())
+    firsts = keys.groupBy("range").agg(F.min(F.struct(*order)).alias("first"))
+    bounds = firsts.where(F.col("range") > 0).select("first.*").toArrow()
+    ascending = [(name, "ascending") for name in order]
+
+    def bundle(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        options = pyarrow.ipc.IpcWriteOptions(compression=pyarrow.Codec("zstd", 3), use_threads=False)
+        for batch in batches:
+            own = pyarrow.Table.from_batches([batch.select(list(order))])
+            # The sort is stable, so each bound lands just before the rows of the range that it opens.
+            both = pyarrow.concat_tables([bounds.cast(own.schema), own])
+            places = pyarrow.compute.sort_indices(both, ascending, null_placement="at_start").to_numpy()
+            places = places.astype(np.int64) - bounds.num_rows
+            for number, piece in enumerate(np.split(places, np.flatnonzero(places < 0))):
+                if len(members := np.sort(piece[piece >= 0])):
+                    content = pyarrow.BufferOutputStream()
+                    with pyarrow.ipc.new_stream(content, batch.schema, options=options) as writer:
+                        writer.write_batch(batch.take(members))
+                    yield pyarrow.record_batch({"range": np.int32([number]), "rows": [content.getvalue().to_pybytes()]})
+
+    def unbundle(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            for content in batch["rows"]:
+                yield from pyarrow.ipc.open_stream(content.as_py())
+
+    bundles = rows.mapInArrow(bundle, "range int, rows binary").repartitionById(count, "range")
+    return bundles.mapInArrow(unbundle, rows.schema)
+
+
 def stamp_in_task_order(folder: Location) -> None:
     """Give the files of one write modification times that rise with their task: a stream takes the oldest first."""
     now = int(time.time() * 1000)

@@ -1,8 +1,8 @@
 """Rate live readings against the station lists that were published with them.
 
 Spark's stream-stream join would keep a row per station and poll, and could not split a busy station. Instead the
-stream holds whole messages in a small table beside its checkpoint, and each batch is an ordinary join, with
-adaptive execution, of those and the new ones.
+stream holds whole messages in a small table beside its checkpoint, and each batch is an ordinary join of those and
+the new ones. Messages are shuffled whole, unless their city is so busy that its stations must be spread.
 """
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dockpulse.columns import STATION
 from dockpulse.feeds import INFO_FEED, LATENESS_SECONDS
+from dockpulse.functions.times import HOUR, period_number
 from dockpulse.operators.decoding import BIKES, CAPACITY, with_stations
+from dockpulse.operators.joins import join_within_groups
 from dockpulse.operators.sequences import with_key_hash
 from dockpulse.operators.utilisation import station_utilisation_by_poll
 from dockpulse.sources.loads import Load
@@ -62,16 +63,26 @@ def _unexpired(messages: DataFrame, lateness_seconds: int) -> DataFrame:
 
 
 def _new_pairs(messages: DataFrame, number: int) -> DataFrame:
+    # A list whose validity crosses into the next hour is offered in both.
+    sent_at, one_poll = F.col("sent_at"), F.expr(f"INTERVAL {INFO_FEED.poll_seconds} SECONDS")
+    last_use = F.when(F.isnull("listings"), sent_at).otherwise(sent_at + one_poll)
+    by_hour = messages.withColumn("hour", F.explode(F.sequence(*(period_number(t, HOUR) for t in (sent_at, last_use)))))
+    stations = F.coalesce(F.array_size("readings"), F.array_size("listings"))
+    rated = join_within_groups(by_hour, ["city_name", "hour"], stations, _pairs)
+    return rated.where(F.greatest("batch", "info_batch") == number).select(StructType.fromDDL(RATES).names)
+
+
+def _pairs(messages: DataFrame, shared: list[str]) -> DataFrame:
     readings = messages.selectExpr(
-        "message_id", "city_name", "sent_at AS status_timestamp", "batch", "posexplode(readings) AS (position, station)"
+        "message_id", *shared, "sent_at AS status_timestamp", "batch", "posexplode(readings) AS (position, station)"
     )
     listings = messages.selectExpr(
         "message_id AS info_message_id",
-        "city_name",
+        *shared,
         "sent_at",
         "batch AS info_batch",
         "posexplode(listings) AS (info_position, station)",
     )
-    sides = (with_key_hash(side.select("*", "station.*").drop("station"), STATION) for side in (readings, listings))
-    rated = station_utilisation_by_poll(*sides, keys=["key_hash", *STATION])
-    return rated.where(F.greatest("batch", "info_batch") == number).select(StructType.fromDDL(RATES).names)
+    keys = [*shared, "station_id"]
+    sides = (with_key_hash(side.select("*", "station.*").drop("station"), keys) for side in (readings, listings))
+    return station_utilisation_by_poll(*sides, keys=["key_hash", *keys])
