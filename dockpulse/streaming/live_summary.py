@@ -8,10 +8,11 @@ ordinary batch join rates them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.columns import CITY_HOUR, STATION, WEATHER
+from dockpulse.columns import CITY_HOUR, WEATHER
 from dockpulse.feeds import INFO_FEED, LATENESS
 from dockpulse.functions.times import HOUR, hour_start
 from dockpulse.operators.decoding import BIKES, CAPACITY, decode_observations, with_stations
+from dockpulse.operators.joins import join_within_groups
 from dockpulse.operators.sequences import with_key_hash
 from dockpulse.operators.summary import join_weather
 from dockpulse.operators.utilisation import rate_statistics, station_utilisation_by_poll
@@ -53,15 +54,25 @@ def closed_hours(status: DataFrame, weather: DataFrame, info: DataFrame, latenes
 
 def summarise_closed_hours(messages: DataFrame) -> DataFrame:
     """The history rows of one batch of :func:`closed_hours`."""
-    sent_at, copies = F.col("sent_at"), F.col("copies")
-    within = messages.where(hour_start(sent_at) == F.col("timestamp"))
-    readings = within.select(*CITY_HOUR, sent_at.alias("status_timestamp"), copies, F.inline("readings"))
-    listings = messages.select(*CITY_HOUR, sent_at, copies.alias("listed_copies"), F.inline("listings"))
-    observations = within.where(F.col("observation").isNotNull()).select(
-        "city_name", sent_at.alias("weather_timestamp"), F.inline(F.array_repeat("observation", copies.cast("int")))
+    copies = F.col("copies")
+    observations = _within_hour(messages.where(F.col("observation").isNotNull())).select(
+        "city_name",
+        F.col("sent_at").alias("weather_timestamp"),
+        F.inline(F.array_repeat("observation", copies.cast("int"))),
     )
-    keys = [*STATION, "timestamp"]
-    sides = (with_key_hash(side, keys) for side in (readings, listings))
-    rated = station_utilisation_by_poll(*sides, keys=["key_hash", *keys])
+    stations = F.coalesce(F.array_size("readings"), F.array_size("listings"))
+    rated = join_within_groups(messages, CITY_HOUR, stations, _pairs)
     hours = rated.groupBy(*CITY_HOUR).agg(*rate_statistics(copies * F.col("listed_copies")))
     return join_weather(hours, observations)
+
+
+def _within_hour(messages: DataFrame) -> DataFrame:
+    return messages.where(hour_start("sent_at") == F.col("timestamp"))
+
+
+def _pairs(messages: DataFrame, shared: list[str]) -> DataFrame:
+    readings = _within_hour(messages).selectExpr(*shared, "sent_at AS status_timestamp", "copies", "inline(readings)")
+    listings = messages.selectExpr(*shared, "sent_at", "copies AS listed_copies", "inline(listings)")
+    keys = [*shared, "station_id"]
+    sides = (with_key_hash(side, keys) for side in (readings, listings))
+    return station_utilisation_by_poll(*sides, keys=["key_hash", *keys])

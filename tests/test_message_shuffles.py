@@ -8,11 +8,12 @@ import pyarrow.parquet
 import pytest
 from pyspark.sql import DataFrame
 
+from dockpulse.columns import MEAN_UTILISATION
 from dockpulse.operators import joins
 from dockpulse.session import small_table
 from dockpulse.sources.replay import BY_TIME, write_in_order
 from dockpulse.storage import Location
-from dockpulse.streaming import station_rates
+from dockpulse.streaming import live_summary, station_rates
 from tests.builders import at, message, messages
 from tests.comparison import assert_rows, executed_plan, rows_of
 
@@ -55,3 +56,22 @@ def test_a_replay_keeps_every_row_in_order_and_stores_repeated_documents_small(s
     assert sum(keys, []) == sorted(sum(keys, []))
     assert Counter(rows_of(spark.read.parquet(str(tmp_path)))) == Counter(rows_of(rows))
     assert sum(file.stat().st_size for file in files) < 10 * len(document)
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_only_a_crowded_city_is_shuffled_by_station_for_its_summary(spark, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(joins, "_ELEMENTS_PER_LANE", 6)
+    observed = [(city, at("10:30"), None, None, (1, 280.0, 3.0, None, 50)) for city in ("Alpha", "Beta")]
+    closed = small_table(
+        spark,
+        [(at("10:00"), *sent, 1) for sent in [*((*each, None) for each in _SENT), *observed]],
+        "timestamp timestamp, city_name string, sent_at timestamp, "
+        "readings array<struct<station_id string, num_bikes_available int>>, "
+        "listings array<struct<station_id string, capacity int>>, "
+        "observation struct<message_id bigint, temperature double, wind_speed double, precipitation double, "
+        "cloudiness int>, copies bigint",
+    )
+    summary = live_summary.summarise_closed_hours(closed).select("city_name", MEAN_UTILISATION)
+    assert _shuffles_stations(summary) == crowded
+    assert_rows(summary, [("Alpha", 12.5), ("Beta", 25.0)])
