@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.columns import FEATURES, WEATHER
+from dockpulse.ml.binned_trees import MAX_BINS, MAX_DEPTH, grow_trees
 from dockpulse.ml.features import (
     SEED,
     TRAIN,
@@ -32,6 +33,8 @@ from dockpulse.storage import Location
 
 # Every task sends its statistics of every open node, so tasks should be large.
 _ROWS_PER_TASK, _MIN_TASKS = 250_000, 8
+# Up to here MLlib's own fit takes seconds. Beyond, its work and cache per row and tree dominate every job.
+_SHORT_HISTORY_ROWS = 100_000
 # Per task. Spark's usual 256 saves a few passes but no time, and eight such tasks can exhaust a small heap.
 _SPLIT_STATISTICS_MB = 64
 # Differs from the seed of the split, under which all training rows drew less than 0.8.
@@ -118,12 +121,12 @@ class UtilisationModel:
             (folder / _PROMOTED).touch()
 
 
-def _lay_out(training: DataFrame) -> DataFrame:
+def _lay_out(training: DataFrame) -> tuple[DataFrame, int]:
     """Give every task an equal share of the rows, made of neighbouring hours of the day and sorted by features.
 
     Trees draw their subsamples by position, so a layout that depends on the rows alone makes training
     repeatable, also when a lost partition is computed again. Similar rows visit the same nodes, so keeping
-    them together spares most of the cache misses that dominate the deep levels.
+    them together spares most of the cache misses that dominate the deep levels. Also returns the number of rows.
     """
     rows_by_hour = dict(training.groupBy("hour_of_day").count().collect())
     sizes = [rows_by_hour.get(hour, 0) for hour in range(24)]
@@ -135,31 +138,42 @@ def _lay_out(training: DataFrame) -> DataFrame:
     hour = F.col("hour_of_day")
     place = (F.lit(starts)[hour] + F.lit(sizes)[hour] * uniform_draw("row_id", _LAYOUT_SEED)) / total
     by_task = training.repartitionById(tasks, (place * tasks).cast("int"))
-    return by_task.sortWithinPartitions("is_weekend", "hour_of_day", "precipitation", "temperature", "row_id")
+    return by_task.sortWithinPartitions("is_weekend", "hour_of_day", "precipitation", "temperature", "row_id"), total
+
+
+def _regressor(settings: ForestSettings, features: str) -> RandomForestRegressor:
+    return RandomForestRegressor(
+        featuresCol=features,
+        numTrees=settings.num_trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxBins=settings.max_bins,
+        subsamplingRate=settings.subsample,
+        featureSubsetStrategy="onethird",
+        seed=settings.seed,
+        maxMemoryInMB=_SPLIT_STATISTICS_MB,
+        cacheNodeIds=True,
+        checkpointInterval=10,
+    )
 
 
 def train_forests(examples: Examples, candidates: Sequence[ForestSettings]) -> list[UtilisationModel]:
     """Fit one model per candidate, side by side, to the training split only."""
-    training = _lay_out(with_features(to_wall_clock(examples.training, examples.zones), examples.fills))
+    training, row_count = _lay_out(with_features(to_wall_clock(examples.training, examples.zones), examples.fills))
     assembled = materialise(assemble_features(training).select("features", "label"))
     scaler = fit_scaler(assembled)
     scaled = scaler.transform(assembled)
 
+    def is_binned(settings: ForestSettings) -> bool:
+        return row_count > _SHORT_HISTORY_ROWS and settings.max_depth <= MAX_DEPTH and settings.max_bins <= MAX_BINS
+
     def fit(settings: ForestSettings) -> UtilisationModel:
-        regressor = RandomForestRegressor(
-            featuresCol=scaler.getOutputCol(),
-            numTrees=settings.num_trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.max_bins,
-            subsamplingRate=settings.subsample,
-            featureSubsetStrategy="onethird",
-            seed=settings.seed,
-            maxMemoryInMB=_SPLIT_STATISTICS_MB,
-            cacheNodeIds=True,
-            checkpointInterval=10,
-        )
-        return UtilisationModel(examples.fills, scaler, regressor.fit(scaled), examples.zones)
+        regressor = _regressor(settings, scaler.getOutputCol())
+        if is_binned(settings):
+            forest = grow_trees(scaled, row_count, regressor).as_model(scaled.sparkSession, regressor)
+        else:
+            forest = regressor.fit(scaled)
+        return UtilisationModel(examples.fills, scaler, forest, examples.zones)
 
     return run_together(scaled.sparkSession, fit, candidates)
 
