@@ -157,6 +157,17 @@ def _regressor(settings: ForestSettings, features: str) -> RandomForestRegressor
     )
 
 
+def _covering_forests(candidates: Sequence[ForestSettings]) -> dict[ForestSettings, ForestSettings]:
+    """For each candidate, the largest one whose trees hold its own, so that it need not be grown separately."""
+
+    def holds(outer: ForestSettings, inner: ForestSettings) -> bool:
+        trees, depth = min(outer.num_trees, inner.num_trees), min(outer.max_depth, inner.max_depth)
+        return replace(outer, num_trees=trees, max_depth=depth) == inner
+
+    largest_first = sorted(candidates, key=lambda settings: (settings.num_trees, settings.max_depth), reverse=True)
+    return {inner: next(outer for outer in largest_first if holds(outer, inner)) for inner in candidates}
+
+
 def train_forests(examples: Examples, candidates: Sequence[ForestSettings]) -> list[UtilisationModel]:
     """Fit one model per candidate, side by side, to the training split only."""
     training, row_count = _lay_out(with_features(to_wall_clock(examples.training, examples.zones), examples.fills))
@@ -167,10 +178,15 @@ def train_forests(examples: Examples, candidates: Sequence[ForestSettings]) -> l
     def is_binned(settings: ForestSettings) -> bool:
         return row_count > _SHORT_HISTORY_ROWS and settings.max_depth <= MAX_DEPTH and settings.max_bins <= MAX_BINS
 
+    covers = _covering_forests([settings for settings in candidates if is_binned(settings)])
+    grown = {
+        cover: grow_trees(scaled, row_count, _regressor(cover, scaler.getOutputCol())) for cover in set(covers.values())
+    }
+
     def fit(settings: ForestSettings) -> UtilisationModel:
         regressor = _regressor(settings, scaler.getOutputCol())
         if is_binned(settings):
-            forest = grow_trees(scaled, row_count, regressor).as_model(scaled.sparkSession, regressor)
+            forest = grown[covers[settings]].as_model(scaled.sparkSession, regressor)
         else:
             forest = regressor.fit(scaled)
         return UtilisationModel(examples.fills, scaler, forest, examples.zones)

@@ -53,3 +53,17 @@ def test_equal_labels_are_never_split(spark, monkeypatch):
     model = forest.train_forest(flat, _SMALL)
     assert model.forest.totalNumNodes == _SMALL.num_trees
     assert model.predict(flat.rows).first().prediction == pytest.approx(0.1)
+
+
+def test_smaller_candidates_come_from_the_largest_and_equal_their_own_fit(examples, monkeypatch):
+    def grow_and_note(rows, row_count, regressor):
+        grown.append((regressor.getNumTrees(), regressor.getMaxDepth(), regressor.getSeed()))
+        return grow_trees(rows, row_count, regressor)
+
+    _treat_as_long(monkeypatch)
+    stumps, grown, grow_trees = ForestSettings(2, 1), [], forest.grow_trees
+    alone = forest.train_forest(examples, stumps)
+    monkeypatch.setattr(forest, "grow_trees", grow_and_note)
+    shared, _, _ = forest.train_forests(examples, [stumps, _SMALL, ForestSettings(2, 1, seed=7)])
+    assert sorted(grown) == [(2, 1, 7), (4, 2, 42)]
+    assert_rows(shared.predict(examples.rows), rows_of(alone.predict(examples.rows)))
