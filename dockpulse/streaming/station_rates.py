@@ -5,7 +5,7 @@ stream holds whole messages in a small table beside its checkpoint, and each bat
 the new ones. Messages are shuffled whole, unless their city is so busy that its stations must be spread.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -28,6 +28,8 @@ HELD_MESSAGES = (
     f"message_id bigint, city_name string, sent_at timestamp, readings array<{BIKES}>, listings array<{CAPACITY}>, "
     "batch bigint"
 )
+# Spark skips Parquet files by neither arrays nor its default timestamps, so topic and time are stored plainly as well.
+_STORED_MESSAGES = f"{HELD_MESSAGES}, is_list boolean, sent_second bigint"
 
 
 def start_station_rates(
@@ -37,15 +39,22 @@ def start_station_rates(
 
     A message is held until both topics are more than a poll and the allowed lateness past it.
     """
-    held = MergedTable(status.sparkSession, f"{run.checkpoint}/held", HELD_MESSAGES, kept_merges=0)
+    held = MergedTable(status.sparkSession, f"{run.checkpoint}/held", _STORED_MESSAGES, kept_merges=0)
+    newest_after: dict[int, Observation] = {}
 
     def stations(messages: DataFrame, element: str, name: str) -> DataFrame:
         return with_stations(messages, element).selectExpr("message_id", "city_name", "sent_at", f"stations AS {name}")
 
     def rate(batch: DataFrame, number: int, load: Load) -> None:
+        newest = newest_after.pop(number - 1, None)
+        newest_after[number] = Observation()
+
         # A repeated batch replaces its own messages, and what expires depends on earlier batches alone.
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return _unexpired(stored.where(F.col("batch") < number), lateness_seconds).unionByName(new)
+            kept = _unexpired(stored.where(F.col("batch") < number), lateness_seconds, newest)
+            messages = kept.select(new.columns).unionByName(new)
+            marked = messages.withColumns({"is_list": _is_list(messages), "sent_second": F.unix_seconds("sent_at")})
+            return marked.observe(newest_after[number], *_newest_seconds())
 
         held.merge(batch.withColumn("batch", F.lit(number)), combine)
         append_by_day(_new_pairs(held.read(), number), "status_timestamp", path, load)
@@ -54,18 +63,30 @@ def start_station_rates(
     return for_each_load(readings.unionByName(listings, allowMissingColumns=True), rate, run)
 
 
-def _unexpired(messages: DataFrame, lateness_seconds: int) -> DataFrame:
+def _is_list(messages: DataFrame) -> Column:
+    return F.col("is_list") if "is_list" in messages.columns else F.isnotnull("listings")
+
+
+def _newest_seconds() -> list[Column]:
     sent = F.unix_seconds("sent_at")
-    newest = messages.agg(*(F.max(F.when(F.isnotnull(side), sent)) for side in ("readings", "listings"))).first()
-    if None in tuple(newest):
+    return [F.max(F.when(F.isnotnull(side), sent)).alias(side) for side in ("readings", "listings")]
+
+
+def _unexpired(messages: DataFrame, lateness_seconds: int, observed: Observation | None) -> DataFrame:
+    """Each topic's newest time is ``observed`` as the messages are written. Only a run's first batch must search."""
+    newest = list(observed.get.values() if observed else messages.agg(*_newest_seconds()).first())
+    if None in newest:
         return messages
-    return messages.where(sent >= min(newest) - lateness_seconds - INFO_FEED.poll_seconds)
+    oldest = min(newest) - lateness_seconds - INFO_FEED.poll_seconds
+    # An older checkpoint may lack the plain time.
+    worth_reading = (F.col("sent_second") >= oldest) | F.isnull("sent_second")
+    return messages.where(worth_reading & (F.unix_seconds("sent_at") >= oldest))
 
 
 def _new_pairs(messages: DataFrame, number: int) -> DataFrame:
     # A list whose validity crosses into the next hour is offered in both.
     sent_at, one_poll = F.col("sent_at"), F.expr(f"INTERVAL {INFO_FEED.poll_seconds} SECONDS")
-    last_use = F.when(F.isnull("listings"), sent_at).otherwise(sent_at + one_poll)
+    last_use = F.when(_is_list(messages), sent_at + one_poll).otherwise(sent_at)
     by_hour = messages.withColumn("hour", F.explode(F.sequence(*(period_number(t, HOUR) for t in (sent_at, last_use)))))
     stations = F.coalesce(F.array_size("readings"), F.array_size("listings"))
     rated = join_within_groups(by_hour, ["city_name", "hour"], stations, _pairs)
@@ -73,10 +94,10 @@ def _new_pairs(messages: DataFrame, number: int) -> DataFrame:
 
 
 def _pairs(messages: DataFrame, shared: list[str]) -> DataFrame:
-    readings = messages.selectExpr(
+    readings = messages.where(~_is_list(messages)).selectExpr(
         "message_id", *shared, "sent_at AS status_timestamp", "batch", "posexplode(readings) AS (position, station)"
     )
-    listings = messages.selectExpr(
+    listings = messages.where(_is_list(messages)).selectExpr(
         "message_id AS info_message_id",
         *shared,
         "sent_at",

@@ -6,7 +6,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.sources.tables import SCHEMAS, table_path
 
@@ -62,3 +63,13 @@ def executed_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(spark: SparkSession, query: StreamingQuery) -> list[int]:
+    """Wait for a stream to end, and return the input records of each stage that read files or a cache."""
+    query.awaitTermination()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = tracker.getJobIdsForGroup(query.runId)
+    stages = sorted({stage for job in jobs for stage in tracker.getJobInfo(job).stageIds})
+    return [rows for stage in stages if (rows := context.statusStore().lastStageAttempt(stage).inputRecords())]

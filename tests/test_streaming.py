@@ -44,7 +44,7 @@ from tests.builders import (
     write_files,
     write_rows,
 )
-from tests.comparison import assert_rows, rows_of, run_sql
+from tests.comparison import assert_rows, rows_of, rows_scanned, run_sql
 
 
 class Inbox:
@@ -226,6 +226,57 @@ def test_a_listing_is_valid_for_less_than_five_minutes_also_across_slots_and_res
     assert_rows(pairs, [(at(clock), capacity) for clock, capacity in expected])
 
 
+def test_held_messages_are_read_only_to_be_sized_and_joined(spark, inbox, run, output):
+    with default_settings(spark, {BATCH_SIZE_SETTING: "1"}):
+        status, info = inbox("station_status_feed"), inbox("station_info_feed")
+    # Each file is a batch. An hour of polls is followed by two single ones, which let it expire.
+    for clocks in ([f"10:{minute:02}" for minute in range(60)], ["12:00"], ["14:00"]):
+        status.deliver(*(_polled(clock, 1) for clock in clocks))
+        info.deliver(*(_listed(clock, 10) for clock in clocks))
+    scans = rows_scanned(spark, station_rates.start_station_rates(status.stream, info.stream, output, run))
+
+    # Per batch: the merge, the sizing, and the two sides of the join.
+    assert len(scans) == 3 * 4
+    assert scans[:4] == [120, 120, 60, 60]
+    assert scans[-4:] == [4, 4, 2, 2]
+    assert spark.read.parquet(output).count() == sum(min(minute + 1, 5) for minute in range(60)) + 2
+
+
+@pytest.mark.parametrize("restarts", [False, True])
+def test_odd_messages_are_rated_and_expire_alike_with_and_without_restarts(spark, inbox, run, output, restarts):
+    with default_settings(spark, {BATCH_SIZE_SETTING: "1"}):
+        status, info = inbox("station_status_feed"), inbox("station_info_feed")
+    empty = [message(0, at("23:00"), None), message(0, at("23:00"), stations_json())]
+    polled, listed = _polled("10:00", 1), _listed("10:00", 10)
+    blanks = [{"sent_at": None}, {"city_name": None}]
+    deliveries = [
+        (empty, empty),
+        ([polled, polled, _polled("10:00", 2, None), *(polled | blank for blank in blanks)], empty),
+        ([_polled("10:15", 3)], [listed, _listed("09:59:59", 20), _listed("11:00", 1), *(listed | b for b in blanks)]),
+        ([_polled("10:01", 4)], empty),
+    ]
+    for number, (polls, lists) in enumerate(deliveries, 1):
+        status.deliver(*polls)
+        info.deliver(*lists)
+        if restarts or number == len(deliveries):
+            _finish(station_rates.start_station_rates(status.stream, info.stream, output, run))
+    expected = [(at("10:00"), 10.0), (at("10:00"), 5.0)] * 2 + [(at("10:01"), 40.0)]
+    assert_rows(spark.read.parquet(output).select("status_timestamp", "utilization_rate"), expected)
+
+
+def test_rates_resume_from_held_messages_that_lack_the_plain_topic_and_time(spark, inbox, run, output):
+    status, info = inbox("station_status_feed"), inbox("station_info_feed")
+    info.deliver(_listed("09:00", 5), _listed("10:00", 10))
+    status.deliver(_polled("10:00", 1))
+    _finish(station_rates.start_station_rates(status.stream, info.stream, output, run))
+    held = MergedTable(spark, f"{run.checkpoint}/held", station_rates.HELD_MESSAGES)
+    held.merge(held.read(), lambda stored, _: stored)
+
+    status.deliver(_polled("09:00", 3), _polled("10:01", 2))
+    _finish(station_rates.start_station_rates(status.stream, info.stream, output, run))
+    assert_rows(spark.read.parquet(output).select("utilization_rate"), [(10.0,), (20.0,)])
+
+
 def test_resent_messages_are_dropped_after_a_restart_without_any_state(spark, inbox, run, output):
     status = inbox("station_status_feed")
     status.deliver(*(message(index, at("10:00"), text) for index, text in enumerate(["a", "a", None, ""])))
