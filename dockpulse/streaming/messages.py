stream_drop_resent_messages: skip stored keys of other times

Symptom: Each batch read and shuffled every key stored for its days, so a day's cost grew with the square of its number of batches.
Evidence: At sf0.1 the second and third batch read 11,367 and 25,304 stored keys, although a copy can only have a time within the batch's own range.
Fix: Store the time as the plain column sent_micros too, and read only files whose range overlaps the batch. Files without the column are read as before, and late copies are still found.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1542 -> 1322 s, shuffle 2.92 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 23.46 -> 15.18 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 71 -> 68 MB; at 6 GB of input CPU 9330 -> 7228 s, shuffle 44.85 -> 13.34 GB, spill 0.00 -> 0.00 GB, read 205.53 -> 95.26 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 71 -> 68 MB; with hot keys, at 1 GB of input CPU 1595 -> 1521 s, shuffle 2.90 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 23.50 -> 15.29 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -28,7 +28,10 @@ def start_publishing(responses: DataFrame, topics: Topics, run: Run) -> Streamin
 def start_dropping_resent(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Append one of the messages that are equal in collector, city, time and payload, whatever their ids.
 
-    The table holds a ``digest`` beside each payload, so later batches are checked without reading payloads.
+    The table holds a ``digest`` and ``sent_micros`` beside each payload, so later batches are checked without reading
+    payloads, or the files of other times.
     """
     digested = messages.withColumn("digest", F.unhex(F.coalesce(F.sha2("payload", 256), F.lit(""))))
-    return append_first_deliveries(digested, ["collector_id", "city_name", "digest"], "sent_at", path, run)
+    timed = digested.withColumn("sent_micros", F.unix_micros("sent_at"))
+    keys = ["collector_id", "city_name", "digest"]
+    return append_first_deliveries(timed, keys, "sent_at", path, run, time_micros="sent_micros")

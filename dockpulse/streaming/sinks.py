@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dockpulse.functions.times import utc_date
@@ -109,20 +110,29 @@ def append_first_deliveries(
     path: str,
     run: Run,
     finish: Callable[[DataFrame, Load], DataFrame] = lambda fresh, load: fresh,
+    time_micros: str | None = None,
 ) -> StreamingQuery:
     """Append one row per non-null ``keys``, or what ``finish`` makes of it with keys and time, to a table by day.
 
     Copies of a row share its ``time``, so a batch is checked against the table's keys for its own days only. There is
     no other state, no copy comes too late to be noticed, and a storm of copies shrinks before it is shuffled.
+
+    ``time_micros`` names a column that repeats the time in microseconds. Spark can skip Parquet files by that, unlike
+    by its default timestamps, so of those days only the files that overlap the batch are then read.
     """
     spark, identity = rows.sparkSession, [*keys, time]
-    table, schema = Location(spark, path), rows.select(identity).schema
+    table, schema = Location(spark, path), rows.select([*identity, time_micros] if time_micros else identity).schema
     table.make_folder()
 
     def stored_keys(batch: DataFrame) -> DataFrame:
-        days = {f"day={row[0]}" for row in batch.select(utc_date(time).cast("string")).distinct().collect()}
-        folders = [str(table / name) for name in days.intersection(table.names())]
-        return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema.toDDL())
+        date, micros = utc_date(time).cast("string"), F.unix_micros(time)
+        days, first, last = batch.agg(F.collect_set(date), F.min(micros), F.max(micros)).first()
+        folders = [str(table / name) for name in {f"day={day}" for day in days}.intersection(table.names())]
+        if not folders:
+            return small_table(spark, [], schema.toDDL())
+        stored = spark.read.schema(schema).parquet(*folders)
+        # Older files may lack the column.
+        return stored.where(F.col(time_micros).between(first, last) | F.isnull(time_micros)) if time_micros else stored
 
     def append(batch: DataFrame, _: int, load: Load) -> None:
         with _cached(batch):

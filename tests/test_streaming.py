@@ -287,6 +287,39 @@ def test_resent_messages_are_dropped_after_a_restart_without_any_state(spark, in
     assert_rows(spark.read.parquet(output).select("sent_at", "payload"), expected)
 
 
+def test_a_batch_is_checked_only_against_the_stored_messages_of_its_own_time(spark, inbox, run, output):
+    status = inbox("station_status_feed")
+    morning = [message(n, at("08:00") + timedelta(seconds=n), "a") for n in range(500)]
+    noon, later = message(500, at("12:00"), "a"), message(501, at("12:05"), "a")
+    for delivery in (morning, [noon], [noon, later]):
+        status.deliver(*delivery)
+        scans = rows_scanned(spark, messages.start_dropping_resent(status.stream, output, run))
+    assert max(scans) == 2
+    assert_rows(spark.read.parquet(output).select("message_id"), [(n,) for n in range(502)])
+
+
+def test_copies_at_the_ends_of_a_batch_are_dropped_but_null_keys_only_within_it(spark, inbox, run, output):
+    status = inbox("station_status_feed")
+    first, last = message(1, at("10:00:00.000001"), None), message(1, at("09:00:00.999999", day=40), "a")
+    blank = [first | {name: None} for name in ("collector_id", "city_name", "sent_at")]
+    for delivery in ([first, last, *blank] * 2, [], blank[-1:], [first, last, *blank]):
+        status.deliver(*delivery)
+        _finish(messages.start_dropping_resent(status.stream, output, run))
+    names = ["collector_id", "city_name", "sent_at", "payload"]
+    expected = [[row[name] for name in names] for row in (first, last, *blank, blank[-1], *blank)]
+    assert_rows(spark.read.parquet(output).select(names), expected)
+
+
+def test_copies_of_messages_stored_without_the_plain_time_are_dropped(spark, inbox, run, output, tmp_path):
+    status, earlier = inbox("station_status_feed"), f"{tmp_path}/earlier"
+    status.deliver(message(1, at("10:00"), "a"))
+    _finish(messages.start_dropping_resent(status.stream, earlier, run))
+    spark.read.parquet(earlier).drop("sent_micros").write.parquet(output, partitionBy="day")
+    status.deliver(message(2, at("10:00"), "a"), message(3, at("10:00"), "b"))
+    _finish(messages.start_dropping_resent(status.stream, output, run))
+    assert_rows(spark.read.parquet(output).select("message_id"), [(1,), (3,)])
+
+
 def test_each_response_is_published_once_and_the_topic_can_be_streamed(spark, inbox, run, output, tmp_path):
     log, topics = inbox("api_responses"), FolderTopics(spark, output)
     good, bad = response(1, "weather", weather_json(), clock="23:00"), response(2, "weather", "{}")
