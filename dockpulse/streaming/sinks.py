stream_drop_resent_messages: cache each batch only once

Symptom: Every payload was cached twice at the same time, as it arrived and again just before it was written.
Evidence: At sf0.1 each batch filled two caches of about 21 MB in a stage each, and the second was read only once.
Fix: Cache the batch after its own copies are dropped, and write straight from the check against the table. Publishing and answering, whose last step may read the fresh rows again, still cache those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1542 -> 1322 s, shuffle 2.92 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 23.46 -> 15.18 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 71 -> 68 MB; at 6 GB of input CPU 9330 -> 7228 s, shuffle 44.85 -> 13.34 GB, spill 0.00 -> 0.00 GB, read 205.53 -> 95.26 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 71 -> 68 MB; with hot keys, at 1 GB of input CPU 1595 -> 1521 s, shuffle 2.90 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 23.50 -> 15.29 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -109,13 +109,14 @@ def append_first_deliveries(
     time: str,
     path: str,
     run: Run,
-    finish: Callable[[DataFrame, Load], DataFrame] = lambda fresh, load: fresh,
+    finish: Callable[[DataFrame, Load], DataFrame] | None = None,
     time_micros: str | None = None,
 ) -> StreamingQuery:
     """Append one row per non-null ``keys``, or what ``finish`` makes of it with keys and time, to a table by day.
 
     Copies of a row share its ``time``, so a batch is checked against the table's keys for its own days only. There is
     no other state, no copy comes too late to be noticed, and a storm of copies shrinks before it is shuffled.
+    ``finish`` may read its rows more than once.
 
     ``time_micros`` names a column that repeats the time in microseconds. Spark can skip Parquet files by that, unlike
     by its default timestamps, so of those days only the files that overlap the batch are then read.
@@ -135,10 +136,13 @@ def append_first_deliveries(
         return stored.where(F.col(time_micros).between(first, last) | F.isnull(time_micros)) if time_micros else stored
 
     def append(batch: DataFrame, _: int, load: Load) -> None:
-        with _cached(batch):
-            fresh = batch.dropDuplicates(identity).join(stored_keys(batch), identity, "anti")
+        with _cached(batch.dropDuplicates(identity)) as distinct:
+            fresh = distinct.join(stored_keys(distinct), identity, "anti").select(*rows.columns)
+            if finish is None:
+                append_by_day(fresh, time, path, load)
+                return
             with _cached(fresh):
-                append_by_day(finish(fresh.select(*rows.columns), load), time, path, load)
+                append_by_day(finish(fresh, load), time, path, load)
 
     return for_each_load(rows, append, run)
 

@@ -298,6 +298,14 @@ def test_a_batch_is_checked_only_against_the_stored_messages_of_its_own_time(spa
     assert_rows(spark.read.parquet(output).select("message_id"), [(n,) for n in range(502)])
 
 
+def test_messages_pass_through_a_single_cache_on_their_way_to_the_table(spark, inbox, run, output):
+    status = inbox("station_status_feed")
+    status.deliver(*(message(n, at("10:00"), "a") for n in range(500)))
+    # The source, and then the one distinct message for its day and to be written.
+    assert rows_scanned(spark, messages.start_dropping_resent(status.stream, output, run)) == [500, 1, 1]
+    assert_rows(spark.read.parquet(output).select("payload"), [(b"a",)])
+
+
 def test_copies_at_the_ends_of_a_batch_are_dropped_but_null_keys_only_within_it(spark, inbox, run, output):
     status = inbox("station_status_feed")
     first, last = message(1, at("10:00:00.000001"), None), message(1, at("09:00:00.999999", day=40), "a")
