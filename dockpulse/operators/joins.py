@@ -81,6 +81,9 @@ def join_within_groups(
     lanes = max(math.ceil(total / _ELEMENTS_PER_LANE), rows.sparkSession.sparkContext.defaultParallelism)
     whole = rows.where(~group.isin(crowded)).withColumn("lane", F.pmod(group, F.lit(lanes)).cast("int"))
     joined = join(whole.repartitionById(lanes, "lane"), [*keys, "lane"]).drop("lane")
+    if not total:
+        # Without elements nothing matches. Known to be empty, the join and what builds on it need no tasks.
+        return joined.where(F.lit(False))
     return joined.unionByName(join(rows.where(group.isin(crowded)), list(keys))) if crowded else joined
 
 

@@ -83,7 +83,7 @@ def append_to_history(rows: DataFrame, root: str, run: Run, finish: Step | None
     """Append a stream of history rows, or what ``finish`` makes of each batch, to the daily folders of ``root``.
 
     Unlike Spark's file sink this leaves plain files, few per batch, so any tool can read the folders and a
-    backfill can add to them. ``finish`` may read its batch more than once.
+    backfill can add to them. ``finish`` gets empty batches too. It must read all of a batch, and may do so repeatedly.
     """
 
     def write(batch: DataFrame, folder: str) -> None:
@@ -91,8 +91,7 @@ def append_to_history(rows: DataFrame, root: str, run: Run, finish: Step | None
             write_daily_history(batch, folder)
             return
         with _cached(batch):
-            if batch.count():
-                write_daily_history(finish(batch), folder)
+            write_daily_history(finish(batch), folder)
 
     return for_each_load(rows, lambda batch, _, load: load.append(root, lambda folder: write(batch, folder)), run)
 

@@ -8,13 +8,13 @@ import pyarrow.parquet
 import pytest
 from pyspark.sql import DataFrame
 
-from dockpulse.columns import MEAN_UTILISATION
+from dockpulse.columns import HISTORY, MEAN_UTILISATION
 from dockpulse.operators import joins
 from dockpulse.session import small_table
 from dockpulse.sources.replay import BY_TIME, write_in_order
 from dockpulse.storage import Location
 from dockpulse.streaming import live_summary, station_rates
-from tests.builders import at, message, messages
+from tests.builders import at, message, messages, stations_json, weather_json
 from tests.comparison import assert_rows, executed_plan, rows_of
 
 _FILLS, _CAPACITIES = [("A", 1), ("B", 2), (None, 3)], [("B", 10), ("A", 20), (None, 5)]
@@ -42,6 +42,14 @@ def test_only_a_crowded_city_is_shuffled_by_station_for_its_rates(spark, monkeyp
     assert_rows(rates, [(1, 0, 1, 5.0), (1, 1, 0, 20.0), (2, 0, 1, 5.0), (2, 1, 0, 20.0), (5, 0, 0, 25.0)])
 
 
+def test_hours_without_stations_are_not_read_again_to_be_summarised(spark):
+    hollow = messages(spark, message(1, at("10:00"), None), message(2, at("10:00"), stations_json()))
+    closed = live_summary.closed_hours(hollow, messages(spark, message(3, at("10:30"), weather_json())), hollow)
+    summary = live_summary.summarise_closed_hours(closed)
+    assert summary.columns == HISTORY
+    assert executed_plan(summary).startswith("LocalTableScan <empty>")
+
+
 def test_a_replay_keeps_every_row_in_order_and_stores_repeated_documents_small(spark, tmp_path):
     document = random.Random(0).randbytes(35_000).hex()
     times = [at("10:00"), None, at("09:00"), at("10:00")]

@@ -204,6 +204,37 @@ def test_live_hours_count_every_copy_and_reach_back_to_the_last_list(spark, inbo
     assert_rows(read_daily_history(spark, output).select("timestamp", *UTILISATION), expected)
 
 
+def test_a_batch_of_history_is_not_counted_before_it_is_finished(spark, inbox, run, output):
+    rows = inbox("usage_history")
+    rows.deliver(*(hour(day, at("10:00", day), 1.0) for day in range(3)))
+    query = append_to_history(type_stored_history(rows.stream), output, run, finish=lambda batch: batch)
+    # Once into the cache and once out of it.
+    assert len(rows_scanned(spark, query)) == 2
+    assert read_daily_history(spark, output).count() == 3
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_live_batches_that_close_nothing_or_only_odd_rows_keep_their_state(spark, inbox, run, output, adaptive):
+    status, weather, info = inbox("station_status_feed"), inbox("weather_feed"), inbox("station_info_feed")
+    held = live_summary.closed_hours(status.stream, weather.stream, info.stream)
+
+    def work_off() -> None:
+        with default_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+            _finish(append_to_history(held, output, run, live_summary.summarise_closed_hours))
+
+    blanks = [{"sent_at": None}, {"payload": None}, {"payload": b""}, {"city_name": None, "sent_at": at("08:00")}]
+    for topic, row in [(status, _polled("10:00", 5)), (info, _listed("10:00", 10)), (weather, _observed("10:00"))]:
+        topic.deliver(row, *(row | blank for blank in blanks))
+    work_off()
+    assert not list(Path(output).glob("date=*"))
+
+    status.deliver(_polled("10:01", 7), _polled("10:01", 9, station=None), _polled("12:00", 0))
+    info.deliver(_listed("12:00", 10))
+    weather.deliver(_observed("12:00"))
+    work_off()
+    assert_rows(read_daily_history(spark, output).select("timestamp", MEAN_UTILISATION), [(at("10:00"), 60.0)])
+
+
 def test_a_listing_is_valid_for_less_than_five_minutes_also_across_slots_and_restarts(spark, inbox, run, output):
     status, info = inbox("station_status_feed"), inbox("station_info_feed")
 
