@@ -19,7 +19,7 @@ from dockpulse.operators.utilisation import rate_statistics, station_utilisation
 
 
 def closed_hours(status: DataFrame, weather: DataFrame, info: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """A stream that releases all the messages of an hour, and of one poll on either side, in a single batch.
+    """A stream that releases all the messages of an hour, and the lists of the poll before it, in a single batch.
 
     A row has the hour's ``timestamp``, one of ``readings``, ``listings`` and ``observation``, and the
     number of equal messages it stands for as ``copies``.
@@ -34,16 +34,21 @@ def closed_hours(status: DataFrame, weather: DataFrame, info: DataFrame, latenes
     )
     margin = INFO_FEED.poll_seconds
     hour_with_margins = F.window("sent_at", *(f"{length} seconds" for length in (HOUR + 2 * margin, HOUR, -margin)))
+    hour, own_hour = hour_start("window.start", hours_later=1), hour_start("sent_at")
+    # Of the messages in its margins, an hour can use only the lists that came before it.
+    usable = (own_hour == hour) | ((own_hour < hour) & F.isnotnull("listings"))
     contents = ["readings", "listings", "observation"]
     return (
         stations(status, BIKES, "readings")
         .unionByName(stations(info, CAPACITY, "listings"), allowMissingColumns=True)
         .unionByName(observations, allowMissingColumns=True)
+        .select("*", hour_with_margins)
+        .where(usable)
         # As a plain number the time is not taken for a second event time beside the window.
-        .groupBy(hour_with_margins, "city_name", F.unix_micros("sent_at").alias("micros"), *contents)
+        .groupBy("window", "city_name", F.unix_micros("sent_at").alias("micros"), *contents)
         .agg(F.count("*").alias("copies"))
         .select(
-            hour_start("window.start", hours_later=1).alias("timestamp"),
+            hour.alias("timestamp"),
             "city_name",
             F.timestamp_micros("micros").alias("sent_at"),
             *contents,

@@ -204,6 +204,15 @@ def test_live_hours_count_every_copy_and_reach_back_to_the_last_list(spark, inbo
     assert_rows(read_daily_history(spark, output).select("timestamp", *UTILISATION), expected)
 
 
+def test_only_a_list_just_before_an_hour_is_held_for_two_hours(inbox, run, output):
+    status, weather, info = inbox("station_status_feed"), inbox("weather_feed"), inbox("station_info_feed")
+    status.deliver(_polled("10:58", 1), _polled("11:00", 1))
+    weather.deliver(_observed("10:58"), _observed("11:00"))
+    info.deliver(_listed("10:58", 10), _listed("11:00", 10))
+    held = live_summary.closed_hours(status.stream, weather.stream, info.stream)
+    assert _finish(append_to_history(held, output, run, live_summary.summarise_closed_hours)) == 6 + 1
+
+
 def test_a_batch_of_history_is_not_counted_before_it_is_finished(spark, inbox, run, output):
     rows = inbox("usage_history")
     rows.deliver(*(hour(day, at("10:00", day), 1.0) for day in range(3)))
